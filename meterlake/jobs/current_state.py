@@ -71,18 +71,20 @@ def transaction_master(lake: Lake) -> Table:
     return lake.table("transacciones_maestro", _BY_MONTH)
 
 
-def merge_transactions(
-    lake: Lake, transactions: DataFrame, merge_key: str, dated_by: str = RUN_DATE
-) -> DataFrame:
+def _set_aside(table: Table, rows: DataFrame) -> None:
+    """Add the copies of ``rows`` that the table lacks, so that doing it again adds nothing."""
+    table.append_once(rows.exceptAll(table.read()) if table.open() else rows)
+
+
+def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_DATE) -> DataFrame:
     """Merge cleaned transactions into the master table, so that a correction replaces its original.
 
     Only the business months that gain or lose a version are rewritten. Rows without an id go to
-    ``transacciones_maestro_sin_id``, once per ``merge_key``. Returns the ``outcome`` of each id
-    whose stored row was written.
+    ``transacciones_maestro_sin_id``. Returns the ``outcome`` of each id whose row was written.
     """
     key, master = TRANSACTIONS.key, transaction_master(lake)
     versions = transactions.select(*TRANSACTIONS.columns, F.col(dated_by).alias(UPDATED_ON))
-    lake.table(f"{master.name}_sin_id").append_once(versions.where(_WITHOUT_ID), merge_key)
+    _set_aside(lake.table(f"{master.name}_sin_id"), versions.where(_WITHOUT_ID))
     incoming = current.latest(TRANSACTIONS, versions, dated_by=UPDATED_ON)
     if not master.open():
         master.append_once(master.arrange(incoming.select("*", current.business_month())))

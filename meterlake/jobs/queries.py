@@ -65,9 +65,9 @@ def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction master table after merging the waiting deliveries, with each id's outcome."""
     lake = Lake.scratch(spark)
-    current_state.merge_transactions(lake, read_curated(spark, data_dir, TRANSACTIONS), "lake")
+    current_state.merge_transactions(lake, read_curated(spark, data_dir, TRANSACTIONS))
     delivered = clean_transactions(read_deliveries(spark, data_dir, TRANSACTIONS))
-    outcomes = current_state.merge_transactions(lake, delivered, "deliveries", DELIVERY_DATE)
+    outcomes = current_state.merge_transactions(lake, delivered, DELIVERY_DATE)
     merged = current_state.transaction_master(lake).read().join(outcomes, TRANSACTIONS.key, "left")
     outcome = F.coalesce("outcome", F.lit("kept")).alias("outcome")
     return merged.select(*TRANSACTIONS.columns, UPDATED_ON, outcome)

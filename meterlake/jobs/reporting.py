@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.plans.report import newest_first, transaction_report
-from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS, quoted
+from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, SUPPLIERS, TRANSACTIONS, quoted
+from meterlake.sources.lake import day_partition
 from meterlake.sources.results import ResultStore
 
 log = logging.getLogger(__name__)
@@ -62,14 +65,24 @@ def run_sql(spark: SparkSession, statement: str, database: str, output: str) ->
 
 
 def run_report(
-    spark: SparkSession, database: str, output: str, execution_id: str | None = None
+    spark: SparkSession,
+    database: str,
+    output: str,
+    execution_id: str | None = None,
+    run_date: date | None = None,
 ) -> str:
-    """Store the transaction report, newest first, show its first rows and return its id."""
+    """Store the transaction report, newest first, show its first rows and return its id.
+
+    With a ``run_date``, only the transactions of that run are reported.
+    """
 
     def report() -> DataFrame:
         entities = (TRANSACTIONS, CUSTOMERS, SUPPLIERS)
-        tables = [spark.table(f"{quoted(database)}.{entity.table}") for entity in entities]
-        return newest_first(transaction_report(*tables))
+        transactions, *masters = (spark.table(f"{quoted(database)}.{e.table}") for e in entities)
+        if run_date:
+            for name, value in zip(DAY_PARTITIONS, day_partition(run_date)):
+                transactions = transactions.where(F.col(name) == value)
+        return newest_first(transaction_report(transactions, *masters))
 
     store = ResultStore(spark, output)
     execution_id = _store(store, report, execution_id)

@@ -1,7 +1,9 @@
 """Graph algorithms as loops of joins and aggregations, with every step kept on shared storage."""
 
 import logging
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from meterlake.sources.scratch import materialize, workspace
 log = logging.getLogger(__name__)
 
 # Steps of the random walk that run as one Spark query before the scores are stored and checked.
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 10
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -51,37 +53,78 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels.toDF("node", "component"))
 
 
+def _walk(links: DataFrame, visits: DataFrame) -> DataFrame:
+    """One pass of steps from ``v0``, keeping each node's visits after step n as ``v<n>``."""
+    for step in range(_STEPS_PER_PASS):
+        earlier = [f"max(if(source = target, v{n}, null)) AS v{n}" for n in range(step + 1)]
+        visits = (
+            look_up(links, visits, "source", "inner")
+            .groupBy(F.col("target").alias("source"))
+            .agg(*map(F.expr, earlier), F.expr(f"1 + sum(share * v{step}) AS v{step + 1}"))
+        )
+    return visits
+
+
+def _blend(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return "(" + " + ".join(f"{float(w)!r}D * {term}" for w, term in zip(weights, terms)) + ")"
+
+
+def _extrapolate(walked: DataFrame) -> tuple[DataFrame, float]:
+    """The blend of a pass's steps that a further step changes least, and its largest change.
+
+    This is reduced rank extrapolation (Sidi, 2008). Nodes that only lead to each other hold a
+    plain walk back to the damping factor per step; the blend needs about a quarter of the steps.
+    """
+    steps = range(_STEPS_PER_PASS)
+    last = f"v{_STEPS_PER_PASS}"
+    changes = [f"(v{n + 1} - v{n})" for n in steps]
+    pairs = [(i, j) for i in steps for j in steps[: i + 1]]
+    sums = [f"sum({changes[i]} * {changes[j]} / ({last} * {last}))" for i, j in pairs]
+    gram = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
+    for (i, j), product in zip(pairs, walked.selectExpr(*sums).first()):
+        gram[i, j] = gram[j, i] = product or 0.0
+    plain = walked.selectExpr("source", f"{last} AS v0")
+    if not gram.diagonal().all():
+        return plain, 0.0
+    norms = np.sqrt(gram.diagonal())
+    weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-13 * np.eye(len(norms)), 1 / norms)
+    weights = weights / norms / (weights / norms).sum()
+    measures = [
+        measure
+        for change in (_blend(weights, changes), changes[-1])
+        for measure in (f"sum(abs({change}))", f"max(abs({change} / {last}))")
+    ]
+    blend_total, blend_largest, plain_total, plain_largest = walked.selectExpr(*measures).first()
+    # Plain steps always converge, so the blend is only taken where it beats them.
+    if blend_total >= plain_total:
+        return plain, plain_largest
+    blend = _blend(weights, [f"v{n + 1}" for n in steps])
+    return walked.selectExpr("source", f"{blend} AS v0"), blend_largest
+
+
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a walk along ``source``, ``target``, ``weight``.
 
     With probability ``damping`` the walk follows an edge, chosen by weight; otherwise, and from
     nodes without edges, it jumps to any node. The scores are then proportional to the solution of
-    ``visits = 1 + damping * incoming visits``, which needs no global sum between steps. The
-    errors of all scores add up to no more than ``tolerance``.
+    ``visits = 1 + damping * incoming visits``, which needs no global sum between steps. The walk
+    ends once a step changes no node by more than the share ``tolerance``.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     moves = look_up(edges, outgoing, "source", "inner").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    # An empty loop on every node keeps the nodes that nothing leads to.
+    # An empty loop on every node keeps the nodes that nothing leads to, and their earlier visits.
     loops = nodes.select("node", "node", F.lit(0.0)).toDF(*moves.columns)
     with workspace(nodes.sparkSession) as store:
         links = store(moves.unionByName(loops))
-        visits = links.select(F.col("target").alias("source")).distinct().withColumn("visits", F.lit(1.0))
-        # Visits only ever grow, so the growth of their total bounds what is still to come.
-        still_to_come = damping**_STEPS_PER_PASS / (1 - damping**_STEPS_PER_PASS)
-        total, error, passes = 0.0, float("inf"), 0
-        while error > tolerance * total:
-            for _ in range(_STEPS_PER_PASS):
-                arrivals = look_up(links, visits, "source", "inner")
-                visits = arrivals.groupBy(F.col("target").alias("source")).agg(
-                    (1 + F.sum(F.col("share") * F.col("visits"))).alias("visits")
-                )
-            visits = store(visits)
-            previous, total = total, visits.agg(F.sum("visits")).first()[0] or 0.0
-            error, passes = 2 * (total - previous) * still_to_come, passes + 1
+        visits = links.where("share = 0").select("source", F.lit(1.0).alias("v0"))
+        change, passes = float("inf"), 0
+        while change > tolerance:
+            visits, change = _extrapolate(store(_walk(links, visits)))
+            passes += 1
         log.info("The walk settled after %d steps", passes * _STEPS_PER_PASS)
-        scores = visits.select("source", F.try_divide("visits", F.lit(total)))
-        return materialize(scores.toDF("node", "score"))
+        total = visits.agg(F.sum("v0")).first()[0]
+        return materialize(visits.select("source", F.col("v0") / total).toDF("node", "score"))

@@ -47,20 +47,17 @@ def clean_transactions(raw: DataFrame, measure_type: str = "float") -> DataFrame
     return rows.transform(cleaning.to_date, "fecha").transform(cleaning.strip_accents, "comentarios")
 
 
-_CLEANERS = {
-    CUSTOMERS: clean_customers,
-    SUPPLIERS: clean_suppliers,
-    TRANSACTIONS: clean_transactions,
-}
+def clean(entity: Entity, raw: DataFrame, measure_type: str = "float") -> DataFrame:
+    if entity is TRANSACTIONS:
+        return clean_transactions(raw, measure_type)
+    return clean_customers(raw) if entity is CUSTOMERS else clean_suppliers(raw)
 
 
-def clean(entity: Entity, raw: DataFrame) -> DataFrame:
-    return _CLEANERS[entity](raw)
-
-
-def curate(entity: Entity, raw: DataFrame, run_date: date | None = None) -> DataFrame:
+def curate(
+    entity: Entity, raw: DataFrame, run_date: date | None = None, measure_type: str = "float"
+) -> DataFrame:
     """An extract as the curated table stores it: cleaned and stamped with one run date."""
-    return cleaning.stamp_run_date(clean(entity, raw), run_date)
+    return cleaning.stamp_run_date(clean(entity, raw, measure_type), run_date)
 
 
 def curate_deliveries(entity: Entity, deliveries: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ import json
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,18 +132,8 @@ class Table:
 
     def in_partitions(self, partitions: Iterable[Partition]) -> Column:
         """A condition on the partition columns that holds for exactly the given partitions."""
-        columns = list(self.partitioning.items())
-        if len(columns) == 1:
-            name, data_type = columns[0]
-            return F.col(name).isin([F.lit(value).cast(data_type) for (value,) in partitions])
-        matches = [
-            reduce(and_, (F.col(n) == F.lit(v).cast(t) for (n, t), v in zip(columns, values)))
-            for values in partitions
-        ]
-        # Pairwise merging keeps the condition shallow however many partitions there are.
-        while len(matches) > 1:
-            matches = [reduce(or_, matches[i : i + 2]) for i in range(0, len(matches), 2)]
-        return matches[0] if matches else F.lit(False)
+        matches = [" AND ".join(self._equalities(partition)) for partition in partitions]
+        return F.expr(" OR ".join(matches) or "false")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that span many partitions so that they make few, evenly sized files."""
@@ -263,9 +251,12 @@ class Table:
     def _writer(self, rows: DataFrame):
         return rows.write.format(self.file_format).partitionBy(*self.partitioning)
 
-    def _spec(self, partition: Partition) -> str:
+    def _equalities(self, partition: Partition) -> list[str]:
         pairs = zip(self.partitioning, partition, strict=True)
-        return "PARTITION (" + ", ".join(f"{quoted(n)} = {sql_string(v)}" for n, v in pairs) + ")"
+        return [f"{quoted(name)} = {sql_string(value)}" for name, value in pairs]
+
+    def _spec(self, partition: Partition) -> str:
+        return f"PARTITION ({', '.join(self._equalities(partition))})"
 
     def _files(self, partition: Partition) -> list[str]:
         pairs = zip(self.partitioning, partition, strict=True)

@@ -201,15 +201,3 @@ class JdbcWarehouse:
             raise
         finally:
             connection.close()
-
-
-def connect(
-    spark: SparkSession,
-    location: str,
-    schema: str = DEFAULT_SCHEMA,
-    options: Mapping[str, str] | None = None,
-) -> Warehouse:
-    """The warehouse at a ``jdbc:`` URL or in a folder."""
-    if location and location.startswith("jdbc:"):
-        return JdbcWarehouse(spark, location, schema, options or {})
-    return CatalogWarehouse(spark, location, schema)
