@@ -57,7 +57,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
     if not table.open():
         raise LookupError(f"There is no table {table.full_name}")
     rewritten = set()
-    while files := _fragmented(table, target_bytes):
+    while table.has_data() and (files := _fragmented(table, target_bytes)):
         log.info("Compacting %d partitions of %s", len(files), table.full_name)
         table.rewrite_partitions(_one_task_per_file(table, files), files)
         rewritten |= set(files)

@@ -42,6 +42,12 @@ def write_customer_history(lake: Lake, customers: DataFrame) -> Table:
     return table
 
 
+def create_customer_master(lake: Lake) -> None:
+    dates = {"first_seen": "date", UPDATED_ON: "date"}
+    types = {CUSTOMERS.key: "bigint", **CUSTOMERS.attributes, **dates, "bucket": "int"}
+    customer_master(lake).create(types)
+
+
 def customer_master(lake: Lake) -> Table:
     return lake.table("clientes_maestro", {"bucket": "int"})
 
@@ -58,7 +64,7 @@ def merge_customers(lake: Lake, customers: DataFrame, dated_by: str = RUN_DATE)
         return current.merged_customers(versions).withColumn("bucket", bucket)
 
     incoming = current.customer_versions(customers, dated_by)
-    if not master.open():
+    if not master.has_data():
         master.append_once(master.arrange(merged(incoming)))
         return
     incoming = materialize(merged(incoming))
@@ -73,7 +79,7 @@ def transaction_master(lake: Lake) -> Table:
 
 def _set_aside(table: Table, rows: DataFrame) -> None:
     """Add the copies of ``rows`` that the table lacks, so that doing it again adds nothing."""
-    table.append_once(rows.exceptAll(table.read()) if table.open() else rows)
+    table.append_once(rows.exceptAll(table.read()) if table.has_data() else rows)
 
 
 def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_DATE) -> DataFrame:
@@ -86,7 +92,7 @@ def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_
     versions = transactions.select(*TRANSACTIONS.columns, F.col(dated_by).alias(UPDATED_ON))
     _set_aside(lake.table(f"{master.name}_sin_id"), versions.where(_WITHOUT_ID))
     incoming = current.latest(TRANSACTIONS, versions, dated_by=UPDATED_ON)
-    if not master.open():
+    if not master.has_data():
         master.append_once(master.arrange(incoming.select("*", current.business_month())))
         return incoming.select(key, F.lit("inserted").alias("outcome"))
     changes = materialize(current.transaction_changes(master.read(), incoming))

@@ -70,6 +70,11 @@ class Folder:
         if not self._system.rename(self._resolve(name), destination):
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{target_name}")
 
+    def move_files(self, subfolder: str, target: "Folder") -> None:
+        """Move the visible files of a subfolder to the same subfolder of ``target``."""
+        for name in self.names(subfolder):
+            self.move(f"{subfolder}/{name}", target, f"{subfolder}/{name}")
+
     @contextmanager
     def staging_area(self) -> Iterator["Folder"]:
         """A new, uniquely named subfolder that is removed again if the block succeeds.

@@ -67,7 +67,7 @@ def require_same_columns(name: str, expected: Mapping[str, str], rows: DataFrame
 
 def partition_of(folder_name: str) -> Partition:
     """The values in a partition's relative path, such as "year=2025/month=01"."""
-    return tuple(unquote(level.partition("=")[2]) for level in folder_name.split("/"))
+    return tuple(unquote(level.partition("=")[2]) for level in folder_name.split("/") if level)
 
 
 @dataclass(frozen=True)
@@ -122,6 +122,10 @@ class Table:
             self.folder.write_text(_COLUMNS_FILE, json.dumps(dict(types)))
             self._register(types)
 
+    def has_data(self) -> bool:
+        """Whether the table exists and anything has been written to it."""
+        return self.open() and bool(self.folder.names())
+
     def read(self) -> DataFrame:
         self.open()
         return self.spark.table(self.full_name)
@@ -165,7 +169,7 @@ class Table:
 
     def append_once(self, rows: DataFrame, *load_keys: str) -> bool:
         """Append rows and record their keys, both or neither. Returns False if they are loaded."""
-        return self._commit(rows, {"action": "append", "load_keys": load_keys})
+        return self.rewrite_partitions(rows, [], *load_keys)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of ``partitions``; all others keep their files.
@@ -185,20 +189,18 @@ class Table:
     ) -> bool:
         """Replace ``partitions`` by rows computed from them, so that a stop loses nothing.
 
-        The files keep the sizes that the rows' own partitioning gives them. With ``load_keys``,
-        the rewrite is recorded and happens at most once.
+        Rows of other partitions are appended. Files keep the sizes that the rows' own partitioning
+        gives them. With ``load_keys``, the change is recorded and happens at most once; a repeat
+        returns False.
         """
-        plan = {"action": "replace", "partitions": list(partitions), "load_keys": load_keys}
-        return self._commit(rows, plan)
-
-    def _commit(self, rows: DataFrame, plan: dict) -> bool:
         fitted = self._fit(rows)
-        loaded = [key for key in plan["load_keys"] if self.has_load(key)]
-        if loaded and len(loaded) < len(plan["load_keys"]):
+        loaded = [key for key in load_keys if self.has_load(key)]
+        if loaded and len(loaded) < len(load_keys):
             raise ValueError(f"{self.full_name} already holds a part of this load: {loaded}")
         if loaded:
             log.info("%s already holds %s", self.full_name, loaded)
             return False
+        plan = {"replaced": list(filter(self._files, partitions)), "load_keys": load_keys}
         with (self.folder / _STAGED).staging_area() as area:
             self._writer(fitted).save(area.path)
             area.write_text(_PLAN_FILE, json.dumps(plan))
@@ -207,21 +209,23 @@ class Table:
 
     def _apply(self, area: Folder) -> None:
         """Carry out a staged change. Every step may be repeated."""
-        plan = json.loads(area.read_text(_PLAN_FILE))
-        folder, depth = self.folder, len(self.partitioning)
-        written = [partition_of(name) for name in area.descendants(depth)] if depth else []
-        if plan["action"] == "append":
-            for name in area.descendants(depth + 1):
-                area.move(name, folder, name)
-            if written:
-                specs = " ".join(map(self._spec, written))
-                self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {specs}")
-        else:
+        plan, folder = json.loads(area.read_text(_PLAN_FILE)), self.folder
+        replaced = set(map(tuple, plan["replaced"]))
+        written = {partition_of(name): name for name in area.descendants(len(self.partitioning))}
+        # Spark swaps the partitions that had files, from a copy that outlives a stop in the swap.
+        if swapped := replaced & written.keys():
             schema = self.spark.table(self.full_name).schema
             with session_settings(self.spark, _FILE_PER_TASK):
                 staged = self.spark.read.load(area.path, self.file_format, schema)
-                self._overwrite_dynamically(staged.select(*map(quoted, schema.names)))
-            self._clear({tuple(values) for values in plan["partitions"]} - set(written))
+                copy = staged.where(self.in_partitions(swapped)).select(*map(quoted, schema.names))
+                self._overwrite_dynamically(copy)
+        self._clear(replaced - written.keys())
+        added = [partition for partition in written if partition not in replaced]
+        for partition in added:
+            area.move_files(written[partition], folder)
+        if added and self.partitioning:
+            specs = " ".join(map(self._spec, added))
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {specs}")
         for key in plan["load_keys"]:
             folder.write_text(f"{_LOADED}/{key}")
         area.move(_PLAN_FILE, area, "_applied.json")
@@ -246,7 +250,7 @@ class Table:
         self.create(dict(rows.dtypes))
         types = dict(self.spark.table(self.full_name).dtypes)
         require_same_columns(self.full_name, types, rows)
-        return rows.select(*(F.col(quoted(name)).alias(name) for name in types))
+        return rows.selectExpr(*(f"{quoted(name)} AS {quoted(name)}" for name in types))
 
     def _writer(self, rows: DataFrame):
         return rows.write.format(self.file_format).partitionBy(*self.partitioning)

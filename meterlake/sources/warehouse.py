@@ -89,13 +89,15 @@ class JdbcWarehouse:
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     schema: str = DEFAULT_SCHEMA
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
     def __post_init__(self) -> None:
         require_settings(warehouse=self.url, schema=self.schema)
+        if not self.schema.isidentifier():
+            raise ValueError(f"{self.schema!r} is not a plain schema name")
 
     @property
     def _ledger(self) -> str:

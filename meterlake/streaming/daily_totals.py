@@ -13,7 +13,8 @@ from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import Table
 from meterlake.streaming.runner import StreamRun
 
-TOTAL_COLUMNS = ("fecha", "proveedor_id", "n_rows", "amount", "kwh")
+_KEYS = {"fecha": "date", "proveedor_id": "bigint"}
+_SUMS = {"n_rows": "bigint", "amount": "double", "kwh": "double"}
 
 
 def totals_table(lake: Lake) -> Table:
@@ -25,8 +26,8 @@ def uncounted_table(lake: Lake) -> Table:
 
 
 def _summed(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in TOTAL_COLUMNS[2:]]
-    return rows.groupBy(*TOTAL_COLUMNS[:2]).agg(*sums).select("*", business_month())
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return rows.groupBy(*_KEYS).agg(*sums).select("*", business_month())
 
 
 def keep_daily_totals(
@@ -50,7 +51,7 @@ def keep_daily_totals(
             {"n_rows": F.lit(1), "amount": F.col("valor"), "kwh": F.col("consumo_kwh")}
         )
         table, increments = totals_table(target), _summed(counted)
-        if not table.open():
+        if not table.has_data():
             table.append_once(table.arrange(increments), batch_key)
             return
         increments = materialize(increments)
@@ -58,4 +59,5 @@ def keep_daily_totals(
             totals = _summed(table.read_partitions(months).unionByName(increments))
             table.rewrite_partitions(table.arrange(totals), months, batch_key)
 
+    totals_table(lake).create({**_KEYS, **_SUMS, "business_month": "string"})
     return run.for_each_batch(clean_transactions(deliveries).withColumn("reason", reason), add)

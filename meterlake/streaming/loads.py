@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.jobs.current_state import merge_customers
+from meterlake.jobs.current_state import create_customer_master, merge_customers
 from meterlake.jobs.intake import quarantine_customers
 from meterlake.plans.extracts import clean_customers, clean_transactions, curate_deliveries
 from meterlake.plans.report import latest_names, with_names
@@ -35,7 +35,9 @@ def load_deliveries(
     def append(batch: DataFrame, batch_key: str) -> None:
         lake.using(batch.sparkSession).curated(entity).append_once(batch, batch_key)
 
-    return run.for_each_batch(curate_deliveries(entity, deliveries), append)
+    rows = curate_deliveries(entity, deliveries)
+    lake.curated(entity).create(dict(rows.dtypes))
+    return run.for_each_batch(rows, append)
 
 
 def upsert_customers(deliveries: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -46,6 +48,7 @@ def upsert_customers(deliveries: DataFrame, lake: Lake, run: StreamRun) -> Strea
         quarantine_customers(target, batch, batch_key)
         merge_customers(target, clean_customers(batch), DELIVERY_DATE)
 
+    create_customer_master(lake)
     return run.for_each_batch(deliveries, merge)
 
 
@@ -81,6 +84,7 @@ def drop_repeats(
             # A replayed batch must still be computed, or its rows never enter the state.
             batch.write.format("noop").mode("append").save()
 
+    unrepeated_table(lake, entity).create(dict(first_sightings.dtypes))
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     with session_settings(spark, {**_DISK_STATE, "spark.sql.shuffle.partitions": partitions}):
         return run.for_each_batch(first_sightings, append, mode="update")

@@ -21,7 +21,9 @@ from meterlake.sources.tables import Table
 from meterlake.streaming.runner import StreamRun
 
 _WAITING = "waiting"
-_ROW_COLUMNS = (*TRANSACTIONS.columns, DELIVERY_DATE)
+_ROW_TYPES = {**TRANSACTIONS.extract_types, DELIVERY_DATE: "date"}
+_VERDICT_TYPES = {"status": "string", "released_on": "date", "batch": "string"}
+_ARRIVAL_TYPES = {CUSTOMERS.key: "bigint", "known_on": "date", "last_delivery": "date"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class WaitingRoom:
         return self._rows.read().where(F.col("batch") != _WAITING).drop("batch")
 
     def waiting(self) -> DataFrame:
-        return self._rows.read_partitions([(_WAITING,)]).select(*_ROW_COLUMNS)
+        return self._rows.read_partitions([(_WAITING,)]).select(*_ROW_TYPES)
 
     def start(
         self, transactions: DataFrame, customers: DataFrame, known: DataFrame, run: StreamRun
@@ -58,6 +60,8 @@ class WaitingRoom:
         Customers must arrive in delivery order. How the two streams interleave does not matter,
         because only the customer stream's progress lets a row expire.
         """
+        self._rows.create({**_ROW_TYPES, **_VERDICT_TYPES})
+        self._arrivals.create(_ARRIVAL_TYPES)
         known_ids = materialize(known.select(CUSTOMERS.key).distinct())
         arrivals = customers.select(
             CUSTOMERS.key, DELIVERY_DATE, (~is_dropped(CUSTOMERS)).alias("valid_customer")
@@ -68,17 +72,16 @@ class WaitingRoom:
             is_transaction = F.col("valid_customer").isNull()
             room._note_arrivals(batch.where(~is_transaction), batch_key)
             keyed = batch.where(is_transaction & F.col(CUSTOMERS.key).isNotNull())
-            strangers = look_up(keyed.select(*_ROW_COLUMNS), known_ids, CUSTOMERS.key, "left_anti")
+            strangers = look_up(keyed.select(*_ROW_TYPES), known_ids, CUSTOMERS.key, "left_anti")
             progress = room._arrivals.read().agg(F.max("last_delivery")).first()[0]
             overdue = F.datediff(F.lit(progress).cast("date"), DELIVERY_DATE) > self.max_wait_days
-            room._decide(strangers, overdue, batch_key)
+            room._decide(room.waiting().unionByName(strangers), overdue, batch_key)
 
         return run.for_each_batch(transactions.unionByName(arrivals, allowMissingColumns=True), admit)
 
     def close(self) -> None:
         """Expire the rows that still wait, once the streams have stopped and no more input is due."""
-        if self._rows.open():
-            self._decide(None, F.lit(True), f"close-{uuid.uuid4().hex}")
+        self._decide(self.waiting(), F.lit(True), f"close-{uuid.uuid4().hex}")
 
     def _note_arrivals(self, customers: DataFrame, batch_key: str) -> None:
         delivered = F.col(DELIVERY_DATE)
@@ -88,10 +91,8 @@ class WaitingRoom:
         )
         self._arrivals.append_once(arrivals, batch_key)
 
-    def _decide(self, newcomers: DataFrame | None, overdue: Column, batch_key: str) -> None:
-        table, rows = self._rows, newcomers
-        if has_history := table.open():
-            rows = self.waiting() if newcomers is None else self.waiting().unionByName(newcomers)
+    def _decide(self, rows: DataFrame, overdue: Column, batch_key: str) -> None:
+        """Make the undecided ones among ``rows`` the waiting rows, and store the others."""
         known = self._arrivals.read().groupBy(CUSTOMERS.key).agg(F.min("known_on").alias("known_on"))
         wait = F.datediff("known_on", DELIVERY_DATE)
         status = (
@@ -101,12 +102,9 @@ class WaitingRoom:
         )
         released_on = F.when(wait <= self.max_wait_days, F.greatest("known_on", DELIVERY_DATE))
         judged = look_up(rows, known, CUSTOMERS.key).select(
-            *_ROW_COLUMNS,
+            *_ROW_TYPES,
             status.alias("status"),
             released_on.alias("released_on"),
             F.when(status.isNull(), _WAITING).otherwise(batch_key).alias("batch"),
         )
-        if has_history:
-            table.rewrite_partitions(table.arrange(judged), [(_WAITING,), (batch_key,)], batch_key)
-        else:
-            table.append_once(table.arrange(judged), batch_key)
+        self._rows.rewrite_partitions(self._rows.arrange(judged), [(_WAITING,)], batch_key)

@@ -2,16 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.schema import DELIVERY_DATE, Entity, ddl
+from meterlake.sources.tables import Table
 
 NAN = float("nan")
 INF = float("inf")
@@ -109,6 +114,39 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(actual) == len(wanted), f"{len(actual)} rows, expected {len(wanted)}"
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list) -> list:
+    """A column function's result for each text, in order."""
+    rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
+    return [value for (value,) in rows_of(rows.select(function(F.col("text"))))]
+
+
+def evaluates_to(spark: SparkSession, function: Callable[[Column], Column], cases: dict) -> None:
+    assert dict(zip(cases, evaluate(spark, function, list(cases)))) == cases
+
+
+class Stop(Exception):
+    """Stands for the end of a job's process."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Stop a job just before the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop(f"stopped before call {call} of {method}")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stopping):
+        yield
+
+
+def forget(table: Table) -> None:
+    """Make the catalog lose a table's database, as a new session without a metastore does."""
+    table.spark.sql(f"DROP DATABASE IF EXISTS {table.database} CASCADE")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of a folder as a view."""
     with duckdb.connect() as connection:
