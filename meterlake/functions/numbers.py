@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import WHITE_SPACE, empty_as_null, is_blank
+from meterlake.functions.text import WHITE_SPACE, is_blank
 
 # The Spanish number words that a measure may consist of: 0 to 30, the tens, the hundreds, 1000.
 _WORDS = """
@@ -20,8 +20,9 @@ _VALUES = [*range(30), *range(30, 100, 10), *range(100, 1001, 100)]
 NUMBER_WORDS = dict(zip(_WORDS, _VALUES, strict=True))
 
 # Spark's own cast is more lenient than this: it would also read "12f", "0x1p3" and "NaN".
-_NUMERAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PADDED_NUMERAL = rf"\A{WHITE_SPACE}*+({_NUMERAL}){WHITE_SPACE}*+\z"
+_NUMERAL = r"[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?"
+_BARE_NUMERAL = rf"\A{_NUMERAL}\z"
+_PADDED_NUMERAL = rf"\A{WHITE_SPACE}*+{_NUMERAL}{WHITE_SPACE}*+\z"
 
 
 def word_lookup(word: Column, values: dict[str, int]) -> Column:
@@ -41,7 +42,10 @@ def numeral_text(text: Column) -> Column:
     Every comma counts as a decimal mark, so "1,000" is one and "1.234,56" is no numeral.
     """
     dotted = F.replace(text, F.lit(","), F.lit("."))
-    return empty_as_null(F.regexp_extract(dotted, _PADDED_NUMERAL, 1))
+    # Padding is rare, and testing for it separately halves the cost of all other values.
+    return F.when(text.rlike(_BARE_NUMERAL), dotted).when(
+        text.rlike(_PADDED_NUMERAL), F.regexp_replace(dotted, WHITE_SPACE, "")
+    )
 
 
 def numeral_value(text: Column) -> Column:

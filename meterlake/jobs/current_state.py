@@ -10,7 +10,7 @@ from meterlake.plans import current
 from meterlake.plans.current import UPDATED_ON
 from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import as_table, materialize
 from meterlake.sources.tables import Partition, Table
 
 # Fixed, because a customer must fall into the same bucket in every merge. A bucket may hold any
@@ -95,7 +95,7 @@ def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_
     if not master.has_data():
         master.append_once(master.arrange(incoming.select("*", current.business_month())))
         return incoming.select(key, F.lit("inserted").alias("outcome"))
-    changes = materialize(current.transaction_changes(master.read(), incoming))
+    changes = as_table(current.transaction_changes(master.read(), incoming))
     if months := touched_partitions(changes, "business_month", "replaced_month"):
         replaced = changes.where(F.col("replaced_month").isNotNull())
         remaining = master.read_partitions(months).join(replaced, key, "left_anti")

@@ -28,10 +28,10 @@ def quarantine_lines(lines: DataFrame, output: str, separator: str = ";") -> Dat
 
 def read_by_header(lines: DataFrame, report_path: str, separator: str = ";") -> DataFrame:
     """Read files of differing layouts into one schema, and store how each header differs."""
-    differences = csv_lines.header_differences(lines, separator)
-    differences.write.parquet(report_path)
+    headers = csv_lines.file_headers(lines, separator)
+    csv_lines.header_differences(headers).write.parquet(report_path)
     log.info("Stored the missing and unknown columns of each file in %s", report_path)
-    return csv_lines.rows_by_header(lines, separator)
+    return csv_lines.rows_by_header(lines, headers, separator)
 
 
 def quarantine_customers(lake: Lake, raw: DataFrame, load_key: str) -> Table:

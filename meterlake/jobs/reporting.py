@@ -91,5 +91,5 @@ def run_report(
 
 
 def read_report(spark: SparkSession, output: str, execution_id: str) -> DataFrame:
-    """A stored report, newest first again."""
-    return newest_first(ResultStore(spark, output).read(execution_id))
+    """A stored report, newest first as it was written."""
+    return ResultStore(spark, output).read(execution_id, in_order=True)

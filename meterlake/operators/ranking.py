@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import look_up
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import as_table, materialize
 
 
 def top_per_group(
@@ -48,13 +48,11 @@ def rank_in_slices(
             F.sum("_rows").over(group).alias("group_size"),
         )
     )
-    if up_to is not None:
-        slices = slices.where(F.col("_earlier") < up_to)
+    wanted = F.lit(True) if up_to is None else F.col("_earlier") < up_to
     rank = F.col("_earlier") + F.rank().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
-    ranked = look_up(sliced, slices, [*groups, "_slice"], "inner").withColumn("rank", rank)
-    return (ranked if up_to is None else ranked.where(F.col("rank") <= up_to)).drop(
-        "_slice", "_earlier"
-    )
+    ranked = look_up(sliced, as_table(slices.where(wanted)), [*groups, "_slice"], "inner")
+    ranked = ranked.withColumn("rank", rank).drop("_slice", "_earlier")
+    return ranked if up_to is None else ranked.where(F.col("rank") <= up_to)
 
 
 def running_total(rows: DataFrame, order: Sequence[Column], value: str) -> DataFrame:

@@ -66,6 +66,8 @@ def attach_snapshots(spark: SparkSession, data_dir: str) -> str:
     """
     parent, _, database = scratch_path(spark, "snapshot").rpartition("/")
     create_database(spark, database, parent)
+    widths = zip(DAY_PARTITIONS, (4, 2, 2))
+    day_keys = [f"lpad({part}({RUN_DATE}), {width}, '0') AS {part}" for part, width in widths]
     for entity in ENTITIES:
         files = f"{quoted(database)}.{entity.table}_files"
         location = sql_string(table_path(spark, data_dir, entity.table))
@@ -74,8 +76,7 @@ def attach_snapshots(spark: SparkSession, data_dir: str) -> str:
             f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
         )
         spark.sql(
-            f"CREATE VIEW {quoted(database)}.{entity.table} AS SELECT *, "
-            f"date_format({RUN_DATE}, 'yyyy') AS year, date_format({RUN_DATE}, 'MM') AS month, "
-            f"date_format({RUN_DATE}, 'dd') AS day FROM {files}"
+            f"CREATE VIEW {quoted(database)}.{entity.table} AS "
+            f"SELECT *, {', '.join(day_keys)} FROM {files}"
         )
     return database

@@ -34,18 +34,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a written table, which tells the optimiser its real size.
+
+    Spark takes a summary of a huge table to be huge too, and shuffles both sides of a join with
+    it. A written summary is broadcast if it is below the session's threshold, and only then.
+    """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that stores the steps of an iterative algorithm until the block ends.
+    """An ``as_table`` for the steps of a loop, whose tables are removed when the block ends.
 
-    A written table tells the optimiser its real size. A checkpoint hands on the estimate of the
-    plan behind it, which multiplies with every join and soon takes longer than the work itself.
+    A checkpoint would hand on the size estimate of the plan behind it, a number that multiplies
+    with every join and soon takes longer to compute than the work itself.
     """
     with Folder(spark, _checkpoint_folder(spark)).staging_area() as area:
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{area.path}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield store
+        yield lambda rows: _write_and_read(rows, f"{area.path}/{uuid.uuid4().hex}")

@@ -11,7 +11,7 @@ from meterlake.plans.report import latest_names, with_names
 from meterlake.schema import DELIVERY_DATE, Entity
 from meterlake.session import session_settings
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import as_table
 from meterlake.sources.tables import Table
 from meterlake.streaming.runner import StreamRun
 
@@ -98,6 +98,6 @@ def extend_report(
     Names are those of the latest runs when the stream starts; they are worked out once, not for
     every batch.
     """
-    names = map(materialize, latest_names(customers, suppliers))
+    names = map(as_table, latest_names(customers, suppliers))
     report = with_names(clean_transactions(deliveries), *names)
     return run.start(report.writeStream.format("parquet").option("path", output))

@@ -16,7 +16,7 @@ from meterlake.operators.joins import look_up
 from meterlake.plans.extracts import is_dropped
 from meterlake.schema import CUSTOMERS, DELIVERY_DATE, TRANSACTIONS
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import as_table
 from meterlake.sources.tables import Table
 from meterlake.streaming.runner import StreamRun
 
@@ -62,7 +62,7 @@ class WaitingRoom:
         """
         self._rows.create({**_ROW_TYPES, **_VERDICT_TYPES})
         self._arrivals.create(_ARRIVAL_TYPES)
-        known_ids = materialize(known.select(CUSTOMERS.key).distinct())
+        known_ids = as_table(known.select(CUSTOMERS.key).distinct())
         arrivals = customers.select(
             CUSTOMERS.key, DELIVERY_DATE, (~is_dropped(CUSTOMERS)).alias("valid_customer")
         )
