@@ -1,6 +1,7 @@
 """Merging the many small files that repeated appends leave in a partitioned table."""
 
 import logging
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,9 @@ def _one_task_per_file(table: Table, files: dict[Partition, int]) -> DataFrame:
     label = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partitioning))
     labels = F.lit(["/".join(partition) for partition in files])
     counts = list(files.values())
-    starts = [sum(counts[:position]) for position in range(len(counts))]
+    starts = list(accumulate(counts, initial=0))
     position = F.array_position(labels, label).cast("int")
-    # Where a row lies, unlike what it holds, also spreads copies; and a retried task finds it again.
+    # The file name spreads the copies of a row; a retried task finds the same hash again.
     whereabouts = F.xxhash64("_metadata.file_name", *map(quoted, rows.columns))
     slot = F.pmod(whereabouts, F.element_at(F.lit(counts), position))
     task = (F.element_at(F.lit(starts), position) + slot).cast("int")

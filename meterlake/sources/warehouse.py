@@ -4,6 +4,7 @@ Both kinds change a table all at once or not at all, and both can record a load
 that a restarted job does not repeat it.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,13 +18,21 @@ from pyspark.sql import functions as F
 from meterlake.schema import ENTITIES, RUN_DATE, Entity, ddl
 from meterlake.sources.tables import Table, TableMismatch
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SCHEMA = "public"
 
+_LOAD_ATTEMPTS = 3
+
 
 class MissingSetting(ValueError):
     """A setting without which a warehouse job cannot start is empty."""
 
 
+class StagingMismatch(RuntimeError):
+    """A staging table holds other rows than were sent to it. Nothing has been published."""
+
+
 def require_settings(**settings: object) -> None:
     missing = [name for name, value in settings.items() if not value]
     if missing:
@@ -85,7 +94,9 @@ class JdbcWarehouse:
     """Tables in a SQL database. ``options`` are Spark's JDBC options, such as user and password.
 
     Spark commits each task's rows separately, so executors fill a staging table, and a single
-    transaction then moves its rows to the target. At most ``connections`` tasks run at a time.
+    transaction then moves its rows to the target. A task that is lost just after its commit runs
+    again and stages its rows twice; the count shows this, and the load then starts afresh.
+    At most ``connections`` tasks run at a time.
     """
 
     spark: SparkSession
@@ -114,6 +125,11 @@ class JdbcWarehouse:
         writer = rows.write.format("jdbc").options(**{**self.options, **options})
         writer.save(mode=mode, url=self.url, dbtable=table, numPartitions=self.connections)
 
+    def _columns(self, table: str) -> dict[str, str]:
+        """A table's column names in lower case, and each as a statement must spell it."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return {name.lower(): dialect.quoteIdentifier(name) for name in self._scan(table).columns}
+
     def create_tables(self) -> None:
         for entity in ENTITIES:
             empty = self.spark.createDataFrame([], ddl(entity.curated_types))
@@ -121,7 +137,9 @@ class JdbcWarehouse:
 
     def read(self, entity: Entity) -> DataFrame:
         table = self._target(entity)
-        ids = self._scan(table).agg(F.min(entity.key), F.max(entity.key))
+        key = self._columns(table)[entity.key]
+        # The database finds the bounds; Spark would fetch every id over one connection for them.
+        ids = self._scan(f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {table}) ids")
         low, high = (bound or 0 for bound in ids.first())
         rows = self._scan(
             table,
@@ -158,30 +176,41 @@ class JdbcWarehouse:
         bookkeeping: list[tuple[str, str]],
     ) -> None:
         target = self._target(entity)
-        names = {name.lower(): name for name in self._scan(target).columns}
-        if sorted(names) != sorted(name.lower() for name in rows.columns):
-            raise TableMismatch(f"{target} has the columns {list(names)}, not {rows.columns}")
+        columns = self._columns(target)
+        if sorted(columns) != sorted(name.lower() for name in rows.columns):
+            raise TableMismatch(f"{target} has the columns {list(columns)}, not {rows.columns}")
+        rows, expected = rows.select(*columns), rows.count()
+        delete_run = f"DELETE FROM {target} WHERE {columns[RUN_DATE]} = CAST(? AS DATE)"
+        for attempt in range(1, _LOAD_ATTEMPTS + 1):
+            try:
+                with self._staged(rows, target) as staging, self._transaction() as execute:
+                    for day in replaced_runs:
+                        execute(delete_run, str(day))
+                    if execute(f"INSERT INTO {target} SELECT * FROM {staging}") != expected:
+                        raise StagingMismatch(f"{staging} does not hold the {expected} rows sent")
+                    for statement in bookkeeping:
+                        execute(*statement)
+                return
+            except StagingMismatch as mismatch:
+                if attempt == _LOAD_ATTEMPTS:
+                    raise
+                log.warning("%s; sending them again", mismatch)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
+        """The name of a new table beside ``target`` that holds the rows until the block ends."""
         staging = f"{target}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.select(*names).limit(0), staging, "error")
+        self._write(rows.limit(0), staging, "error")
         try:
-            self._write(rows.select(*names), staging, "append")
-            expected = rows.count()
-            with self._transaction() as (execute, quote):
-                run_date = quote + names[RUN_DATE] + quote
-                for day in replaced_runs:
-                    execute(f"DELETE FROM {target} WHERE {run_date} = CAST(? AS DATE)", str(day))
-                # A task that is retried after its commit leaves its rows twice.
-                if execute(f"INSERT INTO {target} SELECT * FROM {staging}") != expected:
-                    raise RuntimeError(f"{staging} does not hold the {expected} rows sent to it")
-                for statement in bookkeeping:
-                    execute(*statement)
+            self._write(rows, staging, "append")
+            yield staging
         finally:
-            with self._transaction() as (execute, _):
+            with self._transaction() as execute:
                 execute(f"DROP TABLE {staging}")
 
     @contextmanager
-    def _transaction(self) -> Iterator[tuple[Callable[..., int], str]]:
-        """A function that runs statements in one transaction, and the database's quote mark."""
+    def _transaction(self) -> Iterator[Callable[..., int]]:
+        """A function that runs statements in one transaction and returns the rows they changed."""
         java = self.spark._jvm
         properties = java.java.util.Properties()
         for key, value in self.options.items():
@@ -196,7 +225,7 @@ class JdbcWarehouse:
 
         try:
             connection.setAutoCommit(False)
-            yield execute, connection.getMetaData().getIdentifierQuoteString()
+            yield execute
             connection.commit()
         except BaseException:
             connection.rollback()

@@ -44,7 +44,8 @@ def test_the_report_multiplies_repeats_and_comes_newest_first(spark, database, t
 
 def test_the_report_can_cover_one_run(spark, database, tmp_path):
     execution_id = reporting.run_report(spark, database, str(tmp_path), run_date=EARLIER)
-    assert_rows(reporting.read_report(spark, str(tmp_path), execution_id).select("transaccion_id"), [(10,)] * 6)
+    stored = reporting.read_report(spark, str(tmp_path), execution_id)
+    assert_rows(stored.select("transaccion_id"), [(10,)] * 6)
 
 
 def test_sql_names_tables_of_its_database_and_leaves_the_session_alone(spark, database, tmp_path):
@@ -58,7 +59,9 @@ def test_sql_names_tables_of_its_database_and_leaves_the_session_alone(spark, da
     assert_rows(ResultStore(spark, str(tmp_path)).read(ids[0]), [("05", 3)])
 
 
-@pytest.mark.parametrize("statement", ["SELEKT 1", "SELECT * FROM nada", "SELECT raise_error(nombre) FROM co_clientes"])
+@pytest.mark.parametrize(
+    "statement", ["SELEKT 1", "SELECT * FROM nada", "SELECT raise_error(nombre) FROM co_clientes"]
+)
 def test_a_failed_statement_leaves_no_result(spark, database, tmp_path, statement):
     with pytest.raises(reporting.QueryFailed):
         reporting.run_sql(spark, statement, database, str(tmp_path / "results"))

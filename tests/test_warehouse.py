@@ -98,6 +98,22 @@ def test_rows_that_a_retried_task_doubled_are_not_published(spark, new_name, mon
     assert warehouse.read(TRANSACTIONS).isEmpty()
 
 
+def test_a_load_survives_a_task_that_was_retried_once(spark, new_name, monkeypatch):
+    warehouse = in_process_database(spark, new_name)
+    warehouse.create_tables()
+    warehouse.append(TRANSACTIONS, curated(spark, TRANSACTIONS, [sale(9, DAYS[0])]))
+    write, copies = JdbcWarehouse._write, iter([2, 1])
+
+    def write_with_retry(self, rows, table, mode, **options):
+        for _ in range(next(copies) if mode == "append" else 1):
+            write(self, rows, table, mode, **options)
+
+    monkeypatch.setattr(JdbcWarehouse, "_write", write_with_retry)
+    sales = [sale(1, DAYS[0]), sale(1, DAYS[0])]
+    warehouse.replace_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, sales), [DAYS[0]])
+    assert_rows(warehouse.read(TRANSACTIONS), sales)
+
+
 def test_missing_settings_are_refused(spark):
     for kind in (CatalogWarehouse, JdbcWarehouse):
         with pytest.raises(MissingSetting, match="warehouse, schema"):
@@ -114,7 +130,12 @@ def test_catching_up_reloads_only_the_runs_that_differ(spark, warehouse):
     lake_rows = curated(spark, TRANSACTIONS, in_lake)
     assert_rows(
         warehousing.catch_up(lake_rows, warehouse, TRANSACTIONS, kept),
-        [(kept, "kept", 1, 1), (missed, "loaded", 0, 1), (edited, "replaced", 2, 2), (stray, "removed", 1, 0)],
+        [
+            (kept, "kept", 1, 1),
+            (missed, "loaded", 0, 1),
+            (edited, "replaced", 2, 2),
+            (stray, "removed", 1, 0),
+        ],
     )
     assert_rows(warehouse.read(TRANSACTIONS), [sale(9, early), *in_lake[1:]])
     again = warehousing.catch_up(lake_rows, warehouse, TRANSACTIONS, kept)
