@@ -6,6 +6,7 @@ A merge rewrites only the partitions it touches, and can be run again after a st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.versions import surplus_copies
 from meterlake.plans import current
 from meterlake.plans.current import UPDATED_ON
 from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS
@@ -79,7 +80,7 @@ def transaction_master(lake: Lake) -> Table:
 
 def _set_aside(table: Table, rows: DataFrame) -> None:
     """Add the copies of ``rows`` that the table lacks, so that doing it again adds nothing."""
-    table.append_once(rows.exceptAll(table.read()) if table.has_data() else rows)
+    table.append_once(table.arrange(surplus_copies(rows, table.read())) if table.has_data() else rows)
 
 
 def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_DATE) -> DataFrame:

@@ -56,3 +56,20 @@ def count_differences(
     return sides.groupBy(*left.columns).agg(
         F.count_if("_left").alias(left_count), F.count_if(~F.col("_left")).alias(right_count)
     )
+
+
+def surplus_copies(rows: DataFrame, known: DataFrame, portion: int = 100_000) -> DataFrame:
+    """The copies in ``rows`` beyond those in ``known``, as ``exceptAll`` would give them.
+
+    That writes out all copies of a row in one task. Here they are dealt out a ``portion`` at a time.
+    """
+    surplus = F.col("_copies") - F.col("_known")
+    portions = (
+        count_differences(rows, known, "_copies", "_known")
+        .where(surplus > 0)
+        .withColumn("_left", F.explode(F.sequence(surplus, F.lit(1), F.lit(-portion))))
+        # A number is given, since adaptive execution would merge these few rows into one task.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    )
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(portion)))
+    return portions.withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.analytics.suppliers import similar_names
-from meterlake.operators import graph, quantiles, ranking, similarity
+from meterlake.operators import graph, quantiles, ranking, similarity, versions
 from meterlake.operators.joins import look_up
 from meterlake.schema import SUPPLIERS
 from meterlake.session import session_settings
@@ -77,6 +77,22 @@ def test_the_median_is_exact_beyond_the_accuracy_of_the_sketch(spark):
     assert medians == {name: statistics.median(g) for name, g in groups.items() if len(g) > 1}
 
 
+@pytest.mark.parametrize("portion", [1, 7, 1_000])
+def test_surplus_copies_are_the_difference_of_the_counts(spark, portion):
+    types = {"id": "bigint", "text": "string"}
+    rows = [(None, None)] * 100 + [(1, "a")] * 14 + [(1, None), (2, ""), (3, "c"), (3, "c")]
+    known = [(None, None)] * 30 + [(2, "")] * 3 + [(3, "c"), (4, "d")]
+    surplus = versions.surplus_copies(frame(spark, types, rows), frame(spark, types, known), portion)
+    assert_rows(surplus, (Counter(rows) - Counter(known)).elements())
+
+
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark):
+    copies = spark.range(10_000).select(F.lit("same").alias("text"))
+    surplus = versions.surplus_copies(copies, copies.limit(0), portion=100)
+    sizes = [size for _, size in rows_of(surplus.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 10_000 and len(sizes) == spark.sparkContext.defaultParallelism
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     nodes = random.Random(3).sample(range(-(2**61), 2**61), 700)
     chain, star, cycle, pair = nodes[:400], nodes[400:650], nodes[650:698], nodes[698:]
