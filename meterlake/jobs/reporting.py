@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.plans.report import newest_first, transaction_report
+from meterlake.plans.report import transaction_report
 from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, SUPPLIERS, TRANSACTIONS, quoted
 from meterlake.sources.lake import day_partition
 from meterlake.sources.results import ResultStore
@@ -82,7 +82,7 @@ def run_report(
         if run_date:
             for name, value in zip(DAY_PARTITIONS, day_partition(run_date)):
                 transactions = transactions.where(F.col(name) == value)
-        return newest_first(transaction_report(transactions, *masters))
+        return transaction_report(transactions, *masters)
 
     store = ResultStore(spark, output)
     execution_id = _store(store, report, execution_id)

@@ -25,7 +25,7 @@ def join_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report, newest first, straight from the tables without being stored."""
-    return report.newest_first(report.transaction_report(*read_star(spark, data_dir)))
+    return report.transaction_report(*read_star(spark, data_dir))
 
 
 def latest_report_rows(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:

@@ -1,13 +1,16 @@
 """The report and SQL jobs over a catalog database. The names are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.jobs import reporting
 from meterlake.plans import queries, report
 from meterlake.plans.expected_sql import ORDERED_REPORT
 from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
+from meterlake.session import session_settings
 from meterlake.sources.results import ResultStore
 from meterlake.sources.snapshots import read_star
 from tests.support import assert_rows, curated, data_files, plan_of, rows_of, run_sql
@@ -88,6 +91,26 @@ def test_older_rows_are_found_when_the_newest_have_no_customer(spark):
     assert_rows(report.newest_report_rows(*tables, 1).select("transaccion_id"), [(-1,)])
 
 
+def test_the_sort_spreads_the_copies_of_one_transaction(spark):
+    sale = curated(spark, TRANSACTIONS, [(1, 1, 7, "2025-01-01", 1.0, 2.0, None, RUN)]).first()
+    copies = spark.range(0, 8_000, 1, 1).select(*(F.lit(v).alias(n) for n, v in sale.asDict().items()))
+    customers = curated(spark, CUSTOMERS, [(1, "Ana", "T", "a@x.co", "1", RUN)])
+    suppliers = curated(spark, SUPPLIERS, [(7, "Sol", "R", RUN)])
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, shuffled):
+        ordered = report.transaction_report(copies, customers, suppliers)
+        tasks = Counter(task for (task,) in rows_of(ordered.select(F.spark_partition_id())))
+    assert tasks.total() == 8_000 and max(tasks.values()) <= 2_000
+
+
+def test_the_newest_rows_need_no_full_sort(spark, odd_dir):
+    plan = plan_of(report.transaction_report(*read_star(spark, odd_dir)).limit(100))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_the_report_reads_only_the_columns_it_shows(spark, odd_dir):
     plan = plan_of(report.transaction_report(*read_star(spark, odd_dir)))
     assert not any(column in plan for column in ("comentarios", "email", "region"))
