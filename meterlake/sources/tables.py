@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schema import ddl, quoted
@@ -252,7 +252,7 @@ class Table:
         require_same_columns(self.full_name, types, rows)
         return rows.selectExpr(*(f"{quoted(name)} AS {quoted(name)}" for name in types))
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).partitionBy(*self.partitioning)
 
     def _equalities(self, partition: Partition) -> list[str]:
