@@ -53,11 +53,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, content: str = "") -> None:
+        self.write_bytes(name, content.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file. One with content appears whole or not at all."""
         draft = f"_{uuid.uuid4().hex}.tmp" if content else name
         stream = self._system.create(self._resolve(draft), True)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if content:
