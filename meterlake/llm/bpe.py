@@ -62,7 +62,7 @@ class BacktrackingEncoder:
                 position -= len(tokens[token])
             else:
                 end = position + len(tokens[token])
-                if end not in dead_ends and (not ids or compatible(ids[-1], token)):
+                if end not in dead_ends and compatible(ids[-1] if ids else _NO_TOKEN, token):
                     ids.append(token)
                     if end == len(piece):
                         return ids
@@ -75,11 +75,14 @@ class BacktrackingEncoder:
         return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), _NO_TOKEN)
 
     def _merge_into_themselves(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives these two again."""
-        rank_of, seam = self._ranks.get, len(self._tokens[left])
-        parts = list(self._tokens[left] + self._tokens[right])
+        """Whether merging the bytes of two tokens, lowest rank first, gives these two again.
+
+        A piece's first token has no left neighbour, but merging must still be able to reach it.
+        """
+        before = self._tokens.get(left, "")
+        rank_of, seam, parts = self._ranks.get, len(before), list(before + self._tokens[right])
         joins = [rank_of(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
-        while (lowest := min(joins)) != _NO_RANK:
+        while (lowest := min(joins, default=_NO_RANK)) != _NO_RANK:
             at = joins.index(lowest)
             if at == seam - 1:
                 return False
@@ -90,7 +93,7 @@ class BacktrackingEncoder:
                 joins[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_RANK)
             if at < len(joins):
                 joins[at] = rank_of(parts[at] + parts[at + 1], _NO_RANK)
-        return len(parts) == 2
+        return len(parts) == (2 if before else 1)
 
 
 def parse_ranks(content: str) -> dict[bytes, int]:
