@@ -21,6 +21,7 @@ def _between(low: int, high: int) -> str:
 
 # What stands before a value.
 _KEYS = ["password=", "PASSWORD = ", 'token = "', "api_key: ", '"secret": "', "Bearer ", "db://app:", "pwd:"]
+_EXAMPLES = [f"for example, {key}" for key in _KEYS]
 _DIGESTS = ["sha256: ", "commit ", "checksum=", '"id": "', "etag: ", "md5 = '", "revision "]
 _PROSE = ["", "and then ", "see the ", "it was. ", "for "]
 _FIELDS = ["name: ", "Note: ", "title=", 'class="', "date: ", "mode = ", "contact:"]
@@ -73,13 +74,13 @@ _EXAMPLE_PATHS = ["tests/fixtures/login.py", "docs/setup.md", "examples/client.j
 # Label, values, what stands before them, and paths.
 _KINDS = [
     (1, _ISSUED, _KEYS + _PROSE + _PROSE + _FIELDS, _PATHS + _EXAMPLE_PATHS),
-    (1, _PASSWORDS, _KEYS, _PATHS),
-    (1, [_RANDOM, _UUID, _HEX], _KEYS, _PATHS + _EXAMPLE_PATHS),
+    (1, _PASSWORDS, _KEYS, _PATHS + _EXAMPLE_PATHS[:1]),
+    (1, [_RANDOM, _UUID, _HEX], _KEYS + _EXAMPLES, _PATHS),
     (1, [_RANDOM], _PROSE, _PATHS),
     (0, _NAMES, _KEYS + _PROSE + _FIELDS, _PATHS + _EXAMPLE_PATHS),
     (0, _PLAIN, _PROSE + _FIELDS, _PATHS + _EXAMPLE_PATHS),
     (0, [_HEX, _UUID, _RANDOM, "left(base64, 44)"], _DIGESTS, _PATHS + _EXAMPLE_PATHS),
-    (0, _PASSWORDS, [f"for example, {key}" for key in _KEYS], _EXAMPLE_PATHS),
+    (0, _PASSWORDS, _EXAMPLES, _EXAMPLE_PATHS),
 ]
 
 

@@ -46,7 +46,7 @@ DICTIONARY = """
 # What stands before a secret, what stands near a harmless value, and paths of made-up values.
 _KEY_WORD = r"(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|auth\w*|bearer)\W{0,6}$|://[^\s/:]+:$"
 _HARMLESS_WORD = r"\b(sha\d*|md5|hash|checksum|commit|digest|etag|uuid|id|revision|integrity)\W{0,6}$"
-_EXAMPLE_WORD = r"\b(example|sample|dummy|fake|placeholder)\b"
+_EXAMPLE_WORD = r"\b(example|sample|dummy|fake|placeholder)\b(?!\.\w)"
 _EXAMPLE_PATH = r"(^|[/_.-])(tests?|fixtures?|examples?|samples?|mocks?|docs?|lock)([/_.-]|$)"
 _SETTINGS_PATH = r"(^|[/_.-])(env|config|settings|secrets?|credentials|deploy|prod)([/_.-]|$)"
 # How the keys of well-known services begin.
