@@ -66,7 +66,8 @@ def _size() -> Column:
     return F.greatest(F.col("size").cast("bigint"), F.lit(0))
 
 
-def _key(seed: int) -> Column:
+def sampling_key(seed: int) -> Column:
+    """A row's exponential key; the better the document, the lower it tends to be."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
     return -F.log(uniform) / quality
@@ -80,7 +81,7 @@ def _cutoffs(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """
     most_rows = budgets.agg(F.max("n_documents")).first()[0] or 0
     slices = min(_MOST_SLICES, math.ceil(most_rows / _SLICE_ROWS))
-    keyed = measured.select("source", _size().alias("size"), _key(seed).alias("key"))
+    keyed = measured.select("source", _size().alias("size"), sampling_key(seed).alias("key"))
     keyed = keyed.withColumn("slice", F.floor(slices * (1 - 1 / (1 + F.col("key")))))
     sums = keyed.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.min("key").alias("least"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
@@ -121,7 +122,7 @@ def apply_mixture(measured: DataFrame, plan: DataFrame, seed: int = 0) -> DataFr
     name = free_name(measured, "plan")
     packed = plan.select("source", F.struct("source_size", "target", "epochs", "cutoff").alias(name))
     planned, own = look_up(measured, packed, "source", match_nulls=True), F.col(name)
-    key, cutoff = _key(seed), own["cutoff"]
+    key, cutoff = sampling_key(seed), own["cutoff"]
     extra = (key < cutoff["key"]) | ((key == cutoff["key"]) & cutoff["taken"])
     copies = F.coalesce(own["epochs"], F.lit(0)) + F.coalesce(extra, F.lit(False)).cast("int")
     columns = {"source_size": own["source_size"], "target": own["target"], "copies": copies}
