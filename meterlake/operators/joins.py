@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HOT_SHARE = 0.02
+_LEAST_SALTS = 32
+
 
 def look_up(
     rows: DataFrame,
@@ -20,22 +23,41 @@ def look_up(
 
     Nothing is broadcast by force: Spark does that by itself while the table is small. Beyond
     that, adaptive execution splits oversized partitions, but only if both sides come straight
-    from the join's own shuffle. A table that was just aggregated or windowed by the same keys
-    would skip that shuffle and pin the hot key to one task, so its keys are restated as
-    expressions whose partitioning Spark does not recognise.
+    from the join's own shuffle and nothing after the join relies on that shuffle. A grouping by the
+    same keys, before or after, would pin the hot key to one task. So the keys of both sides are
+    restated as expressions whose partitioning Spark does not recognise.
 
     ``where`` is a further join condition. With ``match_nulls``, a null key finds a null key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     restated = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
-    equal = [
-        F.col(key).eqNullSafe(F.col(name)) if match_nulls else F.col(key) == F.col(name)
-        for key, name in zip(keys, restated, strict=True)
-    ]
+    equal = [own.eqNullSafe(F.col(n)) if match_nulls else own == F.col(n) for n, own in restated.items()]
     condition = reduce(and_, equal if where is None else [*equal, where])
     return rows.join(table.withColumns(restated).drop(*keys), condition, how).drop(*restated)
 
 
+def frequent_keys(rows: DataFrame, *keys: str) -> list[list[int | None]]:
+    """For each integer column, at most 50 values, among them all that over 2% of the rows have."""
+    return list(rows.select(*keys).freqItems(list(keys), _HOT_SHARE).first())
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[int | None], position: Column
+) -> DataFrame:
+    """An inner or left join that deals the rows of ``hot`` and null keys to many tasks.
+
+    Adaptive execution cannot split what one scan task wrote; this can. Only the table's rows for
+    the hot keys are repeated. A row must have the same ``position`` when its task is retried.
+    """
+    salts = max(_LEAST_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
+    listed = ", ".join(f"{value}L" for value in hot if value is not None) or "NULL"
+    is_hot = F.expr(f"{key} IN ({listed})")
+    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(position), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", own_salt)
+    return salted.join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+
+
 def look_up_as_of(
     rows: DataFrame, versions: DataFrame, key: str, moment: str, how: str = "left"
 ) -> DataFrame:

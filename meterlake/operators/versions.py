@@ -58,18 +58,22 @@ def count_differences(
     )
 
 
-def surplus_copies(rows: DataFrame, known: DataFrame, portion: int = 100_000) -> DataFrame:
-    """The copies in ``rows`` beyond those in ``known``, as ``exceptAll`` would give them.
-
-    That writes out all copies of a row in one task. Here they are dealt out a ``portion`` at a time.
-    """
-    surplus = F.col("_copies") - F.col("_known")
+def write_out_copies(counted: DataFrame, copies: str, portion: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``copies`` says, dealt to the tasks a ``portion`` at a time."""
     portions = (
-        count_differences(rows, known, "_copies", "_known")
-        .where(surplus > 0)
-        .withColumn("_left", F.explode(F.sequence(surplus, F.lit(1), F.lit(-portion))))
+        counted.where(F.col(copies) > 0)
+        .withColumn(copies, F.explode(F.sequence(copies, F.lit(1), F.lit(-portion))))
         # A number is given, since adaptive execution would merge these few rows into one task.
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism)
     )
-    copies = F.sequence(F.lit(1), F.least("_left", F.lit(portion)))
-    return portions.withColumn("_copy", F.explode(copies)).select(*rows.columns)
+    return portions.withColumn(copies, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(portion))))).drop(copies)
+
+
+def surplus_copies(rows: DataFrame, known: DataFrame, portion: int = 100_000) -> DataFrame:
+    """The copies in ``rows`` beyond those in ``known``.
+
+    ``exceptAll`` gives the same, but writes out all copies of a row in one task.
+    """
+    counted = count_differences(rows, known, "_copies", "_known")
+    surplus = counted.withColumn("_copies", F.col("_copies") - F.col("_known")).drop("_known")
+    return write_out_copies(surplus, "_copies", portion)

@@ -14,16 +14,7 @@ from meterlake.operators import graph, quantiles, ranking, similarity, versions
 from meterlake.operators.joins import look_up
 from meterlake.schema import SUPPLIERS
 from meterlake.session import session_settings
-from tests.support import assert_rows, curated, frame, plan_of, rows_of
-
-# With these settings a few thousand rows behave like a table too large to broadcast or coalesce.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-}
+from tests.support import AS_IF_LARGE, assert_rows, curated, frame, plan_of, rows_of
 
 
 @pytest.fixture
