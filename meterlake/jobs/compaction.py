@@ -57,9 +57,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
     """
     if not table.open():
         raise LookupError(f"There is no table {table.full_name}")
-    rewritten = set()
-    while table.has_data() and (files := _fragmented(table, target_bytes)):
+    rewritten: dict[Partition, int] = {}
+    while table.has_data():
+        # A partition is only merged again into fewer files than before, so the passes must end.
+        files = {p: n for p, n in _fragmented(table, target_bytes).items() if n < rewritten.get(p, n + 1)}
+        if not files:
+            break
         log.info("Compacting %d partitions of %s", len(files), table.full_name)
-        table.rewrite_partitions(_one_task_per_file(table, files), files)
-        rewritten |= set(files)
+        table.rewrite_partitions(_one_task_per_file(table, files), files, maxRecordsPerFile=0)
+        rewritten |= files
     return sorted(rewritten)

@@ -1,11 +1,20 @@
 """Small file operations on any file system that Spark can reach: HDFS, object stores or local."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 16
+
+
+def in_parallel(call: Callable[[str], None], names: Sequence[str]) -> None:
+    """Make one file-system call per name, several at a time, since each mostly waits."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(call, names))
+
 
 class Folder:
     """A folder on shared storage. Names passed to its methods are relative to it."""
@@ -73,10 +82,17 @@ class Folder:
         if not self._system.rename(self._resolve(name), destination):
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{target_name}")
 
-    def move_files(self, subfolder: str, target: "Folder") -> None:
-        """Move the visible files of a subfolder to the same subfolder of ``target``."""
-        for name in self.names(subfolder):
-            self.move(f"{subfolder}/{name}", target, f"{subfolder}/{name}")
+    def move_folder(self, subfolder: str, target: "Folder") -> None:
+        """Move a subfolder to the same place in ``target``: in one rename, unless that is taken."""
+        if subfolder and not target.exists(subfolder):
+            self.move(subfolder, target, subfolder)
+            return
+        files = [f"{subfolder}/{name}" for name in self.names(subfolder)]
+        in_parallel(lambda name: self.move(name, target, name), files)
+
+    def size(self, name: str = "") -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength() if self.exists(name) else 0
 
     @contextmanager
     def staging_area(self) -> Iterator["Folder"]:

@@ -3,12 +3,13 @@
 Plain Parquet or ORC folders have no transactions. The changes that must survive a stop are
 therefore made in two steps: Spark writes the rows to ``_staged/<id>`` inside the table's folder,
 where readers do not look, and a small plan file then says what to do with them. A change without
-its plan never happened; one with a plan is finished by the next reader or writer.
+its plan never happened; one with a plan is finished by the next reader or writer. The rows are
+written once, and a new or replaced partition arrives in one rename of its folder.
 """
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -16,8 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schema import ddl, quoted
-from meterlake.session import session_settings
-from meterlake.sources.files import Folder
+from meterlake.sources.files import Folder, in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +26,11 @@ SAVE_MODES = ("append", "overwrite", "ignore", "error")
 # The values of a table's partition columns, in their order and as text.
 Partition = tuple[str, ...]
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-# Reading with these settings gives every file a task of its own, so a copy keeps the file sizes.
-_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+# An option of each table, so that no job depends on, or changes, the setting of a shared session.
+_OVERWRITE_MODE = "partitionOverwriteMode"
 
 _COLUMNS_FILE = "_columns.json"
+_WIDENED = "_widened"
 _PLAN_FILE = "_plan.json"
 _STAGED = "_staged"
 _LOADED = "_loaded"
@@ -57,14 +57,17 @@ def create_database(spark: SparkSession, database: str, parent: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
 
-def require_same_columns(name: str, expected: Mapping[str, str], rows: DataFrame) -> None:
-    """Refuse rows unless they have exactly the expected columns and types, in any order."""
-    wanted = sorted((column.lower(), data_type) for column, data_type in expected.items())
-    given = sorted((column.lower(), data_type) for column, data_type in rows.dtypes)
+def _require_same_types(name: str, *columns: Iterable[tuple[str, str]]) -> None:
+    wanted, given = (sorted((column.lower(), kind) for column, kind in side) for side in columns)
     if wanted != given:
         raise TableMismatch(f"{name} has the columns {wanted}, but the rows have {given}")
 
 
+def require_same_columns(name: str, expected: Mapping[str, str], rows: DataFrame) -> None:
+    """Refuse rows unless they have exactly the expected columns and types, in any order."""
+    _require_same_types(name, expected.items(), rows.dtypes)
+
+
 def partition_of(folder_name: str) -> Partition:
     """The values in a partition's relative path, such as "year=2025/month=01"."""
     return tuple(unquote(level.partition("=")[2]) for level in folder_name.split("/") if level)
@@ -86,6 +89,16 @@ class Table:
     partitioning: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
 
+    @classmethod
+    def registered(cls, spark: SparkSession, database: str, name: str) -> "Table":
+        """A table with the path, partitions and file format that the catalog has for it."""
+        table = cls(spark, database, name, "")
+        if not spark.catalog.tableExists(table.full_name):
+            raise LookupError(f"There is no table {table.full_name}")
+        entry, types = table._entry(), dict(spark.table(table.full_name).dtypes)
+        partitioning = {column: types[column] for column in entry.get("partition_columns", [])}
+        return cls(spark, database, name, entry["location"], partitioning, entry["provider"].lower())
+
     @property
     def full_name(self) -> str:
         return f"{quoted(self.database)}.{quoted(self.name)}"
@@ -122,6 +135,27 @@ class Table:
             self.folder.write_text(_COLUMNS_FILE, json.dumps(dict(types)))
             self._register(types)
 
+    def widen(self, types: Mapping[str, str]) -> list[str]:
+        """Add the columns that the table lacks, and return them. Earlier rows show null there.
+
+        No file is rewritten. Unless ``types`` also has all the old columns, nothing is changed.
+        """
+        old = dict(self.spark.table(self.full_name).dtypes) if self.open() else dict(types)
+        known = {name.lower() for name in old}
+        new = {name: kind for name, kind in types.items() if name.lower() not in known}
+        _require_same_types(self.full_name, {**old, **new}.items(), types.items())
+        if new:
+            if not self.folder.exists(record := f"{_WIDENED}/{len(types):04d}.json"):
+                self.folder.write_text(record, json.dumps({**old, **new}))
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({ddl(new)})")
+        return list(new)
+
+    def abandoned_changes(self) -> list[str]:
+        """The folders in which failed jobs have left staged rows that no reader sees."""
+        staged = self.folder / _STAGED
+        depth = len(self.partitioning) + 1
+        return [(staged / name).path for name in staged.names() if (staged / name).descendants(depth)]
+
     def has_data(self) -> bool:
         """Whether the table exists and anything has been written to it."""
         return self.open() and bool(self.folder.names())
@@ -154,18 +188,22 @@ class Table:
         if mode == "append" or not self.open():
             self._fit(rows).write.insertInto(self.full_name)
         elif mode == "overwrite":
-            with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-                self._writer(rows).option("path", self.path).saveAsTable(self.full_name, mode=mode)
+            writer = self._writer(rows).options(path=self.path, **{_OVERWRITE_MODE: "static"})
+            writer.saveAsTable(self.full_name, mode=mode)
+            self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES ({_OVERWRITE_MODE} = 'dynamic')")
         elif mode == "error":
             raise TableExists(f"{self.full_name} already exists")
 
     def has_load(self, load_key: str) -> bool:
         return self.folder.exists(f"{_LOADED}/{load_key}")
 
-    def load_keys(self) -> set[str]:
-        """The keys of all finished loads."""
-        self.open()
-        return set(self.folder.names(_LOADED))
+    def load_keys(self, group: str = "") -> set[str]:
+        """The keys of the finished loads of an open table; with a ``group``, those in ``<group>/``."""
+        return set(self.folder.names(f"{_LOADED}/{group}"))
+
+    def record_loads(self, load_keys: Sequence[str]) -> None:
+        folder = self.folder
+        in_parallel(lambda key: folder.write_text(f"{_LOADED}/{key}"), load_keys)
 
     def append_once(self, rows: DataFrame, *load_keys: str) -> bool:
         """Append rows and record their keys, both or neither. Returns False if they are loaded."""
@@ -175,23 +213,26 @@ class Table:
         """Make ``rows`` the whole content of ``partitions``; all others keep their files.
 
         Old files stay until the new ones are written. After a stop, run it again; for rows that
-        come from this table itself, use ``rewrite_partitions``.
+        come from this table itself, use ``rewrite_partitions``. A table that was registered
+        without dynamic overwrites is refused, since Spark might empty all of it.
         """
         fitted = self._fit(rows)
         replacement = fitted.where(self.in_partitions(partitions))
         before = {partition: self._files(partition) for partition in partitions}
-        self._overwrite_dynamically(replacement)
+        options = {key.lower(): value for key, value in self._entry().get("storage_properties", {}).items()}
+        if options.get(_OVERWRITE_MODE.lower(), "").lower() != "dynamic":
+            raise TableMismatch(f"{self.full_name} needs the option {_OVERWRITE_MODE} 'dynamic'")
+        replacement.write.insertInto(self.full_name, overwrite=True)
         # Spark leaves a partition alone if no row falls into it.
         self._clear([p for p, files in before.items() if files and files == self._files(p)])
 
     def rewrite_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], *load_keys: str
+        self, rows: DataFrame, partitions: Collection[Partition], *load_keys: str, **options: object
     ) -> bool:
         """Replace ``partitions`` by rows computed from them, so that a stop loses nothing.
 
-        Rows of other partitions are appended. Files keep the sizes that the rows' own partitioning
-        gives them. With ``load_keys``, the change is recorded and happens at most once; a repeat
-        returns False.
+        Rows of other partitions are appended, and ``options`` go to Spark's writer.
+        With ``load_keys``, the change is recorded and happens at most once; a repeat returns False.
         """
         fitted = self._fit(rows)
         loaded = [key for key in load_keys if self.has_load(key)]
@@ -200,9 +241,10 @@ class Table:
         if loaded:
             log.info("%s already holds %s", self.full_name, loaded)
             return False
-        plan = {"replaced": list(filter(self._files, partitions)), "load_keys": load_keys}
+        replaced = list(filter(self._files, partitions))
         with (self.folder / _STAGED).staging_area() as area:
-            self._writer(fitted).save(area.path)
+            self._writer(fitted).options(**options).save(area.path)
+            plan = {"replaced": replaced, "written": area.descendants(len(self.partitioning)), "keys": load_keys}
             area.write_text(_PLAN_FILE, json.dumps(plan))
             self._apply(area)
         return True
@@ -211,39 +253,30 @@ class Table:
         """Carry out a staged change. Every step may be repeated."""
         plan, folder = json.loads(area.read_text(_PLAN_FILE)), self.folder
         replaced = set(map(tuple, plan["replaced"]))
-        written = {partition_of(name): name for name in area.descendants(len(self.partitioning))}
-        # Spark swaps the partitions that had files, from a copy that outlives a stop in the swap.
-        if swapped := replaced & written.keys():
-            schema = self.spark.table(self.full_name).schema
-            with session_settings(self.spark, _FILE_PER_TASK):
-                staged = self.spark.read.load(area.path, self.file_format, schema)
-                copy = staged.where(self.in_partitions(swapped)).select(*map(quoted, schema.names))
-                self._overwrite_dynamically(copy)
+        written = {partition_of(name): name for name in plan["written"]}
+        for number, (partition, name) in enumerate(written.items()):
+            if partition in replaced and not area.exists(f"_emptied_{number}"):
+                self._empty(partition)
+                area.write_text(f"_emptied_{number}")
+            if area.exists(name):
+                area.move_folder(name, folder)
+        if written and self.partitioning:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, written))}")
         self._clear(replaced - written.keys())
-        added = [partition for partition in written if partition not in replaced]
-        for partition in added:
-            area.move_files(written[partition], folder)
-        if added and self.partitioning:
-            specs = " ".join(map(self._spec, added))
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {specs}")
-        for key in plan["load_keys"]:
-            folder.write_text(f"{_LOADED}/{key}")
+        self.record_loads(plan["keys"])
         area.move(_PLAN_FILE, area, "_applied.json")
         self.spark.catalog.refreshTable(self.full_name)
 
-    def _overwrite_dynamically(self, rows: DataFrame) -> None:
-        # insertInto ignores this mode as a writer option, and would then empty the whole table.
-        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
-            rows.write.insertInto(self.full_name, overwrite=True)
+    def _empty(self, partition: Partition) -> None:
+        """Have Spark overwrite one partition with no rows, which means the same in either mode."""
+        nulls = ", ".join(["NULL"] * (len(self.spark.table(self.full_name).columns) - len(partition)))
+        self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._spec(partition)} SELECT {nulls} LIMIT 0")
 
     def _clear(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows and take them off the catalog."""
-        for spec in map(self._spec, partitions):
-            nothing = self.spark.table(self.full_name).drop(*self.partitioning).schema
-            nulls = ", ".join(["NULL"] * len(nothing))
-            with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
-                self.spark.sql(f"INSERT OVERWRITE {self.full_name} {spec} SELECT {nulls} LIMIT 0")
-            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {spec}")
+        """Empty partitions and take them off the catalog."""
+        for partition in partitions:
+            self._empty(partition)
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {self._spec(partition)}")
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order. Creates the table, or checks that they fit it."""
@@ -269,6 +302,8 @@ class Table:
     def _stored_types(self) -> dict[str, str]:
         """The columns of what the folder holds; empty if it holds no table."""
         folder = self.folder
+        if widenings := folder.names(_WIDENED):
+            return json.loads(folder.read_text(f"{_WIDENED}/{widenings[-1]}"))
         if folder.exists(_COLUMNS_FILE):
             return json.loads(folder.read_text(_COLUMNS_FILE))
         if folder.names():
@@ -285,14 +320,16 @@ class Table:
         create_database(self.spark, self.database, self.folder.path.rpartition("/")[0])
         self.spark.sql(
             f"CREATE TABLE {self.full_name} ({ddl({**columns, **self.partitioning})}) "
-            f"USING {quoted(self.file_format)} "
+            f"USING {quoted(self.file_format)} OPTIONS ({_OVERWRITE_MODE} 'dynamic') "
             + (f"PARTITIONED BY ({keys}) " if keys else "")
             + f"LOCATION {sql_string(self.path)}"
         )
 
+    def _entry(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").collect()[0][0])
+
     def _require_same_layout(self) -> None:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON")
-        entry = json.loads(described.collect()[0][0])
+        entry = self._entry()
         registered = (
             Folder(self.spark, entry.get("location", "-")).qualified_path,
             entry.get("provider", "").lower(),

@@ -4,6 +4,7 @@ Both kinds change a table all at once or not at all, and both can record a load
 that a restarted job does not repeat it.
 """
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
@@ -15,8 +16,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.schema import ENTITIES, RUN_DATE, Entity, ddl
-from meterlake.sources.tables import Table, TableMismatch
+from meterlake.schema import ENTITIES, RUN_DATE, Entity, ddl, quoted
+from meterlake.sources.tables import Table, TableMismatch, require_same_columns
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,24 @@ class CatalogWarehouse:
         return self.table(entity).read()
 
     def append(self, entity: Entity, rows: DataFrame, load_key: str | None = None) -> bool:
-        return self._existing(entity).append_once(rows, *filter(None, [load_key]))
+        """Publish each run as one whole folder: its earlier rows, if any, together with the new ones.
+
+        A load without a key is recorded under its checksum and confirmed as the very last step. So
+        sending the same rows after a failure is a retry, and after a success it is a new load.
+        """
+        table = self._existing(entity)
+        if load_key and table.has_load(load_key):
+            return False
+        require_same_columns(table.full_name, dict(self.spark.table(table.full_name).dtypes), rows)
+        checksum = F.sum(F.xxhash64(*sorted(map(quoted, rows.columns))).cast("decimal(38,0)"))
+        runs = sorted(map(tuple, rows.groupBy(RUN_DATE).agg(F.count("*"), checksum).collect()), key=str)
+        partitions = [(str(day),) for day, *_ in runs if day]
+        digest = hashlib.sha256(repr(runs).encode()).hexdigest()[:32]
+        key = load_key or f"{digest}-{len(table.load_keys(f'{digest}-confirmed'))}"
+        table.rewrite_partitions(table.read_partitions(partitions).unionByName(rows), partitions, key)
+        if not load_key:
+            table.record_loads([f"{digest}-confirmed/{key}"])
+        return True
 
     def replace_runs(self, entity: Entity, rows: DataFrame, run_dates: Collection[date]) -> None:
         table = self._existing(entity)

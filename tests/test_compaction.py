@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.jobs.compaction import compact
+from meterlake.session import session_settings
 from meterlake.sources.tables import Table
 from tests.support import Stop, assert_rows, data_files, forget, rows_of, stop_at
 
@@ -55,6 +56,12 @@ def test_a_stop_loses_and_doubles_no_row(table, step):
     assert_rows(table.read(), rows)
 
 
+def test_the_sessions_limit_on_rows_per_file_does_not_apply(spark, table):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 100}):
+        compact(table)
+    assert set(files_per_partition(table).values()) == {1}
+
+
 def test_a_missing_table_is_an_error(lake):
     with pytest.raises(LookupError):
         compact(lake.table("missing", {"month": "string"}))

@@ -1,8 +1,8 @@
 """Catalog tables: real writes, forgotten folders, and changes that are stopped halfway."""
 
-import shutil
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -111,7 +111,7 @@ def test_a_load_key_is_loaded_once(table, rows):
     assert list(Path(table.path, "_staged").iterdir()) == []
 
 
-@pytest.mark.parametrize("move", [1, 2, 3, 4], ids=["plan", "first file", "second file", "finish"])
+@pytest.mark.parametrize("move", [1, 2, 3, 4], ids=["plan", "file", "folder", "finish"])
 def test_an_append_that_stops_anywhere_happens_once(table, rows, move):
     with stop_at(Folder, "move", move), pytest.raises(Stop):
         table.append_once(rows(NEW), "a")
@@ -127,12 +127,37 @@ def test_a_rewrite_moves_rows_between_partitions(table):
     assert partitions(table) == ["month=02", "month=03"]
 
 
-def test_a_rewrite_survives_a_stop_inside_the_swap(table, tmp_path):
+@pytest.mark.parametrize("step", [(Table, "_empty"), (Folder, "move_folder"), (Table, "record_loads")], ids=str)
+def test_a_rewrite_survives_a_stop_inside_the_swap(table, step):
     doubled = table.read_partitions([("02",)]).withColumn("id", F.col("id") * 2)
-    with stop_at(Table, "_overwrite_dynamically"), pytest.raises(Stop):
+    # The worst moment is the second: the old partition is gone and the new one not yet in place.
+    with stop_at(*step), pytest.raises(Stop):
         table.rewrite_partitions(doubled, [("02",)], "double")
-    # The worst moment: Spark has removed the old partition and not yet put the new one in place.
-    shutil.move(f"{table.path}/month=02", tmp_path / "gone")
     forget(table)
     assert_rows(table.read(), [(1, "01"), (4, "02"), (4, "02")])
     assert table.has_load("double")
+
+
+def test_a_partition_arrives_in_one_move_and_is_written_once(spark, table):
+    many_files = spark.range(0, 40, 1, 20).selectExpr("id", "if(id % 2 = 0, '02', '03') AS month")
+    with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        table.rewrite_partitions(many_files, [("02",)])
+    assert [call.args[1] for call in move.call_args_list if "month" in call.args[1]] == ["month=02", "month=03"]
+    assert len(data_files(f"{table.path}/month=02")) == 20 and table.read().count() == 41
+
+
+@pytest.mark.parametrize("first_mode", ["append", "overwrite"])
+def test_replacing_neither_needs_nor_changes_a_session_setting(spark, table, rows, first_mode):
+    table.save(rows(OLD[:1]), first_mode)
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        with patch.object(type(spark.conf), "set", side_effect=AssertionError("another job shares the session")):
+            table.replace_partitions(rows(NEW), [("02",)])
+            table.rewrite_partitions(rows(NEW[1:]), [("03",)])
+    assert_rows(table.read(), [(1, "01")] * (2 if first_mode == "append" else 1) + NEW)
+
+
+def test_a_table_that_would_be_emptied_is_not_replaced(spark, table, rows):
+    spark.sql(f"ALTER TABLE {table.full_name} SET SERDEPROPERTIES (partitionOverwriteMode = 'static')")
+    with pytest.raises(TableMismatch, match="dynamic"):
+        table.replace_partitions(rows(NEW), [("02",)])
+    assert_rows(table.read(), OLD)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from meterlake.jobs import warehousing
 from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
-from meterlake.sources.tables import TableMismatch
+from meterlake.sources.files import Folder
+from meterlake.sources.tables import Table, TableMismatch
 from meterlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, MissingSetting
-from tests.support import assert_rows, curated, data_files, plan_of
+from tests.support import Stop, assert_rows, curated, data_files, plan_of, stop_at
 
 DAYS = [date(2025, 1, day) for day in (3, 10, 17, 24, 31)]
 FAILURES = (PySparkException, Py4JJavaError, LookupError)
@@ -84,6 +85,26 @@ def test_a_load_that_fails_in_one_task_leaves_no_row(spark, warehouse):
     assert warehouse.append(TRANSACTIONS, sales, "run")
 
 
+@pytest.mark.parametrize("earlier", [DAYS[0], DAYS[1]], ids=["new run", "known run"])
+@pytest.mark.parametrize(
+    "step", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (Table, "record_loads", 2)], ids=str
+)
+def test_a_load_that_stops_while_publishing_shows_none_or_all_and_is_not_doubled(
+    spark, tmp_path, new_name, earlier, step
+):
+    warehouse = CatalogWarehouse(spark, str(tmp_path), new_name)
+    warehouse.create_tables()
+    warehouse.append(TRANSACTIONS, curated(spark, TRANSACTIONS, [sale(-1, earlier)] * 8))
+    sales = curated(spark, TRANSACTIONS, [sale(n, DAYS[1]) for n in range(100)]).repartition(4)
+    with stop_at(*step), pytest.raises(Stop):
+        warehouse.append(TRANSACTIONS, sales)
+    files = spark.read.schema(sales.schema).parquet(warehouse.table(TRANSACTIONS).path)
+    assert files.where("transaccion_id >= 0").count() in (0, 100)
+    assert warehouse.read(TRANSACTIONS).count() in (8, 108)
+    warehouse.append(TRANSACTIONS, sales)
+    assert warehouse.read(TRANSACTIONS).count() == 108
+
+
 def test_rows_that_a_retried_task_doubled_are_not_published(spark, new_name, monkeypatch):
     warehouse = in_process_database(spark, new_name)
     warehouse.create_tables()
