@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import parse_id
 
-# A field in double quotes, in which a backslash protects the next character.
-_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
 _DOUBLE = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -20,19 +17,43 @@ _TIMESTAMP = rf"\A{_DAY}[ T]{_CLOCK}:[0-5][0-9](?:\.[0-9]++)?(?:Z|[+-]{_CLOCK})?
 TYPE_BITS = {"integer": 1, "double": 2, "date": 4, "timestamp": 8, "boolean": 16}
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
-    return F.when(field.rlike(rf"(?s)\A{_QUOTED}\z"), inner).otherwise(field)
+def _quoted(escape: str) -> str:
+    """A pattern for a field in double quotes, inside which ``escape`` precedes a quote."""
+    if escape == '"':
+        return r'"[^"]*+(?:""[^"]*+)*+"'
+    plain = f'[^"{re.escape(escape)}]*+'
+    return f'"{plain}(?:{re.escape(escape)}.{plain})*+"'
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """All fields of a line, empty ones included. A quoted field may hold the separator."""
+def _fields_pattern(separator: str, escape: str, text_after_quote: bool = False) -> str:
+    """A pattern for a whole text of fields, in which every quote that opens a field is closed."""
     boundary = re.escape(separator)
+    plain = f"[^{boundary}]*+" if len(separator) == 1 else f"(?:(?!{boundary}).)*+"
+    field = f'(?:{_quoted(escape)}{plain if text_after_quote else ""}|(?!"){plain})'
+    return rf"(?s)\A{field}(?:{boundary}{field})*+\z"
+
+
+def has_sound_quotes(record: Column, separator: str, escape: str = "\\") -> Column:
+    """Whether every field that opens with a quote is closed, and ends there."""
+    return ~record.contains('"') | record.rlike(_fields_pattern(separator, escape))
+
+
+def ends_inside_quote(line: Column, separator: str) -> Column:
+    """Whether a line, in which inner quotes are doubled, leaves a quoted field open."""
+    return line.contains('"') & ~line.rlike(_fields_pattern(separator, '"', text_after_quote=True))
+
+
+def split_fields(line: Column, separator: str, escape: str = "\\") -> Column:
+    """All fields of a line, empty ones included. A quoted field may hold the separator."""
+    boundary, quoted, mark = re.escape(separator), _quoted(escape), re.escape(escape)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), f'{mark}(["{mark}])', "$1")
+        return F.when(field.rlike(rf"(?s)\A{quoted}\z"), inner).otherwise(field)
+
     terminated = F.concat(line, F.lit(separator))
-    fields = F.regexp_extract_all(terminated, F.lit(f"(?s)({_QUOTED}|.*?){boundary}"), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(
-        F.split(line, boundary)
-    )
+    fields = F.regexp_extract_all(terminated, F.lit(f"(?s)({quoted}|.*?){boundary}"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, boundary))
 
 
 def fitting_types(field: Column) -> Column:

@@ -1,6 +1,7 @@
 """Reading CSV files with a header."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,19 +10,30 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.delimited import has_sound_quotes, split_fields
 from meterlake.functions.numbers import parse_id
+from meterlake.functions.text import empty_as_null, is_blank
 from meterlake.operators.joins import look_up
 from meterlake.schema import DELIVERY_DATE, ID_COLUMNS, Entity, ddl, quoted
 from meterlake.sources.files import Folder
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import as_table
 
 log = logging.getLogger(__name__)
 
+# A delivery's date, and the name of one of its files.
+DeliveredFile = tuple[date, str]
+
+_PATTERN_MARKS = re.compile(r"[\[\]{}*?\\]")
+
 
 class MissingColumns(ValueError):
     """An extract's header lacks columns that its job needs."""
 
 
+class MalformedExtract(ValueError):
+    """An extract's quotes do not fit its dialect, so that reading it would cut or invent rows."""
+
+
 @dataclass(frozen=True)
 class CsvDialect:
     """How the source system writes its files.
@@ -47,7 +59,8 @@ class CsvDialect:
 DEFAULT_DIALECT = CsvDialect()
 
 
-def _source_file() -> Column:
+def source_file_name() -> Column:
+    """The name of the file that a row was read from."""
     # Spark reports the name as it appears in a URI, where "+" is no encoded space.
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
@@ -73,7 +86,7 @@ def read_csv(
     except AnalysisException:
         log.error("Could not read CSV from %s", path)
         raise
-    return rows.withColumn("source_file", _source_file()) if source_file else rows
+    return rows.withColumn("source_file", source_file_name()) if source_file else rows
 
 
 def with_integer_ids(rows: DataFrame) -> DataFrame:
@@ -81,11 +94,47 @@ def with_integer_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumns({n: parse_id(F.col(n)) for n in ID_COLUMNS if n in rows.columns})
 
 
+def from_fields(entity: Entity, fields: Column) -> list[Column]:
+    """An entity's raw columns, filled by position. Missing and empty fields are null."""
+    values = {name: empty_as_null(F.get(fields, at)) for at, name in enumerate(entity.columns)}
+    return [(parse_id(value) if name in ID_COLUMNS else value).alias(name) for name, value in values.items()]
+
+
+def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its file, the file's block that it is in, and a ``serial`` within that block."""
+    return as_table(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            source_file_name().alias("archivo"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("texto"),
+        )
+    )
+
+
 def scan_folder(spark: SparkSession, folder: str, separator: str, entity: Entity) -> DataFrame:
-    """Read every file of a folder by position, whatever its header says, naming each row's file."""
-    as_text = dict.fromkeys(entity.columns, "string")
-    rows = read_csv(spark, folder, CsvDialect(separator), as_text, source_file=True)
-    return with_integer_ids(rows)
+    """Read every file of a folder by position, whatever its header says, naming each row's file.
+
+    Only lines that are empty or all spaces are skipped, as in the line checks. Spark's CSV reader
+    would also skip a line of tabs.
+    """
+    lines, place = _stored_lines(spark, folder).where(~is_blank(F.col("texto"))), F.struct("block", "serial")
+    headers = as_table(lines.groupBy("path").agg(F.min(place).alias("header")))
+    below = look_up(lines, headers, "path", "inner", where=place > F.col("header"))
+    split = below.withColumn("fields", split_fields(F.col("texto"), separator))
+    return split.select(*from_fields(entity, F.col("fields")), F.col("archivo").alias("source_file"))
+
+
+def _require_sound_quotes(spark: SparkSession, paths: Sequence[str], separator: str, escape: str) -> None:
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    broken = lines.where(~has_sound_quotes(F.col("value"), separator, escape))
+    count, file = broken.agg(F.count("*"), F.min(source_file_name())).first()
+    if count:
+        raise MalformedExtract(
+            f"{count} lines, first in {file}, have an unclosed or misplaced quote. "
+            "Check the dialect's escape, or load the files as multi-line"
+        )
 
 
 def _read_by_header(
@@ -93,6 +142,8 @@ def _read_by_header(
 ) -> DataFrame:
     # Without enforceSchema=False, a file with other or reordered columns would load misaligned.
     rows = spark.read.options(**options, enforceSchema=False).csv(list(paths))
+    if not options["multiLine"]:
+        _require_sound_quotes(spark, paths, options["sep"], options["escape"])
     known = {name.strip().lower(): name for name in rows.columns}
     missing = [name for name in entity.columns if name not in known]
     if missing:
@@ -111,7 +162,8 @@ def read_extract(
 ) -> DataFrame:
     """Read an extract by its header: ids as integers, all else as text, further columns too.
 
-    Nothing is inferred, so a phone keeps its leading zero or plus sign and the data is read once.
+    Nothing is inferred, so a phone keeps its leading zero or plus sign. Unless the dialect is
+    multi-line, a line with an unclosed or misplaced quote raises ``MalformedExtract``.
     """
     log.info("Reading the %s extract from %s", entity.extract, path)
     options = {**dialect.options, "recursiveFileLookup": True}
@@ -129,15 +181,22 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[date]:
     return [date.fromisoformat(value) for column, _, value in names if column == DELIVERY_DATE]
 
 
+def list_delivered_files(spark: SparkSession, folder: str, first: date, last: date) -> list[DeliveredFile]:
+    """The files of the deliveries from ``first`` through ``last``."""
+    days = [day for day in list_deliveries(spark, folder) if first <= day <= last]
+    return [(day, name) for day in days for name in Folder(spark, delivery_folder(folder, day)).names()]
+
+
 def read_delivered(
     spark: SparkSession,
     folder: str,
-    deliveries: Sequence[date],
+    files: Sequence[DeliveredFile],
     entity: Entity,
     dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
-    """Read some deliveries of a folder like an extract, each row with its delivery date."""
-    paths = [delivery_folder(folder, day) for day in deliveries]
+    """Read some delivered files of a folder like an extract, each row with its delivery date."""
+    # Spark takes each path for a pattern.
+    paths = [f"{delivery_folder(folder, day)}/{_PATTERN_MARKS.sub(r'\\\g<0>', name)}" for day, name in files]
     rows = _read_by_header(spark, paths, entity, {**dialect.options, "basePath": folder})
     return rows.withColumn(DELIVERY_DATE, F.col(DELIVERY_DATE).cast("date"))
 
@@ -146,21 +205,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's files as one row per line: ``archivo``, ``num_linea`` from 1, and ``texto``.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the file's earlier blocks.
+    the lines of the file's earlier blocks. Files of one name in several subfolders count as one.
     """
-    lines = materialize(
-        spark.read.text(folder).select(
-            _source_file().alias("archivo"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("texto"),
-        )
-    )
-    so_far = Window.partitionBy("archivo").orderBy("block")
+    lines = _stored_lines(spark, folder)
+    so_far = Window.partitionBy("archivo").orderBy("path", "block")
     shifts = (
-        lines.groupBy("archivo", "block")
+        lines.groupBy("archivo", "path", "block")
         .agg(F.count("*").alias("n"), F.max("serial").alias("last"))
-        .select("archivo", "block", (F.sum("n").over(so_far) - F.col("last")).alias("shift"))
+        .select("path", "block", (F.sum("n").over(so_far) - F.col("last")).alias("shift"))
     )
-    numbered = look_up(lines, shifts, ["archivo", "block"], "inner")
+    numbered = look_up(lines, shifts, ["path", "block"], "inner")
     return numbered.select("archivo", (F.col("serial") + F.col("shift")).alias("num_linea"), "texto")

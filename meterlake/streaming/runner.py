@@ -22,7 +22,8 @@ def watch_deliveries(
 ) -> DataFrame:
     """The raw rows of the files that arrive in ``<folder>/fecha_entrega=<date>``, with that date.
 
-    A CSV file whose header is not the entity's stops the stream rather than load misaligned.
+    A CSV file whose header is not the entity's stops the stream rather than load misaligned, and
+    so does a record with a misplaced quote or another number of fields.
     ``batch_bytes`` cuts a backlog into batches.
     """
     # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -32,7 +33,8 @@ def watch_deliveries(
     if file_format != "csv":
         return reader.schema(ddl({**entity.extract_types, DELIVERY_DATE: "date"})).load(folder)
     as_text = {**dict.fromkeys(entity.columns, "string"), DELIVERY_DATE: "date"}
-    reader = reader.options(**dialect.options, enforceSchema=False).schema(ddl(as_text))
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    reader = reader.options(**dialect.options, **strict).schema(ddl(as_text))
     return with_integer_ids(reader.load(folder))
 
 

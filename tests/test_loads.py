@@ -43,6 +43,22 @@ def test_a_further_column_passes_through_but_must_fit_the_table(lake, tmp_path):
         load_extract(lake, SUPPLIERS, write_extract(tmp_path, SUPPLIERS), RUN)
 
 
+def test_new_columns_widen_the_table_only_if_allowed_and_complete(lake, tmp_path):
+    load_extract(lake, SUPPLIERS, write_text(tmp_path / "a.csv", "proveedor_id,nombre,region,nit", "1,a,b,9"), EARLIER)
+    table = lake.curated(SUPPLIERS)
+    columns, files = table.read().columns, data_files(table.path)
+    wider = write_text(tmp_path / "b.csv", "proveedor_id,canal,nombre,region,nit", "2,007,c,d,8")
+    lacking = write_text(tmp_path / "c.csv", "proveedor_id,canal,nombre,region", "2,007,c,d")
+    for extract, allowed in ((wider, False), (lacking, True)):
+        with pytest.raises(TableMismatch):
+            load_extract(lake, SUPPLIERS, extract, RUN, new_columns=allowed)
+    assert (table.read().columns, data_files(table.path)) == (columns, files)
+    load_extract(lake, SUPPLIERS, wider, RUN, new_columns=True)
+    forget(table)
+    assert_rows(table.read().select("proveedor_id", "canal", "day"), [(1, None, "02"), (2, "007", "09")])
+    assert files.items() < data_files(table.path).items()
+
+
 def test_a_rerun_replaces_only_its_own_date(lake, tmp_path):
     table, extract = lake.curated(TRANSACTIONS), write_extract(tmp_path, TRANSACTIONS)
     load_extract(lake, TRANSACTIONS, extract, EARLIER)
@@ -81,6 +97,16 @@ def test_a_stopped_backfill_loads_only_what_is_missing(lake, tmp_path):
         assert_rows(lake.curated(entity).read(), expected)
 
 
+def test_a_file_that_lands_late_is_loaded_by_the_next_backfill(lake, tmp_path):
+    deliver(tmp_path, SUPPLIERS, RUN)
+    backfill(lake, str(tmp_path))
+    late = tmp_path / SUPPLIERS.extract / f"fecha_entrega={RUN}" / "tarde [2]*.csv"
+    write_text(late, "proveedor_id,nombre,region", "9,tarde,sur")
+    assert [backfill(lake, str(tmp_path))[SUPPLIERS.table] for _ in range(2)] == [[RUN], []]
+    assert not load_extract(lake, SUPPLIERS, str(tmp_path / "whole.csv"), RUN, "once")
+    assert_rows(lake.read_run(SUPPLIERS, RUN).select("proveedor_id"), [(7,), (9,)])
+
+
 def test_a_backfill_needs_its_landing_folder(lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         backfill(lake, str(tmp_path / "missing"))
