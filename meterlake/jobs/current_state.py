@@ -3,20 +3,22 @@
 A merge rewrites only the partitions it touches, and can be run again after a stop.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.versions import surplus_copies
 from meterlake.plans import current
 from meterlake.plans.current import UPDATED_ON
-from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS
+from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS, quoted
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import as_table, materialize
+from meterlake.sources.scratch import as_table
 from meterlake.sources.tables import Partition, Table
 
-# Fixed, because a customer must fall into the same bucket in every merge. A bucket may hold any
-# number of files.
-CUSTOMER_BUCKETS = 8
+# Recent customer versions are folded into the settled ones when they reach this share of their size.
+_FOLD_AT = 0.25
+_SETTLED, _RECENT = "settled", "recent"
 
 _BY_MONTH = {"business_month": "string"}
 _WITHOUT_ID = f"{TRANSACTIONS.key} IS NULL"
@@ -43,35 +45,67 @@ def write_customer_history(lake: Lake, customers: DataFrame) -> Table:
     return table
 
 
-def create_customer_master(lake: Lake) -> None:
-    dates = {"first_seen": "date", UPDATED_ON: "date"}
-    types = {CUSTOMERS.key: "bigint", **CUSTOMERS.attributes, **dates, "bucket": "int"}
-    customer_master(lake).create(types)
+@dataclass(frozen=True)
+class CustomerMaster:
+    """The view ``clientes_maestro``, with one current row per customer, and the table behind it.
+
+    Customer ids are spread evenly, so any real delivery would touch every file of a plain table.
+    Deliveries are therefore appended as "recent" versions, which the view lays over the "settled"
+    ones, and only now and then are the two folded together.
+    """
+
+    versions: Table
+
+    @property
+    def _view(self) -> str:
+        return f"{quoted(self.versions.database)}.clientes_maestro"
+
+    def create(self) -> None:
+        """Create table and view, or bring them up to date."""
+        key, table = CUSTOMERS.key, self.versions
+        table.create({key: "bigint", **CUSTOMERS.attributes, "first_seen": "date", UPDATED_ON: "date", "tier": "string"})
+        settled, recent = (f"(SELECT * FROM {table.full_name} WHERE tier = '{t}')" for t in (_SETTLED, _RECENT))
+        values = ", ".join(CUSTOMERS.attributes)
+        table.spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS {self._view} AS
+            WITH settled AS {settled}, recent AS {recent}, changed AS (
+                SELECT {key}, min(first_seen) AS first_seen, max(struct({UPDATED_ON}, {values})) AS winner
+                FROM (SELECT * FROM settled SEMI JOIN recent USING ({key}) UNION ALL SELECT * FROM recent)
+                GROUP BY {key}
+            )
+            SELECT {key}, {values}, first_seen, {UPDATED_ON} FROM settled ANTI JOIN recent USING ({key})
+            UNION ALL
+            SELECT {key}, {values}, first_seen, {UPDATED_ON} FROM (SELECT *, winner.* FROM changed)
+        """)
+
+    def read(self) -> DataFrame:
+        self.create()
+        return self.versions.spark.table(self._view)
 
+    def add(self, rows: DataFrame) -> None:
+        """Add one version for each of some customers."""
+        self.create()
+        table = self.versions
 
-def customer_master(lake: Lake) -> Table:
-    return lake.table("clientes_maestro", {"bucket": "int"})
+        def size(tier: str) -> int:
+            return table.folder.size(f"tier={tier}")
+
+        table.append_once(rows.withColumn("tier", F.lit(_RECENT if size(_SETTLED) else _SETTLED)))
+        if size(_RECENT) > _FOLD_AT * size(_SETTLED):
+            folded = self.read().withColumn("tier", F.lit(_SETTLED))
+            table.rewrite_partitions(folded, [(_SETTLED,), (_RECENT,)])
+
+
+def customer_master(lake: Lake) -> CustomerMaster:
+    return CustomerMaster(lake.table("clientes_maestro_versiones", {"tier": "string"}))
 
 
 def merge_customers(lake: Lake, customers: DataFrame, dated_by: str = RUN_DATE) -> None:
-    """Merge cleaned customer rows into the master table: insert new ids, update known ones.
+    """Merge cleaned customer rows into the master: insert new ids, update known ones.
 
     The newest version wins wherever it comes from, so late and repeated deliveries do no harm.
     """
-    master = customer_master(lake)
-    bucket = F.pmod(F.xxhash64(CUSTOMERS.key), CUSTOMER_BUCKETS).cast("int")
-
-    def merged(versions: DataFrame) -> DataFrame:
-        return current.merged_customers(versions).withColumn("bucket", bucket)
-
-    incoming = current.customer_versions(customers, dated_by)
-    if not master.has_data():
-        master.append_once(master.arrange(merged(incoming)))
-        return
-    incoming = materialize(merged(incoming))
-    if buckets := touched_partitions(incoming, "bucket"):
-        versions = master.read_partitions(buckets).unionByName(incoming)
-        master.rewrite_partitions(master.arrange(merged(versions)), buckets)
+    customer_master(lake).add(current.merged_customers(current.customer_versions(customers, dated_by)))
 
 
 def transaction_master(lake: Lake) -> Table:
@@ -86,7 +120,8 @@ def _set_aside(table: Table, rows: DataFrame) -> None:
 def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_DATE) -> DataFrame:
     """Merge cleaned transactions into the master table, so that a correction replaces its original.
 
-    Only the business months that gain or lose a version are rewritten. Rows without an id go to
+    Of the whole master only the ids are read. Months that lose a version are rewritten, once, and
+    months that only gain one are appended to. Rows without an id go to
     ``transacciones_maestro_sin_id``. Returns the ``outcome`` of each id whose row was written.
     """
     key, master = TRANSACTIONS.key, transaction_master(lake)
@@ -96,9 +131,14 @@ def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_
     if not master.has_data():
         master.append_once(master.arrange(incoming.select("*", current.business_month())))
         return incoming.select(key, F.lit("inserted").alias("outcome"))
-    changes = as_table(current.transaction_changes(master.read(), incoming))
-    if months := touched_partitions(changes, "business_month", "replaced_month"):
-        replaced = changes.where(F.col("replaced_month").isNotNull())
+    incoming = as_table(incoming)
+    ids = as_table(incoming.select(key))
+    holders = touched_partitions(master.read().join(ids, key, "left_semi"), "business_month")
+    stored = master.read_partitions(holders).join(ids, key, "left_semi")
+    changes = as_table(current.transaction_changes(stored, incoming))
+    if not changes.isEmpty():
+        months = touched_partitions(changes, "replaced_month")
+        replaced = as_table(changes.where(F.col("replaced_month").isNotNull()).select(key))
         remaining = master.read_partitions(months).join(replaced, key, "left_anti")
         rows = remaining.unionByName(changes.select(*remaining.columns))
         master.rewrite_partitions(master.arrange(rows), months)

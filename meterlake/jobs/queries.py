@@ -59,7 +59,7 @@ def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     current_state.merge_customers(lake, read_curated(spark, data_dir, CUSTOMERS))
     delivered = clean_customers(read_deliveries(spark, data_dir, CUSTOMERS))
     current_state.merge_customers(lake, delivered, DELIVERY_DATE)
-    return current_state.customer_master(lake).read().drop("bucket")
+    return current_state.customer_master(lake).read()
 
 
 def transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:

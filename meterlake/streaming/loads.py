@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.jobs.current_state import create_customer_master, merge_customers
+from meterlake.jobs.current_state import customer_master, merge_customers
 from meterlake.jobs.intake import quarantine_customers
+from meterlake.jobs.loads import load_files, unloaded_files
 from meterlake.plans.extracts import clean_customers, clean_transactions, curate_deliveries
 from meterlake.plans.report import latest_names, with_names
 from meterlake.schema import DELIVERY_DATE, Entity
 from meterlake.session import session_settings
+from meterlake.sources.csv_files import source_file_name
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import as_table
 from meterlake.sources.tables import Table
@@ -31,15 +33,23 @@ def load_deliveries(
 ) -> StreamingQuery:
     """Append each arriving row to its curated table exactly once, dated by its delivery.
 
-    Batch jobs may load the same table in between, which Spark's own file sink would not allow.
+    ``deliveries`` must come from ``watch_deliveries``. Its files enter the same record as those of
+    a backfill, so neither loads what the other has. Batch jobs may load the same table in between,
+    which Spark's own file sink would not allow.
     """
 
-    def append(batch: DataFrame, batch_key: str) -> None:
-        lake.using(batch.sparkSession).curated(entity).append_once(batch, batch_key)
+    def append(batch: DataFrame, _: str) -> None:
+        table = lake.using(batch.sparkSession).curated(entity)
+        files = batch.select(DELIVERY_DATE, "_file").distinct().collect()
+        missing = unloaded_files(table, map(tuple, files))
+        if len(missing) < len(files):
+            wanted = [f"{day}/{name}" for day, name in missing]
+            batch = batch.where(F.concat_ws("/", DELIVERY_DATE, "_file").isin(wanted))
+        if missing:
+            load_files(table, entity, batch.drop("_file"), missing)
 
-    rows = curate_deliveries(entity, deliveries)
-    lake.curated(entity).create(dict(rows.dtypes))
-    return run.for_each_batch(rows, append)
+    lake.curated(entity).create(dict(curate_deliveries(entity, deliveries).dtypes))
+    return run.for_each_batch(deliveries.withColumn("_file", source_file_name()), append)
 
 
 def upsert_customers(deliveries: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -50,7 +60,7 @@ def upsert_customers(deliveries: DataFrame, lake: Lake, run: StreamRun) -> Strea
         quarantine_customers(target, batch, batch_key)
         merge_customers(target, clean_customers(batch), DELIVERY_DATE)
 
-    create_customer_master(lake)
+    customer_master(lake).create()
     return run.for_each_batch(deliveries, merge)
 
 

@@ -2,11 +2,12 @@
 
 The waiting rows are kept in a table rather than in per-customer state, which would gather all
 transactions of a large unknown account in one task. Each batch moves rows from the table's
-"waiting" partition to a partition of its own, in one recorded step.
+"waiting" partition to those of their delivery dates, in one recorded step.
 """
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from meterlake.streaming.runner import StreamRun
 
 _WAITING = "waiting"
 _ROW_TYPES = {**TRANSACTIONS.extract_types, DELIVERY_DATE: "date"}
-_VERDICT_TYPES = {"status": "string", "released_on": "date", "batch": "string"}
-_ARRIVAL_TYPES = {CUSTOMERS.key: "bigint", "known_on": "date", "last_delivery": "date"}
+_VERDICT_TYPES = {"status": "string", "released_on": "date", "shelf": "string"}
+_ARRIVAL_TYPES = {CUSTOMERS.key: "bigint", "known_on": "date"}
 
 
 @dataclass(frozen=True)
@@ -39,15 +40,20 @@ class WaitingRoom:
 
     @property
     def _rows(self) -> Table:
-        return self.lake.table("transacciones_en_espera", {"batch": "string"})
+        return self.lake.table("transacciones_en_espera", {"shelf": "string"})
 
     @property
     def _arrivals(self) -> Table:
         return self.lake.table("clientes_llegados")
 
+    @property
+    def _progress(self) -> Table:
+        """One row: the latest delivery of customers so far."""
+        return self.lake.table("clientes_llegados_hasta", {"stream": "string"})
+
     def decided(self) -> DataFrame:
         """The raw rows that no longer wait, with ``status`` and ``released_on``."""
-        return self._rows.read().where(F.col("batch") != _WAITING).drop("batch")
+        return self._rows.read().where(F.col("shelf") != _WAITING).drop("shelf")
 
     def waiting(self) -> DataFrame:
         return self._rows.read_partitions([(_WAITING,)]).select(*_ROW_TYPES)
@@ -62,6 +68,7 @@ class WaitingRoom:
         """
         self._rows.create({**_ROW_TYPES, **_VERDICT_TYPES})
         self._arrivals.create(_ARRIVAL_TYPES)
+        self._progress.create({DELIVERY_DATE: "date", "stream": "string"})
         known_ids = as_table(known.select(CUSTOMERS.key).distinct())
         arrivals = customers.select(
             CUSTOMERS.key, DELIVERY_DATE, (~is_dropped(CUSTOMERS)).alias("valid_customer")
@@ -70,10 +77,9 @@ class WaitingRoom:
         def admit(batch: DataFrame, batch_key: str) -> None:
             room = WaitingRoom(self.lake.using(batch.sparkSession), self.max_wait_days)
             is_transaction = F.col("valid_customer").isNull()
-            room._note_arrivals(batch.where(~is_transaction), batch_key)
+            progress = room._note_arrivals(batch.where(~is_transaction), known_ids, batch_key)
             keyed = batch.where(is_transaction & F.col(CUSTOMERS.key).isNotNull())
             strangers = look_up(keyed.select(*_ROW_TYPES), known_ids, CUSTOMERS.key, "left_anti")
-            progress = room._arrivals.read().agg(F.max("last_delivery")).first()[0]
             overdue = F.datediff(F.lit(progress).cast("date"), DELIVERY_DATE) > self.max_wait_days
             room._decide(room.waiting().unionByName(strangers), overdue, batch_key)
 
@@ -83,17 +89,28 @@ class WaitingRoom:
         """Expire the rows that still wait, once the streams have stopped and no more input is due."""
         self._decide(self.waiting(), F.lit(True), f"close-{uuid.uuid4().hex}")
 
-    def _note_arrivals(self, customers: DataFrame, batch_key: str) -> None:
-        delivered = F.col(DELIVERY_DATE)
-        arrivals = customers.groupBy(CUSTOMERS.key).agg(
-            F.min(F.when(F.col("valid_customer"), delivered)).alias("known_on"),
-            F.max(delivered).alias("last_delivery"),
-        )
-        self._arrivals.append_once(arrivals, batch_key)
+    def _known_on(self, ids: DataFrame) -> DataFrame:
+        """When the given customers first arrived. The rows of all others are only scanned."""
+        arrivals = self._arrivals.read().join(ids, CUSTOMERS.key, "left_semi")
+        return arrivals.groupBy(CUSTOMERS.key).agg(F.min("known_on").alias("known_on"))
+
+    def _note_arrivals(self, customers: DataFrame, known_ids: DataFrame, batch_key: str) -> date | None:
+        """Store each new customer once, however often it is sent; return the latest delivery so far."""
+        key, delivered = CUSTOMERS.key, F.col(DELIVERY_DATE)
+        valid_on = F.min(F.when(F.col("valid_customer"), delivered)).alias("valid_on")
+        sent = as_table(customers.groupBy(key).agg(valid_on, F.max(delivered).alias(DELIVERY_DATE)))
+        compared = sent.join(known_ids, key, "left_anti").join(self._known_on(sent), key, "left")
+        news = compared.where(F.col("valid_on") < F.coalesce("known_on", F.lit(date.max)))
+        self._arrivals.append_once(news.select(key, F.col("valid_on").alias("known_on")), batch_key)
+        dates = self._progress.read().select(delivered).union(sent.select(delivered))
+        latest = dates.agg(F.max(delivered).alias(DELIVERY_DATE)).withColumn("stream", F.lit(CUSTOMERS.extract))
+        self._progress.rewrite_partitions(latest, [(CUSTOMERS.extract,)])
+        return self._progress.read().first()[DELIVERY_DATE]
 
     def _decide(self, rows: DataFrame, overdue: Column, batch_key: str) -> None:
         """Make the undecided ones among ``rows`` the waiting rows, and store the others."""
-        known = self._arrivals.read().groupBy(CUSTOMERS.key).agg(F.min("known_on").alias("known_on"))
+        rows = as_table(rows)
+        known = self._known_on(as_table(rows.select(CUSTOMERS.key).distinct()))
         wait = F.datediff("known_on", DELIVERY_DATE)
         status = (
             F.when(wait <= 0, "ready")
@@ -105,6 +122,6 @@ class WaitingRoom:
             *_ROW_TYPES,
             status.alias("status"),
             released_on.alias("released_on"),
-            F.when(status.isNull(), _WAITING).otherwise(batch_key).alias("batch"),
+            F.when(status.isNull(), _WAITING).otherwise(F.col(DELIVERY_DATE).cast("string")).alias("shelf"),
         )
         self._rows.rewrite_partitions(self._rows.arrange(judged), [(_WAITING,)], batch_key)

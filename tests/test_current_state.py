@@ -82,6 +82,25 @@ def test_the_order_of_customer_deliveries_does_not_matter(spark, lake, order):
     )
 
 
+def test_a_small_delivery_leaves_the_settled_customers_files_alone(spark, lake):
+    def customers(first, last, run_date):
+        texts = [f"md5(concat(id, '{name}{run_date}')) AS {name}" for name in CUSTOMERS.attributes]
+        return spark.range(first, last).selectExpr("id AS cliente_id", *texts, f"DATE '{run_date}' fecha_ejecucion")
+
+    master = current_state.customer_master(lake)
+    merge_customers(lake, customers(0, 5000, OLD))
+    settled = data_files(master.versions.path)
+    merge_customers(lake, customers(4950, 5050, NEW))
+    assert settled.items() < data_files(master.versions.path).items()
+    dates = ["first_seen", "updated_on"]
+    assert_rows(master.read().groupBy(dates).count(), [(OLD, OLD, 4950), (OLD, NEW, 50), (NEW, NEW, 50)])
+    with stop_at(Table, "_clear", 2), pytest.raises(Stop):
+        merge_customers(lake, customers(2000, 5050, NEW))
+    forget(master.versions)
+    assert_rows(master.read().groupBy(dates).count(), [(OLD, OLD, 2000), (OLD, NEW, 3000), (NEW, NEW, 50)])
+    assert master.versions.read().count() == 5050
+
+
 def test_a_rebuild_replaces_the_table_and_its_side_output(spark, lake):
     for rows in (ARRIVING, STORED):
         table = current_state.write_current_transactions(lake, curated(spark, TRANSACTIONS, rows))
