@@ -1,6 +1,12 @@
 """What the analyses should return, as plain DuckDB SQL. The tests compare the two."""
 
-from meterlake.plans.expected_sql import LATEST_TRANSACTIONS, latest_customers, latest_suppliers
+from meterlake.plans.expected_sql import (
+    LATEST_TRANSACTIONS,
+    TRANSACTION_VALUES,
+    greatest_rows,
+    latest_customers,
+    latest_suppliers,
+)
 
 _MONTH = "CAST(date_trunc('month', fecha) AS DATE)"
 _METERED = "fecha IS NOT NULL AND isfinite(consumo_kwh) AND consumo_kwh > 0"
@@ -194,22 +200,70 @@ WHERE {_FINITE}
 GROUP BY CUBE (region, tipo_cliente, quarter_start) HAVING count(*) > 0
 """
 
-DAILY_DEMAND = f"""
-WITH billed AS (
-    SELECT region, fecha, sum(consumo_kwh) AS kwh
-    FROM co_transacciones JOIN {_REGIONS} USING (proveedor_id)
-    WHERE year(fecha) = 2024 AND isfinite(consumo_kwh) GROUP BY ALL
+
+def demand_by_day(transactions: str, year: int) -> str:
+    first_day = f"DATE '{year}-01-01'"
+    return f"""
+    WITH billed AS (
+        SELECT region, fecha, CAST(sum(consumo_kwh) AS DOUBLE) AS kwh
+        FROM {transactions} JOIN {_REGIONS} USING (proveedor_id)
+        WHERE year(fecha) = {year} AND isfinite(consumo_kwh) GROUP BY ALL
+    ), days AS (
+        SELECT region, fecha, coalesce(kwh, 0) AS kwh
+        FROM (SELECT region, {first_day} + CAST(unnest(range(366)) AS INTEGER) AS fecha
+            FROM (SELECT DISTINCT region FROM billed))
+        LEFT JOIN billed USING (region, fecha) WHERE year(fecha) = {year}
+    )
+    SELECT *,
+        CASE WHEN fecha >= {first_day} + 6
+            THEN avg(kwh) OVER (PARTITION BY region ORDER BY fecha ROWS 6 PRECEDING) END AS kwh_7d,
+        row_number() OVER (PARTITION BY region ORDER BY kwh DESC, fecha) = 1 AS is_peak
+    FROM days
+    """
+
+
+DAILY_DEMAND = demand_by_day("co_transacciones", 2024)
+
+_BY_CLOSE = f"""(
+    SELECT *, (transaccion_id, month_start) AS month_of_id FROM co_transacciones
+    JOIN (SELECT DISTINCT transaccion_id, {_MONTH} AS month_start FROM co_transacciones) USING (transaccion_id)
+    WHERE fecha_ejecucion <= last_day(month_start) + 10
+)"""
+_COUNTED = f"""transaccion_id, proveedor_id, {_MONTH} AS month_start,
+    if(isfinite(valor), valor, 0)::DOUBLE AS amount, if(isfinite(consumo_kwh), consumo_kwh, 0)::DOUBLE AS kwh"""
+
+RESTATED_MONTHS = f"""
+WITH at_close AS (FROM {greatest_rows(_BY_CLOSE, "month_of_id", f"fecha_ejecucion, {TRANSACTION_VALUES}")}),
+sides AS (
+    SELECT true AS closed, {_COUNTED} FROM at_close WHERE {_MONTH} = at_close.month_start
+    UNION ALL SELECT false, {_COUNTED} FROM {LATEST_TRANSACTIONS} WHERE fecha IS NOT NULL
+), ids AS (
+    SELECT transaccion_id, proveedor_id, month_start,
+        sum(if(closed, amount, 0)) AS closed_amount, sum(if(closed, kwh, 0)) AS closed_kwh,
+        sum(if(closed, 0, amount)) AS final_amount, sum(if(closed, 0, kwh)) AS final_kwh,
+        count(*) = 1 OR min(amount) <> max(amount) OR min(kwh) <> max(kwh) AS differs
+    FROM sides GROUP BY ALL
+)
+SELECT proveedor_id, month_start, sum(closed_amount) AS closed_amount, sum(closed_kwh) AS closed_kwh,
+    sum(final_amount) AS final_amount, sum(final_kwh) AS final_kwh,
+    count(*) FILTER (known IS NULL) AS n_late, count(*) FILTER (known AND differs) AS n_corrected
+FROM ids LEFT JOIN (SELECT transaccion_id, month_start, true AS known FROM at_close)
+    USING (transaccion_id, month_start)
+GROUP BY ALL
+"""
+
+PRORATED_CONSUMPTION = f"""
+WITH bills AS (
+    SELECT cliente_id, fecha, sum(consumo_kwh) AS billed,
+        fecha - lag(fecha) OVER (PARTITION BY cliente_id ORDER BY fecha) AS gap
+    FROM {LATEST_TRANSACTIONS}
+    WHERE cliente_id IS NOT NULL AND fecha IS NOT NULL AND isfinite(consumo_kwh) GROUP BY cliente_id, fecha
 ), days AS (
-    SELECT region, fecha, coalesce(kwh, 0) AS kwh
-    FROM (SELECT region, DATE '2024-01-01' + CAST(unnest(range(366)) AS INTEGER) AS fecha
-        FROM (SELECT DISTINCT region FROM billed))
-    LEFT JOIN billed USING (region, fecha)
+    SELECT cliente_id, billed / span AS kwh, fecha - CAST(unnest(range(span)) AS INTEGER) AS fecha
+    FROM (SELECT *, if(gap <= 45, gap, 30) AS span FROM bills)
 )
-SELECT *,
-    CASE WHEN fecha >= DATE '2024-01-07'
-        THEN avg(kwh) OVER (PARTITION BY region ORDER BY fecha ROWS 6 PRECEDING) END AS kwh_7d,
-    row_number() OVER (PARTITION BY region ORDER BY kwh DESC, fecha) = 1 AS is_peak
-FROM days
+SELECT cliente_id, {_MONTH} AS month_start, CAST(count(*) AS INTEGER) AS days_covered, sum(kwh) AS kwh
+FROM days GROUP BY ALL
 """
 
 COMMON_TERMS = rf"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.analytics import billing, comments, customers, demand, suppliers
+from meterlake.analytics import billing, comments, customers, demand, periods, suppliers
 from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
 from meterlake.sources.lake import Lake
 from meterlake.sources.snapshots import read_curated, read_star
@@ -136,3 +136,13 @@ def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def comment_terms(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most common words in each month's comments."""
     return comments.common_terms(_transactions(spark, data_dir), count)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's month at its close and now, with the late and corrected transactions."""
+    return periods.restate_months(_transactions(spark, data_dir))
+
+
+def prorate_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's energy by the month it was used in rather than billed in."""
+    return periods.prorate_consumption(_transactions(spark, data_dir))

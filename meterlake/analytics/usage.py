@@ -10,6 +10,9 @@ from meterlake.functions.numbers import is_finite, is_positive
 from meterlake.plans.current import latest
 from meterlake.schema import TRANSACTIONS
 
+# The comment only breaks ties between versions that are otherwise alike, so it is not read.
+VERSION_VALUES = [name for name in TRANSACTIONS.attributes if name != "comentarios"]
+
 
 def billing_month() -> Column:
     return month_start(F.col("fecha")).alias("month_start")
@@ -42,9 +45,11 @@ def monthly_kwh(transactions: DataFrame, *keys: str) -> DataFrame:
     return months.agg(F.sum("consumo_kwh").alias("kwh"))
 
 
+def latest_versions(transactions: DataFrame) -> DataFrame:
+    """The latest version of each transaction, without its comment."""
+    return latest(TRANSACTIONS, transactions, *VERSION_VALUES)
+
+
 def corrected(transactions: DataFrame, key: str) -> DataFrame:
     """The latest version of each transaction, if it is dated and has the key and finite measures."""
-    # The comment only breaks ties between rows that are otherwise alike, so it is not read.
-    values = [name for name in TRANSACTIONS.attributes if name != "comentarios"]
-    current = latest(TRANSACTIONS, transactions, *values)
-    return with_values(current, "fecha", key).where(has_finite_measures())
+    return with_values(latest_versions(transactions), "fecha", key).where(has_finite_measures())

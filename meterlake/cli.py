@@ -1,6 +1,5 @@
 """The command line: one command per job, with every location and date as an argument."""
 
-import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -10,11 +9,17 @@ from datetime import date
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.analytics import queries as analytics_queries
-from meterlake.jobs import compaction, current_state, daily_run, intake, loads, reporting, warehousing
-from meterlake.models import queries as model_queries
-from meterlake.plans import queries as plan_queries
-from meterlake.quality import queries as quality_queries
+from meterlake.jobs import (
+    analysis,
+    compaction,
+    current_state,
+    daily_run,
+    intake,
+    loads,
+    maintenance,
+    reporting,
+    warehousing,
+)
 from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, SUPPLIERS, TRANSACTIONS, Entity
 from meterlake.session import create_session
 from meterlake.sources import warehouse as warehouses
@@ -29,18 +34,12 @@ from meterlake.streaming.waiting_room import WaitingRoom
 log = logging.getLogger(__name__)
 
 ENTITY_NAMES = {"customers": CUSTOMERS, "suppliers": SUPPLIERS, "transactions": TRANSACTIONS}
+FILE_FORMATS = ("parquet", "orc")
 STREAMS = (*ENTITY_NAMES, "customer-master", "unrepeated", "daily-totals", "report", "waiting-room")
 
 # Credentials come from the environment, so that they show in no process list or job definition.
 CREDENTIAL_VARIABLES = {"user": "METERLAKE_WAREHOUSE_USER", "password": "METERLAKE_WAREHOUSE_PASSWORD"}
 
-ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plan_queries, quality_queries, analytics_queries, model_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.database, args.lake, args.format)
@@ -73,9 +72,16 @@ def load(spark: SparkSession, args: Namespace) -> None:
         _dialect(args),
         args.repair,
         args.measure_type,
+        args.new_columns,
     )
 
 
+def load_multi_line(spark: SparkSession, args: Namespace) -> None:
+    """Load files whose quoted fields hold line breaks, and set their broken records aside."""
+    entity = ENTITY_NAMES[args.entity]
+    loads.load_multi_line(_lake(spark, args), entity, args.extract, args.run_date, args.separator)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting deliveries of a range of dates, each once and under its own date."""
     loads.backfill(_lake(spark, args), args.landing, args.first, args.last, _dialect(args))
@@ -97,7 +103,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Store the result of a check, analysis or model over a lake and print its execution id."""
-    print(ResultStore(spark, args.output).save(ANALYSES[args.name](spark, args.data)))
+    if args.lake and args.database:
+        _lake(spark, args).open()
+    run_on = analysis.analyze_lake if args.database else analysis.analyze_data
+    result = run_on(spark, args.database or args.data, args.name, args.year, args.cutoff)
+    print(ResultStore(spark, args.output).save(result))
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +164,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(table, args.target_mb * 1024 * 1024)
 
 
+def undo_doubled(spark: SparkSession, args: Namespace) -> None:
+    """Bring the runs that were appended several times back to one append, and list them."""
+    for repair in maintenance.undo_doubled_runs(_lake(spark, args)):
+        print(repair.table, repair.run_date, repair.rows_before, repair.rows_after)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the personal data of the customers that no run has named since the cutoff."""
+    if args.lake:
+        _lake(spark, args).open()
+    print(maintenance.erase_former_customers(spark, args.database, args.cutoff))
+
+
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Sort the lines of a folder of CSV files into accepted and quarantined ones."""
     quarantined = intake.quarantine_lines(read_lines(spark, args.folder), args.output, args.separator)
@@ -191,7 +214,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def _lake_options(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--lake", required=required, help="root folder of the lake")
     parser.add_argument("--database", required=True, help="catalog database of its tables")
-    parser.add_argument("--format", default="parquet", choices=("parquet", "orc"))
+    parser.add_argument("--format", default="parquet", choices=FILE_FORMATS)
 
 
 def _csv_options(parser: ArgumentParser) -> None:
@@ -235,6 +258,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--mode", default="append", choices=loads.LOAD_MODES)
     options.add_argument("--repair", action="store_true", help="recover unreadable values first")
     options.add_argument("--measure-type", default="float", help="or double, or decimal(18,2)")
+    options.add_argument("--new-columns", action="store_true", help="widen the table if need be")
+
+    options = command(load_multi_line, _entity_argument, _lake_options, _run_date_option)
+    options.add_argument("--extract", required=True, help="CSV file or folder")
+    options.add_argument("--separator", default=CsvDialect.separator)
 
     options = command(backfill, _lake_options, _csv_options)
     options.add_argument("--landing", required=True, help="folder of the waiting deliveries")
@@ -254,8 +282,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("statement")
 
     options = command(analyze, _output_option)
-    options.add_argument("name", choices=sorted(ANALYSES), metavar="name", help="%(choices)s")
-    options.add_argument("--data", required=True, help="a lake's root, or a folder of snapshots")
+    options.add_argument("name", choices=sorted(analysis.ANALYSES), metavar="name", help="%(choices)s")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--database", help="catalog database of a lake's tables")
+    source.add_argument("--data", help="a folder of Parquet snapshots")
+    options.add_argument("--lake", help="root folder of the lake, if the catalog does not know it")
+    options.add_argument("--format", default="parquet", choices=FILE_FORMATS)
+    options.add_argument("--year", type=int, help="for the analyses that cover one year")
+    options.add_argument("--cutoff", type=date.fromisoformat, help="for the models that hold rows out")
 
     options = command(show, _output_option)
     options.add_argument("execution_id")
@@ -277,6 +311,12 @@ def build_parser() -> ArgumentParser:
     options = command(compact, _entity_argument, _lake_options)
     options.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
 
+    command(undo_doubled, _lake_options)
+
+    options = command(erase)
+    _lake_options(options, required=False)
+    options.add_argument("--cutoff", type=date.fromisoformat, required=True)
+
     options = command(screen, _output_option)
     options.add_argument("folder")
     options.add_argument("--separator", default=";")

@@ -21,15 +21,21 @@ FROM proveedores_ext AS raw
 WHERE proveedor_id IS NOT NULL AND raw.nombre <> '' AND raw.region <> ''
 """
 
-CLEAN_TRANSACTIONS = f"""
-SELECT transaccion_id, cliente_id, proveedor_id,
-    {rule.iso_date("fecha")} AS fecha,
-    CAST(coalesce({rule.number("valor")}, 0) AS FLOAT) AS valor,
-    CAST(coalesce({rule.number("consumo_kwh")}, 0) AS FLOAT) AS consumo_kwh,
-    {rule.plain("nullif(comentarios, '')")} AS comentarios,
-    fecha_entrega
-FROM transacciones_ext
-"""
+
+def clean_transactions(source: str, *carried: str) -> str:
+    """The cleaned rows of a raw table, and after them some further expressions."""
+    return f"""
+    SELECT transaccion_id, cliente_id, proveedor_id,
+        {rule.iso_date("fecha")} AS fecha,
+        CAST(coalesce({rule.number("valor")}, 0) AS FLOAT) AS valor,
+        CAST(coalesce({rule.number("consumo_kwh")}, 0) AS FLOAT) AS consumo_kwh,
+        {rule.plain("nullif(comentarios, '')")} AS comentarios,
+        {", ".join(carried)}
+    FROM {source}
+    """
+
+
+CLEAN_TRANSACTIONS = clean_transactions("transacciones_ext", "fecha_entrega")
 
 TRANSACTION_VALUES = "cliente_id, proveedor_id, fecha, valor, consumo_kwh, comentarios"
 CUSTOMER_VALUES = "nombre, tipo_cliente, email, telefono"

@@ -70,7 +70,7 @@ def attach_snapshots(spark: SparkSession, data_dir: str) -> str:
     day_keys = [f"lpad({part}({RUN_DATE}), {width}, '0') AS {part}" for part, width in widths]
     for entity in ENTITIES:
         files = f"{quoted(database)}.{entity.table}_files"
-        location = sql_string(table_path(spark, data_dir, entity.table))
+        location = sql_string(table_path(data_dir, entity.table))
         spark.sql(
             f"CREATE TABLE {files} ({ddl(entity.curated_types)}) USING parquet "
             f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"

@@ -1,31 +1,45 @@
-"""Reading the business tables from a data folder, without a catalog.
+"""Reading the business tables for analyses.
 
-A data folder holds each table as Parquet, either under ``<name>.parquet`` (an exported
-snapshot) or under ``<name>`` (the root of a lake).
+Their ``data_dir`` is a folder that holds each table as a snapshot, ``<name>.parquet``, or else a
+lake's database as named by ``in_catalog``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.schema import CUSTOMERS, DELIVERY_DATE, SUPPLIERS, TRANSACTIONS, Entity, ddl
-from meterlake.sources.files import Folder
+from meterlake.sources.tables import Table
 
 CSV_LINES = "lineas_csv"
 WAREHOUSE_TRANSACTIONS = "dwh_transacciones"
 
+_CATALOG = "catalog:"
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    folder = Folder(spark, data_dir)
-    return f"{folder.path}/{name if folder.exists(name) else name + '.parquet'}"
+
+def in_catalog(database: str) -> str:
+    """What to pass as a ``data_dir`` to read a database's tables."""
+    return _CATALOG + database
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, types: dict[str, str] | None = None
 ) -> DataFrame:
-    """A table of the folder. Declaring its ``types`` spares the job that infers them."""
-    path = table_path(spark, data_dir, name)
+    """A table, or just the columns in ``types``, which spares a snapshot the job that infers them.
+
+    A catalog table is first brought up to date, and keeps its own format and types. Its decimals
+    are read as doubles, with which the analyses compute.
+    """
+    if str(data_dir).startswith(_CATALOG):
+        rows = Table.registered(spark, data_dir.removeprefix(_CATALOG), name).read()
+        rows = rows.select(*types) if types else rows
+        decimals = [column for column, kind in rows.dtypes if kind.startswith("decimal")]
+        return rows.withColumns({column: rows[column].cast("double") for column in decimals})
     if types is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(ddl(types)).parquet(path).select(*types)
+        return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(types)).parquet(table_path(data_dir, name)).select(*types)
 
 
 def read_curated(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -44,10 +58,10 @@ def read_deliveries(spark: SparkSession, data_dir: str, entity: Entity) -> DataF
     return read_table(spark, data_dir, entity.extract, types)
 
 
-def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, data_dir: str, name: str = CSV_LINES) -> DataFrame:
     """The branch offices' files as one row per line: file name, line number and text."""
     types = {"archivo": "string", "num_linea": "bigint", "texto": "string"}
-    return read_table(spark, data_dir, CSV_LINES, types)
+    return read_table(spark, data_dir, name, types)
 
 
 def read_warehouse_copy(spark: SparkSession, data_dir: str) -> DataFrame:
