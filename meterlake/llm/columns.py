@@ -49,12 +49,27 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def uniform(*values: Column | str) -> Column:
+    """A draw strictly between 0 and 1 that depends only on the given values."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
+
+
+def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
+    """The ``limit`` rows with the lowest draws, the same on every run.
+
+    Rows whose draw is far too high are dropped first; otherwise every task would send its own
+    ``limit`` rows to the one that chooses.
+    """
+    draw = uniform(*identity)
+    return rows.where(draw * rows.count() < 2 * limit + 100).orderBy(draw, *identity).limit(limit)
+
+
 def label_sample(labels: DataFrame, column: str, limit: int) -> DataFrame:
-    """``doc_id`` and a 0/1 ``label`` for at most ``limit`` documents, the same on every run.
+    """``doc_id`` and a 0/1 ``label`` for at most ``limit`` documents.
 
-    Null labels are left out, and so are documents whose labels contradict each other.
+    Labels other than 0 and 1 are left out, and so are documents whose labels contradict each other.
     """
-    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).na.drop()
+    known = labels.select("doc_id", F.col(column).cast("int").alias("label"))
+    known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("high"))
-    agreed = agreed.where("label = high").select("doc_id", "label")
-    return agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return bounded_sample(agreed.where("label = high").drop("high"), limit, "doc_id")

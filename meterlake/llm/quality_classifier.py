@@ -1,22 +1,25 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
 One classifier sees what a page says: its characters and words. The other sees only what is known
-about the page: source, language, size, layout and how well it compresses. In each round both score
-all unlabelled documents, and each is fitted again with the cases that the other is sure of. Their
+about the page: source, language, size, layout and how well it compresses. Again and again both score
+all unlabelled documents, and each is fitted anew with the cases that the other is sure of. Their
 logits are then calibrated and combined on labelled rows that they were not fitted on.
 """
 
 import logging
+import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import Texts, over_texts, sorted_distinct
-from meterlake.llm.columns import label_sample, optional, with_fields
+from meterlake.llm.columns import label_sample, optional, uniform
 from meterlake.llm.logistic import LinearModel, fit_logistic
 from meterlake.sources.scratch import as_table
 
@@ -35,8 +38,10 @@ _KINDS = (
     b"|<>[]{}/\\_=",
     b"#*$%&@+~^`",
 )
-_KIND_OF = np.array([next((k for k, kind in enumerate(_KINDS) if b in kind), len(_KINDS)) for b in range(256)])
-_IN_WORD = _KIND_OF != 3
+_KIND_OF = np.full(256, len(_KINDS))
+for _number, _kind in enumerate(_KINDS):
+    _KIND_OF[list(_kind)] = _number
+_IN_WORD = _KIND_OF != _KIND_OF[ord(" ")]
 _CATEGORY_SLOTS = 16
 _WIDTHS = {"content": len(_KINDS) + 1 + 7, "metadata": 6 + 2 * _CATEGORY_SLOTS}
 _FOLDS = 4
@@ -48,7 +53,8 @@ _PENALTY = 0.02
 def _content_view(texts: Texts) -> np.ndarray:
     """Roots of the shares of each kind of byte, and of repeated, short and long words."""
     count, sizes = len(texts), np.diff(texts.offsets)
-    kinds = np.array([np.bincount(_KIND_OF, np.bincount(np.frombuffer(t, np.uint8), minlength=256)) for t in texts])
+    byte_counts = (np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts)
+    kinds = np.array([np.bincount(_KIND_OF, counts) for counts in byte_counts])
     words = texts.words(_IN_WORD)
     owners, lengths, vocabulary = words.owners, words.ends - words.starts, max(1, len(words.distinct))
     n_words = np.diff(words.offsets)
@@ -129,17 +135,40 @@ class QualityModel:
         return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 
-def _pseudo_labelled(
-    pool: DataFrame, teacher: str, model: LinearModel, confidence: float, limit: int, prior: float, seed: int
+def _pseudo_labels(
+    pool: DataFrame, models: dict[str, LinearModel], confidence: float, quotas: list[float], seed: int
 ) -> pa.Table:
-    """Unlabelled rows that a view is sure of: at most ``limit``, in the classes' known proportion."""
-    logit, sure = model.logit_column(F.col(teacher)), float(np.log(confidence / (1 - confidence)))
-    order = [F.xxhash64(F.lit(seed), "doc_id", *VIEWS), "doc_id"]
-    good, bad = (
-        pool.where(side).orderBy(*order).limit(round(limit * share)).withColumn("label", F.lit(label))
-        for label, side, share in ((1, logit >= sure, prior), (0, logit <= -sure, 1 - prior))
-    )
-    return good.unionByName(bad).toArrow()
+    """Rows that a ``teacher`` view is sure of, drawn from all: about ``quotas[label]`` per view."""
+    sure = float(np.log(confidence / (1 - confidence)))
+    logits = {view: model.logit_column(F.col(view)) for view, model in models.items()}
+    verdicts = (F.struct(F.lit(view).alias("teacher"), logit.alias("logit")) for view, logit in logits.items())
+    label = (F.col("logit") > 0).cast("int").alias("label")
+    judged = pool.select("doc_id", *VIEWS, F.inline(F.array(*verdicts)))
+    confident = judged.where(F.abs("logit") >= sure).select("doc_id", *VIEWS, "teacher", label)
+    shares = [
+        F.when((F.col("teacher") == teacher) & (F.col("label") == given), quotas[given] / count)
+        for teacher, given, count in confident.groupBy("teacher", "label").count().collect()
+    ]
+    draw = uniform(F.lit(seed), "doc_id", "teacher")
+    drawn = confident.where(draw < F.coalesce(*shares, F.lit(0.0)))
+    return drawn.orderBy(draw).limit(2 * len(VIEWS) * math.ceil(sum(quotas))).toArrow()
+
+
+def _fit_view(view: str, labelled: pa.Table, taught: list[pa.Table]) -> LinearModel:
+    """Fit a view to labelled rows and, at half the weight, to what the other view has taught it."""
+    tables = [labelled, *(table.filter(pc.field("teacher") != view) for table in taught)]
+    features = np.vstack([_matrix(table, view) for table in tables])
+    labels = np.concatenate([table["label"].to_numpy() for table in tables])
+    return fit_logistic(features, labels, np.where(np.arange(len(labels)) < len(labelled), 1, 0.5), _PENALTY)
+
+
+def _calibrate(labelled: pa.Table, taught: list[pa.Table]) -> LinearModel:
+    """Weigh the views by their logits for labelled rows that they were not fitted on."""
+    folds, unseen = np.arange(len(labelled)) % _FOLDS, np.zeros((len(labelled), len(VIEWS)))
+    for fold, (column, view) in product(range(_FOLDS), enumerate(VIEWS)):
+        model = _fit_view(view, labelled.filter(folds != fold), taught)
+        unseen[folds == fold, column] = model.logits(_matrix(labelled, view)[folds == fold])
+    return fit_logistic(unseen, labelled["label"].to_numpy())
 
 
 def train_quality_model(
@@ -152,36 +181,22 @@ def train_quality_model(
 ) -> QualityModel:
     """Co-train on ``docs`` and the 0/1 ``quality`` in ``labels``.
 
-    The classifiers are fitted on a sample of at most ``max_labelled`` labelled rows, to which each
-    view adds up to ``pseudo_labels_per_round`` for the other. These are chosen among all other
-    documents and count half. Without labels every score is 0.5, so that everything is kept.
+    The classifiers are fitted on a sample of at most ``max_labelled`` labelled rows. In a round each
+    view adds about ``pseudo_labels_per_round`` for the other, never many more than there are labels
+    and in the classes' known proportion. Without labels every score is 0.5, and everything is kept.
     """
     sample = F.broadcast(label_sample(labels, "quality", max_labelled))
-    described = with_fields(docs.select("doc_id", _views(docs).alias("views")), F.col("views")).drop("views")
+    described = docs.select("doc_id", _views(docs).alias("views")).select("doc_id", "views.*")
     described = as_table(described.join(sample, "doc_id", "left"))
-    known = described.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), *VIEWS).limit(max_labelled)
-    known, pool = known.toArrow(), described.where("label IS NULL")
-    truth = known["label"].to_numpy()
-    prior = float(truth.mean()) if len(truth) else 0.5
-    taught = {view: [] for view in VIEWS}
-
-    def fit(view: str, rows: np.ndarray) -> LinearModel:
-        table = pa.concat_tables([known.filter(rows), *taught[view]], promote_options="permissive")
-        weights = np.where(np.arange(len(table)) < rows.sum(), 1.0, 0.5)
-        return fit_logistic(_matrix(table, view), table["label"].to_numpy(), weights, _PENALTY)
-
-    everything, exchanged = np.ones(len(truth), bool), []
-    models = {view: fit(view, everything) for view in VIEWS}
+    labelled = described.where("label IS NOT NULL").orderBy(uniform("doc_id"), *VIEWS).limit(max_labelled)
+    labelled, pool = labelled.toArrow(), described.where("label IS NULL")
+    classes = np.bincount(labelled["label"].to_numpy(), minlength=2)
+    quotas = (classes * min(1.0, pseudo_labels_per_round / max(1, len(labelled)))).tolist()
+    taught, exchanged = [], []
+    models = {view: _fit_view(view, labelled, taught) for view in VIEWS}
     for seed in range(rounds):
-        for teacher, pupil in (VIEWS, VIEWS[::-1]):
-            limit = min(pseudo_labels_per_round, len(truth))
-            taught[pupil].append(_pseudo_labelled(pool, teacher, models[teacher], confidence, limit, prior, seed))
-        models = {view: fit(view, everything) for view in VIEWS}
-        exchanged.append({view: len(taught[view][-1]) for view in VIEWS})
-        log.info("Co-training round %d: pseudo-labels received %s", seed + 1, exchanged[-1])
-
-    folds, unseen = np.arange(len(truth)) % _FOLDS, np.zeros((len(truth), len(VIEWS)))
-    for fold in range(_FOLDS):
-        for column, view in enumerate(VIEWS):
-            unseen[folds == fold, column] = fit(view, folds != fold).logits(_matrix(known, view)[folds == fold])
-    return QualityModel(models, fit_logistic(unseen, truth), exchanged)
+        taught.append(_pseudo_labels(pool, models, confidence, quotas, seed))
+        models = {view: _fit_view(view, labelled, taught) for view in VIEWS}
+        exchanged.append({view: taught[-1]["teacher"].to_pylist().count(view) for view in VIEWS})
+        log.info("Co-training round %d: pseudo-labels given %s", seed + 1, exchanged[-1])
+    return QualityModel(models, _calibrate(labelled, taught), exchanged)

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.columns import count_chars, free_name, let, optional, text_or_empty
+from meterlake.llm.columns import bounded_sample, count_chars, free_name, let, optional, text_or_empty
 
 REDACTED = "[SECRET]"
 
@@ -167,12 +167,12 @@ def train_secret_forest(
 ) -> SecretForest:
     """Learn from rows of ``candidate``, ``before``, ``after``, ``path`` and a 0/1 ``label``.
 
-    At most ``max_labelled`` rows are used, the same on every run; rows with a null label are not.
+    At most ``max_labelled`` distinct rows are used; rows with a null label are not.
     Without any, there is nothing to clear a candidate by, and every one counts as a secret.
     """
     parts = ["candidate", "before", "after", "path"]
     labelled = findings.select(*parts, F.col("label").cast("double")).where("label IN (0, 1)")
-    sample = labelled.orderBy(F.xxhash64(*parts), *parts, "label").limit(max_labelled)
+    sample = bounded_sample(labelled.distinct(), max_labelled, *labelled.columns)
     examples = sample.select("label", array_to_vector(_vector(*map(F.col, parts))).alias("features")).cache()
     try:
         if examples.isEmpty():
