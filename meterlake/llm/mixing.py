@@ -7,12 +7,12 @@ once more. The draws are hashes, so reruns and retried tasks agree.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.columns import count_chars, free_name, text_or_empty, words_of
+from meterlake.llm.columns import count_chars, free_name, text_or_empty, uniform, words_of
 from meterlake.operators.joins import look_up
 from meterlake.operators.ranking import running_total
 from meterlake.sources.scratch import as_table
@@ -43,6 +43,12 @@ def repeating_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame
     return numbered.select(*sources.columns, weight.alias("weight"))
 
 
+def named_weights(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """Add the ``weight`` that each source is given by name, or 0."""
+    cases = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+    return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
+
+
 def source_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:
     """Add each source's ``target``: its share by ``weight`` of ``scale`` times all sizes.
 
@@ -68,13 +74,12 @@ def _size() -> Column:
 
 def sampling_key(seed: int) -> Column:
     """A row's exponential key; the better the document, the lower it tends to be."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
-    return -F.log(uniform) / quality
+    return -F.log(uniform(F.lit(seed), "doc_id")) / quality
 
 
 def _cutoffs(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Per source, the largest key at which the running size is still nearest to its ``rest``.
+    """Per source, the ``cutoff``: the key at which the running size comes nearest to its ``rest``.
 
     A source is never sorted in one task. Its keys fall into slices, whose sums show in which slice
     the budget ends, and only that slice is sorted.
@@ -83,7 +88,7 @@ def _cutoffs(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     slices = min(_MOST_SLICES, math.ceil(most_rows / _SLICE_ROWS))
     keyed = measured.select("source", _size().alias("size"), sampling_key(seed).alias("key"))
     keyed = keyed.withColumn("slice", F.floor(slices * (1 - 1 / (1 + F.col("key")))))
-    sums = keyed.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.min("key").alias("least"))
+    sums = keyed.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
     placed = look_up(sums.withColumn("before", before), budgets, "source", "inner", match_nulls=True)
     last = as_table(
@@ -92,12 +97,11 @@ def _cutoffs(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     inside = look_up(keyed, last, ["source", "slice"], "inner", match_nulls=True)
     tied = inside.groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("words"))
     through = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("key"))
-    refused = tied.withColumn("middle", through - F.col("words") / 2).withColumn("through", through)
-    # Everything below the first key that does not fit is taken, and everything up to the last that does.
-    return refused.groupBy("source").agg(
-        F.min(F.when(F.col("middle") > F.col("rest"), F.col("key"))).alias("refused"),
-        F.max("key").alias("highest"),
-    )
+    judged = tied.withColumn("fits", through - F.col("words") / 2 <= F.col("rest"))
+    refused = F.min(F.when(~F.col("fits"), F.col("key")))
+    # The first key that does not fit ends the mix; if all fit, the slice's last key does, and is taken.
+    cutoff = F.struct(F.coalesce(refused, F.max("key")).alias("key"), refused.isNull().alias("taken"))
+    return judged.groupBy("source").agg(cutoff.alias("cutoff"))
 
 
 def plan_mixture(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -106,10 +110,8 @@ def plan_mixture(measured: DataFrame, targets: DataFrame, seed: int = 0) -> Data
     budgets = targets.withColumn("epochs", epochs).withColumn(
         "rest", F.col("target") - F.col("epochs") * F.col("source_size")
     )
-    cutoffs = _cutoffs(measured, budgets, seed)
-    planned = look_up(budgets, cutoffs, "source", match_nulls=True)
-    cutoff = F.struct(F.coalesce("refused", "highest").alias("key"), F.col("refused").isNull().alias("taken"))
-    return as_table(planned.select("source", "source_size", "target", "epochs", cutoff.alias("cutoff")))
+    planned = look_up(budgets, _cutoffs(measured, budgets, seed), "source", match_nulls=True)
+    return as_table(planned.select("source", "source_size", "target", "epochs", "cutoff"))
 
 
 def apply_mixture(measured: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -130,11 +132,19 @@ def apply_mixture(measured: DataFrame, plan: DataFrame, seed: int = 0) -> DataFr
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float], scale: float, max_epochs: float, seed: int = 0
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | Sequence[float],
+    scale: float,
+    max_epochs: float,
+    seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    """The documents' stored measures and the plan that mixes them by ``repeating_weights``."""
+    """The documents' stored measures, and the plan that mixes them by named or repeating weights.
+
+    Null and empty texts have size 0, and a repeated row counts each time. No rows give no plan.
+    """
     measured = as_table(measure_documents(docs).select("doc_id", "source", "size", "quality"))
-    sources = repeating_weights(as_table(source_sizes(measured)), weights)
+    weigh = named_weights if isinstance(weights, Mapping) else repeating_weights
+    sources = weigh(as_table(source_sizes(measured)), weights)
     return measured, plan_mixture(measured, source_targets(sources, scale, max_epochs), seed)
 
 

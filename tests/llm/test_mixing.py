@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterlake.llm import mixing
 from tests.llm.corpus import assert_own_columns_kept, documents, odd_documents, words_in
@@ -48,7 +47,8 @@ def test_each_source_takes_whole_epochs_and_then_its_least_keys(spark):
 
 def test_better_documents_are_drawn_more_often_and_the_seed_decides(spark):
     rows = [(n, "web", 10, 3.0 if n % 2 else 1.0) for n in range(4000)]
-    first, again, other = ({row.doc_id for row in mixed(spark, rows, 0.1, seed) if row.copies} for seed in (0, 0, 1))
+    mixes = (mixed(spark, rows, 0.1, seed) for seed in (0, 0, 1))
+    first, again, other = ({row.doc_id for row in mix if row.copies} for mix in mixes)
     assert first == again != other and len(first) == 400
     assert 0.68 < sum(n % 2 for n in first) / len(first) < 0.8
 
@@ -56,13 +56,20 @@ def test_better_documents_are_drawn_more_often_and_the_seed_decides(spark):
 def test_odd_rows_are_measured_and_repeated_with_their_own_columns(spark):
     docs = odd_documents(spark)
     measured, plan = mixing.mix_sources(docs, (5, 2, 1), scale=2, max_epochs=2)
-    assert_rows(measured.select("doc_id", "size"), [(row.doc_id, len(words_in(row.text))) for row in docs.collect()])
+    sizes = [(row.doc_id, len(words_in(row.text))) for row in docs.collect()]
+    assert_rows(measured.select("doc_id", "size"), sizes)
     repeated = mixing.repeat_rows(docs, plan)
     assert_rows(repeated, 2 * list(map(tuple, docs.collect())))
     assert_own_columns_kept(repeated)
 
 
+def test_sources_can_be_weighted_by_name(spark):
+    docs = documents(spark, ["two words"] * 90)
+    _, plan = mixing.mix_sources(docs, {"web": 3, None: 1}, scale=2 / 3, max_epochs=2)
+    assert_rows(mixing.repeat_rows(docs, plan).groupBy("source").count(), [("web", 45), (None, 15)])
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
     measured, plan = mixing.mix_sources(documents(spark, texts), (5, 2, 1), 1.5, 2)
-    assert_rows(mixing.apply_mixture(measured, plan).select("target", F.col("copies")), [(0.0, 0)] * len(texts))
+    assert_rows(mixing.apply_mixture(measured, plan).select("target", "copies"), [(0.0, 0)] * len(texts))
