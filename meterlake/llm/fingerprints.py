@@ -148,15 +148,13 @@ def likeness(left: Column, right: Column, sketch_size: int = SKETCH_SIZE) -> Col
         return F.split(F.substring_index(of, ":", -1), "-")
 
     def shared(both: Column) -> Column:
-        # In the sorted names of both texts, each shared name stands twice.
-        sample = F.slice(F.array_distinct(both), 1, sketch_size)
-        return let(sample, lambda least: (F.size(_up_to(both, least)) - F.size(least)) / F.size(least))
-
-    return let(F.sort_array(F.concat(names(left), names(right))), shared)
+        def share_of(least: Column) -> Column:
+            # Among the sorted names of both texts, each shared one stands twice.
+            return F.size(F.filter(both, lambda name: name <= F.element_at(least, -1))) / F.size(least) - 1
 
+        return let(F.slice(F.array_distinct(both), 1, sketch_size), share_of)
 
-def _up_to(names: Column, least: Column) -> Column:
-    return F.filter(names, lambda name: name <= F.element_at(least, -1))
+    return let(F.sort_array(F.concat(names(left), names(right))), shared)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

@@ -82,8 +82,8 @@ def _page_facts(texts: Texts) -> np.ndarray:
     """Size, number of lines and packed size, on scales on which a linear model can use them."""
     pack = zstandard.ZstdCompressor(level=1).compress
     size, lines, packed = np.log1p([(len(t), t.count(b"\n"), len(pack(t))) for t in texts]).T
-    ratio, width = packed - size, size - lines
-    return np.column_stack([size / 10, (size / 10) ** 2, width / 5, (width / 5) ** 2, ratio, ratio * size / 10])
+    size, width, ratio = size / 10, (size - lines) / 5, packed - size
+    return np.column_stack([size, size**2, width, width**2, ratio, ratio * size])
 
 
 def _describe(texts: Texts) -> pa.Array:
@@ -140,8 +140,10 @@ def _pseudo_labels(
 ) -> pa.Table:
     """Rows that a ``teacher`` view is sure of, drawn from all: about ``quotas[label]`` per view."""
     sure = float(np.log(confidence / (1 - confidence)))
-    logits = {view: model.logit_column(F.col(view)) for view, model in models.items()}
-    verdicts = (F.struct(F.lit(view).alias("teacher"), logit.alias("logit")) for view, logit in logits.items())
+    verdicts = (
+        F.struct(F.lit(view).alias("teacher"), model.logit_column(F.col(view)).alias("logit"))
+        for view, model in models.items()
+    )
     label = (F.col("logit") > 0).cast("int").alias("label")
     judged = pool.select("doc_id", *VIEWS, F.inline(F.array(*verdicts)))
     confident = judged.where(F.abs("logit") >= sure).select("doc_id", *VIEWS, "teacher", label)

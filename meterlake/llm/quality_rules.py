@@ -18,12 +18,12 @@ from meterlake.sources.scratch import as_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-_SPACE = r"\x20\x09-\x0D"
+_VISIBLE = r"[^\x20\x09-\x0D]"
 _LEAST_SECONDS = 1e-3
 
 
 def worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_VISIBLE))
 
 
 def repeats_in(values: Column) -> Column:
@@ -38,18 +38,18 @@ def repeated_word_count(words: Column) -> Column:
     """
 
     def windows(own: Column) -> Column:
-        starts = F.slice(own, 1, F.greatest(F.size(own) - 2, F.lit(0)))
-        return F.transform(
-            starts, lambda word, at: F.struct(F.xxhash64(word, own[at + 1], own[at + 2]).alias("hash"), at.alias("at"))
-        )
+        def window(word: Column, at: Column) -> Column:
+            return F.struct(F.xxhash64(word, own[at + 1], own[at + 2]).alias("hash"), at.alias("at"))
+
+        return F.transform(F.slice(own, 1, F.greatest(F.size(own) - 2, F.lit(0))), window)
 
     def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda one, n: (one["hash"] == F.get(ordered, n - 1)["hash"]) | (one["hash"] == F.get(ordered, n + 1)["hash"]),
-        )
-        places = F.flatten(F.transform(repeated, lambda one: F.sequence(one["at"], one["at"] + 2)))
-        return F.size(F.array_distinct(places))
+        def has_twin(one: Column, at: Column) -> Column:
+            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
+            return (one["hash"] == before) | (one["hash"] == after)
+
+        places = F.transform(F.filter(ordered, has_twin), lambda one: F.sequence(one["at"], one["at"] + 2))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     return let(F.sort_array(let(words, windows)), covered).cast("bigint")
 
@@ -174,7 +174,8 @@ def plan_cascade(sample: DataFrame, rules: Sequence[Rule]) -> list[Step]:
 
 def first_rejection(steps: Sequence[Step]) -> Column:
     """The name of the first rule that rejects a row, or null. Later rules are not evaluated."""
-    return F.coalesce(*(F.when(step.rule.rejects, step.rule.name) for step in steps), F.lit(None).cast("string"))
+    rejections = (F.when(step.rule.rejects, step.rule.name) for step in steps)
+    return F.coalesce(*rejections, F.lit(None).cast("string"))
 
 
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -85,9 +85,9 @@ _KINDS = [
 
 
 def starter_findings(spark: SparkSession, count: int = 4_000, first_id: int = 0) -> DataFrame:
-    """``count`` rows of ``candidate``, ``before``, ``after``, ``path`` and ``label``, half of them secrets."""
-    hashed = spark.range(first_id, first_id + count, numPartitions=4).selectExpr("id", "sha2(string(id), 512) AS hex")
-    drawn = hashed.selectExpr(
+    """``count`` rows of ``candidate``, ``before``, ``after``, ``path`` and ``label``; half are secrets."""
+    numbers = spark.range(first_id, first_id + count, numPartitions=4)
+    drawn = numbers.selectExpr("id", "sha2(string(id), 512) AS hex").selectExpr(
         "*",
         "regexp_replace(base64(unhex(hex)), '[=\\\\s]', '') AS base64",
         "regexp_replace(base64(unhex(hex)), '[^A-Za-z0-9]', '') AS mixed",
@@ -97,7 +97,8 @@ def starter_findings(spark: SparkSession, count: int = 4_000, first_id: int = 0)
     kinds = [
         f"WHEN {number} THEN named_struct("
         f"'candidate', elt(1 + int(pmod(xxhash64(id, 'value'), {len(values)})), {', '.join(values)}), "
-        f"'before', {_one_of(before, 'before')}, 'after', '', 'path', {_one_of(paths, 'path')}, 'label', {label})"
+        f"'before', {_one_of(before, 'before')}, 'after', '', "
+        f"'path', {_one_of(paths, 'path')}, 'label', {label})"
         for number, (label, values, before, paths) in enumerate(_KINDS)
     ]
     return drawn.selectExpr(f"inline(array(CASE id % {len(_KINDS)} {' '.join(kinds)} END))")

@@ -52,6 +52,7 @@ _SETTINGS_PATH = r"(^|[/_.-])(env|config|settings|secrets?|credentials|deploy|pr
 # How the keys of well-known services begin.
 _ISSUER_PREFIX = r"^(A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sr]k[-_]|AIza|eyJ|-----BEGIN)"
 _CONTEXT_CHARS = 48
+_FINDING = ("candidate", "before", "after", "path")
 
 
 def features(candidate: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
@@ -105,7 +106,7 @@ class SecretForest:
     def score_findings(self, findings: DataFrame) -> DataFrame:
         """Add a ``score`` to rows of ``candidate``, ``before``, ``after`` and ``path``."""
         name = free_name(findings, "features")
-        vectors = findings.withColumn(name, F.array(_vector(*map(F.col, ("candidate", "before", "after", "path")))))
+        vectors = findings.withColumn(name, F.array(_vector(*map(F.col, _FINDING))))
         return vectors.withColumn("score", self._scores(name)[0]).drop(name)
 
     def _scores(self, vectors: str) -> Column:
@@ -156,7 +157,7 @@ class SecretForest:
         Every row stays, and so does every other character; a null text stays null.
         """
         rows, (found, gaps, scores) = self._scan(docs, path_column)
-        shown = F.zip_with(found, scores, lambda value, score: F.when(score >= threshold, REDACTED).otherwise(value))
+        shown = F.zip_with(found, scores, lambda own, vote: F.when(vote < threshold, own).otherwise(REDACTED))
         rebuilt = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
         text = F.when(F.size(found) > 0, rebuilt).otherwise(F.col("text"))
         return rows.withColumn("text", text).drop(found, gaps, scores)
@@ -170,10 +171,10 @@ def train_secret_forest(
     At most ``max_labelled`` distinct rows are used; rows with a null label are not.
     Without any, there is nothing to clear a candidate by, and every one counts as a secret.
     """
-    parts = ["candidate", "before", "after", "path"]
-    labelled = findings.select(*parts, F.col("label").cast("double")).where("label IN (0, 1)")
+    labelled = findings.select(*_FINDING, F.col("label").cast("double")).where("label IN (0, 1)")
     sample = bounded_sample(labelled.distinct(), max_labelled, *labelled.columns)
-    examples = sample.select("label", array_to_vector(_vector(*map(F.col, parts))).alias("features")).cache()
+    vector = array_to_vector(_vector(*map(F.col, _FINDING)))
+    examples = sample.select("label", vector.alias("features")).cache()
     try:
         if examples.isEmpty():
             return SecretForest("1D")

@@ -19,12 +19,13 @@ from xxhash import xxh3_128_digest
 from meterlake.llm.batches import Texts, ship_library
 from meterlake.llm.columns import free_name, with_fields
 from meterlake.operators.joins import look_up
+from meterlake.schema import ddl
 
 # A sentence ends at a line break, at a full stop of Chinese or Japanese, or at white space after
 # one of .!? and any closing marks. It takes the white space that follows along.
 _SENTENCE_END = re.compile(r"""([.!?]["')\]]{0,3}\s+|\n\s*|(?:。|！|？)\s*)""".encode())
 _LAST_ID = 2**63 - 1
-_RESULT = "text string, n_sentences bigint, removed_sentences bigint, removed_chars bigint"
+_RESULT = {"text": "string"} | dict.fromkeys(("n_sentences", "removed_sentences", "removed_chars"), "bigint")
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         results = [_remove_spans(one, known, rule) for one, known in zip(Texts.of(texts), lists)]
         kept, *counts = map(list, zip(*results))
         kept = pa.array(kept, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
-        return pa.StructArray.from_arrays([kept, *counts], [c.split()[0] for c in _RESULT.split(", ")])
+        return pa.StructArray.from_arrays([kept, *counts], list(_RESULT))
 
     marked = look_up(docs.withColumn(key, owner), cuts, key)
-    return with_fields(marked, F.arrow_udf(cut, _RESULT)(text, F.col(earlier))).drop(key, earlier)
+    return with_fields(marked, F.arrow_udf(cut, ddl(_RESULT))(text, F.col(earlier))).drop(key, earlier)

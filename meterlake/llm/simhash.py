@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterlake.llm.batches import Texts, over_texts
+from meterlake.llm.batches import Texts, over_texts, ship_library
 from meterlake.llm.columns import free_name
 from meterlake.operators.graph import connected_components
 from meterlake.operators.joins import look_up
@@ -118,10 +118,9 @@ def _close_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Tally the bytes that members of a bucket share, filter by the count, and verify."""
     count, byte_at = len(prints), prints.view(np.uint8).reshape(-1, _BYTES)
-    found = []
+    # Only places after a bucket's own are listed. If those are enough already, its last one is.
+    complete, found = np.bitwise_count(places) == _BYTES - max_distance, []
     for place in range(_BYTES):
-        # A bucket's last place is listed too, so that pairs need no later byte to be seen.
-        complete = np.bitwise_count(places) == _BYTES - max_distance
         entries = np.flatnonzero(np.where(complete, places >> place == 1, places >> place == 0))
         found.append(_pairs_in_lists(bucket[entries] * 256 + byte_at[entries, place], entries, count))
     pairs, tally = np.unique(np.concatenate(found), return_counts=True)
@@ -165,8 +164,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, bucket_siz
     """
     if not 0 <= max_distance < _BYTES or bucket_size < 2:
         raise ValueError("The distance must be 0 to 7 bits, and a bucket must hold at least two")
-    buckets = _buckets(fingerprints, max_distance, bucket_size)
-    return buckets.mapInArrow(partial(_link_buckets, max_distance=max_distance), "a bigint, b bigint").distinct()
+    ship_library(fingerprints.sparkSession)
+    link = partial(_link_buckets, max_distance=max_distance)
+    return _buckets(fingerprints, max_distance, bucket_size).mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(

@@ -30,11 +30,12 @@ from tokenizers import Tokenizer
 
 from meterlake.llm.batches import Texts, ship_library
 from meterlake.llm.vocabularies import ENCODE_SLICE_BYTES, WordCache, share_vocabulary
+from meterlake.schema import ddl
 from meterlake.sources.files import Folder
 
 ROWS_PER_BATCH = 256
 
-_MANIFEST = "shard int, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
+_MANIFEST = {"file": "string"} | dict.fromkeys(("shard", "n_documents", "n_tokens", "n_sequences"), "bigint")
 
 
 @lru_cache(1)
@@ -87,13 +88,13 @@ class _SequencePacker:
         self._ends = np.append(self._ends, ends + len(self._ids))
         self._ids = np.concatenate([self._ids, ids], dtype=self._ids.dtype, casting="unsafe")
         while len(self._ids) >= ROWS_PER_BATCH * self._length:
-            yield self.take(ROWS_PER_BATCH)
+            yield self._take(ROWS_PER_BATCH)
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if len(self._ids):
-            yield self.take(math.ceil(len(self._ids) / self._length))
+            yield self._take(math.ceil(len(self._ids) / self._length))
 
-    def take(self, rows: int) -> pa.RecordBatch:
+    def _take(self, rows: int) -> pa.RecordBatch:
         size = rows * self._length
         ids, self._ids = self._ids[:size], self._ids[size:]
         per_row = np.searchsorted(self._ends, np.arange(rows + 1) * self._length, "right").astype(np.int32)
@@ -142,8 +143,7 @@ def _write_shard(batches: Iterable[pa.RecordBatch], folder: str, **encoding) ->
             documents += len(batch["doc_ids"].values)
             tokens += batch["attention_mask"].values.true_count
             rows += batch.num_rows
-    entry = [pa.array([shard], pa.int32()), [name], [documents], [tokens], [rows]]
-    yield pa.record_batch(entry, names=[column.split()[0] for column in _MANIFEST.split(", ")])
+    yield pa.record_batch([[name], [shard], [documents], [tokens], [rows]], list(_MANIFEST))
 
 
 def write_token_files(
@@ -162,7 +162,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
-    if folder.exists("manifest"):
+    if folder.exists("manifest/_SUCCESS") or folder.names("manifest"):
         raise FileExistsError(f"{path} already holds token files")
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
@@ -171,16 +171,15 @@ def write_token_files(
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     tokenizer = share_vocabulary(spark, tokenizer_path)
     folder.write_text("shards/_started")
-    write = partial(_write_shard, tokenizer=tokenizer, length=sequence_length, end_id=end_id)
-    shard_folder = f"{folder.qualified_path}/shards"
-    entries = ordered.mapInArrow(lambda batches: write(batches, shard_folder), _MANIFEST)
-    entries.write.parquet(f"{folder.path}/manifest")
+    encoding = {"tokenizer": tokenizer, "length": sequence_length, "end_id": end_id}
+    write = partial(_write_shard, folder=f"{folder.qualified_path}/shards", **encoding)
+    ordered.mapInArrow(write, ddl(_MANIFEST)).write.parquet(f"{folder.path}/manifest", "append")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row per shard: its ``file`` and counts, and in ``start`` the ids of all earlier shards."""
     folder = Folder(spark, path)
-    shards = spark.read.schema(_MANIFEST).parquet(f"{folder.path}/manifest")
+    shards = spark.read.schema(ddl(_MANIFEST)).parquet(f"{folder.path}/manifest")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     file = F.concat(F.lit(f"{folder.qualified_path}/shards/"), "file")
     return shards.withColumns({"file": file, "start": start})

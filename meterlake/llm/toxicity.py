@@ -9,7 +9,7 @@ documents, tells which passages are significant, and their surprise adds up to t
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 from meterlake.llm.batches import Texts, Words, over_texts, ship_library, sorted_distinct
 from meterlake.llm.columns import label_sample, text_or_empty, with_fields
 from meterlake.llm.logistic import LinearModel, fit_logistic, sigmoid
+from meterlake.schema import ddl
 from meterlake.sources.scratch import as_table
 
 # A word is judged by itself and by its first letters, so that unseen forms of an insult count.
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
-_QUOTES = "¡¿«»“”‘’„…–— "
+_QUOTES = "¡¿«»“”‘’„…–—\xa0"
 _NEUTRAL_SCORE = -0.05
 _PRIOR_COUNT = 4.0
 # Log-odds count only as far as they exceed this many standard errors.
 _STANDARD_ERRORS = 3.0
 _FOLDS = 4
 _COUNTS = [f"{kind}{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
-_PASSAGE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64()), ("p_value", pa.float64())])
-_RESULT = "score double, passages array<struct<start: bigint, end: bigint, score: double, p_value: double>>"
+_PASSAGE = {"start": "bigint", "end": "bigint", "score": "double", "p_value": "double"}
+_RESULT = f"score double, passages array<struct<{ddl(_PASSAGE)}>>"
 
 Segment = tuple[int, int, float]
 
@@ -43,7 +44,7 @@ def maximal_segments(places: Sequence[int], scores: Sequence[float], gap_score:
 
     The positive ``scores`` stand at ``places``; every other place scores ``gap_score``.
     """
-    found, total, previous = [], 0.0, -1
+    found, total, previous = [], 0.0, places[0] - 1 if places else 0
     for place, score in zip(places, scores, strict=True):
         low = total + gap_score * (place - previous - 1)
         first, total, previous = place, low + score, place
@@ -98,14 +99,7 @@ class Lexicon:
         places = np.flatnonzero(scores > 0)
         bounds = np.searchsorted(places, words.offsets).tolist()
         places, scores = places.tolist(), scores[places].tolist()
-        return [
-            _shifted(maximal_segments([p - first for p in places[a:b]], scores[a:b], _NEUTRAL_SCORE), first)
-            for first, a, b in zip(words.offsets.tolist(), bounds, bounds[1:])
-        ]
-
-
-def _shifted(segments: list[Segment], by: int) -> list[Segment]:
-    return [(first + by, last + by, score) for first, last, score in segments]
+        return [maximal_segments(places[a:b], scores[a:b], _NEUTRAL_SCORE) for a, b in pairwise(bounds)]
 
 
 @dataclass(frozen=True)
@@ -163,7 +157,7 @@ class ToxicityModel:
         ends = code_points(words.ends[lasts[chosen].astype(int)]) - base
         fields = [starts, ends, scores[chosen], np.exp(-surprise[chosen])]
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-        passages = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(_PASSAGE)))
+        passages = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(_PASSAGE)))
         return pa.StructArray.from_arrays([chances, passages], ["score", "passages"])
 
 
@@ -184,18 +178,19 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
     counted = examples.mapInArrow(_count_stems, ", ".join(["stem string", *(f"{c} bigint" for c in _COUNTS)]))
     counts = as_table(counted.groupBy("stem").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
     totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)).first()
-    scores = []
-    for left_out in range(_FOLDS + 1):
-        classes = [[f"{kind}{fold}" for fold in range(_FOLDS) if fold != left_out] for kind in ("clean", "toxic")]
-        sums = [F.expr(" + ".join(names)) for names in classes]
-        scores.append(_stem_score(*sums, *(sum(totals[n] for n in names) for names in classes)).alias(f"s{left_out}"))
-    telling = counts.select("stem", *scores).where(F.greatest(*(f"s{n}" for n in range(_FOLDS + 1))) > 0)
-    table = telling.toArrow().sort_by("stem")
-    stems = table["stem"].combine_chunks()
-    return [Lexicon(stems, table[f"s{n}"].to_numpy()) for n in range(_FOLDS + 1)]
-
-
-def _unseen_segments(batches: Iterable[pa.RecordBatch], lexicons: Sequence[Lexicon]) -> Iterator[pa.RecordBatch]:
+
+    def score(left_out: int) -> Column:
+        folds = [fold for fold in range(_FOLDS) if fold != left_out]
+        classes = [[f"{kind}{fold}" for fold in folds] for kind in ("clean", "toxic")]
+        sums = (F.expr(" + ".join(names)) for names in classes)
+        return _stem_score(*sums, *(sum(totals[name] for name in names) for names in classes))
+
+    scores = {f"without_{fold}": score(fold) for fold in range(_FOLDS + 1)}
+    table = counts.withColumns(scores).select("stem", *scores).where(F.greatest(*scores) > 0).toArrow()
+    return [Lexicon(table["stem"].combine_chunks(), table[name].to_numpy()) for name in scores]
+
+
+def _unseen_segments(batches: Iterable[pa.RecordBatch], lexicons: list[Lexicon]) -> Iterator[pa.RecordBatch]:
     """Each example's segment scores under the lexicon that has not seen it."""
     for batch in batches:
         for fold in range(_FOLDS):
@@ -224,7 +219,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
     *by_fold, lexicon = _lexicons(examples)
     shared = docs.sparkSession.sparkContext.broadcast(by_fold)
     unseen = examples.mapInArrow(
-        lambda batches: partial(_unseen_segments, lexicons=shared.value)(batches),
+        lambda batches: _unseen_segments(batches, shared.value),
         "label int, n_words bigint, scores array<double>",
     ).toArrow()
 

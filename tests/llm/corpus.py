@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
 
-DOCUMENT_TYPES = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
+DOCUMENT_TYPES = dict(doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint")
 LABEL_TYPES = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 # Names that the operators use for their results and their working columns.
-CLASHING = ("fingerprint", "score", "size", "key", "count", "x", "_fields", "_found", "_place", "_owner", "_row")
+CLASHING = "fingerprint score size key count x _fields _found _place _owner _row _score".split()
 
 _SYLLABLES = "ba ke di lo mu na re si to vu ña çe or an el".split()
 
@@ -47,16 +47,16 @@ def words_in(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def document_rows(texts: Iterable[str | None], first_id: int = 0) -> list[tuple]:
+def document_rows(texts: Iterable[str | None]) -> list[tuple]:
     sources = ["web", "books", None]
     return [
-        (first_id + n, text, None if n % 7 == 6 else "xx", sources[n % 3], None if text is None else len(text))
+        (n, text, None if n % 7 == 6 else "xx", sources[n % 3], None if text is None else len(text))
         for n, text in enumerate(texts)
     ]
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], first_id: int = 0) -> DataFrame:
-    return frame(spark, DOCUMENT_TYPES, document_rows(texts, first_id))
+def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    return frame(spark, DOCUMENT_TYPES, document_rows(texts))
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
@@ -81,11 +81,13 @@ def labelled_corpus(count: int = 600) -> tuple[list[str], list[tuple]]:
         lambda words: [word for word in words[::12] for _ in range(12)],
     ]
     for n in range(count):
-        words, good, toxic = prose(n, draw.randint(60, 300)).split(" "), draw.random() > 0.2, draw.random() < 0.2
+        words = prose(n, draw.randint(60, 300)).split(" ")
+        good, toxic = draw.random() > 0.2, draw.random() < 0.2
         words = words if good else draw.choice(spoilers)(words)
         at = draw.randrange(len(words))
         for _ in range(4 if toxic else 0):
-            words.insert(at + draw.randint(0, 10), draw.choice(["grobnik", "Zarfhead,", f"plonk{draw.choice(_SYLLABLES)}"]))
+            place = at + draw.randint(0, 10)
+            words.insert(place, draw.choice(["grobnik", "Zarfhead,", f"plonk{draw.choice(_SYLLABLES)}"]))
         texts.append(" ".join(words))
         labels.append((n, int(good), int(toxic)))
     return texts, labels

@@ -16,7 +16,7 @@ from tests.llm.corpus import assert_own_columns_kept, documents, odd_documents
 from tests.support import plan_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = st.lists(st.sampled_from([*" \n\t\r\xa0\x85 　\x1c'aé1!日🙂", "'s", "the", "  "])).map("".join)
+TRICKY = st.lists(st.sampled_from([*" \n\t\r\xa0\x85 　\x1c'aé1!.,日🙂", "'s", "the", "  "])).map("".join)
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -52,12 +52,13 @@ def test_a_very_long_piece_is_encoded_exactly(encoders):
 
 def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, encoders):
     codec = bpe.BytePairCodec(spark, vocabulary_path(MULTILINGUAL_RANKS))
-    encoded = bpe.encode_documents(odd_documents(spark), codec).withColumn("back", codec.decode(F.col("token_ids")))
+    encoded = bpe.encode_documents(odd_documents(spark), codec)
+    encoded = encoded.withColumn("back", codec.decode(F.col("token_ids")))
     rows = encoded.collect()
     assert len(rows) == 14 and "Exchange" not in plan_of(encoded)
     for row in rows:
-        assert row.token_ids == encoders[1].encode_ordinary(row.text or "") and row.n_tokens == len(row.token_ids)
-        assert row.back == (row.text or "").encode()
+        assert row.token_ids == encoders[1].encode_ordinary(row.text or "")
+        assert row.n_tokens == len(row.token_ids) and row.back == (row.text or "").encode()
     assert_own_columns_kept(encoded)
     assert bpe.encode_documents(documents(spark, []), codec).collect() == []
 

@@ -7,13 +7,20 @@ from hypothesis import strategies as st
 
 from meterlake.llm.quality_classifier import train_quality_model
 from meterlake.llm.toxicity import ExtremeValueLaw, maximal_segments, train_toxicity_model
-from tests.llm.corpus import LABEL_TYPES, assert_own_columns_kept, documents, labelled_corpus, odd_documents, prose
+from tests.llm.corpus import (
+    LABEL_TYPES,
+    assert_own_columns_kept,
+    documents,
+    labelled_corpus,
+    odd_documents,
+    prose,
+)
 from tests.support import frame, plan_of
 
 TEXTS, LABELS = labelled_corpus()
 KNOWN = 300
 # Null, repeated and contradicting labels, and one of an unknown document.
-ODD_LABELS = [(0, None, None), LABELS[1], (2, 1 - LABELS[2][1], 1 - LABELS[2][2]), (None, 1, 1), (10**9, 0, 1)]
+ODD_LABELS = [(0, None, None), LABELS[1], (2, 0, 0), (2, 1, 1), (None, 1, 1), (10**9, 0, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +73,8 @@ def plain_segments(scores: list[int], start: int = 0) -> list[tuple]:
     if not spans or max(spans)[0] <= 0:
         return []
     best, _, a, b = max(spans)
-    return [*plain_segments(scores[:a], start), (start + a, start + b, best), *plain_segments(scores[b + 1 :], start + b + 1)]
+    left, right = plain_segments(scores[:a], start), plain_segments(scores[b + 1 :], start + b + 1)
+    return [*left, (start + a, start + b, best), *right]
 
 
 @given(st.lists(st.sampled_from([-2, -2, -2, 1, 2, 3, 7]), max_size=30))
@@ -95,7 +103,8 @@ def test_odd_rows_get_scores_between_zero_and_one(spark, labels, quality, toxici
 
 def test_without_labels_nothing_is_rejected_or_flagged(spark, labels):
     nothing, some = documents(spark, []), documents(spark, TEXTS[:5])
-    assert [row.kept for row in train_quality_model(nothing, labels, rounds=1).score(some).collect()] == [True] * 5
+    model = train_quality_model(nothing, labels, rounds=1)
+    assert [row.kept for row in model.score(some).collect()] == [True] * 5
     model = train_toxicity_model(some, labels.limit(0))
     assert [row.score < 0.5 for row in model.score(some).collect()] == [True] * 5
     assert model.score(nothing).collect() == []

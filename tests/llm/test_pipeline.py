@@ -23,7 +23,8 @@ from tests.support import sample_dir, write_table
 def corpus(tmp_path_factory) -> tuple[str, list[tuple]]:
     folder, (texts, labels) = tmp_path_factory.mktemp("corpus"), labelled_corpus(300)
     # The password is made up for the test.
-    planted = [prose(900, 2000), prose(900, 2000), prose(900, 2001), f"{prose(901, 90)} password=9f2c81d07be44a6c13"]
+    leak = f"{prose(901, 90)} password=9f2c81d07be44a6c13"
+    planted = [prose(900, 2000), prose(900, 2000), prose(900, 2001), leak]
     write_table(folder, "documents", DOCUMENT_TYPES, document_rows(texts + planted))
     write_table(folder, "labels", LABEL_TYPES, labels[:200])
     return str(folder), labels
@@ -60,9 +61,13 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "label", "verdict", "least"),
-    [(queries.quality_scores, "quality", "kept", 0.97), (queries.toxicity_scores, "toxic", "predicted", 0.93)],
+    [
+        (queries.quality_scores, "quality", "kept", 0.97),
+        (queries.toxicity_scores, "toxic", "predicted", 0.93),
+    ],
 )
 def test_held_out_labels_of_the_sample_are_met(spark, query, label, verdict, least):
     folder = sample_dir("sf0.01")
-    held_out = query(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = query(spark, folder).where("held_out").join(labels, "doc_id")
     assert held_out.selectExpr(f"avg(int({label} = int({verdict})))").first()[0] >= least

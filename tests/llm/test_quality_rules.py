@@ -46,20 +46,21 @@ def test_each_kind_of_junk_is_rejected_and_prose_is_kept(spark):
 
 def test_rules_go_by_what_they_still_reject_per_second():
     rules = [Rule(name, None) for name in ("dear", "cheap", "twin", "rare")]
-    outcomes = {(True, True, True, False): 40, (True, False, False, False): 20, (False, False, False, True): 5}
-    steps = quality_rules.order_rules(rules, [10.0, 1.0, 1.1, 1.0], outcomes | {(False,) * 4: 35})
-    assert [(step.rule.name, step.selectivity) for step in steps] == [("cheap", 0.4), ("rare", 0.05), ("dear", 0.2), ("twin", 0)]
+    outcomes = {(1, 1, 1, 0): 40, (1, 0, 0, 0): 20, (0, 0, 0, 1): 5, (0, 0, 0, 0): 35}
+    steps = quality_rules.order_rules(rules, [10.0, 1.0, 1.1, 1.0], outcomes)
+    assert [step.rule.name for step in steps] == ["cheap", "rare", "dear", "twin"]
+    assert [step.selectivity for step in steps] == [0.4, 0.05, 0.2, 0]
 
 
 def test_a_slow_rule_is_measured_and_put_after_a_quick_one(spark):
     docs, odd = documents(spark, [prose(0, 50)] * 400), F.col("doc_id") % 2 == 1
-    effort = F.aggregate(F.sequence(F.lit(0), F.col("n_chars") * 100), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    effort = F.expr("aggregate(sequence(0, n_chars * 100), 0L, (total, n) -> total + n)")
     steps = quality_rules.plan_cascade(docs, [Rule("slow", (effort > 0) & odd), Rule("quick", odd)])
     assert [(step.rule.name, step.selectivity) for step in steps] == [("quick", 0.5), ("slow", 0.0)]
 
 
 def test_a_rejected_row_meets_no_further_rule(spark):
-    rules = [Rule("first", F.col("id") >= 0), Rule("explosive", F.raise_error(F.col("id").cast("string")).isNull())]
+    rules = [Rule("first", F.col("id") >= 0), Rule("explosive", F.expr("assert_true(id < 0) IS NULL"))]
     cascade = quality_rules.first_rejection([Step(rule, 1.0, 0.0) for rule in rules])
     assert_rows(spark.range(2).select(cascade), [("first",)] * 2)
 

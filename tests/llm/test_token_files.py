@@ -23,7 +23,7 @@ def plain_ids(texts: list[str | None], name: str = BYTE_LEVEL) -> list[list[int]
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, name):
     docs, path = odd_documents(spark), str(tmp_path / "with space")
-    token_files.write_token_files(docs, path, vocabulary_path(name), 2, sequence_length=16, shard_bytes=50_000)
+    token_files.write_token_files(docs, path, vocabulary_path(name), 2, 16, shard_bytes=50_000)
     ordered = docs.orderBy("doc_id").collect()
     ids = plain_ids([row.text for row in ordered], name)
     starts = accumulate(map(len, ids), initial=0)
