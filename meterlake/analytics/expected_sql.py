@@ -226,11 +226,13 @@ DAILY_DEMAND = demand_by_day("co_transacciones", 2024)
 
 _BY_CLOSE = f"""(
     SELECT *, (transaccion_id, month_start) AS month_of_id FROM co_transacciones
-    JOIN (SELECT DISTINCT transaccion_id, {_MONTH} AS month_start FROM co_transacciones) USING (transaccion_id)
+    JOIN (SELECT DISTINCT transaccion_id, {_MONTH} AS month_start FROM co_transacciones)
+        USING (transaccion_id)
     WHERE fecha_ejecucion <= last_day(month_start) + 10
 )"""
 _COUNTED = f"""transaccion_id, proveedor_id, {_MONTH} AS month_start,
-    if(isfinite(valor), valor, 0)::DOUBLE AS amount, if(isfinite(consumo_kwh), consumo_kwh, 0)::DOUBLE AS kwh"""
+    if(isfinite(valor), valor, 0)::DOUBLE AS amount,
+    if(isfinite(consumo_kwh), consumo_kwh, 0)::DOUBLE AS kwh"""
 
 RESTATED_MONTHS = f"""
 WITH at_close AS (FROM {greatest_rows(_BY_CLOSE, "month_of_id", f"fecha_ejecucion, {TRANSACTION_VALUES}")}),

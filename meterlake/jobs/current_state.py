@@ -63,12 +63,14 @@ class CustomerMaster:
     def create(self) -> None:
         """Create table and view, or bring them up to date."""
         key, table = CUSTOMERS.key, self.versions
-        table.create({key: "bigint", **CUSTOMERS.attributes, "first_seen": "date", UPDATED_ON: "date", "tier": "string"})
-        settled, recent = (f"(SELECT * FROM {table.full_name} WHERE tier = '{t}')" for t in (_SETTLED, _RECENT))
+        dates = {"first_seen": "date", UPDATED_ON: "date"}
+        table.create({key: "bigint", **CUSTOMERS.attributes, **dates, **table.partitioning})
         values = ", ".join(CUSTOMERS.attributes)
         table.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {self._view} AS
-            WITH settled AS {settled}, recent AS {recent}, changed AS (
+            WITH settled AS (SELECT * FROM {table.full_name} WHERE tier = '{_SETTLED}'),
+            recent AS (SELECT * FROM {table.full_name} WHERE tier = '{_RECENT}'),
+            changed AS (
                 SELECT {key}, min(first_seen) AS first_seen, max(struct({UPDATED_ON}, {values})) AS winner
                 FROM (SELECT * FROM settled SEMI JOIN recent USING ({key}) UNION ALL SELECT * FROM recent)
                 GROUP BY {key}

@@ -66,7 +66,8 @@ def write_out_copies(counted: DataFrame, copies: str, portion: int = 100_000) ->
         # A number is given, since adaptive execution would merge these few rows into one task.
         .repartition(counted.sparkSession.sparkContext.defaultParallelism)
     )
-    return portions.withColumn(copies, F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(portion))))).drop(copies)
+    numbers = F.sequence(F.lit(1), F.least(copies, F.lit(portion)))
+    return portions.withColumn(copies, F.explode(numbers)).drop(copies)
 
 
 def surplus_copies(rows: DataFrame, known: DataFrame, portion: int = 100_000) -> DataFrame:

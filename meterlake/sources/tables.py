@@ -147,7 +147,7 @@ class Table:
         if new:
             if not self.folder.exists(record := f"{_WIDENED}/{len(types):04d}.json"):
                 self.folder.write_text(record, json.dumps({**old, **new}))
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({ddl(new)})")
+            self._alter(f"ADD COLUMNS ({ddl(new)})")
         return list(new)
 
     def abandoned_changes(self) -> list[str]:
@@ -190,7 +190,7 @@ class Table:
         elif mode == "overwrite":
             writer = self._writer(rows).options(path=self.path, **{_OVERWRITE_MODE: "static"})
             writer.saveAsTable(self.full_name, mode=mode)
-            self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES ({_OVERWRITE_MODE} = 'dynamic')")
+            self._alter(f"SET SERDEPROPERTIES ({_OVERWRITE_MODE} = 'dynamic')")
         elif mode == "error":
             raise TableExists(f"{self.full_name} already exists")
 
@@ -244,7 +244,8 @@ class Table:
         replaced = list(filter(self._files, partitions))
         with (self.folder / _STAGED).staging_area() as area:
             self._writer(fitted).options(**options).save(area.path)
-            plan = {"replaced": replaced, "written": area.descendants(len(self.partitioning)), "keys": load_keys}
+            written = area.descendants(len(self.partitioning))
+            plan = {"replaced": replaced, "written": written, "keys": load_keys}
             area.write_text(_PLAN_FILE, json.dumps(plan))
             self._apply(area)
         return True
@@ -261,7 +262,7 @@ class Table:
             if area.exists(name):
                 area.move_folder(name, folder)
         if written and self.partitioning:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {' '.join(map(self._spec, written))}")
+            self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._spec, written))}")
         self._clear(replaced - written.keys())
         self.record_loads(plan["keys"])
         area.move(_PLAN_FILE, area, "_applied.json")
@@ -276,7 +277,10 @@ class Table:
         """Empty partitions and take them off the catalog."""
         for partition in partitions:
             self._empty(partition)
-            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {self._spec(partition)}")
+            self._alter(f"DROP IF EXISTS {self._spec(partition)}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order. Creates the table, or checks that they fit it."""

@@ -103,7 +103,7 @@ class WaitingRoom:
         news = compared.where(F.col("valid_on") < F.coalesce("known_on", F.lit(date.max)))
         self._arrivals.append_once(news.select(key, F.col("valid_on").alias("known_on")), batch_key)
         dates = self._progress.read().select(delivered).union(sent.select(delivered))
-        latest = dates.agg(F.max(delivered).alias(DELIVERY_DATE)).withColumn("stream", F.lit(CUSTOMERS.extract))
+        latest = dates.agg(F.max(delivered).alias(DELIVERY_DATE), F.lit(CUSTOMERS.extract).alias("stream"))
         self._progress.rewrite_partitions(latest, [(CUSTOMERS.extract,)])
         return self._progress.read().first()[DELIVERY_DATE]
 

@@ -172,15 +172,16 @@ def write_odd_tables(folder: Path, size: int = 600, seed: int = 7) -> str:
 
     # Records over several lines, some broken; one file ends inside a quote.
     header = ",".join(TRANSACTIONS.columns)
-    records = ["", header, '1,2,3,2025-01-02,"1,5",dos," sí', "", header, '""a"" \\"', " ", 'x,+2,,,,,di "no"']
-    records += ['4,,,,,,"a"b', "5,6", '"7","","","","","",""', '8,,,,,,"sin cerrar', "9,,,,,,"]
+    records = ["", header, '1,2,3,2025-01-02,"1,5",dos," sí', "", header, '""a"" \\"', " "]
+    records += ['x,+2,,,,,di "no"', '4,,,,,,"a"b', "5,6", '"7","","","","","",""']
+    records += ['8,,,,,,"sin cerrar', "9,,,,,,"]
     files = {"a.csv": records, "b.csv": records[:-2], "c.csv": [header]} if size else {}
-    lines = [(name, 9000 * number, text) for name, texts in files.items() for number, text in enumerate(texts)]
+    lines = [(name, 9000 * n, text) for name, texts in files.items() for n, text in enumerate(texts)]
     write_table(folder, "lineas_multilinea", line_types, lines)
-    ids, texts = (dict(list(delivery_types(TRANSACTIONS).items())[part]) for part in (slice(3), slice(3, None)))
-    channels = [None, "", " Web, \"app\" ", "007"]
-    with_channel = [(*row[:3], channels[n % 4], *row[3:], "2025-06-06") for n, row in enumerate(extracts[TRANSACTIONS])]
-    write_table(folder, "transacciones_canal_ext", {**ids, "canal": "string", **texts}, with_channel)
+    channels = [None, "", ' Web, "app" ', "007"]
+    with_channel = [(channels[n % 4], *row, "2025-06-06") for n, row in enumerate(extracts[TRANSACTIONS])]
+    channel_types = {"canal": "string", **delivery_types(TRANSACTIONS)}
+    write_table(folder, "transacciones_canal_ext", channel_types, with_channel)
 
     times = [None, datetime(2024, 3, 31, 23, 59, 59, 999999), datetime(1969, 12, 31, 0, 0, 1)]
     events = [(pick(range(5)), pick(times)) for _ in range(size // 30)]

@@ -85,7 +85,8 @@ def test_the_order_of_customer_deliveries_does_not_matter(spark, lake, order):
 def test_a_small_delivery_leaves_the_settled_customers_files_alone(spark, lake):
     def customers(first, last, run_date):
         texts = [f"md5(concat(id, '{name}{run_date}')) AS {name}" for name in CUSTOMERS.attributes]
-        return spark.range(first, last).selectExpr("id AS cliente_id", *texts, f"DATE '{run_date}' fecha_ejecucion")
+        dated = f"DATE '{run_date}' AS fecha_ejecucion"
+        return spark.range(first, last).selectExpr("id AS cliente_id", *texts, dated)
 
     master = current_state.customer_master(lake)
     merge_customers(lake, customers(0, 5000, OLD))

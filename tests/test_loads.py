@@ -44,7 +44,8 @@ def test_a_further_column_passes_through_but_must_fit_the_table(lake, tmp_path):
 
 
 def test_new_columns_widen_the_table_only_if_allowed_and_complete(lake, tmp_path):
-    load_extract(lake, SUPPLIERS, write_text(tmp_path / "a.csv", "proveedor_id,nombre,region,nit", "1,a,b,9"), EARLIER)
+    first = write_text(tmp_path / "a.csv", "proveedor_id,nombre,region,nit", "1,a,b,9")
+    load_extract(lake, SUPPLIERS, first, EARLIER)
     table = lake.curated(SUPPLIERS)
     columns, files = table.read().columns, data_files(table.path)
     wider = write_text(tmp_path / "b.csv", "proveedor_id,canal,nombre,region,nit", "2,007,c,d,8")

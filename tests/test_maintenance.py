@@ -30,9 +30,11 @@ def rows_in(lake, entity):
 def test_only_runs_that_were_appended_again_are_divided(spark, lake):
     once = [sale(1, 0), sale(None, 0), sale(3, 0), sale(3, 0)]
     healthy = [sale(1, 1), sale(2, 1), sale(2, 1)]
-    table = lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, once * 2 + healthy + [sale(1, 2)] * 3))
+    stored = once * 2 + healthy + [sale(1, 2)] * 3
+    table = lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, stored))
     untouched = data_files(f"{table.path}/year=2024/month=09/day=27")
-    assert undo_doubled_runs(lake) == [RunRepair(table.name, RUNS[0], 8, 4), RunRepair(table.name, RUNS[2], 3, 1)]
+    repairs = [RunRepair(table.name, RUNS[0], 8, 4), RunRepair(table.name, RUNS[2], 3, 1)]
+    assert undo_doubled_runs(lake) == repairs
     assert undo_doubled_runs(lake) == []
     assert data_files(f"{table.path}/year=2024/month=09/day=27") == untouched
     lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, healthy))
@@ -58,5 +60,6 @@ def test_former_customers_leave_no_trace_and_keep_their_amounts(spark, lake, sto
     assert_rows(rows_in(lake, TRANSACTIONS), [sale(None, 0, None)] * 2 + sales[2:])
     assert spark.sql(f"SHOW PARTITIONS {lake.curated(CUSTOMERS).full_name}").count() == 2
     assert data_files(f"{table.path}/year=2024/month=09/day=27") == untouched
-    on_disk = str([pq.ParquetFile(path).read().to_pydict() for path in Path(lake.root).rglob("part-*.parquet")])
+    files = Path(lake.root).rglob("part-*.parquet")
+    on_disk = str([pq.ParquetFile(path).read().to_pydict() for path in files])
     assert "privado" not in on_disk and "Nombre 1" not in on_disk and "Nombre 2" in on_disk

@@ -35,7 +35,8 @@ def plain_records(lines: list[str]) -> list[tuple]:
 def test_slices_give_the_records_of_reading_each_file_through(spark, slice_lines):
     draw = random.Random(slice_lines)
     files = {
-        f"{n}.csv": ["".join(draw.choices('"",a', k=draw.randint(0, 5))) for _ in range(10 * n)] for n in range(12)
+        f"{n}.csv": ["".join(draw.choices('"",a', k=draw.randint(0, 5))) for _ in range(10 * n)]
+        for n in range(12)
     }
     types = {"archivo": "string", "num_linea": "bigint", "texto": "string"}
     lines = frame(spark, types, [(name, *line) for name, texts in files.items() for line in enumerate(texts)])

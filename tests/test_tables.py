@@ -127,7 +127,7 @@ def test_a_rewrite_moves_rows_between_partitions(table):
     assert partitions(table) == ["month=02", "month=03"]
 
 
-@pytest.mark.parametrize("step", [(Table, "_empty"), (Folder, "move_folder"), (Table, "record_loads")], ids=str)
+@pytest.mark.parametrize("step", [(Table, "_empty"), (Folder, "move_folder"), (Table, "record_loads")])
 def test_a_rewrite_survives_a_stop_inside_the_swap(table, step):
     doubled = table.read_partitions([("02",)]).withColumn("id", F.col("id") * 2)
     # The worst moment is the second: the old partition is gone and the new one not yet in place.
@@ -142,7 +142,8 @@ def test_a_partition_arrives_in_one_move_and_is_written_once(spark, table):
     many_files = spark.range(0, 40, 1, 20).selectExpr("id", "if(id % 2 = 0, '02', '03') AS month")
     with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
         table.rewrite_partitions(many_files, [("02",)])
-    assert [call.args[1] for call in move.call_args_list if "month" in call.args[1]] == ["month=02", "month=03"]
+    moved = [call.args[1] for call in move.call_args_list]
+    assert [name for name in moved if "month" in name] == ["month=02", "month=03"]
     assert len(data_files(f"{table.path}/month=02")) == 20 and table.read().count() == 41
 
 
@@ -150,7 +151,7 @@ def test_a_partition_arrives_in_one_move_and_is_written_once(spark, table):
 def test_replacing_neither_needs_nor_changes_a_session_setting(spark, table, rows, first_mode):
     table.save(rows(OLD[:1]), first_mode)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        with patch.object(type(spark.conf), "set", side_effect=AssertionError("another job shares the session")):
+        with patch.object(type(spark.conf), "set", side_effect=AssertionError("the session is shared")):
             table.replace_partitions(rows(NEW), [("02",)])
             table.rewrite_partitions(rows(NEW[1:]), [("03",)])
     assert_rows(table.read(), [(1, "01")] * (2 if first_mode == "append" else 1) + NEW)

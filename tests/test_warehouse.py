@@ -87,7 +87,7 @@ def test_a_load_that_fails_in_one_task_leaves_no_row(spark, warehouse):
 
 @pytest.mark.parametrize("earlier", [DAYS[0], DAYS[1]], ids=["new run", "known run"])
 @pytest.mark.parametrize(
-    "step", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (Table, "record_loads", 2)], ids=str
+    "step", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (Table, "record_loads", 2)]
 )
 def test_a_load_that_stops_while_publishing_shows_none_or_all_and_is_not_doubled(
     spark, tmp_path, new_name, earlier, step
