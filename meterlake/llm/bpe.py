@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import Texts, over_texts, ship_library
-from meterlake.llm.vocabularies import ENCODE_SLICE_BYTES, SPLIT_PATTERN, WordCache, share_vocabulary
+from meterlake.llm.vocabularies import SPLIT_PATTERN, WordCache, share_vocabulary
 
 _NO_TOKEN = -1
 _NO_RANK = float("inf")
-_REMEMBERED_PAIRS = 1 << 19
-_DECODE_SLICE_IDS = 1 << 21
+_REMEMBERED_PAIRS = 1 << 18
+_DECODE_SLICE_IDS = 1 << 20
 
 
 class BacktrackingEncoder:
@@ -138,9 +138,7 @@ class BytePairCodec:
     def encode(self, text: Column) -> Column:
         """The token ids of a text; none for null. Names of special tokens are ordinary text."""
         ranks = self._ranks
-        return over_texts(
-            lambda texts: _word_cache(ranks.value).encode(texts), "array<int>", text, ENCODE_SLICE_BYTES
-        )
+        return over_texts(lambda texts: _word_cache(ranks.value).encode(texts), "array<int>", text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; none for null. An unknown id fails the job."""

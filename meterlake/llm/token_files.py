@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterlake.llm.batches import Texts, ship_library
-from meterlake.llm.vocabularies import ENCODE_SLICE_BYTES, WordCache, share_vocabulary
+from meterlake.llm.vocabularies import WordCache, share_vocabulary
 from meterlake.schema import ddl
 from meterlake.sources.files import Folder
 
@@ -119,7 +119,7 @@ def _sequences(
     packer = _SequencePacker(length, id_type)
     for batch in batches:
         done = 0
-        for texts in Texts.of(batch["text"]).slices(ENCODE_SLICE_BYTES):
+        for texts in Texts.of(batch["text"]).slices():
             encoded = encode(texts)
             ends = np.cumsum(encoded.value_lengths().to_numpy())
             ids = np.insert(encoded.flatten().to_numpy(), ends, end_id)

@@ -1,6 +1,7 @@
 """What the two byte-level tokenizers share: their files, and encoding each distinct word once."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -15,11 +16,12 @@ from meterlake.sources.files import Folder
 # How byte-level BPE cuts a text into pieces before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODE_SLICE_BYTES = 8 << 20
-
 # Bytes that never begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = np.arange(256) > 0x20
 _BEGINS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_SPACE = np.isin(np.arange(256), list(b" \n"))
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -36,39 +38,51 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 def word_starts(data: np.ndarray) -> np.ndarray:
     """A mask of places at which ``SPLIT_PATTERN`` always cuts, whatever stands further away.
 
-    No piece goes on from a visible character into white space, and a space in front of a visible
-    character always begins a piece.
+    A space or line break in front of a visible character begins a piece, and the line break is
+    all of it. No piece goes on from a letter into a stop.
     """
-    starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == 0x20) & _BEGINS_VISIBLE[data[1:]]
-    before = data[:-1]
-    starts[1:] |= ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (before > 0x20) & (before < 0x7F)
-    return starts
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(_IS_SPACE[data[:-1]])
+    spaces = spaces[_BEGINS_VISIBLE[data[spaces + 1]]]
+    starts[spaces] = starts[spaces[data[spaces] == ord("\n")] + 1] = True
+    stops = np.flatnonzero(_IS_STOP[data[1:]])
+    starts[stops[_IS_LETTER[data[stops]]] + 1] = True
+    return starts[:-1]
 
 
 class WordCache:
     """Encodes texts word by word, and calls ``encode_words`` only for words that it has not met.
 
-    Beyond ``capacity`` words it forgets the later half, which costs time and changes no result.
+    Beyond ``capacity`` words it forgets the rarest quarter, which costs time and changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[list[int]]], capacity: int = 1 << 20):
+    def __init__(self, encode_words: Callable[[list[str]], Sequence[list[int]]], capacity: int = 700_000):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: Texts) -> pa.ListArray:
         words, first_words = texts.cut(word_starts(texts.data))
+        numbers = self._learn(words)
+        per_word = self._ids.take(numbers)
+        if len(self._words) > self._capacity:
+            kept = np.argsort(-self._uses, kind="stable")[: self._capacity * 3 // 4]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
+        pa.default_memory_pool().release_unused()
+        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Each word's number in the cache, after adding the new ones."""
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        new = coded.dictionary[known:]
+        new, numbers = coded.dictionary[known:], coded.indices[known:].to_numpy()
         new_ids = [
             pa.array(self._encode_words(new[at : at + 4096].to_pylist()), self._ids.type)
             for at in range(0, len(new), 4096)
         ]
-        ids = pa.concat_arrays([self._ids, *new_ids])
-        kept = len(ids) if len(ids) <= self._capacity else self._capacity // 2
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-        per_word = ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
+        self._uses = np.pad(self._uses, (0, len(new))) + np.bincount(numbers, minlength=len(self._words))
+        return numbers
