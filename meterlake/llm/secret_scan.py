@@ -23,8 +23,8 @@ _TOKEN = r"[\w+/-]"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s:,]*+(?:-----END [A-Z ]{0,20}KEY-----)?"
 # The password in an address such as scheme://user:password@host.
 _IN_ADDRESS = r"(?<=:)[\w!$%&*+.~-]{4,128}+(?=@\w)"
-# A value after "=" or ":", up to its last letter, digit or padding.
-_ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])[^\s"'<>()\[\],;=/][^\s"'<>()\[\],;]{4,}[\w=}]"""
+# A value after "=" or ":", up to its last letter, digit or padding. A run of marks is given up early.
+_ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?=\W{0,3}\w)[^\s"'<>()\[\],;=/][^\s"'<>()\[\],;]{4,}[\w=}]"""
 # A long token with a digit or an inner capital, and the further parts of a signed web token.
 _LONG_TOKEN = (
     rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])){_TOKEN}++"

@@ -38,7 +38,7 @@ ODD_TEXTS = [
     "ÉCLAIR Éclair éclair   İstanbul ß\x00nul \x1c\x85 end 　",
     "日本語のテキスト。空白はありません。🙂🙂 👩‍👩‍👧",
     "it's   they'll've  \n\n  <|endoftext|> 12345 #*$%&|<> ",
-    "a" * 5_000,
+    "a" * 5_000 + ":" * 200_000,
     prose(99, 30_000),
 ]
 
