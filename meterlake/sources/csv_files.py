@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 # A delivery's date, and the name of one of its files.
 DeliveredFile = tuple[date, str]
 
-_PATTERN_MARKS = re.compile(r"[\[\]{}*?\\]")
-
 
 class MissingColumns(ValueError):
     """An extract's header lacks columns that its job needs."""
@@ -187,6 +185,11 @@ def list_delivered_files(spark: SparkSession, folder: str, first: date, last: da
     return [(day, name) for day in days for name in Folder(spark, delivery_folder(folder, day)).names()]
 
 
+def _literal_name(name: str) -> str:
+    """A file name that Spark does not take for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", name)
+
+
 def read_delivered(
     spark: SparkSession,
     folder: str,
@@ -195,8 +198,7 @@ def read_delivered(
     dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Read some delivered files of a folder like an extract, each row with its delivery date."""
-    # Spark takes each path for a pattern.
-    paths = [f"{delivery_folder(folder, day)}/{_PATTERN_MARKS.sub(r'\\\g<0>', name)}" for day, name in files]
+    paths = [f"{delivery_folder(folder, day)}/{_literal_name(name)}" for day, name in files]
     rows = _read_by_header(spark, paths, entity, {**dialect.options, "basePath": folder})
     return rows.withColumn(DELIVERY_DATE, F.col(DELIVERY_DATE).cast("date"))
 
