@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import Texts, over_texts, ship_library
+from meterlake.llm.columns import text_or_empty
 from meterlake.llm.vocabularies import SPLIT_PATTERN, WordCache, share_vocabulary
 
 _NO_TOKEN = -1
@@ -114,13 +115,25 @@ def _token_bytes(content: str) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
 
 
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of bytes, given by its end."""
+    return pa.array(Texts(data, np.append(0, ends)), pa.binary())
+
+
+def _id_ends(ids: pa.ListArray) -> np.ndarray:
+    return np.cumsum(ids.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+
+
 def _decode(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
     tokens = token_bytes.take(ids.flatten())
     if tokens.null_count:
         raise ValueError("The ids hold a null or a number that is no token")
-    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
     joined = Texts.of(tokens)
-    return pa.array(Texts(joined.data, joined.offsets[np.append(0, ends)]), pa.binary())
+    return _binaries(joined.data, joined.offsets[_id_ends(ids)])
+
+
+def _pack(ids: pa.ListArray) -> pa.Array:
+    return _binaries(ids.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * _id_ends(ids))
 
 
 def _slices(ids: pa.ListArray) -> Iterator[pa.ListArray]:
@@ -149,19 +162,33 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_batch, "binary")(ids)
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them.
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add each row's ``token_ids`` and ``n_tokens``, without a shuffle. Repeated rows stay."""
-    encoded = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+        Spark would encode twice for ``encode`` and a ``decode`` of it; this encodes once. ``packed``
+        gives the ids as little-endian unsigned 32-bit integers in one binary value.
+        """
+        ranks = self._ranks
 
+        def there_and_back(texts: Texts) -> pa.Array:
+            ids = _word_cache(ranks.value).encode(texts)
+            fields = [_pack(ids) if packed else ids, _decode(ids, _token_bytes(ranks.value))]
+            return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
 
-def ids_as_bytes(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which they are hashed."""
+        id_type = "binary" if packed else "array<int>"
+        return over_texts(there_and_back, f"token_ids {id_type}, decoded binary", text)
 
-    def pack(batch: pa.Array) -> pa.Array:
-        ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
-        data = batch.flatten().to_numpy().astype("<u4").view(np.uint8)
-        return pa.array(Texts(data, 4 * np.append(0, ends)), pa.binary())
 
-    return F.arrow_udf(pack, "binary")(ids)
+def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add each row's ``token_ids`` and ``n_tokens``, and ``round_trip``: whether they decode to its text.
+
+    Nothing is shuffled. Repeated rows stay, and a null or empty text has no tokens.
+    """
+    both = codec.round_trip(F.col("text"))
+    return docs.withColumns(
+        {
+            "token_ids": both["token_ids"],
+            "n_tokens": F.size(both["token_ids"]).cast("bigint"),
+            "round_trip": both["decoded"] == text_or_empty().cast("binary"),
+        }
+    )

@@ -67,11 +67,12 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     codec = bpe.BytePairCodec(spark, vocabulary_path(MULTILINGUAL_RANKS))
-    return bpe.encode_documents(read_documents(spark, data_dir), codec).select(
+    both = codec.round_trip(F.col("text"), packed=True)
+    return read_documents(spark, data_dir).select(
         "doc_id",
-        "n_tokens",
-        F.sha2(bpe.ids_as_bytes(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        (F.length(both["token_ids"]) / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(both["token_ids"], 256).alias("ids_sha256"),
+        F.sha2(both["decoded"], 256).alias("decoded_sha256"),
     )
 
 

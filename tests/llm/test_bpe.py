@@ -1,4 +1,5 @@
 import base64
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,12 +54,14 @@ def test_a_very_long_piece_is_encoded_exactly(encoders):
 def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, encoders):
     codec = bpe.BytePairCodec(spark, vocabulary_path(MULTILINGUAL_RANKS))
     encoded = bpe.encode_documents(odd_documents(spark), codec)
-    encoded = encoded.withColumn("back", codec.decode(F.col("token_ids")))
+    encoded = encoded.withColumn("back", codec.decode(codec.encode(F.col("text"))))
+    encoded = encoded.withColumn("packed", codec.round_trip(F.col("text"), packed=True)["token_ids"])
     rows = encoded.collect()
     assert len(rows) == 14 and "Exchange" not in plan_of(encoded)
     for row in rows:
         assert row.token_ids == encoders[1].encode_ordinary(row.text or "")
         assert row.n_tokens == len(row.token_ids) and row.back == (row.text or "").encode()
+        assert row.round_trip and row.packed == struct.pack(f"<{row.n_tokens}I", *row.token_ids)
     assert_own_columns_kept(encoded)
     assert bpe.encode_documents(documents(spark, []), codec).collect() == []
 
