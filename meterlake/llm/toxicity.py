@@ -31,8 +31,11 @@ _NEUTRAL_SCORE = -0.05
 _PRIOR_COUNT = 4.0
 # Log-odds count only as far as they exceed this many standard errors.
 _STANDARD_ERRORS = 3.0
+# Scores up to one of these count as none. With many labels, weak stems are mostly noise.
+_FLOORS = (0.0, 0.5, 1.5, 2.5)
 _FOLDS = 4
 _COUNTS = [f"{kind}{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
+_UNSEEN = {"floor": "double", "label": "int", "n_words": "bigint", "scores": "array<double>"}
 _PASSAGE = {"start": "bigint", "end": "bigint", "score": "double", "p_value": "double"}
 _RESULT = f"score double, passages array<struct<{ddl(_PASSAGE)}>>"
 
@@ -69,20 +72,25 @@ def _stems(words: Words) -> pa.Array:
 
 
 def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts: in how many documents of each fold and class a stem occurs."""
+    """Per slice of texts and for each fold and class: how many words have a stem.
+
+    A word counts once per document, so repeating it proves nothing, while several forms do.
+    """
     for batch in batches:
         columns = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
         for texts in Texts.of(batch["text"]).slices():
             own, columns = columns[: len(texts)], columns[len(texts) :]
             words = texts.words(_IN_WORD)
-            if not (vocabulary := len(words.distinct)):
+            if not (size := len(words.distinct)):
                 continue
+            owners, codes = np.divmod(sorted_distinct(words.owners * size + words.codes), size)
+            documents = np.bincount(own[owners] * size + codes, minlength=len(_COUNTS) * size)
             stems = pc.dictionary_encode(_stems(words))
-            stems_of, size = stems.indices.to_numpy().reshape(-1, vocabulary), len(stems.dictionary)
-            owners, codes = np.divmod(sorted_distinct(words.owners * vocabulary + words.codes), vocabulary)
-            owners, found = np.divmod(sorted_distinct(owners * size + stems_of[:, codes]), size)
-            counts = np.bincount(own[owners] * size + found, minlength=len(_COUNTS) * size)
-            yield pa.record_batch([stems.dictionary, *counts.reshape(-1, size)], ["stem", *_COUNTS])
+            stems_of = stems.indices.to_numpy().reshape(-1, size)
+            # A short word is the same stem at several lengths, and counts once.
+            length, word = np.nonzero(np.diff(stems_of, axis=0, prepend=-1))
+            counts = [np.bincount(stems_of[length, word], row[word]) for row in documents.reshape(-1, size)]
+            yield pa.record_batch([stems.dictionary, *np.int64(counts)], ["stem", *_COUNTS])
 
 
 @dataclass(frozen=True)
@@ -92,14 +100,18 @@ class Lexicon:
     stems: pa.Array
     scores: np.ndarray
 
-    def segments(self, words: Words) -> list[list[Segment]]:
-        """For each text, its maximal segments, as places among all the ``words``."""
+    def word_scores(self, words: Words) -> np.ndarray:
+        """For each word the score of its best stem, or 0."""
         found = pc.index_in(_stems(words), value_set=self.stems).fill_null(len(self.stems)).to_numpy()
-        scores = np.append(self.scores, 0.0)[found].reshape(len(_STEM_LENGTHS), -1).max(axis=0)[words.codes]
-        places = np.flatnonzero(scores > 0)
-        bounds = np.searchsorted(places, words.offsets).tolist()
-        places, scores = places.tolist(), scores[places].tolist()
-        return [maximal_segments(places[a:b], scores[a:b], _NEUTRAL_SCORE) for a, b in pairwise(bounds)]
+        return np.append(self.scores, 0.0)[found].reshape(len(_STEM_LENGTHS), -1).max(axis=0)[words.codes]
+
+
+def _segments(words: Words, scores: np.ndarray, floor: float) -> list[list[Segment]]:
+    """Each text's maximal segments, as places among all ``words``. Scores up to ``floor`` are neutral."""
+    places = np.flatnonzero(scores > floor)
+    bounds = np.searchsorted(places, words.offsets).tolist()
+    places, scores = places.tolist(), scores[places].tolist()
+    return [maximal_segments(places[a:b], scores[a:b], _NEUTRAL_SCORE) for a, b in pairwise(bounds)]
 
 
 @dataclass(frozen=True)
@@ -124,6 +136,7 @@ class ExtremeValueLaw:
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
+    floor: float
     law: ExtremeValueLaw
     calibration: LinearModel
 
@@ -140,7 +153,7 @@ class ToxicityModel:
 
     def judge(self, texts: Texts, significance: float) -> pa.Array:
         words = texts.words(_IN_WORD)
-        segments = self.lexicon.segments(words)
+        segments = _segments(words, self.lexicon.word_scores(words), self.floor)
         owners = np.repeat(np.arange(len(texts)), list(map(len, segments)))
         firsts, lasts, scores = np.array([one for own in segments for one in own]).reshape(-1, 3).T
         surprise = self.law.surprise(scores, np.diff(words.offsets)[owners])
@@ -191,7 +204,7 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
 
 
 def _unseen_segments(batches: Iterable[pa.RecordBatch], lexicons: list[Lexicon]) -> Iterator[pa.RecordBatch]:
-    """Each example's segment scores under the lexicon that has not seen it."""
+    """Each example's segment scores at every floor, under the lexicon that has not seen it."""
     for batch in batches:
         for fold in range(_FOLDS):
             rows = batch.filter(pc.equal(batch["fold"], fold))
@@ -199,17 +212,33 @@ def _unseen_segments(batches: Iterable[pa.RecordBatch], lexicons: list[Lexicon])
             for texts in Texts.of(rows["text"]).slices():
                 own, labels = labels[: len(texts)], labels[len(texts) :]
                 words = texts.words(_IN_WORD)
-                scores = [[score for *_, score in found] for found in lexicons[fold].segments(words)]
-                columns = [own, np.diff(words.offsets), pa.array(scores, pa.list_(pa.float64()))]
-                yield pa.record_batch(columns, ["label", "n_words", "scores"])
+                word_scores = lexicons[fold].word_scores(words)
+                for floor in _FLOORS:
+                    scores = [[one[2] for one in found] for found in _segments(words, word_scores, floor)]
+                    lists = pa.array(scores, pa.list_(pa.float64()))
+                    columns = [np.full(len(texts), floor), own, np.diff(words.offsets), lists]
+                    yield pa.record_batch(columns, list(_UNSEEN))
+
+
+def _calibrate(unseen: pa.Table) -> tuple[float, ExtremeValueLaw, LinearModel]:
+    """The law of the clean examples' segments, the chances that follow, and their log-loss."""
+    truth, n_words = unseen["label"].to_numpy(), unseen["n_words"].to_numpy()
+    segments = unseen["scores"].combine_chunks()
+    owners, scores = segments.value_parent_indices().to_numpy(), segments.flatten().to_numpy()
+    law = ExtremeValueLaw.fit(scores[truth[owners] == 0], int(n_words[truth == 0].sum()))
+    evidence = _evidence(owners, law.surprise(scores, n_words[owners]), len(truth))
+    # One imagined clean text keeps the chances under a half when there are no examples at all.
+    calibration = fit_logistic(np.vstack([evidence, [[0.0]]]), np.append(truth, 0), penalty=0.1)
+    logits = calibration.logits(evidence)
+    return round(float((np.logaddexp(0, logits) - truth * logits).sum()), 6), law, calibration
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` documents with a 0/1 ``toxic`` in ``labels``.
 
-    That bound also bounds the lexicon. Copies of a text count once. The extreme-value law and the
-    final chance are fitted on segments found by lexicons that have not seen the document. Without
-    toxic examples nothing is flagged.
+    That bound also bounds the lexicon. Copies of a text count once. The floor, the extreme-value
+    law and the final chance are fitted on segments found by lexicons that have not seen the
+    document. Without toxic examples nothing is flagged.
     """
     ship_library(docs.sparkSession)
     sample = F.broadcast(label_sample(labels, "toxic", max_labelled))
@@ -218,16 +247,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
     examples = as_table(texts.select("text", "label").distinct().select("text", "label", fold))
     *by_fold, lexicon = _lexicons(examples)
     shared = docs.sparkSession.sparkContext.broadcast(by_fold)
-    unseen = examples.mapInArrow(
-        lambda batches: _unseen_segments(batches, shared.value),
-        "label int, n_words bigint, scores array<double>",
-    ).toArrow()
-
-    truth, n_words = unseen["label"].to_numpy(), unseen["n_words"].to_numpy()
-    segments = unseen["scores"].combine_chunks()
-    owners, scores = segments.value_parent_indices().to_numpy(), segments.flatten().to_numpy()
-    law = ExtremeValueLaw.fit(scores[truth[owners] == 0], int(n_words[truth == 0].sum()))
-    evidence = _evidence(owners, law.surprise(scores, n_words[owners]), len(truth))
-    # One imagined clean text keeps the chances under a half when there are no examples at all.
-    calibration = fit_logistic(np.vstack([evidence, [[0.0]]]), np.append(truth, 0), penalty=0.1)
-    return ToxicityModel(lexicon, law, calibration)
+    unseen = examples.mapInArrow(lambda batches: _unseen_segments(batches, shared.value), ddl(_UNSEEN))
+    unseen = unseen.toArrow()
+    fits = {floor: _calibrate(unseen.filter(pc.field("floor") == floor)) for floor in _FLOORS}
+    floor = min(fits, key=lambda floor: fits[floor][0])
+    return ToxicityModel(lexicon, floor, *fits[floor][1:])
