@@ -18,8 +18,6 @@ from meterlake.operators.ranking import running_total
 from meterlake.sources.scratch import as_table
 
 _LEAST_QUALITY = 0.01
-_SLICE_ROWS = 500
-_MOST_SLICES = 1 << 16
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -82,10 +80,9 @@ def _cutoffs(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Per source, the ``cutoff``: the key at which the running size comes nearest to its ``rest``.
 
     A source is never sorted in one task. Its keys fall into slices, whose sums show in which slice
-    the budget ends, and only that slice is sorted.
+    the budget ends, and only that slice is sorted. Both steps take about the root of its rows.
     """
-    most_rows = budgets.agg(F.max("n_documents")).first()[0] or 0
-    slices = min(_MOST_SLICES, math.ceil(most_rows / _SLICE_ROWS))
+    slices = math.isqrt(budgets.agg(F.max("n_documents")).first()[0] or 0)
     keyed = measured.select("source", _size().alias("size"), sampling_key(seed).alias("key"))
     keyed = keyed.withColumn("slice", F.floor(slices * (1 - 1 / (1 + F.col("key")))))
     sums = keyed.groupBy("source", "slice").agg(F.sum("size").alias("words"))
