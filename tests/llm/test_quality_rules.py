@@ -54,7 +54,7 @@ def test_rules_go_by_what_they_still_reject_per_second():
 
 def test_a_slow_rule_is_measured_and_put_after_a_quick_one(spark):
     docs, odd = documents(spark, [prose(0, 50)] * 400), F.col("doc_id") % 2 == 1
-    effort = F.expr("aggregate(sequence(0, n_chars * 100), 0L, (total, n) -> total + n)")
+    effort = F.expr("aggregate(sequence(0, n_chars * 400), 0L, (total, n) -> total + n)")
     steps = quality_rules.plan_cascade(docs, [Rule("slow", (effort > 0) & odd), Rule("quick", odd)])
     assert [(step.rule.name, step.selectivity) for step in steps] == [("quick", 0.5), ("slow", 0.0)]
 
