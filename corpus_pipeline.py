@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``; ``round_trip`` says that they decode to it again."""
     codec = bpe.BytePairCodec(spark, vocabulary_path(queries.MULTILINGUAL_RANKS))
-    return bpe.encode_documents(docs, codec).drop("text")
+    return codec.encode_documents(docs).drop("text")
 
 
 STAGES = [

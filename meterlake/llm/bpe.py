@@ -7,24 +7,27 @@ needs a second visit, and the search takes time in proportion to the text.
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.llm.batches import Texts, over_texts, ship_library
-from meterlake.llm.columns import text_or_empty
 from meterlake.llm.vocabularies import SPLIT_PATTERN, WordCache, share_vocabulary
+from meterlake.schema import ddl
 
 _NO_TOKEN = -1
 _NO_RANK = float("inf")
 _REMEMBERED_PAIRS = 1 << 18
 _DECODE_SLICE_IDS = 1 << 20
+_ENCODED = {"token_ids": "array<int>", "n_tokens": "bigint", "round_trip": "boolean"}
 
 
 class BacktrackingEncoder:
@@ -142,7 +145,7 @@ def _slices(ids: pa.ListArray) -> Iterator[pa.ListArray]:
 
 
 class BytePairCodec:
-    """Column functions that encode and decode by the ranks in a ``.tiktoken`` file."""
+    """Encodes and decodes by the ranks in a ``.tiktoken`` file."""
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         ship_library(spark)
@@ -162,33 +165,36 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_batch, "binary")(ids)
 
-    def round_trip(self, text: Column, packed: bool = False) -> Column:
-        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them.
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``packed_ids`` and the bytes ``decoded`` from them, encoded only once.
 
-        Spark would encode twice for ``encode`` and a ``decode`` of it; this encodes once. ``packed``
-        gives the ids as little-endian unsigned 32-bit integers in one binary value.
+        The ids are little-endian unsigned 32-bit integers in one binary value.
         """
         ranks = self._ranks
 
         def there_and_back(texts: Texts) -> pa.Array:
             ids = _word_cache(ranks.value).encode(texts)
-            fields = [_pack(ids) if packed else ids, _decode(ids, _token_bytes(ranks.value))]
-            return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
-
-        id_type = "binary" if packed else "array<int>"
-        return over_texts(there_and_back, f"token_ids {id_type}, decoded binary", text)
-
-
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add each row's ``token_ids`` and ``n_tokens``, and ``round_trip``: whether they decode to its text.
-
-    Nothing is shuffled. Repeated rows stay, and a null or empty text has no tokens.
-    """
-    both = codec.round_trip(F.col("text"))
-    return docs.withColumns(
-        {
-            "token_ids": both["token_ids"],
-            "n_tokens": F.size(both["token_ids"]).cast("bigint"),
-            "round_trip": both["decoded"] == text_or_empty().cast("binary"),
-        }
-    )
+            fields = [_pack(ids), _decode(ids, _token_bytes(ranks.value))]
+            return pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
+
+        return over_texts(there_and_back, "packed_ids binary, decoded binary", text)
+
+    def encode_documents(self, docs: DataFrame) -> DataFrame:
+        """Add each row's ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to its text.
+
+        Rows leave a task a slice at a time, and nothing is shuffled. Repeated rows stay, and a null
+        or empty text has no tokens.
+        """
+        ranks, rows = self._ranks, docs.drop(*_ENCODED).withColumn("text", F.make_valid_utf8("text"))
+        place = [name.lower() for name in rows.columns].index("text")
+
+        def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in Texts.of(batch.column(place)).slices():
+                    own, batch = batch[: len(texts)], batch[len(texts) :]
+                    ids = _word_cache(ranks.value).encode(texts)
+                    same = pc.equal(_decode(ids, _token_bytes(ranks.value)), pa.array(texts, pa.binary()))
+                    added = [ids, ids.value_lengths().cast(pa.int64()), same]
+                    yield pa.record_batch([*own.columns, *added], [*own.schema.names, *_ENCODED])
+
+        return rows.mapInArrow(encode_batches, StructType([*rows.schema, *StructType.fromDDL(ddl(_ENCODED))]))

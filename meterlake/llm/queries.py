@@ -67,11 +67,11 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     codec = bpe.BytePairCodec(spark, vocabulary_path(MULTILINGUAL_RANKS))
-    both = codec.round_trip(F.col("text"), packed=True)
+    both = codec.round_trip(F.col("text"))
     return read_documents(spark, data_dir).select(
         "doc_id",
-        (F.length(both["token_ids"]) / 4).cast("bigint").alias("n_tokens"),
-        F.sha2(both["token_ids"], 256).alias("ids_sha256"),
+        (F.length(both["packed_ids"]) / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(both["packed_ids"], 256).alias("ids_sha256"),
         F.sha2(both["decoded"], 256).alias("decoded_sha256"),
     )
 

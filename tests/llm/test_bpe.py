@@ -53,9 +53,9 @@ def test_a_very_long_piece_is_encoded_exactly(encoders):
 
 def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, encoders):
     codec = bpe.BytePairCodec(spark, vocabulary_path(MULTILINGUAL_RANKS))
-    encoded = bpe.encode_documents(odd_documents(spark), codec)
+    encoded = codec.encode_documents(odd_documents(spark))
     encoded = encoded.withColumn("back", codec.decode(codec.encode(F.col("text"))))
-    encoded = encoded.withColumn("packed", codec.round_trip(F.col("text"), packed=True)["token_ids"])
+    encoded = encoded.withColumn("packed", codec.round_trip(F.col("text"))["packed_ids"])
     rows = encoded.collect()
     assert len(rows) == 14 and "Exchange" not in plan_of(encoded)
     for row in rows:
@@ -63,7 +63,7 @@ def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, encoders):
         assert row.n_tokens == len(row.token_ids) and row.back == (row.text or "").encode()
         assert row.round_trip and row.packed == struct.pack(f"<{row.n_tokens}I", *row.token_ids)
     assert_own_columns_kept(encoded)
-    assert bpe.encode_documents(documents(spark, []), codec).collect() == []
+    assert codec.encode_documents(documents(spark, [])).collect() == []
 
 
 def test_an_id_outside_the_vocabulary_is_refused(spark, tmp_path):
