@@ -1,14 +1,15 @@
 """Removing repeated passages: sliding spans of sentences, hashed and compared across the corpus.
 
-A span begins at every sentence. The first occurrence of a span, by ``doc_id`` and then by place,
-stays; the sentences under any later occurrence go. Only 128-bit hashes and ids are compared.
+A span begins and a span ends at every sentence. The first occurrence of a span, by ``doc_id`` and then
+by place, stays; the sentences under any later occurrence go. Only 128-bit hashes and ids are compared.
 """
 
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from meterlake.schema import ddl
 # A sentence ends at a line break, at a full stop of Chinese or Japanese, or at white space after
 # one of .!? and any closing marks. It takes the white space that follows along.
 _SENTENCE_END = re.compile(r"""([.!?]["')\]]{0,3}\s+|\n\s*|(?:。|！|？)\s*)""".encode())
+_WORD = re.compile(rb"\S+")
+_CLAUSE_WORDS = 8
 _LAST_ID = 2**63 - 1
 _RESULT = {"text": "string"} | dict.fromkeys(("n_sentences", "removed_sentences", "removed_chars"), "bigint")
 
@@ -33,25 +36,57 @@ class SpanRule:
     """A span is ``sentences`` consecutive sentences, adjusted for very short and very long ones.
 
     It grows until it has ``min_words``, since short sentences recur by chance. It ends early once
-    it has ``enough_words``, so that a passage of one or two long sentences is found too.
+    it has ``enough_words``, so that a passage of one or two long sentences is found too. A sentence
+    of more words than that counts as several, one per clause; otherwise a passage that begins inside
+    it, or lies in a text without full stops, would be missed.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
 
+    def split(self, text: bytes) -> list[bytes]:
+        """The sentences of a text, with the overlong ones as clauses. Joined again they are the text."""
+        most, parts = self.enough_words, []
+        for sentence in split_sentences(text):
+            overlong = len(sentence) > 2 * most and len(sentence.split(None, most)) > most
+            parts.extend(_clauses(sentence) if overlong else (sentence,))
+        return parts
+
     def spans(self, sentences: list[bytes]) -> Iterator[tuple[bytes, int, int]]:
-        """The hash, first sentence and end of each span. White space does not affect the hash."""
+        """The hash, first sentence and end of each span, in order. White space does not affect the hash.
+
+        Every span is the shortest from its first sentence or the shortest up to its last, so the
+        sentences at both ends of a passage are covered.
+        """
         words = [sentence.split() for sentence in sentences]
         plain = list(map(b" ".join, words))
         before = list(accumulate(map(len, words), initial=0))
+        ends = []
         for first, start in enumerate(before[:-1]):
             usual = max(first + self.sentences, bisect_left(before, start + self.min_words, first))
-            end = min(usual, bisect_left(before, start + self.enough_words, first))
+            ends.append(min(usual, bisect_left(before, start + self.enough_words, first)))
+        for first, (end, next_end) in enumerate(pairwise([*ends, len(before)])):
             if end > len(sentences):
                 return
-            if words[first]:
-                yield xxh3_128_digest(b" ".join(plain[first:end])), first, end
+            # No later sentence begins a span that stops before ``next_end``, so those begin here.
+            for stop in range(end, max(next_end, end + 1)) if words[first] else ():
+                yield xxh3_128_digest(b" ".join(plain[first:stop])), first, stop
+
+
+def _clauses(sentence: bytes) -> Iterator[bytes]:
+    """Cut after commas and colons, and between about every eighth pair of different words.
+
+    A cut depends only on the two words beside it, so a passage is cut alike wherever it stands.
+    """
+    start, last = 0, b""
+    for match in _WORD.finditer(sentence):
+        word = match[0]
+        if last and word != last and (last[-1] in b",;:" or crc32(last + word) % _CLAUSE_WORDS == 0):
+            yield sentence[start : match.start()]
+            start = match.start()
+        last = word
+    yield sentence[start:]
 
 
 def split_sentences(text: bytes) -> list[bytes]:
@@ -65,7 +100,7 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
     for batch in batches:
         done = 0
         for texts in Texts.of(batch["text"]).slices():
-            hashes = [{span[0] for span in rule.spans(split_sentences(text))} for text in texts]
+            hashes = [{span[0] for span in rule.spans(rule.split(text))} for text in texts]
             halves = np.frombuffer(b"".join(chain.from_iterable(hashes)), "<i8").reshape(-1, 2)
             owners = np.repeat(batch["owner"].to_numpy()[done : done + len(texts)], list(map(len, hashes)))
             yield pa.record_batch({"high": halves[:, 0], "low": halves[:, 1], "owner": owners})
@@ -75,7 +110,7 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
 def _remove_spans(text: bytes, earlier: np.ndarray, rule: SpanRule) -> tuple[str, int, int, int]:
     """Cut the spans that an earlier document has, and those that this one has already had."""
     seen = set(earlier.view("V16").tolist())
-    sentences = split_sentences(text)
+    sentences = rule.split(text)
     stays = bytearray([1]) * len(sentences)
     for digest, first, end in rule.spans(sentences):
         if digest in seen:
