@@ -5,14 +5,13 @@ by place, stays; the sentences under any later occurrence go. Only 128-bit hashe
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
-from zlib import crc32
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -25,12 +24,38 @@ from meterlake.schema import ddl
 # A sentence ends at a line break, at a full stop of Chinese or Japanese, or at white space after
 # one of .!? and any closing marks. It takes the white space that follows along.
 _SENTENCE_END = re.compile(r"""([.!?]["')\]]{0,3}\s+|\n\s*|(?:。|！|？)\s*)""".encode())
-_WORD = re.compile(rb"\S+")
-_CLAUSE_WORDS = 8
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_ENDS_CLAUSE = np.array([byte in b",;:" for byte in range(256)])
+# The fraction of the golden ratio, which spreads small numbers over 64 bits.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LAST_ID = 2**63 - 1
 _RESULT = {"text": "string"} | dict.fromkeys(("n_sentences", "removed_sentences", "removed_chars"), "bigint")
 
 
+@dataclass(frozen=True)
+class Spans:
+    """The spans of some texts, in order. Span i of text ``owners[i]`` has the hash ``hashes[i]``.
+
+    It holds the sentences from ``firsts[i]`` up to ``ends[i]``; sentence n begins at byte ``bounds[n]``.
+    """
+
+    bounds: np.ndarray
+    owners: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+    def repeated(self, known: np.ndarray, known_owners: np.ndarray) -> np.ndarray:
+        """A mask of the spans that their text has had before, or has among its ``known`` hashes."""
+        halves = np.concatenate([known, self.hashes])
+        digests = pa.Array.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(halves)])
+        codes = pc.dictionary_encode(digests).indices.to_numpy()
+        keys = np.concatenate([known_owners, self.owners]) * len(halves) + codes
+        repeated = np.ones(len(halves), bool)
+        repeated[np.unique(keys, return_index=True)[1]] = False
+        return repeated[len(known) :]
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """A span is ``sentences`` consecutive sentences, adjusted for very short and very long ones.
@@ -45,48 +70,63 @@ class SpanRule:
     min_words: int = 20
     enough_words: int = 30
 
-    def split(self, text: bytes) -> list[bytes]:
-        """The sentences of a text, with the overlong ones as clauses. Joined again they are the text."""
-        most, parts = self.enough_words, []
-        for sentence in split_sentences(text):
-            overlong = len(sentence) > 2 * most and len(sentence.split(None, most)) > most
-            parts.extend(_clauses(sentence) if overlong else (sentence,))
-        return parts
-
-    def spans(self, sentences: list[bytes]) -> Iterator[tuple[bytes, int, int]]:
-        """The hash, first sentence and end of each span, in order. White space does not affect the hash.
+    def spans(self, texts: Texts) -> Spans:
+        """The shortest span from each sentence, and the shortest up to each.
 
-        Every span is the shortest from its first sentence or the shortest up to its last, so the
-        sentences at both ends of a passage are covered.
+        So the sentences at both ends of a passage are covered. The kind and amount of white space
+        do not affect a hash.
         """
-        words = [sentence.split() for sentence in sentences]
-        plain = list(map(b" ".join, words))
-        before = list(accumulate(map(len, words), initial=0))
-        ends = []
-        for first, start in enumerate(before[:-1]):
-            usual = max(first + self.sentences, bisect_left(before, start + self.min_words, first))
-            ends.append(min(usual, bisect_left(before, start + self.enough_words, first)))
-        for first, (end, next_end) in enumerate(pairwise([*ends, len(before)])):
-            if end > len(sentences):
-                return
-            # No later sentence begins a span that stops before ``next_end``, so those begin here.
-            for stop in range(end, max(next_end, end + 1)) if words[first] else ():
-                yield xxh3_128_digest(b" ".join(plain[first:stop])), first, stop
-
-
-def _clauses(sentence: bytes) -> Iterator[bytes]:
-    """Cut after commas and colons, and between about every eighth pair of different words.
-
-    A cut depends only on the two words beside it, so a passage is cut alike wherever it stands.
+        lengths = np.fromiter(map(len, chain.from_iterable(map(split_sentences, texts))), np.int64)
+        bounds, inside = _offsets(lengths), _IN_WORD[texts.data]
+        edges = np.ones(len(inside) + 1, bool)
+        edges[1:-1], edges[bounds] = inside[1:] != inside[:-1], True
+        edges = np.flatnonzero(edges)
+        runs = np.flatnonzero(inside[edges[:-1]])
+        starts, stops = edges[runs], edges[runs + 1]
+
+        sizes = np.diff(np.searchsorted(starts, bounds))
+        cuts = np.repeat(sizes > self.enough_words, sizes) & _clause_starts(texts.data, starts, stops)
+        cuts[_offsets(sizes)[:-1][sizes > 0]] = False
+        bounds = np.sort(np.concatenate([bounds, starts[cuts]]))
+
+        before = np.searchsorted(starts, bounds)
+        owners, firsts, ends = self._ranges(before, np.searchsorted(bounds, texts.offsets))
+        letters = _offsets(stops - starts)
+        plain = np.insert(texts.data[inside], letters[:-1], ord(" ")).tobytes()
+        places = letters[before] + before
+        passages = map(plain.__getitem__, map(slice, places[firsts].tolist(), places[ends].tolist()))
+        hashes = np.frombuffer(b"".join(map(xxh3_128_digest, passages)), "<i8").reshape(-1, 2)
+        return Spans(bounds, owners, firsts, ends, hashes)
+
+    def _ranges(self, before: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each span's text, first sentence and end, from the words ``before`` each sentence."""
+        numbers = np.arange(len(before))
+        usual = np.maximum(numbers + self.sentences, np.searchsorted(before, before + self.min_words))
+        ends = np.minimum(usual, np.searchsorted(before, before + self.enough_words))
+        owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        # No later sentence begins a span that stops before the next one's end, so those begin here.
+        beyond = np.minimum(np.maximum(ends[1:], ends[:-1] + 1), offsets[owners + 1] + 1)
+        counts = np.maximum(beyond - ends[:-1], 0) * (np.diff(before) > 0)
+        firsts = np.repeat(numbers[:-1], counts)
+        return owners[firsts], firsts, ends[firsts] + np.arange(len(firsts)) - _offsets(counts)[firsts]
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _clause_starts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A mask of the words after a comma or colon, and of about every eighth other word.
+
+    A cut depends only on the length and outer bytes of the two words beside it, so a passage is cut
+    alike wherever it stands. A run of one word is not cut.
     """
-    start, last = 0, b""
-    for match in _WORD.finditer(sentence):
-        word = match[0]
-        if last and word != last and (last[-1] in b",;:" or crc32(last + word) % _CLAUSE_WORDS == 0):
-            yield sentence[start : match.start()]
-            start = match.start()
-        last = word
-    yield sentence[start:]
+    lasts = data[stops - 1]
+    shapes = ((stops - starts) << 16 | data[starts].astype(np.int64) << 8 | lasts).view(np.uint64)
+    drawn = (shapes[:-1] * _MIXER ^ shapes[1:]) * _MIXER >> 61 == 0
+    cuts = np.zeros(len(starts), bool)
+    cuts[1:] = (shapes[:-1] != shapes[1:]) & (drawn | _ENDS_CLAUSE[lasts[:-1]])
+    return cuts
 
 
 def split_sentences(text: bytes) -> list[bytes]:
@@ -98,26 +138,31 @@ def split_sentences(text: bytes) -> list[bytes]:
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        done = 0
+        ids = batch["owner"].to_numpy()
         for texts in Texts.of(batch["text"]).slices():
-            hashes = [{span[0] for span in rule.spans(rule.split(text))} for text in texts]
-            halves = np.frombuffer(b"".join(chain.from_iterable(hashes)), "<i8").reshape(-1, 2)
-            owners = np.repeat(batch["owner"].to_numpy()[done : done + len(texts)], list(map(len, hashes)))
-            yield pa.record_batch({"high": halves[:, 0], "low": halves[:, 1], "owner": owners})
-            done += len(texts)
-
-
-def _remove_spans(text: bytes, earlier: np.ndarray, rule: SpanRule) -> tuple[str, int, int, int]:
-    """Cut the spans that an earlier document has, and those that this one has already had."""
-    seen = set(earlier.view("V16").tolist())
-    sentences = rule.split(text)
-    stays = bytearray([1]) * len(sentences)
-    for digest, first, end in rule.spans(sentences):
-        if digest in seen:
-            stays[first:end] = bytes(end - first)
-        seen.add(digest)
-    kept = b"".join(sentence for sentence, stay in zip(sentences, stays) if stay).decode()
-    return kept, len(sentences), stays.count(0), len(text.decode()) - len(kept)
+            spans = rule.spans(texts)
+            new = ~spans.repeated(spans.hashes[:0], spans.owners[:0])
+            high, low = spans.hashes[new].T
+            yield pa.record_batch({"high": high, "low": low, "owner": ids[spans.owners[new]]})
+            ids = ids[len(texts) :]
+
+
+def _remove_spans(texts: Texts, earlier: pa.Array, rule: SpanRule) -> list[pa.Array | np.ndarray]:
+    """Cut the spans that an earlier document has, and those that a text itself has already had."""
+    spans = rule.spans(texts)
+    owners = np.repeat(np.arange(len(texts)), earlier.value_lengths().fill_null(0).to_numpy() // 2)
+    repeated, size = spans.repeated(earlier.flatten().to_numpy().reshape(-1, 2), owners), len(spans.bounds)
+    opened, closed = (np.bincount(side[repeated], minlength=size) for side in (spans.firsts, spans.ends))
+    goes, lengths = np.cumsum(opened - closed)[:-1] > 0, np.diff(spans.bounds)
+    offsets, gone = np.searchsorted(spans.bounds, texts.offsets), np.repeat(goes, lengths)
+
+    def strings(data: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(_offsets(lengths * chosen)[offsets]), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+
+    kept, removed = strings(texts.data[~gone], ~goes), strings(texts.data[gone], goes)
+    counts = np.diff(offsets), np.diff(_offsets(goes)[offsets]), pc.utf8_length(removed)
+    return [kept.cast(pa.string()), *counts]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -143,12 +188,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
-        halves = hashes.flatten().to_numpy()
-        lists = np.split(halves, np.cumsum(hashes.value_lengths().fill_null(0).to_numpy())[:-1])
-        results = [_remove_spans(one, known, rule) for one, known in zip(Texts.of(texts), lists)]
-        kept, *counts = map(list, zip(*results))
-        kept = pa.array(kept, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
-        return pa.StructArray.from_arrays([kept, *counts], list(_RESULT))
+        parts, done = [], 0
+        for part in Texts.of(texts).slices():
+            rows = slice(done, done := done + len(part))
+            kept, *counts = _remove_spans(part, hashes[rows], rule)
+            kept = pc.if_else(texts[rows].is_valid(), kept, pa.scalar(None, pa.string()))
+            parts.append(pa.StructArray.from_arrays([kept, *counts], list(_RESULT)))
+        return pa.concat_arrays(parts)
 
     marked = look_up(docs.withColumn(key, owner), cuts, key)
     return with_fields(marked, F.arrow_udf(cut, ddl(_RESULT))(text, F.col(earlier))).drop(key, earlier)
