@@ -28,6 +28,7 @@ from meterlake.sources.scratch import as_table
 
 _SEED = 42
 _BYTES = 8
+_BUCKET_SIZE = 1024
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
 # A bucket's key: a bit mask of its places, and the fingerprint with all other bytes cleared.
@@ -156,7 +157,9 @@ def _link_buckets(batches: Iterable[pa.RecordBatch], max_distance: int) -> Itera
             yield _spanning_links(prints, *_close_pairs(prints, bucket, places, max_distance))
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = 1024) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = _BUCKET_SIZE
+) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_distance`` bits.
 
     Of the pairs in a cluster only enough to hold it together leave a task. ``bucket_size`` bounds
@@ -169,8 +172,22 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, bucket_siz
     return _buckets(fingerprints, max_distance, bucket_size).mapInArrow(link, "a bigint, b bigint").distinct()
 
 
+def _groups(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Per distinct ``fingerprint``: its ``component``, and the least id there as ``component_id``."""
+    distinct = as_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    components = connected_components(fingerprint_links(distinct, max_distance, bucket_size))
+    linked = as_table(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
+    leaders = linked.groupBy("component").agg(F.min("first_id").alias("leader"))
+    led = look_up(linked, leaders, "component", "inner").select("fingerprint", "component", "leader")
+    return distinct.join(led, "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("leader", "first_id").alias("component_id"),
+    )
+
+
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_size: int = 1024
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_size: int = _BUCKET_SIZE
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to, per row.
 
@@ -178,23 +195,24 @@ def near_duplicate_groups(
     without an id links like any other but names no group. Exact copies cost one index entry.
     """
     prints = as_table(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = as_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(fingerprint_links(distinct, max_distance, bucket_size))
-    linked = as_table(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    leaders = linked.groupBy("component").agg(F.min("first_id").alias("leader"))
-    led = look_up(linked, leaders, "component", "inner").select("fingerprint", "leader")
-    groups = distinct.join(led, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first_id").alias("component_id")
-    )
+    groups = _groups(prints, max_distance, bucket_size)
     return look_up(prints, groups, "fingerprint", "inner").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the least id of each group, once. Rows without an id all stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    place = free_name(docs, "place")
-    numbered = docs.join(copies, "doc_id", "left_anti").withColumn(
-        place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    )
-    return numbered.where((F.col(place) == 1) | F.col("doc_id").isNull()).drop(place)
+    """The document with the least id of each group, once. Rows without an id all stay.
+
+    An id that stands with several texts stays once for each group that it leads. Copies are never
+    gathered: rows meet by id and text, and each task sends only one of its repeats of a row.
+    """
+    digest, place = free_name(docs, "digest"), free_name(docs, "place")
+    hashed = docs.withColumn(digest, F.xxhash64("text"))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    prints = as_table(hashed.select("doc_id", digest, fingerprint))
+    groups = _groups(prints, max_distance, _BUCKET_SIZE).withColumnRenamed("component_id", "doc_id")
+    leading = prints.distinct().join(groups, ["doc_id", "fingerprint"])
+    chosen = as_table(leading.groupBy("component", "doc_id").agg(F.min(digest).alias(digest)))
+    repeat_number = F.row_number().over(Window.partitionBy("doc_id", digest).orderBy(digest))
+    named = hashed.where("doc_id IS NOT NULL").withColumn(place, repeat_number)
+    kept = named.where(F.col(place) == 1).join(chosen, ["doc_id", digest], "left_semi")
+    return docs.where("doc_id IS NULL").unionByName(kept.drop(digest, place))

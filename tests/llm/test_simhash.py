@@ -63,5 +63,22 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert_own_columns_kept(kept)
 
 
+def test_a_group_keeps_a_document_when_its_least_id_also_stands_with_other_texts(spark):
+    first, second, third = (prose(seed, 80) for seed in range(3))
+    recased = third.replace("a", "A")
+    rows = [(1, first), (2, first), (2, second), (2, third), (2, recased), (3, second), (3, third)]
+    docs = frame(spark, {"doc_id": "bigint", "text": "string"}, rows)
+    kept = simhash.drop_near_duplicates(docs).selectExpr("doc_id", "lower(text)")
+    assert_rows(kept, [(1, first.lower()), (2, second.lower()), (2, third.lower())])
+
+
+def test_repeats_of_a_row_are_thinned_before_the_shuffle_and_rows_without_an_id_skip_it(spark):
+    docs = spark.range(0, 900, 1, 4).selectExpr("IF(id % 3 = 0, NULL, id % 3) AS doc_id", "'same' AS text")
+    kept = simhash.drop_near_duplicates(docs)
+    assert_rows(kept.groupBy("doc_id").count(), [(None, 300), (1, 1)])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
