@@ -14,10 +14,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import Texts, over_texts, sorted_distinct
+from meterlake.llm.batches import Texts, ship_library, sorted_distinct
 from meterlake.llm.columns import let
 
 SKETCH_SIZE = 128
@@ -128,6 +128,27 @@ def _fingerprints(texts: Texts, sketch_size: int, min_phrase_bytes: int) -> pa.A
     )
 
 
+def fingerprint_each(
+    *texts: Column, sketch_size: int = SKETCH_SIZE, min_phrase_bytes: int = MIN_PHRASE_BYTES
+) -> Column:
+    """An array with the ``fingerprint`` of each of a row's texts, for comparing them.
+
+    A text that stands in several rows or columns of a batch is parsed once.
+    """
+
+    def evaluate(*batches: pa.Array) -> pa.Array:
+        numbers: dict[bytes, int] = {}
+        rows = zip(*map(Texts.of, batches))
+        codes = np.fromiter((numbers.setdefault(text, len(numbers)) for row in rows for text in row), int)
+        slices = Texts.of(pa.array(list(numbers), pa.large_binary())).slices(_SLICE_BYTES)
+        prints = pa.concat_arrays([_fingerprints(part, sketch_size, min_phrase_bytes) for part in slices])
+        offsets = np.arange(0, len(codes) + 1, len(batches), np.int32)
+        return pa.ListArray.from_arrays(offsets, prints.take(codes))
+
+    ship_library(SparkSession.active())
+    return F.arrow_udf(evaluate, "array<string>")(*map(F.make_valid_utf8, texts))
+
+
 def fingerprint(
     text: Column, sketch_size: int = SKETCH_SIZE, min_phrase_bytes: int = MIN_PHRASE_BYTES
 ) -> Column:
@@ -136,9 +157,7 @@ def fingerprint(
     Phrases under ``min_phrase_bytes`` are common to unrelated texts and are not sampled. Null and
     empty texts share one fingerprint.
     """
-    return over_texts(
-        lambda texts: _fingerprints(texts, sketch_size, min_phrase_bytes), "string", text, _SLICE_BYTES
-    )
+    return fingerprint_each(text, sketch_size=sketch_size, min_phrase_bytes=min_phrase_bytes)[0]
 
 
 def likeness(left: Column, right: Column, sketch_size: int = SKETCH_SIZE) -> Column:
