@@ -1,4 +1,4 @@
-"""The corpus operators, with their production settings, over a data folder's ``documents``."""
+"""The corpus operators, with their production settings, over a data folder's ``documents`` or ``pages``."""
 
 from functools import reduce
 from operator import or_
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import bpe, mixing, quality_rules, simhash, token_files
+from meterlake.llm.main_text import extract_main_text
 from meterlake.llm.quality_classifier import QualityModel, train_quality_model
 from meterlake.llm.secret_examples import starter_findings
 from meterlake.llm.secret_scan import train_secret_forest
@@ -110,3 +111,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept": quality_rules.first_rejection(steps).isNull(),
     }
     return quality_rules.with_measures(docs).withColumns(verdicts).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
