@@ -29,6 +29,11 @@ class Entity:
     def columns(self) -> list[str]:
         return [self.key, *self.attributes]
 
+    @property
+    def references(self) -> list[str]:
+        """The columns that hold the ids of other entities."""
+        return [name for name in self.attributes if name in ID_COLUMNS]
+
     @property
     def extract_types(self) -> dict[str, str]:
         """Column types as delivered: ids are integers and everything else is text."""

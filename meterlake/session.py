@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,3 +39,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same tables and settings, whose settings can change without harm to others."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def read_in_blocks(session: SparkSession, block_bytes: int) -> None:
+    """Make a session's scans cut files into blocks of a given size, and give each its own task."""
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", block_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans for some rows. For a scan it is that of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast these rows in a join, being sure that they are few enough."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def usual_block_bytes(scan: DataFrame) -> int:
+    """The size of the blocks into which Spark would cut a scan's files to keep every core busy."""
+    spark = scan.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = estimated_bytes(scan) // spark.sparkContext.defaultParallelism + 1
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))

@@ -29,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def qualified_path(self) -> str:
         return self._system.makeQualified(self._root).toString()
@@ -43,8 +47,11 @@ class Folder:
         """The sorted entries of a folder, leaving out those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        entries = self._system.listStatus(self._resolve(name))
-        names = (entry.getPath().getName() for entry in entries)
+        # The entries come over from the JVM as one text, rather than in several calls each.
+        java, entries = self.spark._jvm, self._system.listStatus(self._resolve(name))
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(java, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def descendants(self, depth: int) -> list[str]:
@@ -84,7 +91,7 @@ class Folder:
 
     def move_folder(self, subfolder: str, target: "Folder") -> None:
         """Move a subfolder to the same place in ``target``: in one rename, unless that is taken."""
-        if subfolder and not target.exists(subfolder):
+        if not target.exists(subfolder):
             self.move(subfolder, target, subfolder)
             return
         files = [f"{subfolder}/{name}" for name in self.names(subfolder)]
@@ -95,11 +102,14 @@ class Folder:
         return self._system.getContentSummary(self._resolve(name)).getLength() if self.exists(name) else 0
 
     @contextmanager
-    def staging_area(self) -> Iterator["Folder"]:
-        """A new, uniquely named subfolder that is removed again if the block succeeds.
+    def staging_area(self, keep_with: str | None = None) -> Iterator["Folder"]:
+        """A new, uniquely named subfolder that is removed again however the block ends.
 
-        After a failure it stays, since it may hold the only whole copy of some rows.
+        It stays only if it then holds the file ``keep_with``.
         """
         area = self / uuid.uuid4().hex
-        yield area
-        self._system.delete(area._root, True)
+        try:
+            yield area
+        finally:
+            if not (keep_with and area.exists(keep_with)):
+                self._system.delete(area._root, True)

@@ -11,6 +11,9 @@ from meterlake.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes rows down and reads them back: ``as_table``, or what a ``workspace`` gives.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, below the shared one that the cluster names."""
@@ -49,8 +52,8 @@ def as_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An ``as_table`` for the steps of a loop, whose tables are removed when the block ends.
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """An ``as_table`` for the steps of a loop or a job, whose tables are removed when the block ends.
 
     A checkpoint would hand on the size estimate of the plan behind it, a number that multiplies
     with every join and soon takes longer to compute than the work itself.

@@ -1,39 +1,55 @@
-"""Partitioned catalog tables at explicit paths, and the ways to change them safely.
+"""Catalog tables at explicit paths, and the ways to change them while they are being read.
 
-Plain Parquet or ORC folders have no transactions. The changes that must survive a stop are
-therefore made in two steps: Spark writes the rows to ``_staged/<id>`` inside the table's folder,
-where readers do not look, and a small plan file then says what to do with them. A change without
-its plan never happened; one with a plan is finished by the next reader or writer. The rows are
-written once, and a new or replaced partition arrives in one rename of its folder.
+Plain Parquet or ORC folders have no transactions, so a change is written first and swapped in later:
+
+1. Spark writes the rows to ``_staged/<table>/<id>`` beside the table, where no reader looks.
+2. A small plan file publishes them. Without it the change never happened; with it, it will.
+3. The catalog shows the change in one step. A new partition has been renamed into place by then. A
+   replaced one is switched to its staged folder, so that it is never empty or half written.
+4. Spark overwrites the replaced folders with the staged rows, and the catalog is switched back.
+
+So added rows are written once and replacing rows twice, and between changes a table is an ordinary
+folder that any tool can read. The plan of a load stays in ``_loaded`` as its manifest.
 """
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schema import ddl, quoted
-from meterlake.sources.files import Folder, in_parallel
+from meterlake.session import read_in_blocks, sibling_session
+from meterlake.sources.catalog import create_database, describe, relocate_partitions, sql_string
+from meterlake.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
+# The folder level that keeps loads apart where no partition does, so that each is one rename.
+LOAD = "lake_load"
+
 # The values of a table's partition columns, in their order and as text.
 Partition = tuple[str, ...]
 
-# An option of each table, so that no job depends on, or changes, the setting of a shared session.
-_OVERWRITE_MODE = "partitionOverwriteMode"
+# Each task moves its own files into place. That is safe where a failed job's folder is thrown away.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+# Spark adds at most so many partitions in one step.
+_ADDED_AT_ONCE = 100
+_WHOLE_FILES = 1 << 50
 
 _COLUMNS_FILE = "_columns.json"
 _WIDENED = "_widened"
-_PLAN_FILE = "_plan.json"
-_STAGED = "_staged"
 _LOADED = "_loaded"
+_STAGED = "_staged"
+_PLAN_FILE = "_plan.json"
+_COPIED = "_copied"
 
 
 class TableMismatch(ValueError):
@@ -44,28 +60,12 @@ class TableExists(RuntimeError):
     """A save in "error" mode found the table already there."""
 
 
-def sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_database(spark: SparkSession, database: str, parent: str) -> None:
-    """Create a database if it is missing.
-
-    It gets a folder of its own, so that dropping it cannot take the tables in ``parent`` along.
-    """
-    location = sql_string(f"{parent}/{database}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
-
-
-def _require_same_types(name: str, *columns: Iterable[tuple[str, str]]) -> None:
-    wanted, given = (sorted((column.lower(), kind) for column, kind in side) for side in columns)
-    if wanted != given:
-        raise TableMismatch(f"{name} has the columns {wanted}, but the rows have {given}")
-
-
 def require_same_columns(name: str, expected: Mapping[str, str], rows: DataFrame) -> None:
     """Refuse rows unless they have exactly the expected columns and types, in any order."""
-    _require_same_types(name, expected.items(), rows.dtypes)
+    sides = expected.items(), rows.dtypes
+    wanted, given = (sorted((column.lower(), kind) for column, kind in side) for side in sides)
+    if wanted != given:
+        raise TableMismatch(f"{name} has the columns {wanted}, but the rows have {given}")
 
 
 def partition_of(folder_name: str) -> Partition:
@@ -73,6 +73,23 @@ def partition_of(folder_name: str) -> Partition:
     return tuple(unquote(level.partition("=")[2]) for level in folder_name.split("/") if level)
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """What staged rows do to a table. With ``types`` they replace all of it, and have those columns."""
+
+    written: list[str]
+    replaced: list[Partition]
+    types: dict[str, str] | None = None
+    load_key: str | None = None
+    details: Mapping[str, object] | None = None
+
+    @property
+    def replacing(self) -> dict[Partition, str]:
+        """The staged folders that take the place of earlier rows."""
+        replaced = set(map(tuple, self.replaced))
+        return {own: name for name in self.written if (own := partition_of(name)) in replaced or self.types}
+
+
 @dataclass(frozen=True)
 class Table:
     """An external table. ``partitioning`` maps its partition columns to their types.
@@ -90,14 +107,22 @@ class Table:
     file_format: str = "parquet"
 
     @classmethod
-    def registered(cls, spark: SparkSession, database: str, name: str) -> "Table":
-        """A table with the path, partitions and file format that the catalog has for it."""
-        table = cls(spark, database, name, "")
-        if not spark.catalog.tableExists(table.full_name):
-            raise LookupError(f"There is no table {table.full_name}")
-        entry, types = table._entry(), dict(spark.table(table.full_name).dtypes)
+    def find(cls, spark: SparkSession, database: str, name: str) -> "Table | None":
+        """A table with the path, partitions and format that the catalog has. A view is none."""
+        full_name = f"{quoted(database)}.{quoted(name)}"
+        entry = describe(spark, full_name) if spark.catalog.tableExists(full_name) else {}
+        if "location" not in entry:
+            return None
+        types = dict(spark.table(full_name).dtypes)
         partitioning = {column: types[column] for column in entry.get("partition_columns", [])}
-        return cls(spark, database, name, entry["location"], partitioning, entry["provider"].lower())
+        return cls(spark, database, name, _own_folder(entry), partitioning, entry["provider"].lower())
+
+    @classmethod
+    def registered(cls, spark: SparkSession, database: str, name: str) -> "Table":
+        """Like ``find``, for a table that must exist."""
+        if table := cls.find(spark, database, name):
+            return table
+        raise LookupError(f"There is no table {quoted(database)}.{quoted(name)}")
 
     @property
     def full_name(self) -> str:
@@ -107,61 +132,56 @@ class Table:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def open(self) -> bool:
-        """Bring the catalog in step with the folder and finish any stopped change.
+    @property
+    def manifests(self) -> Folder:
+        """The folder with a JSON file for each load, named by its key."""
+        return self.folder / _LOADED
+
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(self.spark.table(self.full_name).dtypes)
+
+    def open(self, finish: bool = True) -> bool:
+        """Bring the catalog in step with the folder, and return whether the table exists.
 
-        Returns whether the table exists.
+        A change that a stopped job had published is finished. A reader does not ``finish`` it but
+        only has it shown, which removes nothing, since its job may in fact still be running.
         """
+        pending = [area for area in self._areas() if area.exists(_PLAN_FILE)]
         if self.spark.catalog.tableExists(self.full_name):
-            self._require_same_layout()
-        elif types := self._stored_types():
+            self._require_same_layout(for_writing=finish)
+        elif types := (pending and _plan_in(pending[0]).types) or self._stored_types():
             log.info("Registering the existing folder %s as %s", self.path, self.full_name)
             self._register(types)
-            if self.partitioning:
+            if self.partitioning and self.folder.exists():
                 self.spark.catalog.recoverPartitions(self.full_name)
         else:
             return False
-        staged = self.folder / _STAGED
-        for change in staged.names():
-            if staged.exists(f"{change}/{_PLAN_FILE}"):
-                log.warning("Finishing the stopped change %s/%s", staged.path, change)
-                self._apply(staged / change)
+        for area in pending:
+            log.warning("Taking up the unfinished change %s", area.path)
+            if finish:
+                self._apply(area)
+            else:
+                self._show(area, _plan_in(area))
         self.spark.catalog.refreshTable(self.full_name)
         return True
 
     def create(self, types: Mapping[str, str]) -> None:
         """Create the table, empty, unless it exists."""
         if not self.open():
-            self.folder.write_text(_COLUMNS_FILE, json.dumps(dict(types)))
-            self._register(types)
-
-    def widen(self, types: Mapping[str, str]) -> list[str]:
-        """Add the columns that the table lacks, and return them. Earlier rows show null there.
-
-        No file is rewritten. Unless ``types`` also has all the old columns, nothing is changed.
-        """
-        old = dict(self.spark.table(self.full_name).dtypes) if self.open() else dict(types)
-        known = {name.lower() for name in old}
-        new = {name: kind for name, kind in types.items() if name.lower() not in known}
-        _require_same_types(self.full_name, {**old, **new}.items(), types.items())
-        if new:
-            if not self.folder.exists(record := f"{_WIDENED}/{len(types):04d}.json"):
-                self.folder.write_text(record, json.dumps({**old, **new}))
-            self._alter(f"ADD COLUMNS ({ddl(new)})")
-        return list(new)
-
-    def abandoned_changes(self) -> list[str]:
-        """The folders in which failed jobs have left staged rows that no reader sees."""
-        staged = self.folder / _STAGED
-        depth = len(self.partitioning) + 1
-        return [(staged / name).path for name in staged.names() if (staged / name).descendants(depth)]
+            self._create(types)
 
     def has_data(self) -> bool:
         """Whether the table exists and anything has been written to it."""
         return self.open() and bool(self.folder.names())
 
+    def partitions(self) -> list[Partition]:
+        """The partitions of an open table, in order."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect() if self.partitioning else []
+        return sorted(partition_of(row[0]) for row in listed)
+
     def read(self) -> DataFrame:
-        self.open()
+        self.open(finish=False)
         return self.spark.table(self.full_name)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
@@ -173,124 +193,218 @@ class Table:
         matches = [" AND ".join(self._equalities(partition)) for partition in partitions]
         return F.expr(" OR ".join(matches) or "false")
 
+    def leftovers(self) -> dict[str, DataFrame]:
+        """The staged rows that stopped jobs left beside an open table, by folder. No reader sees them.
+
+        A job removes only the folders that it made itself, so these wait for an operator.
+        """
+        areas = [area for area in self._areas() if area.descendants(len(self._levels) + 1)]
+        return {area.path: self._staged_rows(self.spark, area) for area in areas}
+
+    def has_load(self, load_key: str) -> bool:
+        return self.manifests.exists(load_key)
+
+    def load_keys(self, group: str = "") -> set[str]:
+        """The keys of the finished loads of an open table; with a ``group``, those in ``<group>/``."""
+        return set(self.manifests.names(group))
+
+    def load_details(self, load_key: str) -> dict:
+        """What a load has noted in its manifest."""
+        return json.loads(self.manifests.read_text(load_key))["details"]
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that span many partitions so that they make few, evenly sized files."""
         return rows.hint("rebalance", *self.partitioning)
 
-    def save(self, rows: DataFrame, mode: str = "append") -> None:
-        """Write rows, creating database and table if they are missing.
+    def save(self, rows: DataFrame, mode: str = "append") -> bool:
+        """Write rows, creating database and table if they are missing. Returns whether it wrote.
 
-        If the table exists, "append" adds to it, "overwrite" replaces all its partitions,
-        "ignore" does nothing and "error" raises ``TableExists``.
+        If the table exists, "append" adds to it, "ignore" does nothing and "error" raises
+        ``TableExists``. "overwrite" replaces its rows, its columns and its record of loads; the
+        rows may come from the table itself, and the old ones stay until the new ones are whole.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; use one of {SAVE_MODES}")
         if mode == "append" or not self.open():
-            self._fit(rows).write.insertInto(self.full_name)
-        elif mode == "overwrite":
-            writer = self._writer(rows).options(path=self.path, **{_OVERWRITE_MODE: "static"})
-            writer.saveAsTable(self.full_name, mode=mode)
-            self._alter(f"SET SERDEPROPERTIES ({_OVERWRITE_MODE} = 'dynamic')")
-        elif mode == "error":
+            return self.append_once(rows)
+        if mode == "error":
             raise TableExists(f"{self.full_name} already exists")
+        if mode == "overwrite":
+            types = self._in_table_order(dict(rows.dtypes))
+            with self._staging(rows) as (area, written):
+                self._publish(area, _Plan(written, [], types))
+        return mode == "overwrite"
 
-    def has_load(self, load_key: str) -> bool:
-        return self.folder.exists(f"{_LOADED}/{load_key}")
-
-    def load_keys(self, group: str = "") -> set[str]:
-        """The keys of the finished loads of an open table; with a ``group``, those in ``<group>/``."""
-        return set(self.folder.names(f"{_LOADED}/{group}"))
-
-    def record_loads(self, load_keys: Sequence[str]) -> None:
-        folder = self.folder
-        in_parallel(lambda key: folder.write_text(f"{_LOADED}/{key}"), load_keys)
-
-    def append_once(self, rows: DataFrame, *load_keys: str) -> bool:
-        """Append rows and record their keys, both or neither. Returns False if they are loaded."""
-        return self.rewrite_partitions(rows, [], *load_keys)
+    def append_once(self, rows: DataFrame, load_key: str | None = None) -> bool:
+        """Append rows and record their key, both or neither. Returns False if they are loaded."""
+        return self.rewrite_partitions(rows, [], load_key)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make ``rows`` the whole content of ``partitions``; all others keep their files.
-
-        Old files stay until the new ones are written. After a stop, run it again; for rows that
-        come from this table itself, use ``rewrite_partitions``. A table that was registered
-        without dynamic overwrites is refused, since Spark might empty all of it.
-        """
-        fitted = self._fit(rows)
-        replacement = fitted.where(self.in_partitions(partitions))
-        before = {partition: self._files(partition) for partition in partitions}
-        options = {key.lower(): value for key, value in self._entry().get("storage_properties", {}).items()}
-        if options.get(_OVERWRITE_MODE.lower(), "").lower() != "dynamic":
-            raise TableMismatch(f"{self.full_name} needs the option {_OVERWRITE_MODE} 'dynamic'")
-        replacement.write.insertInto(self.full_name, overwrite=True)
-        # Spark leaves a partition alone if no row falls into it.
-        self._clear([p for p, files in before.items() if files and files == self._files(p)])
+        """Make ``rows`` the whole content of ``partitions``; all others keep their files."""
+        self.rewrite_partitions(rows.where(self.in_partitions(partitions)), partitions)
 
     def rewrite_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition], *load_keys: str, **options: object
+        self, rows: DataFrame, partitions: Collection[Partition], load_key: str | None = None, **options
     ) -> bool:
-        """Replace ``partitions`` by rows computed from them, so that a stop loses nothing.
+        """Replace ``partitions`` by rows that may be computed from them.
 
         Rows of other partitions are appended, and ``options`` go to Spark's writer.
-        With ``load_keys``, the change is recorded and happens at most once; a repeat returns False.
+        With a ``load_key``, the change is recorded and happens at most once; a repeat returns False.
         """
-        fitted = self._fit(rows)
-        loaded = [key for key in load_keys if self.has_load(key)]
-        if loaded and len(loaded) < len(load_keys):
-            raise ValueError(f"{self.full_name} already holds a part of this load: {loaded}")
-        if loaded:
-            log.info("%s already holds %s", self.full_name, loaded)
+        if load_key and self.open() and self.has_load(load_key):
+            log.info("%s already holds %s", self.full_name, load_key)
             return False
-        replaced = list(filter(self._files, partitions))
-        with (self.folder / _STAGED).staging_area() as area:
-            self._writer(fitted).options(**options).save(area.path)
-            written = area.descendants(len(self.partitioning))
-            plan = {"replaced": replaced, "written": written, "keys": load_keys}
-            area.write_text(_PLAN_FILE, json.dumps(plan))
-            self._apply(area)
+        with self.stage(rows, **options) as publish:
+            publish(partitions, load_key)
         return True
 
+    @contextmanager
+    def stage(self, rows: DataFrame, widen: bool = False, **options) -> Iterator[Callable[..., None]]:
+        """Write rows out of sight, so that what was observed of them can decide whether they count.
+
+        Gives ``publish(replaced, load_key, details)``. Unless the block calls it, the rows are
+        thrown away and the table is neither created nor changed. With ``widen`` the rows may have
+        further columns, in which the table's earlier rows will show null.
+        """
+        old = self.types if self.open() else {}
+        known = {name.lower() for name in old}
+        new = {name: kind for name, kind in rows.dtypes if (widen or not old) and name.lower() not in known}
+        require_same_columns(self.full_name, old | new, rows)
+        columns = (f"{quoted(name)} AS {quoted(name)}" for name in self._in_table_order(old | new))
+
+        def publish(
+            replaced: Collection[Partition] = (), load_key: str | None = None, details: Mapping | None = None
+        ) -> None:
+            if not old:
+                self._create(new)
+            elif new:
+                self._widen(old, new)
+            filled = [partition for partition in replaced if self.folder.names(self._subfolder(partition))]
+            self._publish(area, _Plan(written, filled, None, load_key, details))
+
+        with self._staging(rows.selectExpr(*columns), **options) as (area, written):
+            yield publish
+
+    @contextmanager
+    def _staging(self, rows: DataFrame, **options) -> Iterator[tuple[Folder, list[str]]]:
+        """A new folder with the rows, and its subfolders. It stays only while a plan needs it."""
+        with self._stages.staging_area(keep_with=_PLAN_FILE) as area:
+            rows = rows if self.partitioning else rows.select("*", F.lit(area.name).alias(LOAD))
+            self._writer(rows).options(**_TASKS_COMMIT, **options).save(area.path)
+            yield area, area.descendants(len(self._levels))
+
+    def _publish(self, area: Folder, plan: _Plan) -> None:
+        area.write_text(_PLAN_FILE, json.dumps(asdict(plan)))
+        self._apply(area)
+
     def _apply(self, area: Folder) -> None:
-        """Carry out a staged change. Every step may be repeated."""
-        plan, folder = json.loads(area.read_text(_PLAN_FILE)), self.folder
-        replaced = set(map(tuple, plan["replaced"]))
-        written = {partition_of(name): name for name in plan["written"]}
-        for number, (partition, name) in enumerate(written.items()):
-            if partition in replaced and not area.exists(f"_emptied_{number}"):
-                self._empty(partition)
-                area.write_text(f"_emptied_{number}")
-            if area.exists(name):
-                area.move_folder(name, folder)
-        if written and self.partitioning:
+        """Carry out a published change. Every step may be repeated."""
+        plan = _plan_in(area)
+        self._show(area, plan)
+        if (plan.replacing or plan.types) and not area.exists(_COPIED):
+            self._copy_in(area, plan)
+            self._show(area, plan)
+        self._clear(self._dropped(plan), are_empty=bool(plan.types))
+        folder, name = (self.manifests, plan.load_key) if plan.load_key else (area, "_applied.json")
+        area.move(_PLAN_FILE, folder, name)
+        self.spark.catalog.refreshTable(self.full_name)
+
+    def _show(self, area: Folder, plan: _Plan) -> None:
+        """Make the catalog show a published change, from wherever its rows are whole."""
+        if plan.types and list(plan.types.items()) != list(self.types.items()):
+            self._show_with_other_columns(area, plan)
+            return
+        written, replacing = {partition_of(name): name for name in plan.written}, plan.replacing
+        for partition, name in written.items():
+            if partition not in replacing and area.exists(name):
+                area.move_folder(name, self.folder)
+        if plan.types or plan.replaced or len(written) > _ADDED_AT_ONCE:
+            self._switch(area, plan)
+        elif written and self.partitioning:
             self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._spec, written))}")
-        self._clear(replaced - written.keys())
-        self.record_loads(plan["keys"])
-        area.move(_PLAN_FILE, area, "_applied.json")
         self.spark.catalog.refreshTable(self.full_name)
 
+    def _switch(self, area: Folder, plan: _Plan) -> None:
+        """Point everything that a change touches at its new rows, or at none, in one step."""
+
+        def is_staged() -> bool:
+            return area.exists(_PLAN_FILE) and not area.exists(_COPIED)
+
+        was_staged, own, nowhere = is_staged(), self.folder.qualified_path, f"{area.qualified_path}/_none"
+        source = area.qualified_path if was_staged else own
+        places = {partition_of(name): f"{own}/{name}" for name in plan.written}
+        places |= {partition: f"{source}/{name}" for partition, name in plan.replacing.items()}
+        places |= dict.fromkeys(self._dropped(plan), nowhere)
+        if not self.partitioning:
+            self._alter(f"SET LOCATION {sql_string(source)}")
+        elif places:
+            if unknown := places.keys() - set(self.partitions()):
+                unfilled = (f"{self._spec(new)} LOCATION {sql_string(nowhere)}" for new in unknown)
+                self._alter(f"ADD {' '.join(unfilled)}")
+            specs = [dict(zip(self.partitioning, partition)) for partition in places]
+            relocate_partitions(self.spark, self.database, self.name, zip(specs, places.values()))
+        # A reader must not leave the catalog on a folder that the running job has just given up.
+        if was_staged and not is_staged():
+            self._switch(area, plan)
+
+    def _show_with_other_columns(self, area: Folder, plan: _Plan) -> None:
+        """Prepare a second entry and give it the name, which is unknown to the catalog for a moment."""
+        twin = replace(self, name=f"{self.name}_{area.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {twin.full_name}")
+        twin._register(plan.types)
+        twin._show(area, plan)
+        self.spark.sql(f"DROP TABLE {self.full_name}")
+        twin._alter(f"RENAME TO {self.full_name}")
+
+    def _copy_in(self, area: Folder, plan: _Plan) -> None:
+        """Overwrite the replaced folders with the staged rows, file for file and without a shuffle."""
+        session = sibling_session(self.spark)
+        read_in_blocks(session, _WHOLE_FILES)
+        options = {"partitionOverwriteMode": "static" if plan.types else "dynamic", "maxRecordsPerFile": 0}
+        self._writer(self._staged_rows(session, area)).options(**options).save(self.path, mode="overwrite")
+        if plan.types:
+            self.folder.write_text(_COLUMNS_FILE, json.dumps(plan.types))
+        area.write_text(_COPIED)
+
+    def _dropped(self, plan: _Plan) -> set[Partition]:
+        """The partitions that a change leaves without rows."""
+        replaced = self.partitions() if plan.types else map(tuple, plan.replaced)
+        return set(replaced) - plan.replacing.keys()
+
     def _empty(self, partition: Partition) -> None:
         """Have Spark overwrite one partition with no rows, which means the same in either mode."""
-        nulls = ", ".join(["NULL"] * (len(self.spark.table(self.full_name).columns) - len(partition)))
+        nulls = ", ".join(["NULL"] * (len(self.types) - len(partition)))
         self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._spec(partition)} SELECT {nulls} LIMIT 0")
 
-    def _clear(self, partitions: Collection[Partition]) -> None:
+    def _clear(self, partitions: Collection[Partition], are_empty: bool) -> None:
         """Empty partitions and take them off the catalog."""
-        for partition in partitions:
+        for partition in () if are_empty else partitions:
             self._empty(partition)
-            self._alter(f"DROP IF EXISTS {self._spec(partition)}")
+        if partitions:
+            self._alter(f"DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
 
-    def _fit(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order. Creates the table, or checks that they fit it."""
-        self.create(dict(rows.dtypes))
-        types = dict(self.spark.table(self.full_name).dtypes)
-        require_same_columns(self.full_name, types, rows)
-        return rows.selectExpr(*(f"{quoted(name)} AS {quoted(name)}" for name in types))
+    @property
+    def _levels(self) -> Mapping[str, str]:
+        """The columns that name the table's subfolders."""
+        return self.partitioning or {LOAD: "string"}
+
+    @property
+    def _stages(self) -> Folder:
+        parent, _, name = self.folder.qualified_path.rpartition("/")
+        return Folder(self.spark, f"{parent}/{_STAGED}/{name}")
+
+    def _areas(self) -> list[Folder]:
+        stages = self._stages
+        return [stages / name for name in stages.names()]
+
+    def _staged_rows(self, session: SparkSession, area: Folder) -> DataFrame:
+        return session.read.load(area.path, self.file_format, ddl({**self.types, **self._levels}))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).partitionBy(*self.partitioning)
+        return rows.write.format(self.file_format).partitionBy(*self._levels)
 
     def _equalities(self, partition: Partition) -> list[str]:
         pairs = zip(self.partitioning, partition, strict=True)
@@ -299,9 +413,8 @@ class Table:
     def _spec(self, partition: Partition) -> str:
         return f"PARTITION ({', '.join(self._equalities(partition))})"
 
-    def _files(self, partition: Partition) -> list[str]:
-        pairs = zip(self.partitioning, partition, strict=True)
-        return self.folder.names("/".join(f"{name}={value}" for name, value in pairs))
+    def _subfolder(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partitioning, partition, strict=True))
 
     def _stored_types(self) -> dict[str, str]:
         """The columns of what the folder holds; empty if it holds no table."""
@@ -314,31 +427,53 @@ class Table:
             return dict(self.spark.read.load(self.path, self.file_format).dtypes)
         return {}
 
-    def _register(self, types: Mapping[str, str]) -> None:
+    def _in_table_order(self, types: Mapping[str, str]) -> dict[str, str]:
         missing = [name for name in self.partitioning if name not in types]
         if missing:
             raise TableMismatch(f"{self.full_name} lacks the partition columns {missing}")
         # Declared partition types win over inferred ones, which would turn month 05 into 5.
-        columns = {n: t for n, t in types.items() if n not in self.partitioning}
+        return {n: t for n, t in types.items() if n not in self.partitioning} | dict(self.partitioning)
+
+    def _create(self, types: Mapping[str, str]) -> None:
+        self.folder.write_text(_COLUMNS_FILE, json.dumps(self._in_table_order(types)))
+        self._register(types)
+
+    def _widen(self, old: dict[str, str], new: dict[str, str]) -> None:
+        log.info("Adding the columns %s to %s", list(new), self.full_name)
+        if not self.folder.exists(record := f"{_WIDENED}/{len(old | new):04d}.json"):
+            self.folder.write_text(record, json.dumps(old | new))
+        self._alter(f"ADD COLUMNS ({ddl(new)})")
+
+    def _register(self, types: Mapping[str, str]) -> None:
         keys = ", ".join(map(quoted, self.partitioning))
+        # With this option, someone's INSERT OVERWRITE of one run cannot empty the others.
+        by_partition = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({keys})"
+        layout = by_partition if keys else "OPTIONS (recursiveFileLookup 'true')"
         create_database(self.spark, self.database, self.folder.path.rpartition("/")[0])
         self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({ddl({**columns, **self.partitioning})}) "
-            f"USING {quoted(self.file_format)} OPTIONS ({_OVERWRITE_MODE} 'dynamic') "
-            + (f"PARTITIONED BY ({keys}) " if keys else "")
-            + f"LOCATION {sql_string(self.path)}"
+            f"CREATE TABLE {self.full_name} ({ddl(self._in_table_order(types))}) "
+            f"USING {quoted(self.file_format)} {layout} LOCATION {sql_string(self.path)}"
         )
 
-    def _entry(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").collect()[0][0])
-
-    def _require_same_layout(self) -> None:
-        entry = self._entry()
+    def _require_same_layout(self, for_writing: bool) -> None:
+        entry = describe(self.spark, self.full_name)
         registered = (
-            Folder(self.spark, entry.get("location", "-")).qualified_path,
+            Folder(self.spark, _own_folder(entry)).qualified_path,
             entry.get("provider", "").lower(),
             entry.get("partition_columns", []),
         )
         expected = (self.folder.qualified_path, self.file_format.lower(), list(self.partitioning))
         if registered != expected:
             raise TableMismatch(f"{self.full_name} is registered as {registered}, not {expected}")
+        options = map(str.lower, entry.get("storage_properties", {}))
+        if for_writing and not self.partitioning and "recursivefilelookup" not in options:
+            self._alter("SET SERDEPROPERTIES (recursiveFileLookup = 'true')")
+
+
+def _plan_in(area: Folder) -> _Plan:
+    return _Plan(**json.loads(area.read_text(_PLAN_FILE)))
+
+
+def _own_folder(entry: dict) -> str:
+    """A table's folder, also while the catalog points at its staged rows."""
+    return re.sub(rf"/{_STAGED}(/[^/]+)/[0-9a-f]{{32}}\Z", r"\1", entry.get("location", "-"))

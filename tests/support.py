@@ -3,7 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -12,10 +12,12 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schema import DELIVERY_DATE, Entity, ddl
+from meterlake.sources import tables
+from meterlake.sources.files import Folder
 from meterlake.sources.tables import Table
 
 NAN = float("nan")
@@ -151,6 +153,33 @@ def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def watch_states(spark: SparkSession, name: str) -> Iterator[list[list[tuple]]]:
+    """The contents that a plain reader finds in turn, looking wherever a job could be stopped."""
+    states = []
+
+    def look() -> None:
+        rows = sorted(rows_of(spark.table(name)), key=_sort_key)
+        states.extend([rows] if [rows] != states[-1:] else [])
+
+    def looking_first(step: Callable) -> Callable:
+        return lambda *args, **kwargs: look() or step(*args, **kwargs)
+
+    steps = {Folder: ["move"], Table: ["_alter", "_empty"], DataFrameWriter: ["save"]}
+    with ExitStack() as patches:
+        for owner, names in (steps | {tables: ["relocate_partitions"]}).items():
+            for step in names:
+                patches.enter_context(patch.object(owner, step, looking_first(getattr(owner, step))))
+        yield states
+    look()
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much the session's process has read from local files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(one.getBytesRead() for one in statistics if one.getScheme() == "file")
+
+
 def forget(table: Table) -> None:
     """Make the catalog lose a table's database, as a new session without a metastore does."""
     table.spark.sql(f"DROP DATABASE IF EXISTS {table.database} CASCADE")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.session import session_settings
 from meterlake.sources.files import Folder
 from meterlake.sources.tables import Table, TableExists, TableMismatch
-from tests.support import Stop, assert_rows, data_files, forget, frame, stop_at
+from tests.support import Stop, assert_rows, data_files, forget, frame, stop_at, watch_states
 
 OLD = [(1, "01"), (2, "02"), (2, "02")]
 NEW = [(3, "02"), (4, "03")]
@@ -30,6 +30,10 @@ def table(lake, rows) -> Table:
     return table
 
 
+def staged(table: Table) -> list[Path]:
+    return list(Path(table.path).parent.glob(f"_staged/{table.name}/*"))
+
+
 def partitions(table: Table) -> list[str]:
     return sorted(row[0] for row in table.spark.sql(f"SHOW PARTITIONS {table.full_name}").collect())
 
@@ -93,22 +97,86 @@ def test_replacing_a_partition_by_nothing_removes_it(table, rows):
     assert_rows(table.read(), [(1, "01")])
 
 
-def test_a_failed_replacement_keeps_the_old_rows(table, rows):
+def test_a_failed_replacement_or_overwrite_keeps_the_old_rows_and_leaves_nothing(spark, table, rows):
     failing = rows(NEW).repartition(2).withColumn("id", F.raise_error("lost").cast("bigint"))
-    for change in (table.replace_partitions, table.rewrite_partitions):
+    changes = dict.fromkeys((table.replace_partitions, table.rewrite_partitions), [("02",)])
+    for change, extent in (changes | {table.save: "overwrite"}).items():
         with pytest.raises((PySparkException, Py4JJavaError)):
-            change(failing, [("02",)])
-        assert_rows(table.read(), OLD)
+            change(failing, extent)
+        assert_rows(spark.table(table.full_name), OLD)
+    assert staged(table) == []
 
 
 def test_a_load_key_is_loaded_once(table, rows):
-    assert table.append_once(rows(NEW), "a", "b")
-    assert not table.append_once(rows(NEW), "b")
-    with pytest.raises(ValueError, match="part of this load"):
-        table.append_once(rows(NEW), "b", "c")
-    assert table.load_keys() == {"a", "b"}
+    assert table.append_once(rows(NEW), "a")
+    assert not table.append_once(rows(NEW), "a")
+    assert table.load_keys() == {"a"}
     assert_rows(table.read(), OLD + NEW)
-    assert list(Path(table.path, "_staged").iterdir()) == []
+    assert staged(table) == []
+
+
+def test_staged_rows_count_only_once_they_are_published(spark, lake, rows):
+    table = lake.table("new", {"month": "string"})
+    with table.stage(rows(OLD)):
+        assert len(staged(table)) == 1
+    assert not table.open() and staged(table) == []
+    with table.stage(rows(NEW)) as publish:
+        publish(load_key="a", details={"checked": True})
+    assert_rows(spark.table(table.full_name), NEW)
+    assert table.load_details("a") == {"checked": True}
+
+
+@pytest.mark.parametrize("partitioning", [{"month": "string"}, {}], ids=["partitioned", "plain"])
+@pytest.mark.parametrize("new", [NEW, []], ids=["rows", "none"])
+def test_a_reader_goes_straight_from_the_old_rows_to_an_overwrites(spark, lake, rows, partitioning, new):
+    table = lake.table("t", partitioning)
+    table.save(rows(OLD))
+    with watch_states(spark, table.full_name) as states:
+        table.save(rows(new), "overwrite")
+    assert states == [OLD, new] and staged(table) == []
+    assert_rows(spark.read.schema("id bigint, month string").parquet(table.path).select("id", "month"), new)
+    forget(table)
+    assert_rows(table.read(), new)
+
+
+def test_replaced_new_and_emptied_partitions_appear_together(spark, table, rows):
+    with watch_states(spark, table.full_name) as states:
+        table.rewrite_partitions(rows(NEW), [("01",), ("02",)])
+    assert states == [OLD, NEW] and staged(table) == []
+    assert sorted(name[:8] for name in data_files(table.path)) == ["month=02", "month=03"]
+
+
+@pytest.mark.parametrize(
+    ("partitioning", "step"),
+    [
+        ({"month": "string"}, (Table, "_switch")),
+        ({"month": "string"}, (Folder, "write_text", 2)),
+        ({}, (Table, "_copy_in")),
+        ({}, (Table, "_switch", 2)),
+    ],
+    ids=["before the swap", "inside the copy", "before the copy", "after the copy"],
+)
+def test_an_overwrite_with_other_columns_survives_a_stop(spark, lake, rows, partitioning, step):
+    table = lake.table("t", partitioning)
+    table.save(rows(OLD))
+    renamed = [(str(number), month) for number, month in OLD]
+    with stop_at(*step), pytest.raises(Stop):
+        table.save(table.read().selectExpr("string(id) AS name", "month"), "overwrite")
+    assert_rows(Table.registered(spark, table.database, "t").read(), renamed)
+    forget(table)
+    assert_rows(table.read(), renamed)
+    assert table.open()
+    forget(table)
+    assert_rows(table.read().select("name", "month"), renamed)
+    assert not any("_staged" in file for file in table.read().inputFiles())
+
+
+def test_a_reader_removes_nothing_of_a_change_that_may_still_be_running(table, rows):
+    before = data_files(table.path)
+    with stop_at(Table, "_apply"), pytest.raises(Stop):
+        table.rewrite_partitions(rows(NEW), [("01",), ("02",)])
+    assert_rows(table.read(), NEW)
+    assert before.items() < data_files(table.path).items()
 
 
 @pytest.mark.parametrize("move", [1, 2, 3, 4], ids=["plan", "file", "folder", "finish"])
@@ -127,23 +195,32 @@ def test_a_rewrite_moves_rows_between_partitions(table):
     assert partitions(table) == ["month=02", "month=03"]
 
 
-@pytest.mark.parametrize("step", [(Table, "_empty"), (Folder, "move_folder"), (Table, "record_loads")])
+@pytest.mark.parametrize("step", [("_switch", 1), ("_copy_in", 1), ("_switch", 2), ("_clear", 1)], ids=str)
 def test_a_rewrite_survives_a_stop_inside_the_swap(table, step):
     doubled = table.read_partitions([("02",)]).withColumn("id", F.col("id") * 2)
-    # The worst moment is the second: the old partition is gone and the new one not yet in place.
-    with stop_at(*step), pytest.raises(Stop):
+    with stop_at(Table, *step), pytest.raises(Stop):
         table.rewrite_partitions(doubled, [("02",)], "double")
     forget(table)
+    assert table.open() and table.has_load("double")
     assert_rows(table.read(), [(1, "01"), (4, "02"), (4, "02")])
-    assert table.has_load("double")
 
 
-def test_a_partition_arrives_in_one_move_and_is_written_once(spark, table):
+@pytest.mark.parametrize("partitioning", [{"month": "string"}, {}], ids=["partitioned", "plain"])
+def test_added_rows_arrive_in_one_move_and_are_written_once(spark, lake, rows, partitioning):
+    table = lake.table("t", partitioning)
+    table.save(rows(OLD))
+    with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        with stop_at(Table, "_copy_in"):
+            table.save(spark.range(0, 40, 1, 20).selectExpr("id", "'03' AS month"))
+    assert sum("=" in call.args[1] for call in move.call_args_list) == 1
+    assert spark.table(table.full_name).count() == spark.read.parquet(table.path).count() == 43
+
+
+def test_a_replaced_partition_gets_its_files_as_they_were_written(spark, table):
     many_files = spark.range(0, 40, 1, 20).selectExpr("id", "if(id % 2 = 0, '02', '03') AS month")
     with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
         table.rewrite_partitions(many_files, [("02",)])
-    moved = [call.args[1] for call in move.call_args_list]
-    assert [name for name in moved if "month" in name] == ["month=02", "month=03"]
+    assert [call.args[1] for call in move.call_args_list if "month" in call.args[1]] == ["month=03"]
     assert len(data_files(f"{table.path}/month=02")) == 20 and table.read().count() == 41
 
 
@@ -151,14 +228,13 @@ def test_a_partition_arrives_in_one_move_and_is_written_once(spark, table):
 def test_replacing_neither_needs_nor_changes_a_session_setting(spark, table, rows, first_mode):
     table.save(rows(OLD[:1]), first_mode)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        with patch.object(type(spark.conf), "set", side_effect=AssertionError("the session is shared")):
+        with patch.object(spark.conf, "set", side_effect=AssertionError("the session is shared")):
             table.replace_partitions(rows(NEW), [("02",)])
             table.rewrite_partitions(rows(NEW[1:]), [("03",)])
     assert_rows(table.read(), [(1, "01")] * (2 if first_mode == "append" else 1) + NEW)
 
 
-def test_a_table_that_would_be_emptied_is_not_replaced(spark, table, rows):
+def test_a_table_with_static_overwrites_is_not_emptied_by_a_replacement(spark, table, rows):
     spark.sql(f"ALTER TABLE {table.full_name} SET SERDEPROPERTIES (partitionOverwriteMode = 'static')")
-    with pytest.raises(TableMismatch, match="dynamic"):
-        table.replace_partitions(rows(NEW), [("02",)])
-    assert_rows(table.read(), OLD)
+    table.replace_partitions(rows(NEW), [("02",)])
+    assert_rows(table.read(), [OLD[0], NEW[0]])
