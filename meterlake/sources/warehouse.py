@@ -6,18 +6,20 @@ that a restarted job does not repeat it.
 
 import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schema import ENTITIES, RUN_DATE, Entity, ddl, quoted
-from meterlake.sources.tables import Table, TableMismatch, require_same_columns
+from meterlake.sources.scratch import scratch_path
+from meterlake.sources.tables import LOAD, Table, TableMismatch
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +44,17 @@ def require_settings(**settings: object) -> None:
 
 class Warehouse(Protocol):
     def create_tables(self) -> None:
-        """Create the tables that are missing, empty. Loads never do this themselves."""
+        """Create the entities' tables that are missing, empty. Loads never do this themselves."""
+
+    def has_table(self, name: str) -> bool:
+        """Whether a table exists. A change to it that a stopped job has committed is finished."""
+
+    def read_table(self, name: str, key: str) -> DataFrame:
+        """All rows of a table, read in parallel by ranges of the integer column ``key`` if need be."""
 
     def read(self, entity: Entity) -> DataFrame:
         """All rows of an entity's table."""
+        return self.read_table(entity.table, entity.key)
 
     def append(self, entity: Entity, rows: DataFrame, load_key: str | None = None) -> bool:
         """Add rows to an existing table. Returns False if ``load_key`` was loaded before."""
@@ -53,10 +62,21 @@ class Warehouse(Protocol):
     def replace_runs(self, entity: Entity, rows: DataFrame, run_dates: Collection[date]) -> None:
         """Make the table hold, for the given run dates, exactly those dates' ``rows``."""
 
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Make a table hold exactly ``rows``, creating it if it is missing."""
+
+    def leftovers(self, name: str) -> dict[str, DataFrame]:
+        """The rows that killed jobs had sent to a table without committing them, by where they lie."""
+
 
 @dataclass(frozen=True)
-class CatalogWarehouse:
-    """Parquet tables under ``<root>/<schema>``, partitioned by run date."""
+class CatalogWarehouse(Warehouse):
+    """Parquet tables under ``<root>/<schema>``, in which each load has partitions of its own.
+
+    So no change ever writes to a folder that is being read. A load renames its folder into place,
+    and one step of the catalog shows it and hides what it replaces. Readers use a view, which
+    leaves out the load's column; the table behind it is ``<name>_loads``.
+    """
 
     spark: SparkSession
     root: str
@@ -65,50 +85,83 @@ class CatalogWarehouse:
     def __post_init__(self) -> None:
         require_settings(warehouse=self.root, schema=self.schema)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "CatalogWarehouse":
+        """A new warehouse with a schema of its own, in the session's scratch space."""
+        root = scratch_path(spark, DEFAULT_SCHEMA)
+        return cls(spark, root, root.rpartition("/")[2])
+
     def table(self, entity: Entity) -> Table:
-        path = f"{self.root.rstrip('/')}/{self.schema}/{entity.table}"
-        return Table(self.spark, self.schema, entity.table, path, {RUN_DATE: "date"})
+        return self._table(entity.table)
+
+    def _table(self, name: str) -> Table:
+        by_run = {RUN_DATE: "date"} if any(name == entity.table for entity in ENTITIES) else {}
+        path = f"{self.root.rstrip('/')}/{self.schema}/{name}"
+        return Table(self.spark, self.schema, f"{name}_loads", path, {**by_run, LOAD: "string"})
+
+    def _view(self, name: str) -> str:
+        """The full name of an open table's view, which is created if the catalog lacks it."""
+        view, table = f"{quoted(self.schema)}.{quoted(name)}", self._table(name)
+        if not self.spark.catalog.tableExists(view):
+            columns = ", ".join(quoted(column) for column in table.types if column != LOAD)
+            self.spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {table.full_name}")
+        return view
 
     def _existing(self, entity: Entity) -> Table:
-        table = self.table(entity)
-        if not table.open():
-            raise LookupError(f"The warehouse has no table {table.full_name}")
-        return table
+        if not self.has_table(entity.table):
+            raise LookupError(f"The warehouse has no table {self.schema}.{entity.table}")
+        return self.table(entity)
 
     def create_tables(self) -> None:
         for entity in ENTITIES:
-            self.table(entity).create(entity.curated_types)
+            self.table(entity).create({**entity.curated_types, LOAD: "string"})
+            self._view(entity.table)
 
-    def read(self, entity: Entity) -> DataFrame:
-        return self.table(entity).read()
+    def has_table(self, name: str) -> bool:
+        return self._table(name).open() and bool(self._view(name))
+
+    def read_table(self, name: str, key: str) -> DataFrame:
+        self._table(name).open(finish=False)
+        return self.spark.table(self._view(name))
 
     def append(self, entity: Entity, rows: DataFrame, load_key: str | None = None) -> bool:
-        """Publish each run as one whole folder: its earlier rows, if any, together with the new ones.
+        """Add rows without reading or touching any earlier ones.
 
         A load without a key is recorded under its checksum and confirmed as the very last step. So
         sending the same rows after a failure is a retry, and after a success it is a new load.
         """
-        table = self._existing(entity)
-        if load_key and table.has_load(load_key):
-            return False
-        require_same_columns(table.full_name, dict(self.spark.table(table.full_name).dtypes), rows)
+        table, seen = self._existing(entity), Observation()
+        if load_key:
+            return table.append_once(_as_new_load(rows), load_key)
         checksum = F.sum(F.xxhash64(*sorted(map(quoted, rows.columns))).cast("decimal(38,0)"))
-        runs = sorted(map(tuple, rows.groupBy(RUN_DATE).agg(F.count("*"), checksum).collect()), key=str)
-        partitions = [(str(day),) for day, *_ in runs if day]
-        digest = hashlib.sha256(repr(runs).encode()).hexdigest()[:32]
-        key = load_key or f"{digest}-{len(table.load_keys(f'{digest}-confirmed'))}"
-        table.rewrite_partitions(table.read_partitions(partitions).unionByName(rows), partitions, key)
-        if not load_key:
-            table.record_loads([f"{digest}-confirmed/{key}"])
+        with table.stage(_as_new_load(rows.observe(seen, checksum.alias("checksum")))) as publish:
+            digest = hashlib.sha256(str(seen.get["checksum"]).encode()).hexdigest()[:32]
+            key = f"{digest}-{len(table.load_keys(f'{digest}-confirmed'))}"
+            if not table.has_load(key):
+                publish(load_key=key)
+        table.manifests.write_text(f"{digest}-confirmed/{key}")
         return True
 
     def replace_runs(self, entity: Entity, rows: DataFrame, run_dates: Collection[date]) -> None:
-        table = self._existing(entity)
-        table.replace_partitions(table.arrange(rows), [(str(day),) for day in run_dates])
+        table, days = self._existing(entity), set(map(str, run_dates))
+        rows = _as_new_load(rows.where(F.col(RUN_DATE).isin(list(run_dates))))
+        table.rewrite_partitions(table.arrange(rows), [own for own in table.partitions() if own[0] in days])
+
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        table = self._table(name)
+        table.rewrite_partitions(_as_new_load(rows), table.partitions() if table.open() else [])
+        self._view(name)
+
+    def leftovers(self, name: str) -> dict[str, DataFrame]:
+        return self._table(name).leftovers()
+
+
+def _as_new_load(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LOAD, F.lit(uuid.uuid4().hex))
 
 
 @dataclass(frozen=True)
-class JdbcWarehouse:
+class JdbcWarehouse(Warehouse):
     """Tables in a SQL database. ``options`` are Spark's JDBC options, such as user and password.
 
     Spark commits each task's rows separately, so executors fill a staging table, and a single
@@ -153,20 +206,18 @@ class JdbcWarehouse:
             empty = self.spark.createDataFrame([], ddl(entity.curated_types))
             self._write(empty, self._target(entity), "ignore")
 
-    def read(self, entity: Entity) -> DataFrame:
-        table = self._target(entity)
-        key = self._columns(table)[entity.key]
+    def has_table(self, name: str) -> bool:
+        return name in self._table_names()
+
+    def read_table(self, name: str, key: str) -> DataFrame:
+        table = f"{self.schema}.{name}"
+        column = self._columns(table)[key]
         # The database finds the bounds; Spark would fetch every id over one connection for them.
-        ids = self._scan(f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {table}) ids")
+        ids = self._scan(f"(SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM {table}) ids")
         low, high = (bound or 0 for bound in ids.first())
-        rows = self._scan(
-            table,
-            partitionColumn=entity.key,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-        )
-        return rows.toDF(*(name.lower() for name in rows.columns))
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        rows = self._scan(table, partitionColumn=key, **ranges)
+        return rows.toDF(*(column.lower() for column in rows.columns))
 
     def append(self, entity: Entity, rows: DataFrame, load_key: str | None = None) -> bool:
         bookkeeping = []
@@ -175,11 +226,34 @@ class JdbcWarehouse:
             if self._is_recorded(entry):
                 return False
             bookkeeping = [(f"INSERT INTO {self._ledger} VALUES (?)", entry)]
-        self._publish(entity, rows, [], bookkeeping)
+        self._publish(self._target(entity), rows, [], bookkeeping)
         return True
 
     def replace_runs(self, entity: Entity, rows: DataFrame, run_dates: Collection[date]) -> None:
-        self._publish(entity, rows.where(F.col(RUN_DATE).isin(list(run_dates))), run_dates, [])
+        target = self._target(entity)
+        delete_run = f"DELETE FROM {target} WHERE {self._columns(target)[RUN_DATE]} = CAST(? AS DATE)"
+        deletions = [(delete_run, str(day)) for day in run_dates]
+        self._publish(target, rows.where(F.col(RUN_DATE).isin(list(run_dates))), deletions, [])
+
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        target = f"{self.schema}.{name}"
+        # Columns that happen to have no null in these rows must take one in later ones.
+        self._write(self.spark.createDataFrame([], ddl(dict(rows.dtypes))).limit(0), target, "ignore")
+        self._publish(target, rows, [(f"DELETE FROM {target}",)], [])
+
+    def leftovers(self, name: str) -> dict[str, DataFrame]:
+        staging = (own for own in self._table_names() if re.fullmatch(f"{name}_[0-9a-f]{{12}}", own))
+        return {f"{self.schema}.{own}": self._scan(f"{self.schema}.{own}") for own in staging}
+
+    def _table_names(self) -> set[str]:
+        """The schema's tables in lower case, whichever case the database folds names to."""
+        names = set()
+        with closing(self._connect()) as connection:
+            for schema in {self.schema.lower(), self.schema.upper()}:
+                tables = connection.getMetaData().getTables(None, schema, "%", None)
+                while tables.next():
+                    names.add(tables.getString("TABLE_NAME").lower())
+        return names
 
     def _is_recorded(self, entry: str) -> bool:
         ledger = self.spark.createDataFrame([], "load_key string")
@@ -188,22 +262,21 @@ class JdbcWarehouse:
 
     def _publish(
         self,
-        entity: Entity,
+        target: str,
         rows: DataFrame,
-        replaced_runs: Collection[date],
-        bookkeeping: list[tuple[str, str]],
+        deletions: list[tuple[str, ...]],
+        bookkeeping: list[tuple[str, ...]],
     ) -> None:
-        target = self._target(entity)
+        """Insert rows in one transaction with the statements before and after, each with its parameters."""
         columns = self._columns(target)
         if sorted(columns) != sorted(name.lower() for name in rows.columns):
             raise TableMismatch(f"{target} has the columns {list(columns)}, not {rows.columns}")
         rows, expected = rows.select(*columns), rows.count()
-        delete_run = f"DELETE FROM {target} WHERE {columns[RUN_DATE]} = CAST(? AS DATE)"
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             try:
                 with self._staged(rows, target) as staging, self._transaction() as execute:
-                    for day in replaced_runs:
-                        execute(delete_run, str(day))
+                    for statement in deletions:
+                        execute(*statement)
                     if execute(f"INSERT INTO {target} SELECT * FROM {staging}") != expected:
                         raise StagingMismatch(f"{staging} does not hold the {expected} rows sent")
                     for statement in bookkeeping:
@@ -226,14 +299,17 @@ class JdbcWarehouse:
             with self._transaction() as execute:
                 execute(f"DROP TABLE {staging}")
 
-    @contextmanager
-    def _transaction(self) -> Iterator[Callable[..., int]]:
-        """A function that runs statements in one transaction and returns the rows they changed."""
+    def _connect(self):
         java = self.spark._jvm
         properties = java.java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, str(value))
-        connection = java.java.sql.DriverManager.getConnection(self.url, properties)
+        return java.java.sql.DriverManager.getConnection(self.url, properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Callable[..., int]]:
+        """A function that runs statements in one transaction and returns the rows they changed."""
+        connection = self._connect()
 
         def execute(sql: str, *parameters: str) -> int:
             statement = connection.prepareStatement(sql)

@@ -12,7 +12,7 @@ from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
 from meterlake.sources.files import Folder
 from meterlake.sources.tables import Table, TableMismatch
 from meterlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, MissingSetting
-from tests.support import Stop, assert_rows, curated, data_files, plan_of, stop_at
+from tests.support import Stop, assert_rows, curated, data_files, plan_of, stop_at, watch_states
 
 DAYS = [date(2025, 1, day) for day in (3, 10, 17, 24, 31)]
 FAILURES = (PySparkException, Py4JJavaError, LookupError)
@@ -87,7 +87,7 @@ def test_a_load_that_fails_in_one_task_leaves_no_row(spark, warehouse):
 
 @pytest.mark.parametrize("earlier", [DAYS[0], DAYS[1]], ids=["new run", "known run"])
 @pytest.mark.parametrize(
-    "step", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (Table, "record_loads", 2)]
+    "step", [(Folder, "move", 1), (Folder, "move", 2), (Folder, "move", 3), (Folder, "write_text", 2)]
 )
 def test_a_load_that_stops_while_publishing_shows_none_or_all_and_is_not_doubled(
     spark, tmp_path, new_name, earlier, step
@@ -99,12 +99,37 @@ def test_a_load_that_stops_while_publishing_shows_none_or_all_and_is_not_doubled
     with stop_at(*step), pytest.raises(Stop):
         warehouse.append(TRANSACTIONS, sales)
     files = spark.read.schema(sales.schema).parquet(warehouse.table(TRANSACTIONS).path)
-    assert files.where("transaccion_id >= 0").count() in (0, 100)
+    assert files.count() in (8, 108)
+    assert spark.table(f"{new_name}.co_transacciones").count() in (8, 108)
     assert warehouse.read(TRANSACTIONS).count() in (8, 108)
     warehouse.append(TRANSACTIONS, sales)
     assert warehouse.read(TRANSACTIONS).count() == 108
 
 
+def test_readers_of_the_catalog_see_each_change_whole_or_not_at_all(spark):
+    warehouse = CatalogWarehouse.scratch(spark)
+    warehouse.create_tables()
+    first, second, third = [sale(1, DAYS[0])], [sale(2, DAYS[0]), sale(3, DAYS[1])], [sale(4, DAYS[0])]
+    warehouse.append(TRANSACTIONS, curated(spark, TRANSACTIONS, first))
+    earlier_files = data_files(warehouse.root)
+    with watch_states(spark, f"{warehouse.schema}.co_transacciones") as states, stop_at(Table, "_copy_in"):
+        warehouse.append(TRANSACTIONS, curated(spark, TRANSACTIONS, second))
+        assert earlier_files.items() < data_files(warehouse.root).items()
+        warehouse.replace_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, third), DAYS[:2])
+    assert states == [first, first + second, third] and len(data_files(warehouse.root)) == 1
+
+
+def test_a_failed_load_names_its_table_leaves_nothing_and_is_resumed_there(spark, filled_lake, warehouse):
+    warehouse.append(TRANSACTIONS, curated(spark, TRANSACTIONS, [sale(9, DAYS[0])]))
+    commits = {CatalogWarehouse: (Table, "_publish", 3), JdbcWarehouse: (JdbcWarehouse, "_transaction", 5)}
+    with stop_at(*commits[type(warehouse)]), pytest.raises(Stop, match="in the table co_transacciones"):
+        warehousing.load_day(filled_lake, warehouse, DAYS[0], once=True)
+    assert_rows(warehouse.read(TRANSACTIONS), [sale(9, DAYS[0])])
+    assert warehouse.leftovers(TRANSACTIONS.table) == {}
+    assert warehousing.load_day(filled_lake, warehouse, DAYS[0], once=True) == [TRANSACTIONS.table]
+    assert [warehouse.read(e).count() for e in (CUSTOMERS, SUPPLIERS, TRANSACTIONS)] == [1, 1, 2]
+
+
 def test_rows_that_a_retried_task_doubled_are_not_published(spark, new_name, monkeypatch):
     warehouse = in_process_database(spark, new_name)
     warehouse.create_tables()
