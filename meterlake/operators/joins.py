@@ -1,13 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HOT_SHARE = 0.02
+HOT_SHARE = 0.02
 _LEAST_SALTS = 32
 
 
@@ -30,7 +30,10 @@ def look_up(
     ``where`` is a further join condition. With ``match_nulls``, a null key finds a null key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    restated = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
+    prefix = "_lookup_"
+    while any(name.lower().startswith(prefix) for name in (*rows.columns, *table.columns)):
+        prefix += "_"
+    restated = {prefix + key: F.greatest(key, key) for key in keys}
     equal = [own.eqNullSafe(F.col(n)) if match_nulls else own == F.col(n) for n, own in restated.items()]
     condition = reduce(and_, equal if where is None else [*equal, where])
     return rows.join(table.withColumns(restated).drop(*keys), condition, how).drop(*restated)
@@ -38,7 +41,7 @@ def look_up(
 
 def frequent_keys(rows: DataFrame, *keys: str) -> list[list[int | None]]:
     """For each integer column, at most 50 values, among them all that over 2% of the rows have."""
-    return list(rows.select(*keys).freqItems(list(keys), _HOT_SHARE).first())
+    return list(rows.select(*keys).freqItems(list(keys), HOT_SHARE).first())
 
 
 def salted_join(
@@ -68,3 +71,10 @@ def look_up_as_of(
     at = F.col(moment)
     valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     return look_up(rows, versions, key, how, where=valid).drop("valid_from", "valid_to")
+
+
+def stacked(tables: Mapping[str, DataFrame], columns: Iterable[str]) -> DataFrame:
+    """Several tables as one, with a ``table_name`` and null where a table lacks a column."""
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return union.select("table_name", *columns)

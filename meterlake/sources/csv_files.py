@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.delimited import has_sound_quotes, split_fields
@@ -15,8 +15,9 @@ from meterlake.functions.numbers import parse_id
 from meterlake.functions.text import empty_as_null, is_blank
 from meterlake.operators.joins import look_up
 from meterlake.schema import DELIVERY_DATE, ID_COLUMNS, Entity, ddl, quoted
+from meterlake.session import read_in_blocks, sibling_session, usual_block_bytes
 from meterlake.sources.files import Folder
-from meterlake.sources.scratch import as_table
+from meterlake.sources.scratch import Store, as_table
 
 log = logging.getLogger(__name__)
 
@@ -98,74 +99,95 @@ def from_fields(entity: Entity, fields: Column) -> list[Column]:
     return [(parse_id(value) if name in ID_COLUMNS else value).alias(name) for name, value in values.items()]
 
 
-def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its file, the file's block that it is in, and a ``serial`` within that block."""
-    return as_table(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            source_file_name().alias("archivo"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("texto"),
-        )
-    )
-
-
 def scan_folder(spark: SparkSession, folder: str, separator: str, entity: Entity) -> DataFrame:
     """Read every file of a folder by position, whatever its header says, naming each row's file.
 
     Only lines that are empty or all spaces are skipped, as in the line checks. Spark's CSV reader
-    would also skip a line of tabs.
+    would also skip a line of tabs. It takes one pass, without a shuffle or a copy: every block of a
+    file has its own task, so the header is the first line that the opening block's task keeps.
     """
-    lines, place = _stored_lines(spark, folder).where(~is_blank(F.col("texto"))), F.struct("block", "serial")
-    headers = as_table(lines.groupBy("path").agg(F.min(place).alias("header")))
-    below = look_up(lines, headers, "path", "inner", where=place > F.col("header"))
-    split = below.withColumn("fields", split_fields(F.col("texto"), separator))
-    return split.select(*from_fields(entity, F.col("fields")), F.col("archivo").alias("source_file"))
-
-
-def _require_sound_quotes(spark: SparkSession, paths: Sequence[str], separator: str, escape: str) -> None:
-    lines = spark.read.text(list(paths), recursiveFileLookup=True)
-    broken = lines.where(~has_sound_quotes(F.col("value"), separator, escape))
-    count, file = broken.agg(F.count("*"), F.min(source_file_name())).first()
-    if count:
-        raise MalformedExtract(
-            f"{count} lines, first in {file}, have an unclosed or misplaced quote. "
-            "Check the dialect's escape, or load the files as multi-line"
-        )
+    session = sibling_session(spark)
+    lines = session.read.text(folder, recursiveFileLookup=True)
+    read_in_blocks(session, usual_block_bytes(lines))
+    # The lower 33 bits of this id count a task's rows.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    marked = lines.where(~is_blank(F.col("value"))).select(
+        "value",
+        source_file_name().alias("source_file"),
+        (is_first & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+    )
+    # The union hands the rows to the caller's session; the scan keeps the settings of its own.
+    below = spark.sql("SELECT '' AS value, '' AS source_file LIMIT 0").union(
+        marked.where("NOT is_header").drop("is_header")
+    )
+    split = below.withColumn("fields", split_fields(F.col("value"), separator))
+    return split.select(*from_fields(entity, F.col("fields")), "source_file")
 
 
-def _read_by_header(
-    spark: SparkSession, paths: Sequence[str], entity: Entity, options: Mapping[str, object]
-) -> DataFrame:
+@dataclass(frozen=True)
+class Extract:
+    """Raw rows whose lines are counted and checked in the same pass that first uses them."""
+
+    rows: DataFrame
+    observation: Observation
+
+    def verify(self) -> int:
+        """Once all ``rows`` have been read: how many they were, or ``MalformedExtract``."""
+        seen = self.observation.get
+        if seen["broken"]:
+            raise MalformedExtract(
+                f"{seen['broken']} lines, first in {seen['file']}, have an unclosed or misplaced quote. "
+                "Check the dialect's escape, or load the files as multi-line"
+            )
+        return seen["n_rows"]
+
+
+def _records(spark: SparkSession, paths: list[str], dialect: CsvDialect, **options: object) -> DataFrame:
+    """The files' fields as text, by their header, and the file as ``_broken_in`` if quotes are amiss."""
     # Without enforceSchema=False, a file with other or reordered columns would load misaligned.
-    rows = spark.read.options(**options, enforceSchema=False).csv(list(paths))
-    if not options["multiLine"]:
-        _require_sound_quotes(spark, paths, options["sep"], options["escape"])
-    known = {name.strip().lower(): name for name in rows.columns}
+    options = {**dialect.options, **options, "enforceSchema": False}
+    if dialect.multi_line:
+        return spark.read.options(**options).csv(paths).withColumn("_broken_in", F.lit(None).cast("string"))
+    # No line holds a line break, so with that separator the reader gives whole lines below the header.
+    lines = spark.read.options(**options | {"sep": "\r", "quote": ""}).csv(paths)
+    header, *partition_keys = lines.columns or [""]
+    line, layout = F.col(quoted(header)), {"sep": dialect.separator, "escape": dialect.escape}
+    names = spark.sql("VALUES (0)").select(split_fields(F.lit(header), *layout.values())).first()[0]
+    names = [name or f"_c{at}" for at, name in enumerate(names)]
+    if not header or len({name.lower() for name in names}) < len(names):
+        raise MissingColumns(f"The header of {paths[0]} is missing or names a column twice")
+    return lines.select(
+        F.from_csv(line, ddl(dict.fromkeys(names, "string")), layout).alias("fields"),
+        *partition_keys,
+        F.when(~has_sound_quotes(line, *layout.values()), source_file_name()).alias("_broken_in"),
+    ).select("fields.*", *partition_keys, "_broken_in")
+
+
+def _by_header(records: DataFrame, entity: Entity, path: str) -> Extract:
+    known = {name.strip().lower(): name for name in records.columns}
     missing = [name for name in entity.columns if name not in known]
     if missing:
-        raise MissingColumns(f"The header of {paths[0]} lacks the columns {missing}")
-    required = [known[name] for name in entity.columns]
-    return with_integer_ids(
-        rows.select(
-            *(F.col(quoted(known[name])).alias(name) for name in entity.columns),
-            *(quoted(name) for name in rows.columns if name not in required),
-        )
+        raise MissingColumns(f"The header of {path} lacks the columns {missing}")
+    observation, broken = Observation(), F.col("_broken_in")
+    figures = F.count("*").alias("n_rows"), F.count(broken).alias("broken"), F.min(broken).alias("file")
+    used = [*(known[name] for name in entity.columns), "_broken_in"]
+    rows = records.observe(observation, *figures).select(
+        *(F.col(quoted(known[name])).alias(name) for name in entity.columns),
+        *(quoted(name) for name in records.columns if name not in used),
     )
+    return Extract(with_integer_ids(rows), observation)
 
 
 def read_extract(
     spark: SparkSession, path: str, entity: Entity, dialect: CsvDialect = DEFAULT_DIALECT
-) -> DataFrame:
+) -> Extract:
     """Read an extract by its header: ids as integers, all else as text, further columns too.
 
     Nothing is inferred, so a phone keeps its leading zero or plus sign. Unless the dialect is
-    multi-line, a line with an unclosed or misplaced quote raises ``MalformedExtract``.
+    multi-line, a line with an unclosed or misplaced quote makes ``verify`` refuse the extract.
     """
     log.info("Reading the %s extract from %s", entity.extract, path)
-    options = {**dialect.options, "recursiveFileLookup": True}
-    return _read_by_header(spark, [path], entity, options)
+    return _by_header(_records(spark, [path], dialect, recursiveFileLookup=True), entity, path)
 
 
 def delivery_folder(folder: str, delivered_on: date) -> str:
@@ -196,20 +218,28 @@ def read_delivered(
     files: Sequence[DeliveredFile],
     entity: Entity,
     dialect: CsvDialect = DEFAULT_DIALECT,
-) -> DataFrame:
+) -> Extract:
     """Read some delivered files of a folder like an extract, each row with its delivery date."""
     paths = [f"{delivery_folder(folder, day)}/{_literal_name(name)}" for day, name in files]
-    rows = _read_by_header(spark, paths, entity, {**dialect.options, "basePath": folder})
-    return rows.withColumn(DELIVERY_DATE, F.col(DELIVERY_DATE).cast("date"))
+    records = _records(spark, paths, dialect, basePath=folder)
+    return _by_header(records.withColumn(DELIVERY_DATE, F.col(DELIVERY_DATE).cast("date")), entity, paths[0])
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, store: Store = as_table) -> DataFrame:
     """A folder's files as one row per line: ``archivo``, ``num_linea`` from 1, and ``texto``.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
     the lines of the file's earlier blocks. Files of one name in several subfolders count as one.
     """
-    lines = _stored_lines(spark, folder)
+    lines = store(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            source_file_name().alias("archivo"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("texto"),
+        )
+    )
     so_far = Window.partitionBy("archivo").orderBy("path", "block")
     shifts = (
         lines.groupBy("archivo", "path", "block")

@@ -3,14 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.cleaning import add_day_partitions
 from meterlake.schema import DAY_PARTITIONS, ENTITIES, RUN_DATE, Entity, ddl, quoted
+from meterlake.sources.catalog import create_database, sql_string
+from meterlake.sources.key_counts import KeyCounter
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.snapshots import table_path
-from meterlake.sources.tables import Partition, Table, create_database, sql_string
+from meterlake.sources.tables import Partition, Table
 
 
 def day_partition(run_date: date) -> Partition:
@@ -45,7 +48,7 @@ class Lake:
     def open(self) -> None:
         """Register the curated tables that have a folder, so that SQL can name them."""
         for entity in ENTITIES:
-            self.curated(entity).open()
+            self.curated(entity).open(finish=False)
 
     def read_run(self, entity: Entity, run_date: date) -> DataFrame:
         """The rows of one run without the partition keys. Only that day's folder is read."""
@@ -53,11 +56,24 @@ class Lake:
 
     def import_runs(self, entity: Entity, rows: DataFrame, mode: str = "append") -> Table:
         """Store rows that are already curated, each in the partition of its own run date."""
-        table = self.curated(entity)
-        table.save(add_day_partitions(rows.hint("rebalance", RUN_DATE)), mode)
+        table, rows = self.curated(entity), add_day_partitions(rows.hint("rebalance", RUN_DATE))
+        counter = KeyCounter(table, rows, entity.references, afresh=mode == "overwrite")
+        if table.save(counter.rows, mode):
+            counter.store()
         return table
 
 
+def require_apart(other: Lake, database: str) -> None:
+    """Refuse a second lake that would share a database's name, or a folder with one of its tables."""
+    if other.database.lower() == database.lower():
+        raise ValueError(f"The database {database} is the lake's own")
+    tables = filter(None, (Table.find(other.spark, database, entity.table) for entity in ENTITIES))
+    for table, entity in product(tables, ENTITIES):
+        own, target = (f"{one.folder.qualified_path}/" for one in (table, other.curated(entity)))
+        if own.startswith(target) or target.startswith(own):
+            raise ValueError(f"{other.root} overlaps the lake's table {table.path}")
+
+
 def attach_snapshots(spark: SparkSession, data_dir: str) -> str:
     """Offer a data folder's curated tables under their bare names in a new database.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.delimited import ends_inside_quote, has_sound_quotes, split_fields
 from meterlake.functions.text import is_blank
 from meterlake.operators.joins import look_up
-from meterlake.sources.scratch import as_table
+from meterlake.sources.scratch import Store, as_table
 
 LINES_PER_SLICE = 20_000
 
@@ -39,7 +39,9 @@ def _chosen(prefix: str) -> Column:
     return F.when(F.col("began_inside") == 1, inside).otherwise(outside)
 
 
-def assemble_records(lines: DataFrame, separator: str = ",", slice_lines: int = LINES_PER_SLICE) -> DataFrame:
+def assemble_records(
+    lines: DataFrame, separator: str = ",", slice_lines: int = LINES_PER_SLICE, store: Store = as_table
+) -> DataFrame:
     """Each file's records: the ``num_linea`` of the first line, the ``texto`` and whether it ``is_open``.
 
     ``lines`` holds ``archivo``, ``num_linea`` and ``texto``. A quote inside a quoted field is doubled.
@@ -53,14 +55,14 @@ def assemble_records(lines: DataFrame, separator: str = ",", slice_lines: int =
         }
     )
     ended = {f"ended_{name}": F.sum(1 - F.col(name)).over(in_slice) for name in _OUTCOMES}
-    followed = as_table(_chained(steps, in_slice).withColumns(ended))
+    followed = store(_chained(steps, in_slice).withColumns(ended))
 
     in_file = Window.partitionBy("archivo").orderBy("slice")
     lasts = [F.max_by(name, "num_linea").alias(name) for name in (*_OUTCOMES, *ended)]
     slices = _chained(followed.groupBy("archivo", "slice").agg(*lasts), in_file)
     slices = slices.withColumn("began_inside", F.lag("if_outside", 1, 0).over(in_file))
     earlier = (F.sum(_chosen("ended_")).over(in_file) - _chosen("ended_")).alias("earlier")
-    beginnings = as_table(slices.select("archivo", "slice", "began_inside", earlier))
+    beginnings = store(slices.select("archivo", "slice", "began_inside", earlier))
 
     record = (F.col("earlier") + _chosen("ended_") - 1 + _chosen("")).alias("record")
     parts = F.sort_array(F.collect_list(F.struct("num_linea", "texto")))
@@ -76,18 +78,19 @@ def assemble_records(lines: DataFrame, separator: str = ",", slice_lines: int =
     )
 
 
-def judge_records(records: DataFrame, width: int, separator: str = ",") -> DataFrame:
-    """The records below each file's header, with their ``fields`` and the ``reason`` if they are broken."""
+def judge_records(records: DataFrame, width: int, separator: str = ",", store: Store = as_table) -> DataFrame:
+    """The records below each file's header: their ``fields`` or, if broken, ``reason`` and ``texto``."""
     text = F.col("texto")
-    filled = as_table(records.where(~is_blank(text)))
-    headers = as_table(filled.groupBy("archivo").agg(F.min("num_linea").alias("header_line")))
-    below = look_up(filled, headers, "archivo", "inner", where=F.col("num_linea") > F.col("header_line"))
-    sound = has_sound_quotes(text, separator, '"')
+    fields = F.when(has_sound_quotes(text, separator, '"'), split_fields(text, separator, '"'))
     reason = (
         F.when(F.col("is_open"), "unclosed_quote")
         .when(F.col("fields").isNull(), "text_after_quote")
         .when(F.size("fields") < width, "too_few_fields")
         .when(F.size("fields") > width, "too_many_fields")
     )
-    split = below.withColumn("fields", F.when(sound, split_fields(text, separator, '"')))
-    return split.select("archivo", "num_linea", "texto", "fields", reason.alias("reason"))
+    split = records.where(~is_blank(text)).withColumn("fields", fields)
+    broken_text = F.when(reason.isNotNull(), text).alias("texto")
+    judged = store(split.select("archivo", "num_linea", broken_text, "fields", reason.alias("reason")))
+    headers = store(judged.groupBy("archivo").agg(F.min("num_linea").alias("header_line")))
+    is_below = F.col("num_linea") > F.col("header_line")
+    return look_up(judged, headers, "archivo", "inner", where=is_below).drop("header_line")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.jobs.current_state import customer_master, merge_customers
 from meterlake.jobs.intake import quarantine_customers
-from meterlake.jobs.loads import load_files, unloaded_files
+from meterlake.jobs.loads import load_arrivals
 from meterlake.plans.extracts import clean_customers, clean_transactions, curate_deliveries
 from meterlake.plans.report import latest_names, with_names
 from meterlake.schema import DELIVERY_DATE, Entity
@@ -33,23 +33,16 @@ def load_deliveries(
 ) -> StreamingQuery:
     """Append each arriving row to its curated table exactly once, dated by its delivery.
 
-    ``deliveries`` must come from ``watch_deliveries``. Its files enter the same record as those of
+    ``deliveries`` must come from ``watch_deliveries``. Each batch lists its files in a manifest, like
     a backfill, so neither loads what the other has. Batch jobs may load the same table in between,
     which Spark's own file sink would not allow.
     """
 
     def append(batch: DataFrame, _: str) -> None:
-        table = lake.using(batch.sparkSession).curated(entity)
-        files = batch.select(DELIVERY_DATE, "_file").distinct().collect()
-        missing = unloaded_files(table, map(tuple, files))
-        if len(missing) < len(files):
-            wanted = [f"{day}/{name}" for day, name in missing]
-            batch = batch.where(F.concat_ws("/", DELIVERY_DATE, "_file").isin(wanted))
-        if missing:
-            load_files(table, entity, batch.drop("_file"), missing)
+        load_arrivals(lake.using(batch.sparkSession).curated(entity), entity, batch)
 
     lake.curated(entity).create(dict(curate_deliveries(entity, deliveries).dtypes))
-    return run.for_each_batch(deliveries.withColumn("_file", source_file_name()), append)
+    return run.for_each_batch(deliveries.withColumn("source_file", source_file_name()), append)
 
 
 def upsert_customers(deliveries: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:

@@ -17,7 +17,7 @@ from meterlake.operators.joins import look_up
 from meterlake.plans.extracts import is_dropped
 from meterlake.schema import CUSTOMERS, DELIVERY_DATE, TRANSACTIONS
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import as_table
+from meterlake.sources.scratch import as_table, workspace
 from meterlake.sources.tables import Table
 from meterlake.streaming.runner import StreamRun
 
@@ -109,8 +109,6 @@ class WaitingRoom:
 
     def _decide(self, rows: DataFrame, overdue: Column, batch_key: str) -> None:
         """Make the undecided ones among ``rows`` the waiting rows, and store the others."""
-        rows = as_table(rows)
-        known = self._known_on(as_table(rows.select(CUSTOMERS.key).distinct()))
         wait = F.datediff("known_on", DELIVERY_DATE)
         status = (
             F.when(wait <= 0, "ready")
@@ -118,10 +116,11 @@ class WaitingRoom:
             .when(wait.isNotNull() | overdue, "expired")
         )
         released_on = F.when(wait <= self.max_wait_days, F.greatest("known_on", DELIVERY_DATE))
-        judged = look_up(rows, known, CUSTOMERS.key).select(
-            *_ROW_TYPES,
-            status.alias("status"),
-            released_on.alias("released_on"),
-            F.when(status.isNull(), _WAITING).otherwise(F.col(DELIVERY_DATE).cast("string")).alias("shelf"),
-        )
-        self._rows.rewrite_partitions(self._rows.arrange(judged), [(_WAITING,)], batch_key)
+        shelf = F.when(status.isNull(), _WAITING).otherwise(F.col(DELIVERY_DATE).cast("string"))
+        with workspace(self.lake.spark) as store:
+            rows = store(rows)
+            known = self._known_on(store(rows.select(CUSTOMERS.key).distinct()))
+            judged = look_up(rows, known, CUSTOMERS.key).select(
+                *_ROW_TYPES, status.alias("status"), released_on.alias("released_on"), shelf.alias("shelf")
+            )
+            self._rows.rewrite_partitions(self._rows.arrange(judged), [(_WAITING,)], batch_key)

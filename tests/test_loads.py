@@ -1,18 +1,23 @@
 """The load jobs, the backfill and the whole daily run, from CSV files to tables."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from meterlake.jobs import daily_run, reporting
-from meterlake.jobs.loads import backfill, load_extract
+from meterlake.jobs.loads import backfill, load_extract, load_history
 from meterlake.schema import CUSTOMERS, ENTITIES, SUPPLIERS, TRANSACTIONS
+from meterlake.sources.files import Folder
+from meterlake.sources.key_counts import hot_keys
+from meterlake.sources.lake import Lake
 from meterlake.sources.results import ResultStore
 from meterlake.sources.tables import Table, TableMismatch
 from meterlake.sources.warehouse import CatalogWarehouse
 from tests.extract_files import CLEANED, REPORT, RUN, deliver, stored, write_extract
-from tests.support import Stop, assert_rows, data_files, forget, rows_of, stop_at, write_text
+from tests.support import Stop, assert_rows, bytes_read, data_files, forget, rows_of, stop_at, write_text
 
 EARLIER = date(2025, 5, 2)
 
@@ -84,7 +89,7 @@ def test_a_stopped_backfill_loads_only_what_is_missing(lake, tmp_path):
         for day in (EARLIER, RUN, later):
             deliver(landing, entity, day)
     deliver(landing, SUPPLIERS, date(2025, 5, 3), ["9,nada válido,"])
-    with stop_at(Table, "append_once", 2), pytest.raises(Stop):
+    with stop_at(Table, "stage", 2), pytest.raises(Stop):
         backfill(lake, str(landing), last=RUN)
     forget(lake.curated(CUSTOMERS))
     assert backfill(lake, str(landing), first=date(2025, 5, 3)) == {
@@ -108,6 +113,41 @@ def test_a_file_that_lands_late_is_loaded_by_the_next_backfill(lake, tmp_path):
     assert_rows(lake.read_run(SUPPLIERS, RUN).select("proveedor_id"), [(7,), (9,)])
 
 
+def test_a_load_reads_its_file_once_and_counts_as_it_writes(spark, lake, tmp_path):
+    lines = [f"{n},{5 if n % 3 == 0 else n},{n % 2 or ''},,1,1,{'x' * 200}" for n in range(6_000)]
+    extract, table = write_extract(tmp_path, TRANSACTIONS, lines), lake.curated(TRANSACTIONS)
+    before = bytes_read(spark)
+    report = load_extract(lake, TRANSACTIONS, extract, RUN)
+    assert 1 <= (bytes_read(spark) - before) / Path(extract).stat().st_size < 1.3
+    assert (report.rows_read, report.rows_stored) == (6_000, 6_000)
+    assert hot_keys(table) == {"cliente_id": [5], "proveedor_id": [1]}
+    load_extract(lake, TRANSACTIONS, write_extract(tmp_path, TRANSACTIONS, ["1,8,1,,,,"]), EARLIER)
+    assert hot_keys(table) == {"cliente_id": [5, 8], "proveedor_id": [1]}
+
+
+def test_every_load_leaves_a_manifest_with_the_rows_it_dropped(lake, tmp_path):
+    table, extract = lake.curated(CUSTOMERS), write_extract(tmp_path, CUSTOMERS)
+    assert load_history(table).isEmpty()
+    load_extract(lake, CUSTOMERS, extract, RUN)
+    deliver(tmp_path, CUSTOMERS, EARLIER, ["1,sin correo,x,,1"])
+    backfill(lake, str(tmp_path))
+    expected = [([extract], 3, 1, 2), ([f"{EARLIER}/clientes_ext.csv"], 1, 0, 1)]
+    assert_rows(load_history(table).drop("load_key"), expected)
+
+
+def test_a_backfills_own_file_calls_do_not_grow_with_its_files(spark, tmp_path):
+    def calls(files: int) -> int:
+        lake, folder = Lake.scratch(spark), tmp_path / str(files) / SUPPLIERS.extract / f"fecha_entrega={RUN}"
+        for number in range(files):
+            write_text(folder / f"{number}.csv", "proveedor_id,nombre,region", f"{number},a,b")
+        with patch.object(Folder, "_resolve", autospec=True, side_effect=Folder._resolve) as resolve:
+            backfill(lake, str(tmp_path / str(files)))
+        assert lake.curated(SUPPLIERS).read().count() == files
+        return resolve.call_count
+
+    assert calls(1) == calls(30)
+
+
 def test_a_backfill_needs_its_landing_folder(lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         backfill(lake, str(tmp_path / "missing"))
