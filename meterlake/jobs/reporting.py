@@ -1,6 +1,7 @@
 """Jobs that query the curated tables of a database and store the result as CSV."""
 
 import logging
+import re
 from collections.abc import Callable
 from datetime import date
 
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.plans.report import transaction_report
-from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, SUPPLIERS, TRANSACTIONS, quoted
+from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, SUPPLIERS, TRANSACTIONS
+from meterlake.session import sibling_session
 from meterlake.sources.lake import day_partition
 from meterlake.sources.results import ResultStore
+from meterlake.sources.snapshots import in_catalog, read_hot_keys, read_registered
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +52,14 @@ def sql_in_database(spark: SparkSession, statement: str, database: str) -> DataF
     """Run SQL whose bare table names belong to ``database``.
 
     It runs in a sibling session with the same settings, so the caller's current database stays
-    as it is and the caller's temporary views cannot hide a table.
+    as it is and the caller's temporary views cannot hide a table. A table that it names shows the
+    whole of any change that a stopped job has published.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
+    session, words = sibling_session(spark), set(re.findall(r"\w+", statement.lower()))
     session.catalog.setCurrentDatabase(database)
+    for name in words & {row.tableName for row in session.sql("SHOW TABLES").collect()}:
+        if table := Table.find(session, database, name):
+            table.open(finish=False)
     return session.sql(statement)
 
 
@@ -78,11 +83,11 @@ def run_report(
 
     def report() -> DataFrame:
         entities = (TRANSACTIONS, CUSTOMERS, SUPPLIERS)
-        transactions, *masters = (spark.table(f"{quoted(database)}.{e.table}") for e in entities)
+        transactions, *masters = (read_registered(spark, database, e.table) for e in entities)
         if run_date:
             for name, value in zip(DAY_PARTITIONS, day_partition(run_date)):
                 transactions = transactions.where(F.col(name) == value)
-        return transaction_report(transactions, *masters)
+        return transaction_report(transactions, *masters, read_hot_keys(spark, in_catalog(database)))
 
     store = ResultStore(spark, output)
     execution_id = _store(store, report, execution_id)

@@ -6,31 +6,31 @@ from meterlake.plans import current, report
 from meterlake.plans.extracts import clean_customers
 from meterlake.schema import CUSTOMERS, DELIVERY_DATE, SUPPLIERS, TRANSACTIONS
 from meterlake.sources.results import PREVIEW_ROWS
-from meterlake.sources.snapshots import read_curated, read_deliveries, read_star
+from meterlake.sources.snapshots import read_curated, read_deliveries, read_hot_keys, read_star
 
 
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions once for every named row of their customer."""
     transactions, customers, _ = read_star(spark, data_dir)
-    named = report.with_customer_names(transactions, customers)
+    named = report.with_customer_names(transactions, customers, read_hot_keys(spark, data_dir))
     return named.select("transaccion_id", "cliente_id", "nombre_cliente")
 
 
 def join_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions once for every row of their supplier, or once without a name."""
-    transactions = read_curated(spark, data_dir, TRANSACTIONS)
-    named = report.with_supplier_names(transactions, read_curated(spark, data_dir, SUPPLIERS))
+    transactions, suppliers = (read_curated(spark, data_dir, entity) for entity in (TRANSACTIONS, SUPPLIERS))
+    named = report.with_supplier_names(transactions, suppliers, read_hot_keys(spark, data_dir))
     return named.select("transaccion_id", "proveedor_id", "nombre_proveedor")
 
 
 def sort_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report, newest first, straight from the tables without being stored."""
-    return report.transaction_report(*read_star(spark, data_dir))
+    return report.transaction_report(*read_star(spark, data_dir), read_hot_keys(spark, data_dir))
 
 
 def latest_report_rows(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The newest rows of the report, the same on every run. Shows the first five."""
-    rows = report.newest_report_rows(*read_star(spark, data_dir), count)
+    rows = report.newest_report_rows(*read_star(spark, data_dir), count, read_hot_keys(spark, data_dir))
     rows.show(PREVIEW_ROWS)
     return rows
 

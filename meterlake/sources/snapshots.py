@@ -6,11 +6,12 @@ lake's database as named by ``in_catalog``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.schema import CUSTOMERS, DELIVERY_DATE, SUPPLIERS, TRANSACTIONS, Entity, ddl
+from meterlake.schema import CUSTOMERS, DELIVERY_DATE, SUPPLIERS, TRANSACTIONS, Entity, ddl, quoted
+from meterlake.sources.key_counts import hot_keys
 from meterlake.sources.tables import Table
 
 CSV_LINES = "lineas_csv"
-WAREHOUSE_TRANSACTIONS = "dwh_transacciones"
+WAREHOUSE_COPIES = {CUSTOMERS: "dwh_clientes", TRANSACTIONS: "dwh_transacciones"}
 
 _CATALOG = "catalog:"
 
@@ -24,6 +25,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_registered(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A database's view, or its table with any change that a stopped job has published."""
+    table = Table.find(spark, database, name)
+    return table.read() if table else spark.table(f"{quoted(database)}.{quoted(name)}")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, types: dict[str, str] | None = None
 ) -> DataFrame:
@@ -33,7 +40,7 @@ def read_table(
     are read as doubles, with which the analyses compute.
     """
     if str(data_dir).startswith(_CATALOG):
-        rows = Table.registered(spark, data_dir.removeprefix(_CATALOG), name).read()
+        rows = read_registered(spark, data_dir.removeprefix(_CATALOG), name)
         rows = rows.select(*types) if types else rows
         decimals = [column for column, kind in rows.dtypes if kind.startswith("decimal")]
         return rows.withColumns({column: rows[column].cast("double") for column in decimals})
@@ -52,6 +59,13 @@ def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return tuple(read_curated(spark, data_dir, e) for e in (TRANSACTIONS, CUSTOMERS, SUPPLIERS))
 
 
+def read_hot_keys(spark: SparkSession, data_dir: str) -> dict[str, list[int]] | None:
+    """The transactions' frequent customers and suppliers, if the loads have counted them."""
+    is_lake = str(data_dir).startswith(_CATALOG)
+    table = Table.find(spark, data_dir.removeprefix(_CATALOG), TRANSACTIONS.table) if is_lake else None
+    return table and hot_keys(table)
+
+
 def read_deliveries(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The raw rows of an entity that wait to be loaded, each with its delivery date."""
     types = {**entity.extract_types, DELIVERY_DATE: "date"}
@@ -64,6 +78,6 @@ def read_csv_lines(spark: SparkSession, data_dir: str, name: str = CSV_LINES) ->
     return read_table(spark, data_dir, name, types)
 
 
-def read_warehouse_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export of the warehouse's transaction table."""
-    return read_table(spark, data_dir, WAREHOUSE_TRANSACTIONS, TRANSACTIONS.curated_types)
+def read_warehouse_copy(spark: SparkSession, data_dir: str, entity: Entity = TRANSACTIONS) -> DataFrame:
+    """The export of the warehouse's transaction or customer table."""
+    return read_table(spark, data_dir, WAREHOUSE_COPIES[entity], entity.curated_types)

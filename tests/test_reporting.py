@@ -2,18 +2,22 @@
 
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.jobs import reporting
+from meterlake.jobs.maintenance import undo_doubled_runs
 from meterlake.plans import queries, report
 from meterlake.plans.expected_sql import ORDERED_REPORT
 from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
 from meterlake.session import session_settings
+from meterlake.sources.files import Folder
 from meterlake.sources.results import ResultStore
 from meterlake.sources.snapshots import read_star
-from tests.support import assert_rows, curated, data_files, plan_of, rows_of, run_sql
+from meterlake.sources.tables import Table
+from tests.support import Stop, assert_rows, curated, data_files, plan_of, rows_of, run_sql, stop_at
 
 RUN, EARLIER = date(2025, 5, 9), date(2025, 5, 2)
 
@@ -51,6 +55,31 @@ def test_the_report_can_cover_one_run(spark, database, tmp_path):
     assert_rows(stored.select("transaccion_id"), [(10,)] * 6)
 
 
+def test_the_report_is_whole_after_a_stopped_repair(spark, lake, database, tmp_path):
+    with stop_at(Table, "_copy_in"), pytest.raises(Stop):
+        undo_doubled_runs(lake)
+    stored = reporting.read_report(spark, str(tmp_path), reporting.run_report(spark, database, str(tmp_path)))
+    assert rows_of(stored.select("transaccion_id")) == [(n,) for n in (12, 12, 10, 10, 11, 11)]
+
+
+def test_sql_sees_all_of_an_append_that_stopped_between_two_files(spark, lake, database):
+    more = curated(spark, SUPPLIERS, [(8, "Luz", "R", RUN)] * 4)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        with stop_at(Folder, "move", 3), pytest.raises(Stop):
+            lake.import_runs(SUPPLIERS, more)
+    assert reporting.sql_in_database(spark, "FROM co_proveedores SELECT *", database).count() == 7
+
+
+def test_the_report_salts_the_ids_that_the_loads_counted_without_a_scan(spark, database, odd_dir, tmp_path):
+    with patch.object(report, "frequent_keys", side_effect=AssertionError("a further scan")):
+        report.transaction_report(*read_star(spark, odd_dir))
+        with patch.object(report, "salted_join", side_effect=report.salted_join) as join:
+            with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+                execution_id = reporting.run_report(spark, database, str(tmp_path))
+    assert [call.args[4] for call in join.call_args_list] == [[1, 2], [7, 8]]
+    assert reporting.read_report(spark, str(tmp_path), execution_id).count() == 10
+
+
 def test_sql_names_tables_of_its_database_and_leaves_the_session_alone(spark, database, tmp_path):
     spark.range(1).createTempView("co_proveedores")
     try:
