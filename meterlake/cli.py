@@ -14,10 +14,13 @@ from meterlake.jobs import (
     compaction,
     current_state,
     daily_run,
+    erasure,
     intake,
     loads,
     maintenance,
+    pseudonyms,
     reporting,
+    retention,
     warehousing,
 )
 from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, SUPPLIERS, TRANSACTIONS, Entity
@@ -26,6 +29,7 @@ from meterlake.sources import warehouse as warehouses
 from meterlake.sources.csv_files import CsvDialect, read_lines
 from meterlake.sources.lake import Lake
 from meterlake.sources.results import ResultStore
+from meterlake.sources.scratch import workspace
 from meterlake.streaming import daily_totals
 from meterlake.streaming import loads as stream_loads
 from meterlake.streaming.runner import StreamRun, watch_deliveries
@@ -39,12 +43,20 @@ STREAMS = (*ENTITY_NAMES, "customer-master", "unrepeated", "daily-totals", "repo
 
 # Credentials come from the environment, so that they show in no process list or job definition.
 CREDENTIAL_VARIABLES = {"user": "METERLAKE_WAREHOUSE_USER", "password": "METERLAKE_WAREHOUSE_PASSWORD"}
+SECRET_VARIABLE = "METERLAKE_TOKEN_SECRET"
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.database, args.lake, args.format)
 
 
+def _database(spark: SparkSession, args: Namespace) -> str:
+    """The lake's database, with its tables registered from their folders if those are named."""
+    if args.lake:
+        _lake(spark, args).open()
+    return args.database
+
+
 def _dialect(args: Namespace) -> CsvDialect:
     return CsvDialect(args.separator, args.escape, args.multi_line)
 
@@ -87,18 +99,20 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     loads.backfill(_lake(spark, args), args.landing, args.first, args.last, _dialect(args))
 
 
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Store the loads of a curated table, with the rows that each read and dropped; print the id."""
+    table = _lake(spark, args).curated(ENTITY_NAMES[args.entity])
+    print(ResultStore(spark, args.output).save(loads.load_history(table)))
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the transaction report as CSV, show its first rows and print its execution id."""
-    if args.lake:
-        _lake(spark, args).open()
-    print(reporting.run_report(spark, args.database, args.output, run_date=args.run_date))
+    print(reporting.run_report(spark, _database(spark, args), args.output, run_date=args.run_date))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Store the result of a SQL query over the curated tables and print its execution id."""
-    if args.lake:
-        _lake(spark, args).open()
-    print(reporting.run_sql(spark, args.statement, args.database, args.output))
+    print(reporting.run_sql(spark, args.statement, _database(spark, args), args.output))
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +147,11 @@ def warehouse_repair(spark: SparkSession, args: Namespace) -> None:
     repairs.where("repair <> 'kept'").show(100)
 
 
+def warehouse_star(spark: SparkSession, args: Namespace) -> None:
+    """Publish the lake to the warehouse as two versioned dimensions and a fact table."""
+    warehousing.publish_star(spark, _database(spark, args), _warehouse(spark, args))
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one date from the extracts to report and warehouse; after a stop, run it again."""
     extracts = {entity: getattr(args, name) for name, entity in ENTITY_NAMES.items()}
@@ -172,14 +191,27 @@ def undo_doubled(spark: SparkSession, args: Namespace) -> None:
 
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the personal data of the customers that no run has named since the cutoff."""
-    if args.lake:
-        _lake(spark, args).open()
-    print(maintenance.erase_former_customers(spark, args.database, args.cutoff))
+    warehouse = _warehouse(spark, args) if args.warehouse else None
+    print(erasure.erase_former_customers(spark, _database(spark, args), args.cutoff, warehouse))
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the runs before the cutoff to an archive, keeping the master rows that are still in force."""
+    retention.archive_old_runs(spark, _database(spark, args), args.to, args.cutoff, args.to_database)
+
+
+def pseudonymize(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of the lake with tokens in place of customers; the secret is in the environment."""
+    warehouses.require_settings(**{SECRET_VARIABLE: os.environ.get(SECRET_VARIABLE)})
+    database, secret = _database(spark, args), os.environ[SECRET_VARIABLE]
+    pseudonyms.publish_pseudonymized(spark, database, args.to_database, args.to, secret, args.allow)
 
 
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Sort the lines of a folder of CSV files into accepted and quarantined ones."""
-    quarantined = intake.quarantine_lines(read_lines(spark, args.folder), args.output, args.separator)
+    with workspace(spark) as store:
+        lines = read_lines(spark, args.folder, store)
+        quarantined = intake.quarantine_lines(lines, args.output, args.separator)
     quarantined.groupBy("reason").count().show()
 
 
@@ -223,8 +255,8 @@ def _csv_options(parser: ArgumentParser) -> None:
     parser.add_argument("--multi-line", action="store_true", help="fields may hold line breaks")
 
 
-def _warehouse_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, help="a jdbc: URL or a folder")
+def _warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--warehouse", required=required, help="a jdbc: URL or a folder")
     parser.add_argument("--schema", default=warehouses.DEFAULT_SCHEMA)
 
 
@@ -275,6 +307,8 @@ def build_parser() -> ArgumentParser:
     for name in ENTITY_NAMES:
         options.add_argument(f"--{name}", required=True, help="CSV file or folder")
 
+    command(history, _entity_argument, _lake_options, _output_option)
+
     _lake_options(command(report, _output_option, _run_date_option), required=False)
 
     options = command(sql, _output_option)
@@ -303,6 +337,8 @@ def build_parser() -> ArgumentParser:
     options = command(warehouse_repair, _entity_argument, _lake_options, _warehouse_options)
     options.add_argument("--since", type=date.fromisoformat, required=True)
 
+    _lake_options(command(warehouse_star, _warehouse_options), required=False)
+
     options = command(merge, _lake_options, _run_date_option)
     options.add_argument("entity", choices=("customers", "transactions"))
 
@@ -315,7 +351,20 @@ def build_parser() -> ArgumentParser:
 
     options = command(erase)
     _lake_options(options, required=False)
+    _warehouse_options(options, required=False)
+    options.add_argument("--cutoff", type=date.fromisoformat, required=True)
+
+    options = command(archive)
+    _lake_options(options, required=False)
     options.add_argument("--cutoff", type=date.fromisoformat, required=True)
+    options.add_argument("--to", required=True, help="root folder of the archive")
+    options.add_argument("--to-database", help="its database; by default <database>_archivo")
+
+    options = command(pseudonymize)
+    _lake_options(options, required=False)
+    options.add_argument("--to", required=True, help="root folder of the copy")
+    options.add_argument("--to-database", required=True, help="its database")
+    options.add_argument("--allow", nargs="*", default=[], help="further columns that may be copied")
 
     options = command(screen, _output_option)
     options.add_argument("folder")

@@ -13,7 +13,7 @@ from meterlake.plans import current
 from meterlake.plans.current import UPDATED_ON
 from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS, quoted
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import as_table
+from meterlake.sources.scratch import as_table, workspace
 from meterlake.sources.tables import Partition, Table
 
 # Recent customer versions are folded into the settled ones when they reach this share of their size.
@@ -23,6 +23,20 @@ _SETTLED, _RECENT = "settled", "recent"
 _BY_MONTH = {"business_month": "string"}
 _WITHOUT_ID = f"{TRANSACTIONS.key} IS NULL"
 
+# The tables that this module derives from the curated ones, with their partition columns.
+DERIVED_TABLES = {
+    "clientes_maestro_versiones": {"tier": "string"},
+    "clientes_historia": {},
+    "transacciones_vigentes": _BY_MONTH,
+    "transacciones_sin_id": {},
+    "transacciones_maestro": _BY_MONTH,
+    "transacciones_maestro_sin_id": {},
+}
+
+
+def derived_table(lake: Lake, name: str) -> Table:
+    return lake.table(name, DERIVED_TABLES[name])
+
 
 def touched_partitions(rows: DataFrame, *columns: str) -> list[Partition]:
     """The values that the columns take, as partitions of a table with one partition column."""
@@ -32,15 +46,15 @@ def touched_partitions(rows: DataFrame, *columns: str) -> list[Partition]:
 
 def write_current_transactions(lake: Lake, transactions: DataFrame) -> Table:
     """Rebuild ``transacciones_vigentes``; rows without an id go to ``transacciones_sin_id``."""
-    lake.table("transacciones_sin_id").save(transactions.where(_WITHOUT_ID), "overwrite")
-    table = lake.table("transacciones_vigentes", _BY_MONTH)
+    derived_table(lake, "transacciones_sin_id").save(transactions.where(_WITHOUT_ID), "overwrite")
+    table = derived_table(lake, "transacciones_vigentes")
     table.save(table.arrange(current.current_transactions(transactions)), "overwrite")
     return table
 
 
 def write_customer_history(lake: Lake, customers: DataFrame) -> Table:
     """Rebuild ``clientes_historia``, with one row per period in which a customer stayed the same."""
-    table = lake.table("clientes_historia")
+    table = derived_table(lake, "clientes_historia")
     table.save(current.customer_history(customers), "overwrite")
     return table
 
@@ -99,7 +113,7 @@ class CustomerMaster:
 
 
 def customer_master(lake: Lake) -> CustomerMaster:
-    return CustomerMaster(lake.table("clientes_maestro_versiones", {"tier": "string"}))
+    return CustomerMaster(derived_table(lake, "clientes_maestro_versiones"))
 
 
 def merge_customers(lake: Lake, customers: DataFrame, dated_by: str = RUN_DATE) -> None:
@@ -111,7 +125,7 @@ def merge_customers(lake: Lake, customers: DataFrame, dated_by: str = RUN_DATE)
 
 
 def transaction_master(lake: Lake) -> Table:
-    return lake.table("transacciones_maestro", _BY_MONTH)
+    return derived_table(lake, "transacciones_maestro")
 
 
 def _set_aside(table: Table, rows: DataFrame) -> None:
@@ -128,20 +142,21 @@ def merge_transactions(lake: Lake, transactions: DataFrame, dated_by: str = RUN_
     """
     key, master = TRANSACTIONS.key, transaction_master(lake)
     versions = transactions.select(*TRANSACTIONS.columns, F.col(dated_by).alias(UPDATED_ON))
-    _set_aside(lake.table(f"{master.name}_sin_id"), versions.where(_WITHOUT_ID))
+    _set_aside(derived_table(lake, f"{master.name}_sin_id"), versions.where(_WITHOUT_ID))
     incoming = current.latest(TRANSACTIONS, versions, dated_by=UPDATED_ON)
     if not master.has_data():
         master.append_once(master.arrange(incoming.select("*", current.business_month())))
         return incoming.select(key, F.lit("inserted").alias("outcome"))
-    incoming = as_table(incoming)
-    ids = as_table(incoming.select(key))
-    holders = touched_partitions(master.read().join(ids, key, "left_semi"), "business_month")
-    stored = master.read_partitions(holders).join(ids, key, "left_semi")
-    changes = as_table(current.transaction_changes(stored, incoming))
-    if not changes.isEmpty():
-        months = touched_partitions(changes, "replaced_month")
-        replaced = as_table(changes.where(F.col("replaced_month").isNotNull()).select(key))
-        remaining = master.read_partitions(months).join(replaced, key, "left_anti")
-        rows = remaining.unionByName(changes.select(*remaining.columns))
-        master.rewrite_partitions(master.arrange(rows), months)
-    return changes.select(key, "outcome")
+    with workspace(lake.spark) as store:
+        incoming = store(incoming)
+        ids = store(incoming.select(key))
+        holders = touched_partitions(master.read().join(ids, key, "left_semi"), "business_month")
+        stored = master.read_partitions(holders).join(ids, key, "left_semi")
+        changes = store(current.transaction_changes(stored, incoming))
+        if not changes.isEmpty():
+            months = touched_partitions(changes, "replaced_month")
+            replaced = store(changes.where(F.col("replaced_month").isNotNull()).select(key))
+            remaining = master.read_partitions(months).join(replaced, key, "left_anti")
+            rows = remaining.unionByName(changes.select(*remaining.columns))
+            master.rewrite_partitions(master.arrange(rows), months)
+        return as_table(changes.select(key, "outcome"))

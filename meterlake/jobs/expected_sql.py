@@ -1,6 +1,9 @@
 """What the batch jobs should store, as DuckDB SQL. The tests compare the two."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from meterlake.functions import expected_sql as rule
+from meterlake.jobs.queries import PSEUDONYMIZED_COLUMNS, TRIAL_SECRET
 from meterlake.plans.expected_sql import (
     CLEAN_CUSTOMERS,
     CLEAN_TRANSACTIONS,
@@ -37,21 +40,66 @@ SELECT *, coalesce(strftime(fecha, '%Y-%m'), 'unknown') AS business_month
 FROM {LATEST_TRANSACTIONS} JOIN versions USING (transaccion_id)
 """
 
-CUSTOMER_PERIODS = f"""
-WITH runs AS (
-    SELECT * FROM co_clientes
-    QUALIFY row_number() OVER (PARTITION BY cliente_id, fecha_ejecucion
-        ORDER BY nombre DESC, tipo_cliente DESC, email DESC, telefono DESC) = 1
-), starts AS (
-    SELECT * FROM runs
-    QUALIFY [{CUSTOMER_VALUES}] IS DISTINCT FROM
-        lag([{CUSTOMER_VALUES}]) OVER (PARTITION BY cliente_id ORDER BY fecha_ejecucion)
+
+def _periods(table: str, key: str, values: str) -> str:
+    return f"""
+    WITH runs AS (
+        SELECT * FROM {table}
+        QUALIFY row_number() OVER (PARTITION BY {key}, fecha_ejecucion ORDER BY [{values}] DESC) = 1
+    ), starts AS (
+        SELECT * FROM runs
+        QUALIFY [{values}] IS DISTINCT FROM lag([{values}]) OVER (PARTITION BY {key} ORDER BY fecha_ejecucion)
+    )
+    SELECT {key}, CAST(row_number() OVER timeline AS INTEGER) AS version_no, {values},
+        fecha_ejecucion AS valid_from, lead(fecha_ejecucion) OVER timeline AS valid_to,
+        lead(fecha_ejecucion) OVER timeline IS NULL AS is_current
+    FROM starts
+    WINDOW timeline AS (PARTITION BY {key} ORDER BY fecha_ejecucion)
+    """
+
+
+CUSTOMER_PERIODS = _periods("co_clientes", "cliente_id", CUSTOMER_VALUES)
+
+
+def _dimension(periods: str, key: str) -> str:
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY valid_from, {key}) AS number,
+            if(version_no = 1, DATE '-infinity', valid_from) AS since
+        FROM ({periods})
+    )"""
+
+
+DESCRIBED_FACTS = f"""
+SELECT transaccion_id, coalesce(c.number, 0) AS customer_key, coalesce(p.number, 0) AS supplier_key,
+    c.nombre AS nombre_cliente, tipo_cliente, p.nombre AS nombre_proveedor, region, fecha, valor, consumo_kwh
+FROM (SELECT *, coalesce(fecha, fecha_ejecucion) AS moment FROM {LATEST_TRANSACTIONS}) AS t
+ASOF LEFT JOIN {_dimension(CUSTOMER_PERIODS, "cliente_id")} AS c
+    ON t.cliente_id = c.cliente_id AND t.moment >= c.since
+ASOF LEFT JOIN {_dimension(_periods("co_proveedores", "proveedor_id", "nombre, region"), "proveedor_id")} AS p
+    ON t.proveedor_id = p.proveedor_id AND t.moment >= p.since
+"""
+
+
+def _token(column: str, value: str = "") -> str:
+    block = TRIAL_SECRET.encode().ljust(64, b"\0")
+    inner, outer = (f"unhex('{bytes(byte ^ padding for byte in block).hex()}')" for padding in (0x36, 0x5C))
+    return f"sha256({outer} || unhex(sha256({inner} || encode('{column}:' || {value or column}))))"
+
+
+_PLAIN_EMAIL = f"translate(email, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+PSEUDONYMIZED_TABLES = f"""
+SELECT table_name, {", ".join(PSEUDONYMIZED_COLUMNS[:-3])}, {rule.day_parts("fecha_ejecucion")} FROM (
+    SELECT 'co_clientes' AS table_name, {_token("cliente_id")} AS customer_token, tipo_cliente,
+        {_token("email", _PLAIN_EMAIL)} AS email_token, {_token("telefono")} AS phone_token, fecha_ejecucion
+    FROM co_clientes
+    UNION ALL BY NAME
+    SELECT 'co_proveedores' AS table_name, * RENAME (nombre AS nombre_proveedor) FROM co_proveedores
+    UNION ALL BY NAME
+    SELECT 'co_transacciones' AS table_name, {_token("transaccion_id")} AS transaction_token,
+        {_token("cliente_id")} AS customer_token, proveedor_id, fecha, valor, consumo_kwh, fecha_ejecucion
+    FROM co_transacciones
 )
-SELECT cliente_id, CAST(row_number() OVER timeline AS INTEGER) AS version_no, {CUSTOMER_VALUES},
-    fecha_ejecucion AS valid_from, lead(fecha_ejecucion) OVER timeline AS valid_to,
-    lead(fecha_ejecucion) OVER timeline IS NULL AS is_current
-FROM starts
-WINDOW timeline AS (PARTITION BY cliente_id ORDER BY fecha_ejecucion)
 """
 
 CUSTOMER_MASTER = f"""

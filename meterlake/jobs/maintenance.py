@@ -1,7 +1,6 @@
-"""Jobs that change past runs in place: undoing a doubled append, and erasing former customers.
+"""Undoing appends that were made several times.
 
-Both rewrite only the partitions that they must, in one recorded step per table, and both find
-nothing left to do when they are run again.
+Only the doubled runs are rewritten, in one step per table, and a second call finds nothing to do.
 """
 
 import logging
@@ -9,15 +8,13 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import look_up
 from meterlake.operators.versions import write_out_copies
-from meterlake.schema import CUSTOMERS, ENTITIES, RUN_DATE, TRANSACTIONS, quoted
+from meterlake.schema import ENTITIES, RUN_DATE, quoted
 from meterlake.sources.lake import Lake, day_partition
-from meterlake.sources.scratch import workspace
-from meterlake.sources.tables import Partition, Table
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -60,34 +57,3 @@ def undo_doubled_runs(lake: Lake) -> list[RunRepair]:
     for repair in repairs:
         log.info("Repaired %s", repair)
     return repairs
-
-
-def _runs_with(table: Table, customers: DataFrame) -> list[Partition]:
-    keys = table.read().select(CUSTOMERS.key, *table.partitioning)
-    found = look_up(keys, customers, CUSTOMERS.key, "left_semi").select(*table.partitioning)
-    return [tuple(row) for row in found.distinct().collect()]
-
-
-def erase_former_customers(spark: SparkSession, database: str, cutoff: date) -> int:
-    """Erase the customers that no run since ``cutoff`` names, and return how many there were.
-
-    Their customer rows go. Their transactions lose the customer and the comment but keep their
-    amounts and energy. Tables derived from these two, and the warehouse, must be rebuilt afterwards.
-    """
-    key = CUSTOMERS.key
-    customers, transactions = (Table.registered(spark, database, e.table) for e in (CUSTOMERS, TRANSACTIONS))
-    seen = customers.read().select(key, RUN_DATE).union(transactions.read().select(key, RUN_DATE))
-    last_seen = seen.dropna(subset=key).groupBy(key).agg(F.max(RUN_DATE).alias(RUN_DATE))
-    with workspace(spark) as store:
-        former = store(last_seen.where(F.col(RUN_DATE) < cutoff).select(key, F.lit(True).alias("_former")))
-        if runs := _runs_with(transactions, former):
-            hidden = {name: F.when(F.col("_former").isNull(), F.col(name)) for name in (key, "comentarios")}
-            rows = look_up(transactions.read_partitions(runs), former, key).withColumns(hidden)
-            transactions.rewrite_partitions(transactions.arrange(rows.drop("_former")), runs)
-        if runs := _runs_with(customers, former):
-            rows = look_up(customers.read_partitions(runs), former, key, "left_anti")
-            customers.rewrite_partitions(customers.arrange(rows), runs)
-        for table in (customers, transactions):
-            for path in table.abandoned_changes():
-                log.warning("A job that failed earlier left rows in %s; have them removed too", path)
-        return former.count()

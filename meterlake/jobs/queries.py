@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.jobs import current_state, intake, reporting
+from meterlake.jobs import current_state, intake, pseudonyms, reporting, warehousing
+from meterlake.operators.joins import stacked
 from meterlake.plans.current import UPDATED_ON
 from meterlake.plans.extracts import clean_customers, clean_transactions
-from meterlake.schema import CUSTOMERS, DELIVERY_DATE, TRANSACTIONS
+from meterlake.schema import CUSTOMERS, DELIVERY_DATE, ENTITIES, TRANSACTIONS
 from meterlake.sources.lake import Lake, attach_snapshots
 from meterlake.sources.results import ResultStore
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.snapshots import read_csv_lines, read_curated, read_deliveries
+from meterlake.sources.warehouse import CatalogWarehouse
+
+# Made up for trying the job out. A real secret comes from the caller and is never written down.
+TRIAL_SECRET = "clave-de-prueba"
+PSEUDONYMIZED_COLUMNS = (
+    "transaction_token customer_token proveedor_id tipo_cliente email_token phone_token "
+    "nombre_proveedor region fecha valor consumo_kwh fecha_ejecucion year month day"
+).split()
 
 
 def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +96,17 @@ def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the customer rows that a load drops, with every broken rule."""
     raw = read_deliveries(spark, data_dir, CUSTOMERS)
     return intake.quarantine_customers(Lake.scratch(spark), raw, "deliveries").read()
+
+
+def pseudonymize_lake(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
+    """The three tables of the analysts' copy, with tokens in place of ids and contacts."""
+    database, target = attach_snapshots(spark, data_dir), Lake.scratch(spark)
+    copy = pseudonyms.publish_pseudonymized(spark, database, target.database, target.root, secret)
+    return stacked({entity.table: copy.curated(entity).read() for entity in ENTITIES}, PSEUDONYMIZED_COLUMNS)
+
+
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of the published star schema, with the versions that their keys point to."""
+    warehouse = CatalogWarehouse.scratch(spark)
+    warehousing.publish_star(spark, attach_snapshots(spark, data_dir), warehouse)
+    return warehousing.read_star(warehouse)

@@ -1,15 +1,17 @@
-"""Jobs that copy runs from the lake to the warehouse and repair loads that went wrong."""
+"""Jobs that copy runs from the lake to the warehouse, repair such loads, and publish a star schema."""
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.plans import star
 from meterlake.quality.reconciliation import run_repairs
-from meterlake.schema import ENTITIES, RUN_DATE, Entity
+from meterlake.schema import ENTITIES, RUN_DATE, TRANSACTIONS, Entity
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, workspace
+from meterlake.sources.snapshots import read_registered
 from meterlake.sources.warehouse import Warehouse, require_settings
 
 log = logging.getLogger(__name__)
@@ -21,14 +23,22 @@ def load_day(
     """Append one run of each curated table to the warehouse table of the same name.
 
     Customers go first, then suppliers, then transactions. Each table's load is all or nothing,
-    and the first failure stops the rest. With ``once``, a table that has been given this run
-    that way before is skipped. Returns the tables that were loaded.
+    and the first failure stops the rest; its error names the table. With ``once``, a table that has
+    been given this run that way before is skipped, so the same call resumes a failed load. Returns
+    the tables that were loaded.
     """
     require_settings(lake=lake.root, database=lake.database, warehouse=warehouse)
     run_date = run_date or date.today()
-    loaded = []
+    loaded, load_key = [], str(run_date) if once else None
     for entity in ENTITIES:
-        if warehouse.append(entity, lake.read_run(entity, run_date), str(run_date) if once else None):
+        try:
+            is_new = warehouse.append(entity, lake.read_run(entity, run_date), load_key)
+        except Exception as error:
+            note = f"The load of {run_date} failed in the table {entity.table}, after loading {loaded}"
+            log.error(note)
+            error.add_note(note)
+            raise
+        if is_new:
             log.info("Copied the run %s of %s to the warehouse", run_date, entity.table)
             loaded.append(entity.table)
     return loaded
@@ -53,3 +63,27 @@ def catch_up(curated: DataFrame, warehouse: Warehouse, entity: Entity, since: da
             RUN_DATE, "repair", "rows_before", F.coalesce("count", F.lit(0)).alias("rows_after")
         )
     )
+
+
+def publish_star(spark: SparkSession, database: str, warehouse: Warehouse) -> None:
+    """Replace the warehouse's two dimensions and its fact table by the present state of a lake.
+
+    Transactions without an id go to a table of their own. Each table is replaced in one step, the
+    dimensions first. Later runs leave their keys as they were, so after a stop the old facts still
+    find their versions.
+    """
+    require_settings(database=database, warehouse=warehouse)
+    runs = {e: read_registered(spark, database, e.table).select(*e.curated_types) for e in ENTITIES}
+    with workspace(spark) as store:
+        dimensions = {own: star.dimension_rows(own, runs[own.entity], store) for own in star.DIMENSIONS}
+        for dimension, rows in dimensions.items():
+            warehouse.replace_table(dimension.table, rows)
+        warehouse.replace_table(star.FACTS, star.fact_rows(runs[TRANSACTIONS], dimensions))
+    warehouse.replace_table(star.FACTS_WITHOUT_ID, runs[TRANSACTIONS].where(F.col(TRANSACTIONS.key).isNull()))
+    log.info("Published the star schema of %s", database)
+
+
+def read_star(warehouse: Warehouse) -> DataFrame:
+    """The stored facts, with both dimensions looked up by key."""
+    dimensions = (warehouse.read_table(dimension.table, dimension.key) for dimension in star.DIMENSIONS)
+    return star.described_facts(warehouse.read_table(star.FACTS, TRANSACTIONS.key), *dimensions)

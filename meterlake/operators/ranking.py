@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import look_up
-from meterlake.sources.scratch import as_table, materialize
+from meterlake.sources.scratch import Store, as_table, materialize
 
 
 def top_per_group(
@@ -79,3 +79,17 @@ def running_total(rows: DataFrame, order: Sequence[Column], value: str) -> DataF
             "grand_total": F.lit(sum(totals)),
         }
     ).drop("_range")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str, store: Store = as_table) -> DataFrame:
+    """Add the column ``name``, which counts all rows from 1 in ``order``, without gaps.
+
+    Each task of a sort counts its own rows. Only one count per task leaves the cluster.
+    """
+    # The upper bits of this id are the task, and the lower 33 count its rows.
+    ordered = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task = F.shiftright(name, 33).cast("int")
+    counts = dict(ordered.groupBy(task).count().collect())
+    before = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
+    firsts = F.expr(f"array({', '.join(f'{n + 1}L' for n in before)})")
+    return ordered.withColumn(name, firsts[task] + F.col(name) % 2**33)

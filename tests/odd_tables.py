@@ -131,6 +131,8 @@ def write_odd_tables(folder: Path, size: int = 600, seed: int = 7) -> str:
         write_table(folder, entity.table, entity.curated_types, rows)
     write_table(folder, TRANSACTIONS.table, TRANSACTIONS.curated_types, transactions)
     write_table(folder, "dwh_transacciones", TRANSACTIONS.curated_types, stored)
+    by_hand = [(2**33 + n, "Ñandú", "Y", "mano@x.co", "0", RUNS[n % 6]) for n in range(38, size // 10)]
+    write_table(folder, "dwh_clientes", CUSTOMERS.curated_types, with_copies(customers[::2]) + by_hand)
 
     extracts = {
         CUSTOMERS: [

@@ -1,14 +1,11 @@
-"""Undoing doubled runs and erasing former customers. Names and contacts are made up."""
+"""Undoing doubled runs. Names and contacts are made up."""
 
 from datetime import date
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from meterlake.jobs.maintenance import RunRepair, erase_former_customers, undo_doubled_runs
-from meterlake.schema import CUSTOMERS, DAY_PARTITIONS, TRANSACTIONS
-from meterlake.sources.files import Folder
+from meterlake.jobs.maintenance import RunRepair, undo_doubled_runs
+from meterlake.schema import DAY_PARTITIONS, TRANSACTIONS
 from meterlake.sources.tables import Table
 from tests.support import NAN, Stop, assert_rows, curated, data_files, stop_at
 
@@ -38,28 +35,7 @@ def test_only_runs_that_were_appended_again_are_divided(spark, lake):
     assert undo_doubled_runs(lake) == []
     assert data_files(f"{table.path}/year=2024/month=09/day=27") == untouched
     lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, healthy))
-    with stop_at(Folder, "move_folder"), pytest.raises(Stop):
+    with stop_at(Table, "_copy_in"), pytest.raises(Stop):
         undo_doubled_runs(lake)
     undo_doubled_runs(lake)
     assert_rows(rows_in(lake, TRANSACTIONS), [*once, *healthy, sale(1, 2)])
-
-
-@pytest.mark.parametrize("stopped", [False, True])
-def test_former_customers_leave_no_trace_and_keep_their_amounts(spark, lake, stopped):
-    customers = [customer(1, 0), customer(1, 1), customer(2, 1), customer(4, 2)]
-    sales = [sale(1, 0, "privado"), sale(3, 0, "privado"), sale(None, 0), sale(4, 1), sale(2, 2)]
-    lake.import_runs(CUSTOMERS, curated(spark, CUSTOMERS, customers))
-    table = lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, sales))
-    untouched = data_files(f"{table.path}/year=2024/month=09/day=27")
-    if stopped:
-        with stop_at(Table, "_clear"), pytest.raises(Stop):
-            erase_former_customers(spark, lake.database, date(2024, 10, 1))
-    assert erase_former_customers(spark, lake.database, date(2024, 10, 1)) == (1 if stopped else 2)
-    assert erase_former_customers(spark, lake.database, date(2024, 10, 1)) == 0
-    assert_rows(rows_in(lake, CUSTOMERS), customers[2:])
-    assert_rows(rows_in(lake, TRANSACTIONS), [sale(None, 0, None)] * 2 + sales[2:])
-    assert spark.sql(f"SHOW PARTITIONS {lake.curated(CUSTOMERS).full_name}").count() == 2
-    assert data_files(f"{table.path}/year=2024/month=09/day=27") == untouched
-    files = Path(lake.root).rglob("part-*.parquet")
-    on_disk = str([pq.ParquetFile(path).read().to_pydict() for path in files])
-    assert "privado" not in on_disk and "Nombre 1" not in on_disk and "Nombre 2" in on_disk
