@@ -24,9 +24,12 @@ from meterlake.schema import ddl
 from meterlake.sources.scratch import as_table
 
 # A word is judged by itself and by its first letters, so that unseen forms of an insult count.
-_STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
-_IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
-_QUOTES = "¡¿«»“”‘’„…–—\xa0"
+_STEM_LENGTHS = (4, 5, 6, 7, 8, None)
+_IN_WORD = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_LETTER = r"[\pL\pM\pN]"
+# Scripts that are written without spaces between words.
+_UNSPACED = r"^[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SLICE_BYTES = 2 << 20
 _NEUTRAL_SCORE = -0.05
 _PRIOR_COUNT = 4.0
 # Log-odds count only as far as they exceed this many standard errors.
@@ -64,11 +67,42 @@ def maximal_segments(places: Sequence[int], scores: Sequence[float], gap_score:
     return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
+def split_words(texts: Texts) -> Words:
+    """The runs of letters and digits of any script.
+
+    In an unspaced script a word begins at every letter, and takes the next one along.
+    """
+    inside, begins = _IN_WORD[texts.data], texts.first_bytes()
+    unspaced, wide = np.zeros(len(inside) + 1, bool), np.flatnonzero(texts.data > 0x7F)
+    is_lead = texts.data[wide] >= 0xC0
+    characters = pc.dictionary_encode(Texts(texts.data[wide], np.array([0, len(wide)])).cut(is_lead)[0])
+    codes = characters.indices.to_numpy()[np.cumsum(is_lead) - 1]
+    matches = (pc.match_substring_regex(characters.dictionary, kind) for kind in (_LETTER, _UNSPACED))
+    is_letter, is_unspaced = (np.asarray(match)[codes] for match in matches)
+    inside[wide], unspaced[wide] = is_letter, is_letter & is_unspaced
+    begins[1:] |= (inside[1:] != inside[:-1]) | (unspaced[1:-1] != unspaced[:-2])
+    begins[wide[is_lead & is_unspaced]] = True
+
+    pieces, bounds = texts.cut(begins)[0], np.append(np.flatnonzero(begins), len(inside))
+    chosen = np.flatnonzero(inside[bounds[:-1]])
+    words, starts, ends = pieces.take(chosen), bounds[chosen], bounds[chosen + 1]
+    paired = unspaced[starts] & unspaced[ends]
+    if paired.any():
+        paired &= ~np.isin(ends, texts.offsets)
+        seconds, nothing = pieces.take(pa.array(chosen + paired, mask=~paired)), pa.scalar("", words.type)
+        words = pc.binary_join_element_wise(words, seconds, nothing, null_handling="skip")
+        ends = bounds[chosen + 1 + paired]
+    coded, offsets = pc.dictionary_encode(words), np.searchsorted(starts, texts.offsets)
+    return Words(coded.dictionary, coded.indices.to_numpy(), starts, ends, offsets)
+
+
 def _stems(words: Words) -> pa.Array:
     """The stems of the distinct words, one block for each length. A space marks a word's end."""
-    plain = pc.utf8_trim(pc.utf8_lower(words.distinct), _QUOTES).cast(pa.string())
-    marked = pc.binary_join_element_wise(plain, "", " ")
-    return pa.concat_arrays([pc.utf8_slice_codeunits(marked, 0, length) for length in _STEM_LENGTHS])
+    marked = pc.binary_join_element_wise(pc.utf8_lower(words.distinct).cast(pa.string()), "", " ")
+    stems = [pc.utf8_slice_codeunits(marked, 0, length) if length else marked for length in _STEM_LENGTHS]
+    is_unspaced = pc.match_substring_regex(marked, _UNSPACED)
+    stems[0] = pc.if_else(is_unspaced, pc.utf8_slice_codeunits(marked, 0, 1), stems[0])
+    return pa.concat_arrays(stems)
 
 
 def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +112,9 @@ def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         columns = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-        for texts in Texts.of(batch["text"]).slices():
+        for texts in Texts.of(batch["text"]).slices(_SLICE_BYTES):
             own, columns = columns[: len(texts)], columns[len(texts) :]
-            words = texts.words(_IN_WORD)
+            words = split_words(texts)
             if not (size := len(words.distinct)):
                 continue
             owners, codes = np.divmod(sorted_distinct(words.owners * size + words.codes), size)
@@ -148,11 +182,14 @@ class ToxicityModel:
         and the lowest score.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        judged = over_texts(lambda texts: shared.value.judge(texts, significance), _RESULT, F.col("text"))
-        return with_fields(docs, judged)
+
+        def judge(texts: Texts) -> pa.Array:
+            return shared.value.judge(texts, significance)
+
+        return with_fields(docs, over_texts(judge, _RESULT, F.col("text"), _SLICE_BYTES))
 
     def judge(self, texts: Texts, significance: float) -> pa.Array:
-        words = texts.words(_IN_WORD)
+        words = split_words(texts)
         segments = _segments(words, self.lexicon.word_scores(words), self.floor)
         owners = np.repeat(np.arange(len(texts)), list(map(len, segments)))
         firsts, lasts, scores = np.array([one for own in segments for one in own]).reshape(-1, 3).T
@@ -209,9 +246,9 @@ def _unseen_segments(batches: Iterable[pa.RecordBatch], lexicons: list[Lexicon])
         for fold in range(_FOLDS):
             rows = batch.filter(pc.equal(batch["fold"], fold))
             labels = rows["label"]
-            for texts in Texts.of(rows["text"]).slices():
+            for texts in Texts.of(rows["text"]).slices(_SLICE_BYTES):
                 own, labels = labels[: len(texts)], labels[len(texts) :]
-                words = texts.words(_IN_WORD)
+                words = split_words(texts)
                 word_scores = lexicons[fold].word_scores(words)
                 for floor in _FLOORS:
                     scores = [[one[2] for one in found] for found in _segments(words, word_scores, floor)]
