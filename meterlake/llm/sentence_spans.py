@@ -58,16 +58,16 @@ class Spans:
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span is ``sentences`` consecutive sentences, adjusted for very short and very long ones.
+    """A span is every run of so many consecutive ``sentences``, however short they are.
 
-    It grows until it has ``min_words``, since short sentences recur by chance. It ends early once
-    it has ``enough_words``, so that a passage of one or two long sentences is found too. A sentence
-    of more words than that counts as several, one per clause; otherwise a passage that begins inside
-    it, or lies in a text without full stops, would be missed.
+    It ends early once it has ``enough_words``, so that a passage of one or two long sentences is
+    found too. A sentence of more words than that counts as several, one per clause; otherwise a
+    passage that begins inside it, or lies in a text without full stops, would be missed. To spare
+    short sentences that recur by chance, a span can be made to grow until it has ``min_words``.
     """
 
     sentences: int = 3
-    min_words: int = 20
+    min_words: int = 0
     enough_words: int = 30
 
     def spans(self, texts: Texts) -> Spans:
@@ -168,10 +168,11 @@ def _remove_spans(texts: Texts, earlier: pa.Array, rule: SpanRule) -> list[pa.Ar
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut repeated passages out of ``text``; add ``n_sentences``, ``removed_sentences``, ``removed_chars``.
 
-    Every row stays, even if nothing is left of it. A null text stays null, and one that is shorter
-    than a span is never cut. Rows that share an id are one document and do not count as repeats of
-    each other; rows without an id are one document that comes last. A span that a third of the
-    corpus shares is reduced in each task before the shuffle, and its join is split.
+    Every row stays, even if nothing is left of it, and an empty table stays empty. A null text stays
+    null, and one that is shorter than a span is never cut. Rows that share an id are one document
+    and do not count as repeats of each other; rows without an id are one document that comes last.
+    A span that a third of the corpus shares is reduced in each task before the shuffle, and its
+    join is split.
     """
     ship_library(docs.sparkSession)
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
