@@ -7,7 +7,7 @@ reviewed findings to these rows, or use them instead, as soon as there are some.
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.llm.secret_scan import DICTIONARY
-from meterlake.sources.tables import sql_string
+from meterlake.sources.catalog import sql_string
 
 
 def _one_of(options: list[str], draw: str) -> str:
@@ -19,12 +19,16 @@ def _between(low: int, high: int) -> str:
     return f"({low} + int(pmod(xxhash64(id, 'length'), {high - low + 1})))"
 
 
-# What stands before a value.
-_KEYS = ["password=", "PASSWORD = ", 'token = "', "api_key: ", '"secret": "', "Bearer ", "db://app:", "pwd:"]
+# What stands before a value, and after it.
+_SETTINGS = ["password=", "PASSWORD = ", 'token = "', '"secret": "', "db://app:", "pwd:", "<key>", "--pass "]
+_KEYS = [*_SETTINGS, "api_key: ", "Bearer ", "and my password: ", "'pass' => '"]
 _EXAMPLES = [f"for example, {key}" for key in _KEYS]
 _DIGESTS = ["sha256: ", "commit ", "checksum=", '"id": "', "etag: ", "md5 = '", "revision "]
 _PROSE = ["", "and then ", "see the ", "it was. ", "for "]
-_FIELDS = ["name: ", "Note: ", "title=", 'class="', "date: ", "mode = ", "contact:"]
+_PHRASES = ["and here is the key: ", "it is no secret: ", "if you forget your password: "]
+_FIELDS = ["name: ", "Note: ", "title=", 'class="', "date: ", "mode = ", "contact:", "at 10:"]
+_LINKS = ["see https://example.", "(www.", "http://docs.", "at https://example.org/view?v=", "on site."]
+_AFTER = ["", "\n", '",', ".", ";", " and then some", ", as we said", " # changed", "</a>", "@host/db"]
 
 # Values, as SQL over the random strings ``hex``, ``mixed``, ``base64``, ``digits`` and three words.
 _HEX = f"left(IF(id % 5 = 0, upper(hex), hex), {_between(12, 64)})"
@@ -44,9 +48,15 @@ _PASSWORDS = [
     _RANDOM,
     "left(base64, 40)",
     f"left(mixed, {_between(8, 16)})",
+    f"left(mixed, {_between(2, 6)}) || left(digits, 1) || right(mixed, 1)",
+    f"translate(left(mixed, {_between(8, 20)}), 'aeiouAEIOU', '!#$%&(*;?@')",
     "lower(left(regexp_replace(mixed, '[0-9]', ''), 6)) || left(digits, 3)",
     "initcap(left(mixed, 6)) || '!' || left(digits, 2)",
 ]
+# Letters with as many vowels as words have.
+_LETTERS = "translate(lower(mixed), '0123456789jqxz', 'aeiouaeiouetao')"
+_PASSPHRASE = f"left({_LETTERS}, {_between(12, 36)})"
+_WORD = f"left({_LETTERS}, {_between(1, 11)})"
 _NAMES = [
     "word1 || initcap(word2) || initcap(word3)",
     "word1 || '_' || word2 || '_v' || left(digits, 1)",
@@ -56,6 +66,9 @@ _NAMES = [
     f"repeat({_one_of(['x', 'X', '0'], 'filler')}, {_between(6, 32)})",
     "word1 || '.' || word2",
     "word1 || word2",
+    "word1",
+    "initcap(word1)",
+    "left(word1, 2) || '.' || word2 || '('",
 ]
 _UUID = "regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})(.{12})', '$1-$2-$3-$4-$5')"
 _PLAIN = [
@@ -66,6 +79,15 @@ _PLAIN = [
     "word1 || '/' || word2 || '/' || left(digits, 4) || '/' || word3",
     f"lower(left(regexp_replace(mixed, '[0-9]', 'e'), {_between(6, 18)}))",
     "initcap(reverse(word1 || word2)) || left(digits, 2)",
+    f"left(digits, {_between(1, 5)})",
+    f"left(mixed, {_between(1, 8)})",
+    _WORD,
+]
+_LINKED = [
+    f"'com/' || word1 || '/d/' || {_RANDOM} || '/' || word2",
+    f"'org/' || left(digits, 4) || '/' || {_WORD} || '-' || {_PASSPHRASE}",
+    f"left(mixed, {_between(8, 44)})",
+    _UUID,
 ]
 
 _PATHS = ["", "web", "crawl/2024", "src/main.py", "config/prod.env", "deploy/settings.yml"]
@@ -77,6 +99,10 @@ _KINDS = [
     (1, _PASSWORDS, _KEYS, _PATHS + _EXAMPLE_PATHS[:1]),
     (1, [_RANDOM, _UUID, _HEX], _KEYS + _EXAMPLES, _PATHS),
     (1, [_RANDOM], _PROSE, _PATHS),
+    (1, [_PASSPHRASE], _SETTINGS, _PATHS),
+    (1, _PASSWORDS[4:], _KEYS + ["https://example.org/a?token="], _PATHS),
+    (0, _LINKED, _LINKS, _PATHS + _EXAMPLE_PATHS),
+    (0, [_WORD, "word1"], _PHRASES, _PATHS + _EXAMPLE_PATHS),
     (0, _NAMES, _KEYS + _PROSE + _FIELDS, _PATHS + _EXAMPLE_PATHS),
     (0, _PLAIN, _PROSE + _FIELDS, _PATHS + _EXAMPLE_PATHS),
     (0, [_HEX, _UUID, _RANDOM, "left(base64, 44)"], _DIGESTS, _PATHS + _EXAMPLE_PATHS),
@@ -84,7 +110,7 @@ _KINDS = [
 ]
 
 
-def starter_findings(spark: SparkSession, count: int = 4_000, first_id: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 6_000, first_id: int = 0) -> DataFrame:
     """``count`` rows of ``candidate``, ``before``, ``after``, ``path`` and ``label``; half are secrets."""
     numbers = spark.range(first_id, first_id + count, numPartitions=4)
     drawn = numbers.selectExpr("id", "sha2(string(id), 512) AS hex").selectExpr(
@@ -97,7 +123,7 @@ def starter_findings(spark: SparkSession, count: int = 4_000, first_id: int = 0)
     kinds = [
         f"WHEN {number} THEN named_struct("
         f"'candidate', elt(1 + int(pmod(xxhash64(id, 'value'), {len(values)})), {', '.join(values)}), "
-        f"'before', {_one_of(before, 'before')}, 'after', '', "
+        f"'before', {_one_of(before, 'before')}, 'after', {_one_of(_AFTER, 'after')}, "
         f"'path', {_one_of(paths, 'path')}, 'label', {label})"
         for number, (label, values, before, paths) in enumerate(_KINDS)
     ]

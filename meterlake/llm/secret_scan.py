@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +20,39 @@ from meterlake.llm.columns import bounded_sample, count_chars, free_name, let, o
 REDACTED = "[SECRET]"
 
 _TOKEN = r"[\w+/-]"
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s:,]*+(?:-----END [A-Z ]{0,20}KEY-----)?"
+_SECRET_NAME = "pass|passwd|password|passphrase|pwd|secret|token|key|credential|credentials"
+# A private key has a body of long lines; its header alone may be mentioned anywhere.
+_BREAK = r"(?:\s|\\[nr])*+"
+_PRIVATE_KEY = (
+    rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_BREAK}(?:[\w+/=]{{16,}}+|\w++-\w++: [\w,-]++))++"
+    rf"(?:{_BREAK}[\w+/=]*+{_BREAK}-----END [A-Z ]{{0,20}}KEY-----)?"
+)
+# What leads to a value: an assignment, the end of a tag, or an option on a command line.
+_ASSIGNS = r"""["']?+(?:[ \t]*+(?:=>|:=|[=:])|>)[ \t]*+"""
+_OPTION = rf"--(?=[a-z])[a-z-]++(?<={_SECRET_NAME})[ \t]++(?![=:])"
+_LEAD = rf"""^(?:{_ASSIGNS}|{_OPTION})["']?"""
+# After the name of a secret the value is taken whole: to its closing quote, or to the next white
+# space or setting, without the marks that end a sentence.
+_NAMED = (
+    rf"""(?:(?=["']?[ \t]*+[=:>])(?<=(?i:{_SECRET_NAME}))(?>{_ASSIGNS})|{_OPTION})["']?+(?!\w++://)"""
+    r"""(?:(?<=")(?:[^"\\\n]|\\.)++(?=")|(?<=')[^'\n]++(?=')"""
+    r"""|(?!=)[^\s"'<>]+?(?=[.,;:)\]]{0,3}+(?![^\s"'<>])|[;&,]\w++=\w))"""
+)
 # The password in an address such as scheme://user:password@host.
-_IN_ADDRESS = r"(?<=:)[\w!$%&*+.~-]{4,128}+(?=@\w)"
-# A value after "=" or ":", up to its last letter, digit or padding. A run of marks is given up early.
-_ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?=\W{0,3}\w)[^\s"'<>()\[\],;=/][^\s"'<>()\[\],;]{4,}[\w=}]"""
+_IN_ADDRESS = r""":(?!=)[^\s/@:"'<>]++(?=@\w)"""
+# Any other assigned value, up to its last letter or digit, unless it is itself a setting's name.
+_PLAIN = r"""[^\s"'<>()\[\],;&=:]"""
+_ASSIGNED = (
+    rf"""(?>=>|[=:])[ \t]*+["']?+(?!/|--)(?=\W{{0,3}}\w)(?!{_PLAIN}++["']?[ \t]*+[=:]){_PLAIN}*[\w}}]"""
+)
 # A long token with a digit or an inner capital, and the further parts of a signed web token.
 _LONG_TOKEN = (
     rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])){_TOKEN}++"
     r"""(?:\.[\w-]{10,}+){0,2}+(?:==?(?![^\s"']))?"""
 )
-# Most places are ruled out at once: no candidate begins inside a word or with a short plain one.
-CANDIDATE = rf"(?<![a-z])(?![a-z]{{0,3}}+ )(?:{_PRIVATE_KEY}|{_IN_ADDRESS}|{_ASSIGNED}|{_LONG_TOKEN})"
+# Most places are ruled out at once: nothing begins inside a word, a run of blanks or a run of dashes.
+_INSIDE = r"(?<=\w)\w|(?<=[ \t])[ \t]|(?<=[\w-])--[a-z]"
+CANDIDATE = rf"(?!{_INSIDE})(?:{_PRIVATE_KEY}|{_NAMED}|{_IN_ADDRESS}|{_ASSIGNED}|{_LONG_TOKEN})"
 
 # Words that are common in code, settings and placeholders, and rare in random keys.
 DICTIONARY = """
@@ -44,7 +65,9 @@ DICTIONARY = """
     system table test text the time token true type update user value version view word write your
 """.split()
 # What stands before a secret, what stands near a harmless value, and paths of made-up values.
-_KEY_WORD = r"(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|auth\w*|bearer)\W{0,6}$|://[^\s/:]+:$"
+_KEY_WORD = rf"({_SECRET_NAME}|auth|authorization|bearer)\W*$|://[^\s/:]+:$"
+_SETTING = r"""(=\s*|[>"']|\S:|--\S+\s+|(^|\n)\s*\w+:\s+)$"""
+_LINK = r"(://|www\.)\S*$|\w\.$"
 _HARMLESS_WORD = r"\b(sha\d*|md5|hash|checksum|commit|digest|etag|uuid|id|revision|integrity)\W{0,6}$"
 _EXAMPLE_WORD = r"\b(example|sample|dummy|fake|placeholder)\b(?!\.\w)"
 _EXAMPLE_PATH = r"(^|[/_.-])(tests?|fixtures?|examples?|samples?|mocks?|docs?|lock)([/_.-]|$)"
@@ -78,6 +101,9 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
         "example_path": path.rlike(_EXAMPLE_PATH),
         "settings_path": path.rlike(_SETTINGS_PATH),
         "key_word_before": before.rlike(_KEY_WORD),
+        "setting_before": before.rlike(_SETTING),
+        "link_before": before.rlike(_LINK),
+        "words_after": after.rlike(r"^,? \p{L}+ \p{L}"),
         "harmless_word_before": before.rlike(_HARMLESS_WORD),
         "example_word_near": F.concat_ws(" ", before, F.lower(after)).rlike(_EXAMPLE_WORD),
     }
@@ -103,6 +129,12 @@ class SecretForest:
 
     votes_sql: str
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> "SecretForest":
+        described = re.split(r"\n\s*Tree \d+ .*\n", model.toDebugString)[1:]
+        votes = [_tree_sql(map(str.strip, tree.splitlines())) for tree in described]
+        return cls(f"({' + '.join(votes)}) / {len(votes)}D")
+
     def score_findings(self, findings: DataFrame) -> DataFrame:
         """Add a ``score`` to rows of ``candidate``, ``before``, ``after`` and ``path``."""
         name = free_name(findings, "features")
@@ -117,7 +149,14 @@ class SecretForest:
         found, gaps, scores = (free_name(docs, stem) for stem in ("found", "gaps", "scores"))
         text, path = text_or_empty(), optional(docs, path_column)
         rows = docs.withColumn(found, F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-        rows = rows.withColumn(gaps, F.when(F.size(found) > 0, F.split(text, CANDIDATE)))
+
+        def lead(match: Column) -> Column:
+            return F.regexp_extract(match, _LEAD, 0)
+
+        # A match begins with what leads to its value, which belongs to the text before it.
+        around = F.zip_with(F.split(text, CANDIDATE), found, lambda gap, own: F.concat_ws("", gap, lead(own)))
+        values = F.transform(found, lambda match: F.substr(match, F.length(lead(match)) + 1))
+        rows = rows.withColumns({gaps: F.when(F.size(found) > 0, around), found: values})
 
         def vector(candidate: Column, at: Column) -> Column:
             before = F.concat_ws("", F.get(gaps, at - 1), F.get(found, at - 1), F.get(gaps, at))
@@ -131,7 +170,7 @@ class SecretForest:
         """One row per candidate: ``doc_id``, ``start``, ``length``, ``preview``, ``score``, ``is_secret``.
 
         ``start`` counts code points from 0, and the preview shows two characters. Null and empty
-        texts have no rows, a repeated row is reported once, and a null or missing path is empty.
+        texts and tables have no rows, a repeated row is reported once, and a missing path is empty.
         """
         rows, (found, gaps, scores) = self._scan(docs, path_column)
         each = F.transform(
@@ -154,7 +193,8 @@ class SecretForest:
     def redact(self, docs: DataFrame, threshold: float = 0.5, path_column: str = "source") -> DataFrame:
         """Replace each secret in ``text`` by a marker.
 
-        Every row stays, and so does every other character; a null text stays null.
+        Every row stays, and so does every other character. A null text stays null, and an empty
+        table empty.
         """
         rows, (found, gaps, scores) = self._scan(docs, path_column)
         shown = F.zip_with(found, scores, lambda own, vote: F.when(vote < threshold, own).otherwise(REDACTED))
@@ -179,8 +219,6 @@ def train_secret_forest(
         if examples.isEmpty():
             return SecretForest("1D")
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
-        described = re.split(r"\n\s*Tree \d+ .*\n", learner.fit(examples).toDebugString)[1:]
+        return SecretForest.of(learner.fit(examples))
     finally:
         examples.unpersist()
-    votes = [_tree_sql(map(str.strip, tree.splitlines())) for tree in described]
-    return SecretForest(f"({' + '.join(votes)}) / {len(votes)}D")
