@@ -5,9 +5,9 @@ rejections per second, and a document meets no further rule once one has rejecte
 changes the time taken and the rule that gets the credit, never the verdict.
 """
 
-import time
+import timeit
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ MAX_REPEATED_PERCENT = 50
 
 _VISIBLE = r"[^\x20\x09-\x0D]"
 _LEAST_SECONDS = 1e-3
+_TIMINGS = 2
 
 
 def worded_lines(text: Column) -> Column:
@@ -126,6 +127,10 @@ def style_rules(counted: Measures) -> list[Rule]:
     ]
 
 
+def usual_rules(counted: Measures) -> list[Rule]:
+    return [*base_rules(counted), *style_rules(counted)]
+
+
 @dataclass(frozen=True)
 class Step:
     """A rule with its measured cost, and the share of the sample that it is the first to reject."""
@@ -136,9 +141,9 @@ class Step:
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:
-    started = time.perf_counter()
-    sample.select(condition).write.format("noop").mode("overwrite").save()
-    return time.perf_counter() - started
+    """The least of a few timings, since the first includes compiling the condition."""
+    writer = sample.select(condition).write.format("noop").mode("overwrite")
+    return min(timeit.repeat(writer.save, repeat=_TIMINGS, number=1))
 
 
 def order_rules(rules: Sequence[Rule], seconds: Sequence[float], outcomes: dict[tuple, int]) -> list[Step]:
@@ -178,14 +183,26 @@ def first_rejection(steps: Sequence[Step]) -> Column:
     return F.coalesce(*rejections, F.lit(None).cast("string"))
 
 
+def _judged(docs: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    judged = docs.withColumn("rejected_by", first_rejection(steps))
+    return judged.withColumn("kept", F.col("rejected_by").isNull())
+
+
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add ``rejected_by`` and ``kept``, by default under the base and style rules.
 
-    Every row is judged on its own, so repeated rows get the same verdict. A null or empty text is
-    too short.
+    Every row is judged on its own, so repeated rows get the same verdict and an empty table stays
+    empty. A null or empty text is too short.
     """
-    if rules is None:
-        rules = [*base_rules(Measures.of_text()), *style_rules(Measures.of_text())]
-    steps = plan_cascade(sample_of(docs), rules)
-    judged = docs.withColumn("rejected_by", first_rejection(steps))
-    return judged.withColumn("kept", F.col("rejected_by").isNull())
+    rules = usual_rules(Measures.of_text()) if rules is None else rules
+    return _judged(docs, plan_cascade(sample_of(docs), rules))
+
+
+def measure_and_apply_rules(docs: DataFrame) -> DataFrame:
+    """Like ``apply_rules``, with every measure of every row as well.
+
+    The rules are ordered by what they cost on the text, and then read the measures already taken.
+    """
+    steps = plan_cascade(sample_of(docs), usual_rules(Measures.of_text()))
+    on_columns = {rule.name: rule for rule in usual_rules(Measures.of_columns())}
+    return _judged(with_measures(docs), [replace(step, rule=on_columns[step.rule.name]) for step in steps])

@@ -100,17 +100,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, whether it fails a base rule, and the verdict of the whole cascade."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    counted = quality_rules.Measures.of_columns()
-    base = quality_rules.base_rules(counted)
-    sample = quality_rules.with_measures(quality_rules.sample_of(docs))
-    steps = quality_rules.plan_cascade(sample, [*base, *quality_rules.style_rules(counted)])
-    verdicts = {
-        "base_failed": reduce(or_, (rule.rejects for rule in base)),
-        "kept": quality_rules.first_rejection(steps).isNull(),
-    }
-    return quality_rules.with_measures(docs).withColumns(verdicts).drop("text")
+    """Each document's measures, whether it fails a base rule, and the cascade's rule that rejects it."""
+    judged = quality_rules.measure_and_apply_rules(read_documents(spark, data_dir).select("doc_id", "text"))
+    base = quality_rules.base_rules(quality_rules.Measures.of_columns())
+    return judged.withColumn("base_failed", reduce(or_, (rule.rejects for rule in base))).drop("text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
