@@ -9,6 +9,7 @@ substring get the same names on every level, but for their fringes, wherever the
 A fingerprint is the name of the whole text followed by the least names of its phrases.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,8 +24,10 @@ from meterlake.llm.columns import let
 SKETCH_SIZE = 128
 MIN_PHRASE_BYTES = 6
 
-# Slices this small keep a level's arrays in the processor's cache.
+# Slices this small keep a level's arrays in the processor's cache. A longer text is parsed in blocks.
 _SLICE_BYTES = 96 << 10
+# A phrase is cut alike whatever lies more than so many phrases away.
+_MARGIN = 6
 _BASE = 0x9E3779B97F4A7C15
 _SHIFT = np.uint64(32)
 
@@ -107,7 +110,54 @@ def parse(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             return
 
 
+class _Level:
+    """One level of the parse of a long text, whose symbols arrive a block at a time.
+
+    The phrases near a block's end wait for the next block, and a few more are parsed again with
+    them, so that all are cut and named as in one parse of the whole.
+    """
+
+    def __init__(self):
+        self.names, self.positions, self.counts = np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int)
+        self.done = 0
+
+    def feed(self, names: np.ndarray, positions: np.ndarray, end: int | None) -> tuple[np.ndarray, ...]:
+        """The phrases that are now certain, and their bounds. With the text's ``end``, all are."""
+        counts = np.append(self.counts, np.ones(len(names), int))
+        names, positions = np.append(self.names, names), np.append(self.positions, positions)
+        runs = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        names, positions, counts = names[runs], positions[runs], np.add.reduceat(counts, runs)
+        folded = np.where(counts > 1, _scramble(names + counts.astype(np.uint64)), names)
+        starts = _phrase_starts(folded, np.zeros(1, int))
+        bounds = np.append(positions[starts], end or 0)
+        first = np.searchsorted(bounds[:-1], self.done)
+        last = len(starts) if end else max(first, len(starts) - _MARGIN)
+        kept, self.done = starts[max(0, last - _MARGIN)], bounds[last]
+        self.names, self.positions, self.counts = names[kept:], positions[kept:], counts[kept:]
+        return _name_phrases(folded, starts)[first:last], bounds[first : last + 1]
+
+
+def _printed(root: int, least: np.ndarray) -> str:
+    return f"{root:016x}:{least.astype('>u4').tobytes().hex('-', 4)}"
+
+
+def fingerprint_in_blocks(text: np.ndarray, sketch_size: int, min_phrase_bytes: int, block_bytes: int) -> str:
+    """The fingerprint of a text's bytes, in memory that does not grow with their number."""
+    levels, least = defaultdict(_Level), np.empty(0, np.uint64)
+    for start in range(0, len(text), block_bytes):
+        block, depth = text[start : start + block_bytes], 0
+        names, bounds = _BYTE_NAMES.take(block), start + np.arange(len(block) + 1)
+        end = len(text) if bounds[-1] == len(text) else None
+        while len(names) and bounds[1] - bounds[0] < len(text):
+            (names, bounds), depth = levels[depth].feed(names, bounds[:-1], end), depth + 1
+            long = names[np.diff(bounds) >= min_phrase_bytes]
+            least = sorted_distinct(np.append(least, long >> _SHIFT))[:sketch_size]
+    return _printed(int(names[0]), sorted_distinct(np.append(least, names >> _SHIFT))[:sketch_size])
+
+
 def _fingerprints(texts: Texts, sketch_size: int, min_phrase_bytes: int) -> pa.Array:
+    if len(texts.data) > _SLICE_BYTES:
+        return pa.array([fingerprint_in_blocks(texts.data, sketch_size, min_phrase_bytes, _SLICE_BYTES)])
     roots, keys = np.zeros(len(texts), np.uint64), []
 
     def note(owners: np.ndarray, names: np.ndarray) -> None:
@@ -121,9 +171,8 @@ def _fingerprints(texts: Texts, sketch_size: int, min_phrase_bytes: int) -> pa.A
     note(np.arange(len(texts)), roots)
     distinct = sorted_distinct(np.concatenate(keys))
     bounds = np.searchsorted(distinct >> _SHIFT, np.arange(len(texts) + 1, dtype=np.uint64)).tolist()
-    least = distinct.astype(">u4")
     return pa.array(
-        f"{root:016x}:{least[start : min(end, start + sketch_size)].tobytes().hex('-', 4)}"
+        _printed(root, distinct[start : min(end, start + sketch_size)])
         for root, start, end in zip(roots.tolist(), bounds, bounds[1:])
     )
 
@@ -177,5 +226,8 @@ def likeness(left: Column, right: Column, sketch_size: int = SKETCH_SIZE) -> Col
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add each row's ``fingerprint``, which depends on its text alone. Nothing is shuffled."""
+    """Add each row's ``fingerprint``, which depends on its text alone.
+
+    Nothing is shuffled; repeated rows stay repeated, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
