@@ -182,8 +182,8 @@ class BytePairCodec:
     def encode_documents(self, docs: DataFrame) -> DataFrame:
         """Add each row's ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to its text.
 
-        Rows leave a task a slice at a time, and nothing is shuffled. Repeated rows stay, and a null
-        or empty text has no tokens.
+        Rows leave a task a slice at a time, and nothing is shuffled. Repeated rows stay, a null or
+        empty text has no tokens, and an empty table stays empty.
         """
         ranks, rows = self._ranks, docs.drop(*_ENCODED).withColumn("text", F.make_valid_utf8("text"))
         place = [name.lower() for name in rows.columns].index("text")
@@ -197,4 +197,7 @@ class BytePairCodec:
                     added = [ids, ids.value_lengths().cast(pa.int64()), same]
                     yield pa.record_batch([*own.columns, *added], [*own.schema.names, *_ENCODED])
 
-        return rows.mapInArrow(encode_batches, StructType([*rows.schema, *StructType.fromDDL(ddl(_ENCODED))]))
+        # The columns pass under their positions, since mapInArrow would take a dot in a name for a field.
+        plain = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
+        schema = StructType([*plain.schema, *StructType.fromDDL(ddl(_ENCODED))])
+        return plain.mapInArrow(encode_batches, schema).toDF(*rows.columns, *_ENCODED)

@@ -12,6 +12,7 @@ DOCUMENT_TYPES = dict(doc_id="bigint", text="string", lang="string", source="str
 LABEL_TYPES = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 # Names that the operators use for their results and their working columns.
 CLASHING = "fingerprint score size key count x _fields _found _place _owner _row _score".split()
+CLASHING += ["meta.url", "_lookup__owner"]
 
 _SYLLABLES = "ba ke di lo mu na re si to vu ña çe or an el".split()
 
@@ -63,11 +64,11 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     """The odd texts, a repeated row, a row of nulls, and further columns with clashing names."""
     rows = document_rows(ODD_TEXTS)
     docs = frame(spark, DOCUMENT_TYPES, [*rows, rows[5], (None,) * len(DOCUMENT_TYPES)])
-    return docs.selectExpr("*", *(f"'own' AS {name}" for name in CLASHING))
+    return docs.selectExpr("*", *(f"'own' AS `{name}`" for name in CLASHING))
 
 
 def assert_own_columns_kept(result: DataFrame, *replaced: str) -> None:
-    kept = [name for name in CLASHING if name not in replaced]
+    kept = [f"`{name}`" for name in CLASHING if name not in replaced]
     assert len(result.columns) == len(set(result.columns))
     assert [tuple(row) for row in result.select(*kept).distinct().collect()] == [("own",) * len(kept)]
 
