@@ -1,9 +1,10 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
-One classifier sees what a page says: its characters and words. The other sees only what is known
-about the page: source, language, size, layout and how well it compresses. Again and again both score
-all unlabelled documents, and each is fitted anew with the cases that the other is sure of. Their
-logits are then calibrated and combined on labelled rows that they were not fitted on.
+One classifier sees what a page says: its characters, its repeats, and how common its words and
+trigrams are in good texts. The other sees only what is known about the page: source, language, size,
+layout and how well it compresses. Again and again both score all unlabelled documents, and each is
+fitted anew with the cases that the other is sure of. Their logits are then calibrated and combined
+on labelled rows that they were not fitted on.
 """
 
 import logging
@@ -15,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import Texts, over_texts, sorted_distinct
-from meterlake.llm.columns import label_sample, optional, uniform
+from meterlake.llm.columns import bounded_sample, count_chars, label_sample, optional, uniform
 from meterlake.llm.logistic import LinearModel, fit_logistic
+from meterlake.llm.wording import Wording, garbled
 from meterlake.sources.scratch import as_table
 
 log = logging.getLogger(__name__)
@@ -43,11 +46,13 @@ for _number, _kind in enumerate(_KINDS):
     _KIND_OF[list(_kind)] = _number
 _IN_WORD = _KIND_OF != _KIND_OF[ord(" ")]
 _CATEGORY_SLOTS = 16
-_WIDTHS = {"content": len(_KINDS) + 1 + 7, "metadata": 6 + 2 * _CATEGORY_SLOTS}
+_WIDTHS = {"content": len(_KINDS) + 1 + 7 + 2, "metadata": 6 + 2 * _CATEGORY_SLOTS}
 _FOLDS = 4
 # Shares are taken of this many more bytes or words than a text has, so a tiny text is not extreme.
 _SMOOTHING = 8
 _PENALTY = 0.02
+# The share of the good examples in Latin script that is shown again, garbled, as bad ones.
+_GARBLED_SHARE = 0.1
 
 
 def _content_view(texts: Texts) -> np.ndarray:
@@ -86,15 +91,16 @@ def _page_facts(texts: Texts) -> np.ndarray:
     return np.column_stack([size, size**2, width, width**2, ratio, ratio * size])
 
 
-def _describe(texts: Texts) -> pa.Array:
+def _describe(texts: Texts, wording: Wording) -> pa.Array:
     def rows(values: np.ndarray) -> pa.Array:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
         return pa.ListArray.from_arrays(offsets, values.astype(np.float32).ravel())
 
-    return pa.StructArray.from_arrays([rows(_content_view(texts)), rows(_page_facts(texts))], VIEWS)
+    content = np.hstack([_content_view(texts), wording.strangeness(texts, _SMOOTHING)])
+    return pa.StructArray.from_arrays([rows(content), rows(_page_facts(texts))], VIEWS)
 
 
-def _views(docs: DataFrame) -> Column:
+def _views(docs: DataFrame, wording: Broadcast) -> Column:
     """A struct of both views' features. Source and language are hashed into a few slots each."""
 
     def slots(name: str) -> Column:
@@ -102,7 +108,8 @@ def _views(docs: DataFrame) -> Column:
         zero = F.lit(0.0).cast("float")
         return F.array_insert(F.array_repeat(zero, _CATEGORY_SLOTS - 1), slot + 1, F.lit(0.1).cast("float"))
 
-    described = over_texts(_describe, "content array<float>, metadata array<float>", F.col("text"), 1 << 20)
+    types = "content array<float>, metadata array<float>"
+    described = over_texts(lambda texts: _describe(texts, wording.value), types, F.col("text"), 1 << 20)
     metadata = F.concat(described["metadata"], slots("source"), slots("lang"))
     return F.struct(described["content"].alias("content"), metadata.alias("metadata"))
 
@@ -115,6 +122,7 @@ def _matrix(table: pa.Table, view: str) -> np.ndarray:
 class QualityModel:
     """The two views' classifiers, the model that combines them, and each round's pseudo-label counts."""
 
+    wording: Broadcast
     views: dict[str, LinearModel]
     combiner: LinearModel
     exchanged: list[dict[str, int]]
@@ -123,9 +131,9 @@ class QualityModel:
         """The chance that a row of ``docs`` is good, from that row alone.
 
         A null text is scored as empty; a null or missing ``source`` or ``lang`` is a category like
-        any other.
+        any other. A text in a language that no good example has is taken for gibberish.
         """
-        views = _views(docs)
+        views = _views(docs, self.wording)
         logits = F.array(*(self.views[view].logit_column(views[view]) for view in VIEWS))
         return 1 / (1 + F.exp(-self.combiner.logit_column(logits)))
 
@@ -173,6 +181,10 @@ def _calibrate(labelled: pa.Table, taught: list[pa.Table]) -> LinearModel:
     return fit_logistic(unseen, labelled["label"].to_numpy())
 
 
+def _described(docs: DataFrame, wording: Broadcast, *kept: str) -> DataFrame:
+    return docs.select(*kept, _views(docs, wording).alias("views")).select(*kept, "views.*")
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -185,13 +197,23 @@ def train_quality_model(
 
     The classifiers are fitted on a sample of at most ``max_labelled`` labelled rows. In a round each
     view adds about ``pseudo_labels_per_round`` for the other, never many more than there are labels
-    and in the classes' known proportion. Without labels every score is 0.5, and everything is kept.
+    and in the classes' known proportion. Labels rarely include gibberish that looks like prose, so
+    garbled copies of some good examples are added as bad ones.
+
+    The copies of a repeated labelled row count once. Without labels or without documents every
+    score is 0.5, and everything is kept.
     """
-    sample = F.broadcast(label_sample(labels, "quality", max_labelled))
-    described = docs.select("doc_id", _views(docs).alias("views")).select("doc_id", "views.*")
-    described = as_table(described.join(sample, "doc_id", "left"))
-    labelled = described.where("label IS NOT NULL").orderBy(uniform("doc_id"), *VIEWS).limit(max_labelled)
-    labelled, pool = labelled.toArrow(), described.where("label IS NULL")
+    sample = F.broadcast(as_table(label_sample(labels, "quality", max_labelled)))
+    docs = docs.select("doc_id", "text", *(optional(docs, name).alias(name) for name in ("source", "lang")))
+    examples = as_table(docs.join(sample, "doc_id").distinct())
+    good = examples.where("label = 1")
+    wording = docs.sparkSession.sparkContext.broadcast(Wording.of(good))
+    is_latin = 2 * count_chars(F.col("text"), "a-z") > F.length("text")
+    drawn = good.where((uniform("text") < _GARBLED_SHARE) & is_latin)
+    bad = drawn.withColumns({"text": garbled(F.col("text")), "label": F.lit(0)})
+    labelled = as_table(_described(examples.union(bad), wording, "doc_id", "label"))
+    labelled = bounded_sample(labelled, max_labelled, "doc_id", *VIEWS).toArrow()
+    pool = as_table(_described(docs.join(sample, "doc_id", "left_anti"), wording, "doc_id"))
     classes = np.bincount(labelled["label"].to_numpy(), minlength=2)
     quotas = (classes * min(1.0, pseudo_labels_per_round / max(1, len(labelled)))).tolist()
     taught, exchanged = [], []
@@ -201,4 +223,4 @@ def train_quality_model(
         models = {view: _fit_view(view, labelled, taught) for view in VIEWS}
         exchanged.append({view: taught[-1]["teacher"].to_pylist().count(view) for view in VIEWS})
         log.info("Co-training round %d: pseudo-labels given %s", seed + 1, exchanged[-1])
-    return QualityModel(models, _calibrate(labelled, taught), exchanged)
+    return QualityModel(wording, models, _calibrate(labelled, taught), exchanged)

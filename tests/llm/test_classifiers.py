@@ -1,12 +1,18 @@
 """The quality and toxicity models, judged on documents whose labels they have not seen."""
 
+import random
+from itertools import batched, pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+import regex
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterlake.llm.batches import Texts
 from meterlake.llm.quality_classifier import train_quality_model
-from meterlake.llm.toxicity import ExtremeValueLaw, maximal_segments, train_toxicity_model
+from meterlake.llm.toxicity import ExtremeValueLaw, maximal_segments, split_words, train_toxicity_model
 from tests.llm.corpus import (
     LABEL_TYPES,
     assert_own_columns_kept,
@@ -54,6 +60,33 @@ def test_both_views_teach_each_other_in_every_round(quality):
     assert len(quality.exchanged) == 3 and all(min(taught.values()) > 0 for taught in quality.exchanged)
 
 
+def test_gibberish_in_the_shape_of_prose_is_rejected(spark, quality):
+    draw, good = random.Random(0), [prose(2000 + n, 100) for n in range(30)]
+    gibberish = [regex.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text) for text in good]
+    kept = [row.kept for row in sorted(quality.score(documents(spark, good + gibberish)).collect())]
+    assert kept == [True] * 30 + [False] * 30
+
+
+def test_the_rounds_teach_the_content_view_junk_that_no_label_shows(spark):
+    def page(n: int, kind: str, words_per_line: int) -> str:
+        words = prose(n, 150).split()
+        words = {"good": words, "hashes": [f"{w}#" for w in words], "capitals": map(str.upper, words)}[kind]
+        return "\n".join(map(" ".join, batched(words, words_per_line)))
+
+    # Junk mostly comes as a list of single words, and only one kind of it is labelled.
+    kinds = ["good", "hashes"] * 20 + ["good", "capitals"] * 100
+    docs = documents(spark, [page(n, kind, 50 if kind == "good" else 1) for n, kind in enumerate(kinds)])
+    labels = frame(spark, LABEL_TYPES, [(n, 1 - n % 2, 0) for n in range(40)])
+    unseen = documents(spark, [page(500 + n, kind, 50) for n, kind in enumerate(kinds[-40:])])
+
+    def error(rounds: int) -> float:
+        scored = train_quality_model(docs, labels, rounds).score(unseen).collect()
+        return np.mean([abs(row.quality_score - (1 - row.doc_id % 2)) for row in scored])
+
+    without, with_rounds = error(0), error(3)
+    assert with_rounds < without / 2, (without, with_rounds)
+
+
 def test_toxicity_is_told_for_unlabelled_documents(docs, toxicity):
     rows = sorted(toxicity.score(docs).collect())[KNOWN:]
     assert np.mean([(row.score >= 0.5) == LABELS[row.doc_id][2] for row in rows]) >= 0.98
@@ -67,6 +100,51 @@ def test_each_toxic_passage_of_a_long_text_is_located(spark, toxicity):
     assert toxic.score > 0.9 and clean.score < 0.1 and clean.passages == []
 
 
+def test_insults_count_whatever_separates_them(spark, toxicity):
+    texts = [mark.join(["bake"] * 20 + ["grobnik", "zarfhead"] * 4) for mark in " \xa0，—\u200b🙂"]
+    (score,) = {row.score for row in toxicity.score(documents(spark, texts)).collect()}
+    assert score > 0.9
+
+
+def test_an_unspaced_script_is_read_to_its_end(spark):
+    draw, insult = random.Random(0), "鼎鼐"
+
+    def text(toxic: bool) -> str:
+        letters = "".join(chr(0x4E00 + draw.randrange(300)) for _ in range(400))
+        return letters + insult.join(letters[:5]) * toxic
+
+    docs = documents(spark, [text(n % 3 == 0) for n in range(300)])
+    labels = frame(spark, LABEL_TYPES, [(n, 1, int(n % 3 == 0)) for n in range(240)])
+    rows = sorted(train_toxicity_model(docs, labels).score(docs).collect())[240:]
+    assert [row.score >= 0.5 for row in rows] == [row.doc_id % 3 == 0 for row in rows]
+    assert all(passage.start >= 400 for row in rows for passage in row.passages)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aZ7é\u0301я _\xa0—。，日本のก🙂", max_size=30), min_size=1, max_size=4))
+def test_words_are_those_of_a_plain_pattern(texts):
+    unspaced = r"[\p{Han}\p{Hiragana}\p{Thai}]"
+    pattern = rf"(?=({unspaced}{{1,2}})).|((?:(?!{unspaced})[\pL\pM\pN])+)"
+    words = split_words(Texts.of(pa.array(texts)))
+    found = words.distinct.take(words.codes).to_pylist()
+    assert [found[a:b] for a, b in pairwise(words.offsets)] == [
+        list(map("".join, regex.findall(pattern, text))) for text in texts
+    ]
+    assert ["".join(texts).encode()[a:b].decode() for a, b in zip(words.starts, words.ends)] == found
+
+
+def test_a_score_follows_from_the_lexicon_as_plain_arithmetic_has_it(spark, toxicity):
+    lexicon, law = dict(zip(toxicity.lexicon.stems.to_pylist(), toxicity.lexicon.scores)), toxicity.law
+    for row in toxicity.score(documents(spark, [text[:500] for text in TEXTS[KNOWN : KNOWN + 60]])).collect():
+        words = regex.findall(r"[\pL\pN]+", row.text.lower())
+        best = [max(lexicon.get(f"{word} "[:n], 0) for n in (4, 5, 6, 7, 8, None)) for word in words]
+        segments = plain_segments([score if score > toxicity.floor else -0.05 for score in best])
+        expected = [law.rate * len(words) * np.exp(-law.decay * score) for _, _, score in segments]
+        evidence = np.log1p(-np.log(-np.expm1(-np.array(expected))).sum())
+        logit = toxicity.calibration.bias + toxicity.calibration.weights[0] * evidence
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def plain_segments(scores: list[int], start: int = 0) -> list[tuple]:
     """The best and shortest segment, then the same to its left and its right."""
     spans = [(sum(scores[a : b + 1]), a - b, a, b) for a in range(len(scores)) for b in range(a, len(scores))]
