@@ -192,7 +192,8 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to, per row.
 
     Texts without words share the fingerprint 0, and so a group. Repeated rows stay repeated. A row
-    without an id links like any other but names no group. Exact copies cost one index entry.
+    without an id links like any other but names no group. Exact copies cost one index entry, and
+    an empty table gives no rows.
     """
     prints = as_table(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     groups = _groups(prints, max_distance, bucket_size)
@@ -202,17 +203,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The document with the least id of each group, once. Rows without an id all stay.
 
-    An id that stands with several texts stays once for each group that it leads. Copies are never
-    gathered: rows meet by id and text, and each task sends only one of its repeats of a row.
+    An id that stands with several texts stays once for each group that it leads. What goes is
+    decided on ids and hashes, and the texts only meet the list of those. Just a kept row that is
+    repeated is sorted, and each task sends only one of its repeats. An empty table stays empty.
     """
     digest, place = free_name(docs, "digest"), free_name(docs, "place")
-    hashed = docs.withColumn(digest, F.xxhash64("text"))
+    hashed, identity = docs.withColumn(digest, F.xxhash64("text")), ["doc_id", digest]
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    prints = as_table(hashed.select("doc_id", digest, fingerprint))
+    prints = as_table(hashed.select(*identity, fingerprint).groupBy(*identity, "fingerprint").count())
     groups = _groups(prints, max_distance, _BUCKET_SIZE).withColumnRenamed("component_id", "doc_id")
-    leading = prints.distinct().join(groups, ["doc_id", "fingerprint"])
-    chosen = as_table(leading.groupBy("component", "doc_id").agg(F.min(digest).alias(digest)))
-    repeat_number = F.row_number().over(Window.partitionBy("doc_id", digest).orderBy(digest))
-    named = hashed.where("doc_id IS NOT NULL").withColumn(place, repeat_number)
-    kept = named.where(F.col(place) == 1).join(chosen, ["doc_id", digest], "left_semi")
-    return docs.where("doc_id IS NULL").unionByName(kept.drop(digest, place))
+    leading = prints.join(groups, ["doc_id", "fingerprint"]).groupBy("component", "doc_id")
+    chosen = leading.agg(F.min(digest).alias(digest))
+    judged = prints.where("doc_id IS NOT NULL").join(chosen, identity, "left")
+    surplus = as_table(judged.where("component IS NULL OR count > 1").select(*identity, "component"))
+    kept, repeated = look_up(hashed, surplus, identity, "left_anti"), surplus.where("component IS NOT NULL")
+    if not repeated.isEmpty():
+        repeat_number = F.row_number().over(Window.partitionBy(identity).orderBy(digest))
+        repeats = look_up(hashed, repeated, identity, "left_semi").withColumn(place, repeat_number)
+        kept = kept.union(repeats.where(F.col(place) == 1).drop(place))
+    return kept.drop(digest)
