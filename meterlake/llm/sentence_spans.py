@@ -60,15 +60,17 @@ class Spans:
 class SpanRule:
     """A span is every run of so many consecutive ``sentences``, however short they are.
 
-    It ends early once it has ``enough_words``, so that a passage of one or two long sentences is
-    found too. A sentence of more words than that counts as several, one per clause; otherwise a
-    passage that begins inside it, or lies in a text without full stops, would be missed. To spare
-    short sentences that recur by chance, a span can be made to grow until it has ``min_words``.
+    A passage of fewer, longer sentences is found too: a span ends one sentence early once it has
+    ``early_words``, and after any sentence once it has ``enough_words``. A sentence of more words
+    than that counts as several, one per clause; otherwise a passage that begins inside it, or lies
+    in a text without full stops, would be missed. To spare short sentences that recur by chance, a
+    span can be made to grow until it has ``min_words``.
     """
 
-    sentences: int = 3
+    sentences: int = 4
     min_words: int = 0
     enough_words: int = 30
+    early_words: int = 20
 
     def spans(self, texts: Texts) -> Spans:
         """The shortest span from each sentence, and the shortest up to each.
@@ -101,8 +103,13 @@ class SpanRule:
     def _ranges(self, before: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each span's text, first sentence and end, from the words ``before`` each sentence."""
         numbers = np.arange(len(before))
-        usual = np.maximum(numbers + self.sentences, np.searchsorted(before, before + self.min_words))
-        ends = np.minimum(usual, np.searchsorted(before, before + self.enough_words))
+
+        def reaching(sentences: int, words: int) -> np.ndarray:
+            with_words = np.searchsorted(before, before + max(words, self.min_words))
+            return np.maximum(numbers + sentences, with_words)
+
+        sizes = (self.sentences, 0), (self.sentences - 1, self.early_words), (1, self.enough_words)
+        ends = np.min([reaching(*size) for size in sizes], axis=0)
         owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         # No later sentence begins a span that stops before the next one's end, so those begin here.
         beyond = np.minimum(np.maximum(ends[1:], ends[:-1] + 1), offsets[owners + 1] + 1)
