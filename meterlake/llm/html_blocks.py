@@ -116,7 +116,9 @@ class Page:
         if tag in _VOID or tag in ("html", "body") or (tag in _UNSEEN and attributes.endswith("/")):
             return
         if tag in _BLOCKS:
-            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+            # A heading's id only repeats its words.
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = " ".join(values[name] for name in naming if name in values)
             self.elements.append(element := Element(element, tag, names))
         elif not (hides or self._counts[tag] or (tag == "a" and "href" in values)):
             return

@@ -67,7 +67,9 @@ class TagPath:
 
 
 def _is_furniture(element: Element, page: Page, in_article: bool) -> bool:
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
+    is_header = not {"header", "site-header"}.isdisjoint([element.tag, *element.names.split()])
+    heads_text = in_article or (element.parent.parent and "p" in element.parent.child_tags)
+    if element.tag in _FURNITURE_TAGS or (is_header and not heads_text):
         return True
     # What holds the headline and most of the text is the page's frame, whatever it is called.
     if element.has_headline and 2 * element.chars > page.elements[0].chars:

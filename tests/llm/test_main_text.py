@@ -138,8 +138,10 @@ def test_markup_is_read_as_a_browser_shows_it(html, blocks):
         ("<h1><a href=/self>Title</a></h1><div class=x><p>Some text.</div>", "Title\nSome text."),
         ("<div><div>One, two, three. Four.</div><div>Five</div></div>", "One, two, three. Four.\nFive"),
         ("<div class=a>首页</div><div class=b><p>今天，天气很好。我们去公园。<p>好</div>", "今天，天气很好。我们去公园。\n好"),
+        ("<div id=header><h1>Site</h1></div><div><header>Own</header><p>Text.</div>", "Own\nText."),
+        ("<p>Some text.<h2 id=related-work>Related work</h2>", "Some text.\nRelated work"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_pages_with_little_or_no_content(html, text):
     assert main_text(html) == text
