@@ -37,6 +37,9 @@ LOAD = "lake_load"
 
 # The values of a table's partition columns, in their order and as text.
 Partition = tuple[str, ...]
+# How Spark names the folder of a null, and the characters that it escapes in other names.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 # Each task moves its own files into place. That is safe where a failed job's folder is thrown away.
 _TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
@@ -406,15 +409,16 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).partitionBy(*self._levels)
 
-    def _equalities(self, partition: Partition) -> list[str]:
-        pairs = zip(self.partitioning, partition, strict=True)
-        return [f"{quoted(name)} = {sql_string(value)}" for name, value in pairs]
+    def _equalities(self, partition: Partition, is_null: str = "IS NULL") -> list[str]:
+        tests = (is_null if value == _NULL_VALUE else f"= {sql_string(value)}" for value in partition)
+        return [f"{quoted(name)} {test}" for name, test in zip(self.partitioning, tests, strict=True)]
 
     def _spec(self, partition: Partition) -> str:
-        return f"PARTITION ({', '.join(self._equalities(partition))})"
+        return f"PARTITION ({', '.join(self._equalities(partition, '= NULL'))})"
 
     def _subfolder(self, partition: Partition) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.partitioning, partition, strict=True))
+        values = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in partition)
+        return "/".join(f"{name}={value}" for name, value in zip(self.partitioning, values, strict=True))
 
     def _stored_types(self) -> dict[str, str]:
         """The columns of what the folder holds; empty if it holds no table."""

@@ -188,6 +188,13 @@ def test_an_append_that_stops_anywhere_happens_once(table, rows, move):
     assert_rows(table.read(), OLD + NEW)
 
 
+def test_null_and_awkward_partition_values_are_replaced_like_any_other(lake, rows):
+    table, values = lake.table("t", {"month": "string"}), [None, "a/b: 100% 'ñ'"]
+    table.save(rows([(1, value) for value in values]))
+    table.replace_partitions(rows([(2, value) for value in values]), table.partitions())
+    assert_rows(table.read(), [(2, value) for value in values])
+
+
 def test_a_rewrite_moves_rows_between_partitions(table):
     moved = table.read().withColumn("month", F.when(F.col("id") == 1, "02").otherwise("03"))
     table.rewrite_partitions(moved, [("01",), ("02",), ("03",)])
