@@ -192,7 +192,10 @@ def undo_doubled(spark: SparkSession, args: Namespace) -> None:
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the personal data of the customers that no run has named since the cutoff."""
     warehouse = _warehouse(spark, args) if args.warehouse else None
-    print(erasure.erase_former_customers(spark, _database(spark, args), args.cutoff, warehouse))
+    archived = args.archive_database or retention.usual_archive(args.database)
+    if args.archive:
+        Lake(spark, archived, args.archive).open()
+    print(erasure.erase_former_customers(spark, _database(spark, args), args.cutoff, warehouse, archived))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -352,6 +355,8 @@ def build_parser() -> ArgumentParser:
     options = command(erase)
     _lake_options(options, required=False)
     _warehouse_options(options, required=False)
+    options.add_argument("--archive", help="root folder of the archive, if the catalog does not know it")
+    options.add_argument("--archive-database", help="its database; by default <database>_archivo")
     options.add_argument("--cutoff", type=date.fromisoformat, required=True)
 
     options = command(archive)

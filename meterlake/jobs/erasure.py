@@ -1,4 +1,4 @@
-"""Erasing former customers from the lake, from the tables derived from it and from the warehouse.
+"""Erasing former customers from the lake, its archive, the tables derived from it and the warehouse.
 
 A customer's own rows go. Their transactions lose the customer and the comment, but keep their
 amounts and energy for the books. Each table changes in one step, and only where it must.
@@ -8,12 +8,15 @@ every customer that some table still holds, and no list of them has to outlive t
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.jobs.current_state import DERIVED_TABLES, derived_table
+from meterlake.jobs.retention import usual_archive
 from meterlake.operators.joins import look_up
 from meterlake.plans.star import CUSTOMER_DIMENSION, FACTS, FACTS_WITHOUT_ID, UNKNOWN_MEMBER
 from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS
@@ -31,9 +34,9 @@ class ErasureIncomplete(RuntimeError):
     """Rows that an earlier, stopped job left behind still hold former customers."""
 
 
-def former_customers(customers: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
-    """The ids that either table has, but neither in a run from ``cutoff`` on."""
-    seen = customers.select(_KEY, RUN_DATE).union(transactions.select(_KEY, RUN_DATE))
+def former_customers(tables: Iterable[DataFrame], cutoff: date) -> DataFrame:
+    """The ids that one of the tables has, but none in a run from ``cutoff`` on."""
+    seen = reduce(DataFrame.union, (rows.select(_KEY, RUN_DATE) for rows in tables))
     last_seen = seen.dropna(subset=_KEY).groupBy(_KEY).agg(F.max(RUN_DATE).alias(RUN_DATE))
     return last_seen.where(F.col(RUN_DATE) < cutoff).select(_KEY)
 
@@ -94,12 +97,16 @@ def _erase_warehouse(warehouse: Warehouse, former: DataFrame, store: Store) -> d
 
 
 def erase_former_customers(
-    spark: SparkSession, database: str, cutoff: date, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    database: str,
+    cutoff: date,
+    warehouse: Warehouse | None = None,
+    archive_database: str | None = None,
 ) -> int:
     """Erase the customers that no run since ``cutoff`` names, and return how many there were.
 
-    This covers the database's master tables, history and current transactions, as far as they
-    exist, and with a ``warehouse`` its copies and its star schema. No version is chosen anew.
+    This covers the database's master tables, history, current transactions and archive, as far as
+    they exist, and with a ``warehouse`` its copies and its star schema. No version is chosen anew.
 
     A job that was killed may have left staged rows, which this one may not remove. If they hold
     former customers, ``ErasureIncomplete`` names them before the lake is touched, so that the
@@ -109,9 +116,12 @@ def erase_former_customers(
     # A derived table that the catalog has forgotten is looked for beside the curated ones.
     lake = Lake(spark, database, customers.path.rpartition("/")[0], customers.file_format)
     derived = (Table.find(spark, database, name) or derived_table(lake, name) for name in DERIVED_TABLES)
-    tables = [table for table in (*derived, transactions, customers) if table.open()]
+    archive = archive_database or usual_archive(database)
+    archived = filter(None, (Table.find(spark, archive, table.name) for table in (transactions, customers)))
+    runs = [*archived, transactions, customers]
+    tables = [table for table in (*derived, *runs) if table.open()]
     with workspace(spark) as store:
-        former = store(former_customers(customers.read(), transactions.read(), cutoff))
+        former = store(former_customers((table.read() for table in runs), cutoff))
         leftovers = _erase_warehouse(warehouse, former, store) if warehouse else {}
         for table in tables:
             leftovers |= table.leftovers()

@@ -23,6 +23,11 @@ log = logging.getLogger(__name__)
 _MOVES = "archived"
 
 
+def usual_archive(database: str) -> str:
+    """The database of a lake's archive, unless another is named."""
+    return f"{database}_archivo"
+
+
 def _split(
     table: Table, entity: Entity, cutoff: date, store: Store
 ) -> tuple[list[Partition], DataFrame, DataFrame]:
@@ -73,10 +78,10 @@ def archive_old_runs(
 
     A stop loses and doubles no row, though until the restart both sides may hold some. The lake
     still remembers its loads, so a backfill does not bring archived files back. Returns the
-    archive, whose database is ``<database>_archivo`` unless one is named.
+    archive.
     """
     tables = {entity: Table.registered(spark, database, entity.table) for entity in ENTITIES}
-    archive = Lake(spark, archive_database or f"{database}_archivo", location)
+    archive = Lake(spark, archive_database or usual_archive(database), location)
     require_apart(archive, database)
     for entity, table in tables.items():
         table.open()

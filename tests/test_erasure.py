@@ -9,6 +9,7 @@ import pytest
 from meterlake.jobs import current_state, warehousing
 from meterlake.jobs.erasure import ErasureIncomplete, erase_former_customers
 from meterlake.jobs.loads import load_multi_line
+from meterlake.jobs.retention import archive_old_runs
 from meterlake.plans import star
 from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
 from meterlake.sources.tables import Table
@@ -97,6 +98,16 @@ def test_loads_and_merges_leave_no_working_copy_for_an_erasure_to_miss(spark, la
     assert "privado" not in on_disk(lake.root, *set(scratch.glob("*/*")) - earlier)
 
 
+def test_archived_runs_are_erased_too(spark, lake, tmp_path):
+    sales = [sale(3, 0, "privado"), sale(4, 0)]
+    for entity, rows in ((CUSTOMERS, PEOPLE), (SUPPLIERS, []), (TRANSACTIONS, sales)):
+        lake.import_runs(entity, curated(spark, entity, rows))
+    archive = archive_old_runs(spark, lake.database, str(tmp_path / "archive"), RUNS[1])
+    assert erase_former_customers(spark, lake.database, CUTOFF) == 3
+    assert_rows(rows_in(archive, TRANSACTIONS), [sale(None, 0, None), sales[1]])
+    assert "privado" not in on_disk(tmp_path) and "Nombre 1" not in on_disk(tmp_path)
+
+
 def test_rows_that_a_killed_job_left_staged_stop_the_erasure_before_the_lake(spark, lake):
     lake.import_runs(CUSTOMERS, curated(spark, CUSTOMERS, PEOPLE))
     table = lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, [sale(1, 0, "privado")]))
