@@ -7,7 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.schema import quoted
+
 HOT_SHARE = 0.02
+_KEY_BUCKETS = 1 << 20
 _LEAST_SALTS = 32
 
 
@@ -39,22 +42,28 @@ def look_up(
     return rows.join(table.withColumns(restated).drop(*keys), condition, how).drop(*restated)
 
 
-def frequent_keys(rows: DataFrame, *keys: str) -> list[list[int | None]]:
-    """For each integer column, at most 50 values, among them all that over 2% of the rows have."""
-    return list(rows.select(*keys).freqItems(list(keys), HOT_SHARE).first())
+def key_bucket(key: str) -> str:
+    """SQL for the hash bucket by which a hot id is known. Unlike the id, it need not be erased."""
+    # Both sides of a join must agree on it, also if their integer types differ.
+    return f"pmod(xxhash64(try_cast({quoted(key)} AS bigint)), {_KEY_BUCKETS})"
+
+
+def frequent_keys(rows: DataFrame, *keys: str) -> list[list[int]]:
+    """For each id column, at most 50 key buckets, among them all that over 2% of the rows have."""
+    buckets = rows.selectExpr(*(f"{key_bucket(key)} AS {quoted(key)}" for key in keys))
+    return list(buckets.freqItems(list(keys), HOT_SHARE).first())
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[int | None], position: Column
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[int], position: Column
 ) -> DataFrame:
-    """An inner or left join that deals the rows of ``hot`` and null keys to many tasks.
+    """An inner or left join that deals the rows of null keys and ``hot`` key buckets to many tasks.
 
     Adaptive execution cannot split what one scan task wrote; this can. Only the table's rows for
     the hot keys are repeated. A row must have the same ``position`` when its task is retried.
     """
     salts = max(_LEAST_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
-    listed = ", ".join(f"{value}L" for value in hot if value is not None) or "NULL"
-    is_hot = F.expr(f"{key} IN ({listed})")
+    is_hot = F.expr(f"{key_bucket(key)} IN ({', '.join(map(str, hot)) or 'NULL'})")
     own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(position), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", own_salt)

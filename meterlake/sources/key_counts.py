@@ -1,7 +1,7 @@
 """The ids that hold a large share of a table's rows, counted while the rows are being written.
 
 Joins split these ids over many tasks without having to search for them first. The counts are only
-advice: no result depends on them.
+advice: no result depends on them. An id is stored as its hash bucket, which many other ids share.
 """
 
 import json
@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import HOT_SHARE
-from meterlake.schema import quoted
+from meterlake.operators.joins import HOT_SHARE, key_bucket
 from meterlake.sources.tables import Table
 
 _FOLDER = "_key_counts"
@@ -27,7 +26,7 @@ def _stored_counts(table: Table) -> dict[str, list[tuple[int, int]]] | None:
 
 
 def hot_keys(table: Table) -> dict[str, list[int]] | None:
-    """For each counted column, the commonest of the ids that had about 2% of a load or more.
+    """For each counted column, the commonest of the key buckets that had about 2% of a load or more.
 
     None if the table began with rows that no load has counted.
     """
@@ -42,7 +41,7 @@ class KeyCounter:
         self._table, self._columns, self._observation = table, columns, Observation()
         self._earlier = _stored_counts(table) if columns and not afresh and table.folder.names() else {}
         sketches = (
-            F.expr(f"approx_top_k({quoted(name)}, {_MOST_KEYS}, {_SKETCH_SIZE})").alias(name)
+            F.expr(f"approx_top_k({key_bucket(name)}, {_MOST_KEYS}, {_SKETCH_SIZE})").alias(name)
             for name in columns
         )
         self.rows = rows.observe(self._observation, F.count("*").alias("n_rows"), *sketches)
@@ -57,7 +56,7 @@ class KeyCounter:
             return
         seen, totals = self._observation.get, {}
         for name in self._columns:
-            hot = {key: n for key, n in seen[name] if key is not None and n >= HOT_SHARE * seen["n_rows"]}
+            hot = {key: n for key, n in seen[name] if n >= HOT_SHARE * seen["n_rows"]}
             totals[name] = (Counter(dict(self._earlier.get(name, []))) + Counter(hot)).most_common(_MOST_KEYS)
         folder = self._table.folder
         folder.write_text(f"{_FOLDER}/{len(folder.names(_FOLDER)):09d}.json", json.dumps(totals))

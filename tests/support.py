@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators.joins import key_bucket
 from meterlake.schema import DELIVERY_DATE, Entity, ddl
 from meterlake.sources import tables
 from meterlake.sources.files import Folder
@@ -174,6 +175,12 @@ def watch_states(spark: SparkSession, name: str) -> Iterator[list[list[tuple]]]:
     look()
 
 
+def buckets(spark: SparkSession, *keys: int | None) -> set[int]:
+    """The buckets by which some ids are known as hot."""
+    rows = frame(spark, {"key": "bigint"}, [(key,) for key in keys])
+    return {bucket for (bucket,) in rows_of(rows.selectExpr(key_bucket("key")))}
+
+
 def bytes_read(spark: SparkSession) -> int:
     """How much the session's process has read from local files so far."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()

@@ -17,7 +17,17 @@ from meterlake.sources.results import ResultStore
 from meterlake.sources.tables import Table, TableMismatch
 from meterlake.sources.warehouse import CatalogWarehouse
 from tests.extract_files import CLEANED, REPORT, RUN, deliver, stored, write_extract
-from tests.support import Stop, assert_rows, bytes_read, data_files, forget, rows_of, stop_at, write_text
+from tests.support import (
+    Stop,
+    assert_rows,
+    buckets,
+    bytes_read,
+    data_files,
+    forget,
+    rows_of,
+    stop_at,
+    write_text,
+)
 
 EARLIER = date(2025, 5, 2)
 
@@ -120,9 +130,9 @@ def test_a_load_reads_its_file_once_and_counts_as_it_writes(spark, lake, tmp_pat
     report = load_extract(lake, TRANSACTIONS, extract, RUN)
     assert 1 <= (bytes_read(spark) - before) / Path(extract).stat().st_size < 1.3
     assert (report.rows_read, report.rows_stored) == (6_000, 6_000)
-    assert hot_keys(table) == {"cliente_id": [5], "proveedor_id": [1]}
+    assert list(map(set, hot_keys(table).values())) == [buckets(spark, 5), buckets(spark, 1, None)]
     load_extract(lake, TRANSACTIONS, write_extract(tmp_path, TRANSACTIONS, ["1,8,1,,,,"]), EARLIER)
-    assert hot_keys(table) == {"cliente_id": [5, 8], "proveedor_id": [1]}
+    assert set(hot_keys(table)["cliente_id"]) == buckets(spark, 5, 8)
 
 
 def test_every_load_leaves_a_manifest_with_the_rows_it_dropped(lake, tmp_path):

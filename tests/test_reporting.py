@@ -17,7 +17,7 @@ from meterlake.sources.files import Folder
 from meterlake.sources.results import ResultStore
 from meterlake.sources.snapshots import read_star
 from meterlake.sources.tables import Table
-from tests.support import Stop, assert_rows, curated, data_files, plan_of, rows_of, run_sql, stop_at
+from tests.support import Stop, assert_rows, buckets, curated, data_files, plan_of, rows_of, run_sql, stop_at
 
 RUN, EARLIER = date(2025, 5, 9), date(2025, 5, 2)
 
@@ -76,7 +76,8 @@ def test_the_report_salts_the_ids_that_the_loads_counted_without_a_scan(spark, d
         with patch.object(report, "salted_join", side_effect=report.salted_join) as join:
             with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
                 execution_id = reporting.run_report(spark, database, str(tmp_path))
-    assert [call.args[4] for call in join.call_args_list] == [[1, 2], [7, 8]]
+    hot = [buckets(spark, 1, 2, None), buckets(spark, 7, 8, None)]
+    assert [set(call.args[4]) for call in join.call_args_list] == hot
     assert reporting.read_report(spark, str(tmp_path), execution_id).count() == 10
 
 
