@@ -16,21 +16,27 @@ _SLOTS = 1 << _SLOT_BITS
 _MIXER = np.uint32(0x9E3779B1)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
+_LAST_BYTES = np.uint32([0, 0xFF, 0xFFFF, 0xFFFFFF])
 # An n-gram in a smaller share of the good texts than this is as good as unknown.
 _RARE = 1e-3
-_SLICE_BYTES = 1 << 20
+# Slices this small keep the arrays in the processor's cache.
+_SLICE_BYTES = 64 << 10
 
 
 def _ngrams(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
     """The slots of the trigrams, one per byte, and of the words, with where each text's begin."""
-    lower = Texts(_LOWER[texts.data], texts.offsets)
-    grams, goes_on = lower.data.astype(np.uint32), ~texts.first_bytes()
+    lower, goes_on = _LOWER.take(texts.data), ~texts.first_bytes()
+    grams = lower.astype(np.uint32)
     for _ in range(2):
-        grams = (np.roll(grams, 1) << 8) * goes_on | lower.data
-    words = lower.words(_IN_WORD)
-    hashes = np.fromiter(map(zlib.crc32, words.distinct.cast(pa.large_binary()).to_pylist()), np.uint32)
-    trigram_slots = grams * _MIXER >> (32 - _SLOT_BITS)
-    return [(trigram_slots, texts.offsets), ((_SLOTS + hashes % _SLOTS)[words.codes], words.offsets)]
+        grams = (np.roll(grams, 1) << 8) * goes_on | lower
+    # A word's hash adds up those of its trigrams, each cut off at the word's start.
+    inside = _IN_WORD.take(lower)
+    second = inside & np.roll(inside, 1) & goes_on
+    own = grams & _LAST_BYTES.take(inside.astype(np.uint8) + second + (second & np.roll(second, 1)))
+    starts, mixed = np.flatnonzero(inside & ~second), own * _MIXER
+    words = np.add.reduceat(mixed ^ mixed >> 15, starts, dtype=np.uint32)
+    trigram_slots, word_slots = (values * _MIXER >> (32 - _SLOT_BITS) for values in (grams, words))
+    return [(trigram_slots, texts.offsets), (_SLOTS + word_slots, np.searchsorted(starts, texts.offsets))]
 
 
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +46,7 @@ def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slots, offsets in _ngrams(texts):
                 owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
                 once_each = sorted_distinct(owners * len(counts) + slots) % len(counts)
-                counts += np.bincount(once_each, minlength=len(counts))
+                np.add.at(counts, once_each, 1)
     yield pa.record_batch({"slot": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
 
@@ -62,11 +68,14 @@ class Wording:
 
     def strangeness(self, texts: Texts, smoothing: int) -> np.ndarray:
         """Per text, how uncommon its trigrams are on average, and its words."""
-        columns = []
-        for slots, offsets in _ngrams(texts):
-            running = np.append(0, np.cumsum(1 - self.commonness[slots], dtype=float))
-            columns.append(np.diff(running[offsets]) / (np.diff(offsets) + smoothing))
-        return np.column_stack(columns)
+
+        def mean(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            sizes, sums = np.diff(offsets), np.zeros(len(offsets) - 1)
+            sums[sizes > 0] = np.add.reduceat(self.commonness.take(slots), offsets[:-1][sizes > 0])
+            return (sizes - sums) / (sizes + smoothing)
+
+        parts = texts.slices(_SLICE_BYTES)
+        return np.vstack([np.column_stack([mean(*kind) for kind in _ngrams(part)]) for part in parts])
 
 
 def garbled(text: Column) -> Column:
