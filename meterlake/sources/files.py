@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from meterlake.sources import task_files
+
 _PARALLEL_CALLS = 16
+# Up to so many files are renamed sooner than tasks could be started for them.
+_MOST_OWN_MOVES = 256
 
 
 def in_parallel(call: Callable[[str], None], names: Sequence[str]) -> None:
@@ -90,12 +94,18 @@ class Folder:
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{target_name}")
 
     def move_folder(self, subfolder: str, target: "Folder") -> None:
-        """Move a subfolder to the same place in ``target``: in one rename, unless that is taken."""
+        """Move a subfolder to the same place in ``target``: in one rename, unless that is taken.
+
+        Then its files are moved singly, and by tasks if they are many.
+        """
         if not target.exists(subfolder):
             self.move(subfolder, target, subfolder)
             return
-        files = [f"{subfolder}/{name}" for name in self.names(subfolder)]
-        in_parallel(lambda name: self.move(name, target, name), files)
+        source, target, names = self / subfolder, target / subfolder, self.names(subfolder)
+        if len(names) > _MOST_OWN_MOVES and task_files.can_open(self.spark, source.qualified_path):
+            task_files.move_files(self.spark, source.qualified_path, target.qualified_path, names)
+        else:
+            in_parallel(lambda name: source.move(name, target, name), names)
 
     def size(self, name: str = "") -> int:
         """The bytes in all files below a folder."""
