@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,6 +29,8 @@ _ENDS_CLAUSE = np.array([byte in b",;:" for byte in range(256)])
 # The fraction of the golden ratio, which spreads small numbers over 64 bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LAST_ID = 2**63 - 1
+# A task compares about so many spans with each other before it sends them on.
+_BLOCK_SPANS = 1 << 19
 _RESULT = {"text": "string"} | dict.fromkeys(("n_sentences", "removed_sentences", "removed_chars"), "bigint")
 
 
@@ -48,9 +50,7 @@ class Spans:
     def repeated(self, known: np.ndarray, known_owners: np.ndarray) -> np.ndarray:
         """A mask of the spans that their text has had before, or has among its ``known`` hashes."""
         halves = np.concatenate([known, self.hashes])
-        digests = pa.Array.from_buffers(pa.binary(16), len(halves), [None, pa.py_buffer(halves)])
-        codes = pc.dictionary_encode(digests).indices.to_numpy()
-        keys = np.concatenate([known_owners, self.owners]) * len(halves) + codes
+        keys = np.concatenate([known_owners, self.owners]) * len(halves) + _codes(halves)
         repeated = np.ones(len(halves), bool)
         repeated[np.unique(keys, return_index=True)[1]] = False
         return repeated[len(known) :]
@@ -122,6 +122,12 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def _codes(hashes: np.ndarray) -> np.ndarray:
+    """A small number for each hash, the same for equal ones."""
+    digests = pa.Array.from_buffers(pa.binary(16), len(hashes), [None, pa.py_buffer(hashes)])
+    return pc.dictionary_encode(digests).indices.to_numpy()
+
+
 def _clause_starts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A mask of the words after a comma or colon, and of about every eighth other word.
 
@@ -143,15 +149,39 @@ def split_sentences(text: bytes) -> list[bytes]:
     return sentences + parts[-1:] if parts[-1] else sentences
 
 
+def _salted(block: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Hashes and their owners. A span that an earlier owner in the block has too gets a ``salt``."""
+    hashes, owners = map(np.concatenate, zip(*block))
+    codes, firsts = _codes(hashes), np.full(len(owners), _LAST_ID)
+    np.minimum.at(firsts, codes, owners)
+    salts = pa.array(owners, mask=owners == firsts[codes])
+    return pa.record_batch({"high": hashes[:, 0], "low": hashes[:, 1], "owner": owners, "salt": salts})
+
+
 def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
     for batch in batches:
         ids = batch["owner"].to_numpy()
         for texts in Texts.of(batch["text"]).slices():
             spans = rule.spans(texts)
             new = ~spans.repeated(spans.hashes[:0], spans.owners[:0])
-            high, low = spans.hashes[new].T
-            yield pa.record_batch({"high": high, "low": low, "owner": ids[spans.owners[new]]})
-            ids = ids[len(texts) :]
+            block.append((spans.hashes[new], ids[spans.owners[new]]))
+            ids, size = ids[len(texts) :], size + new.sum()
+            if size >= _BLOCK_SPANS:
+                yield _salted(block)
+                block, size = [], 0
+    if size:
+        yield _salted(block)
+
+
+def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """The spans that an earlier document has too. Equal hashes of the whole corpus meet in one shuffle.
+
+    A salted span is known to be a repeat, so it need not meet the others. That leaves one owner per
+    block in a hash's group, however many documents share it.
+    """
+    place = F.rank().over(Window.partitionBy("high", "low", "salt").orderBy("owner"))
+    return spans.withColumn("place", place).where("salt IS NOT NULL OR place > 1")
 
 
 def _remove_spans(texts: Texts, earlier: pa.Array, rule: SpanRule) -> list[pa.Array | np.ndarray]:
@@ -178,18 +208,16 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Every row stays, even if nothing is left of it, and an empty table stays empty. A null text stays
     null, and one that is shorter than a span is never cut. Rows that share an id are one document
     and do not count as repeats of each other; rows without an id are one document that comes last.
-    A span that a third of the corpus shares is reduced in each task before the shuffle, and its
-    join is split.
+    A span that a third of the corpus shares is settled in each task before the shuffle, and its
+    repeats are spread over all tasks.
     """
     ship_library(docs.sparkSession)
     owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
     text = F.make_valid_utf8("text")
     spans = docs.select(owner.alias("owner"), text.alias("text")).mapInArrow(
-        lambda batches: _hash_spans(batches, rule), "high bigint, low bigint, owner bigint"
+        lambda batches: _hash_spans(batches, rule), "high bigint, low bigint, owner bigint, salt bigint"
     )
-    owners = spans.groupBy("high", "low").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    shared = owners.where("first < last").drop("last")
-    repeats = look_up(spans, shared, ["high", "low"], "inner").where("owner > first")
+    repeats = _later_occurrences(spans)
     key, earlier = free_name(docs, "owner"), free_name(docs, "earlier")
     cuts = repeats.groupBy(F.col("owner").alias(key)).agg(
         F.flatten(F.collect_set(F.array("high", "low"))).alias(earlier)
