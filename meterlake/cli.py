@@ -203,6 +203,14 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     retention.archive_old_runs(spark, _database(spark, args), args.to, args.cutoff, args.to_database)
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring a range of archived runs back into the lake."""
+    archived = Lake(spark, args.archive_database or retention.usual_archive(args.database), args.archive)
+    restored = retention.restore_runs(_database(spark, args), archived, args.first, args.last)
+    for table, runs in restored.items():
+        print(table, *runs)
+
+
 def pseudonymize(spark: SparkSession, args: Namespace) -> None:
     """Publish a copy of the lake with tokens in place of customers; the secret is in the environment."""
     warehouses.require_settings(**{SECRET_VARIABLE: os.environ.get(SECRET_VARIABLE)})
@@ -365,6 +373,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--to", required=True, help="root folder of the archive")
     options.add_argument("--to-database", help="its database; by default <database>_archivo")
 
+    options = command(restore)
+    _lake_options(options, required=False)
+    options.add_argument("--archive", required=True, help="root folder of the archive")
+    options.add_argument("--archive-database", help="its database; by default <database>_archivo")
+    options.add_argument("--first", type=date.fromisoformat, required=True, help="first run date")
+    options.add_argument("--last", type=date.fromisoformat, required=True, help="last run date, included")
+
     options = command(pseudonymize)
     _lake_options(options, required=False)
     options.add_argument("--to", required=True, help="root folder of the copy")

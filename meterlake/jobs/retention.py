@@ -2,6 +2,7 @@
 
 A move takes two steps: the archive gains the rows, then the lake loses them. The first step's
 manifest names that of the second, so a restart can tell whether only the second is missing.
+Runs come back in the same two steps, and either job first finishes what the other has left half done.
 """
 
 import logging
@@ -21,6 +22,7 @@ from meterlake.sources.tables import Partition, Table
 log = logging.getLogger(__name__)
 
 _MOVES = "archived"
+_RESTORES = "restored"
 
 
 def usual_archive(database: str) -> str:
@@ -67,6 +69,34 @@ def _move(table: Table, archive: Table, entity: Entity, cutoff: date, store: Sto
     log.info("Archived rows from %d runs of %s", len(partitions), table.full_name)
 
 
+def _next_restore(archive: Table) -> str:
+    """The key under which both sides record an archive's next restore.
+
+    It holds the random name of the archive's first move, since one lake may have several archives.
+    """
+    first = f"{_MOVES}/1"
+    origin = archive.load_details(first)["removal"].rpartition("/")[2] if archive.has_load(first) else "0"
+    return f"{_RESTORES}/{origin}-{len(archive.load_keys(_RESTORES)) + 1}"
+
+
+def _complete_last_restore(table: Table, archive: Table) -> None:
+    """If the runs that the lake got back last are still in the archive, take them out of it."""
+    if table.has_load(key := _next_restore(archive)):
+        runs = list(map(tuple, table.load_details(key)["runs"]))
+        archive.rewrite_partitions(archive.read().limit(0), runs, key)
+
+
+def _restore(table: Table, archive: Table, first: date, last: date) -> list[date]:
+    runs = [run for run in archive.partitions() if day_partition(first) <= run <= day_partition(last)]
+    if runs:
+        rows = table.read().limit(0).unionByName(archive.read_partitions(runs), allowMissingColumns=True)
+        with table.stage(rows) as publish:
+            publish(load_key=_next_restore(archive), details={"runs": runs})
+        _complete_last_restore(table, archive)
+    log.info("Restored %d runs of %s", len(runs), table.full_name)
+    return [date(*map(int, run)) for run in runs]
+
+
 def archive_old_runs(
     spark: SparkSession, database: str, location: str, cutoff: date, archive_database: str | None = None
 ) -> Lake:
@@ -86,7 +116,35 @@ def archive_old_runs(
     for entity, table in tables.items():
         table.open()
         archive.curated(entity).create(table.types)
+        _complete_last_restore(table, archive.curated(entity))
         with workspace(spark) as store:
             _complete_last_move(table, archive.curated(entity), entity, store)
             _move(table, archive.curated(entity), entity, cutoff, store)
     return archive
+
+
+def restore_runs(database: str, archive: Lake, first: date, last: date) -> dict[str, list[date]]:
+    """Move the archived rows of the runs from ``first`` to ``last`` back into the lake, as for an audit.
+
+    Only those runs' folders are read, nothing is shuffled, and the lake's own files stay as they are.
+    A column that the lake has gained since is null in the restored rows. Customers and suppliers
+    come back before the transactions; their versions from before ``first`` stay archived.
+
+    A stop loses and doubles no row, though until the restart both sides may hold some. Archiving
+    with the earlier cutoff sends the runs away again. Returns each table's restored run dates.
+    """
+    if last < first:
+        raise ValueError(f"The last run, {last}, is before the first, {first}")
+    require_apart(archive, database)
+    entities = [entity for entity in ENTITIES if archive.curated(entity).open()]
+    if not entities:
+        raise LookupError(f"There is no archive in {archive.root}")
+    restored = {}
+    for entity in entities:
+        table, archived = Table.registered(archive.spark, database, entity.table), archive.curated(entity)
+        table.open()
+        _complete_last_restore(table, archived)
+        with workspace(archive.spark) as store:
+            _complete_last_move(table, archived, entity, store)
+        restored[table.name] = _restore(table, archived, first, last)
+    return restored
