@@ -100,16 +100,20 @@ def _describe(texts: Texts, wording: Wording) -> pa.Array:
     return pa.StructArray.from_arrays([rows(content), rows(_page_facts(texts))], VIEWS)
 
 
-def _views(docs: DataFrame, wording: Broadcast) -> Column:
+def _views(docs: DataFrame, wording: Broadcast, garble: bool = False) -> Column:
     """A struct of both views' features. Source and language are hashed into a few slots each."""
 
+    # As a step of its own, garbling would double the Python workers that an executor keeps.
+    def describe(texts: Texts) -> pa.Array:
+        return _describe(garbled(texts) if garble else texts, wording.value)
+
     def slots(name: str) -> Column:
         slot = F.pmod(F.xxhash64(optional(docs, name)), F.lit(_CATEGORY_SLOTS)).cast("int")
         zero = F.lit(0.0).cast("float")
         return F.array_insert(F.array_repeat(zero, _CATEGORY_SLOTS - 1), slot + 1, F.lit(0.1).cast("float"))
 
     types = "content array<float>, metadata array<float>"
-    described = over_texts(lambda texts: _describe(texts, wording.value), types, F.col("text"), 1 << 20)
+    described = over_texts(describe, types, F.col("text"), 1 << 20)
     metadata = F.concat(described["metadata"], slots("source"), slots("lang"))
     return F.struct(described["content"].alias("content"), metadata.alias("metadata"))
 
@@ -181,8 +185,8 @@ def _calibrate(labelled: pa.Table, taught: list[pa.Table]) -> LinearModel:
     return fit_logistic(unseen, labelled["label"].to_numpy())
 
 
-def _described(docs: DataFrame, wording: Broadcast, *kept: str) -> DataFrame:
-    return docs.select(*kept, _views(docs, wording).alias("views")).select(*kept, "views.*")
+def _described(docs: DataFrame, wording: Broadcast, *kept: str, garble: bool = False) -> DataFrame:
+    return docs.select(*kept, _views(docs, wording, garble).alias("views")).select(*kept, "views.*")
 
 
 def train_quality_model(
@@ -210,8 +214,8 @@ def train_quality_model(
     wording = docs.sparkSession.sparkContext.broadcast(Wording.of(good))
     is_latin = 2 * count_chars(F.col("text"), "a-z") > F.length("text")
     drawn = good.where((uniform("text") < _GARBLED_SHARE) & is_latin)
-    bad = drawn.withColumns({"text": garbled(F.col("text")), "label": F.lit(0)})
-    labelled = as_table(_described(examples.union(bad), wording, "doc_id", "label"))
+    bad = _described(drawn.withColumn("label", F.lit(0)), wording, "doc_id", "label", garble=True)
+    labelled = as_table(_described(examples, wording, "doc_id", "label").union(bad))
     labelled = bounded_sample(labelled, max_labelled, "doc_id", *VIEWS).toArrow()
     pool = as_table(_described(docs.join(sample, "doc_id", "left_anti"), wording, "doc_id"))
     classes = np.bincount(labelled["label"].to_numpy(), minlength=2)

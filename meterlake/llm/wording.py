@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from meterlake.llm.batches import Texts, over_texts, ship_library, sorted_distinct
+from meterlake.llm.batches import Texts, ship_library, sorted_distinct
 
 _SLOT_BITS = 17
 _SLOTS = 1 << _SLOT_BITS
@@ -78,12 +78,12 @@ class Wording:
         return np.vstack([np.column_stack([mean(*kind) for kind in _ngrams(part)]) for part in parts])
 
 
-def garbled(text: Column) -> Column:
-    """A text with a random letter for each of a to z: the shape of prose, without any of its words."""
+def garbled(texts: Texts) -> Texts:
+    """Texts with a random letter for each of a to z: the shape of prose, without any of its words."""
 
     def garble(own: bytes) -> bytes:
         data = np.frombuffer(own, np.uint8)
         letters = np.random.default_rng(zlib.crc32(own)).integers(ord("a"), ord("z") + 1, len(data), np.uint8)
         return np.where((data >= ord("a")) & (data <= ord("z")), letters, data).tobytes()
 
-    return over_texts(lambda texts: pa.array(map(garble, texts), pa.string()), "string", text)
+    return Texts.of(pa.array(map(garble, texts), pa.large_binary()))

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from meterlake.llm import queries
@@ -71,3 +72,27 @@ def test_held_out_labels_of_the_sample_are_met(spark, query, label, verdict, lea
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = query(spark, folder).where("held_out").join(labels, "doc_id")
     assert held_out.selectExpr(f"avg(int({label} = int({verdict})))").first()[0] >= least
+
+
+def python_steps_in_a_task(plan) -> tuple[int, int]:
+    """How many Python steps run at once in the task that ends at a plan's root, and in any of its tasks."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return python_steps_in_a_task(plan.initialPlan())
+    below = [python_steps_in_a_task(children.apply(at)) for at in range(children.size())] or [(0, 0)]
+    own, most = map(max, zip(*below))
+    own = 0 if "Exchange" in name else own + (name in ("ArrowEvalPython", "MapInArrow"))
+    return own, max(own, most)
+
+
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
+    """Spark keeps idle workers and uses them in turn, so each would come to hold an encoder of its own."""
+    write, steps = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, *arguments):
+        steps.append(python_steps_in_a_task(writer._df._jdf.queryExecution().executedPlan())[1])
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    corpus_pipeline.run(spark, sample_dir("sf0.001"))
+    assert max(steps) == 1, steps
