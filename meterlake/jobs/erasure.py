@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.jobs.current_state import DERIVED_TABLES, derived_table
 from meterlake.jobs.retention import usual_archive
 from meterlake.operators.joins import look_up
-from meterlake.plans.star import CUSTOMER_DIMENSION, FACTS, FACTS_WITHOUT_ID, UNKNOWN_MEMBER
+from meterlake.plans.star import CUSTOMER_DIMENSION, FACTS, FACTS_WITHOUT_ID, with_unknown_member
 from meterlake.schema import CUSTOMERS, RUN_DATE, TRANSACTIONS
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import Store, workspace
@@ -69,13 +69,12 @@ def _erase_star(warehouse: Warehouse, former: DataFrame, store: Store) -> None:
     """Point former customers' facts at the unknown member, then delete their versions."""
     name, key = CUSTOMER_DIMENSION.table, CUSTOMER_DIMENSION.key
     versions = warehouse.read_table(name, key)
-    theirs = look_up(versions, former, _KEY, "left_semi")
-    keys = store(theirs.select(key, F.lit(UNKNOWN_MEMBER).alias("_new")))
+    keys = store(look_up(versions, former, _KEY, "left_semi").select(key))
     if keys.isEmpty():
         return
     if warehouse.has_table(FACTS):
-        facts = look_up(warehouse.read_table(FACTS, TRANSACTIONS.key), keys, key)
-        warehouse.replace_table(FACTS, facts.withColumn(key, F.coalesce("_new", key)).drop("_new"))
+        facts = warehouse.read_table(FACTS, TRANSACTIONS.key)
+        warehouse.replace_table(FACTS, with_unknown_member(facts, CUSTOMER_DIMENSION, keys))
     warehouse.replace_table(name, erased(versions, former))
 
 

@@ -10,7 +10,7 @@ from meterlake.plans import star
 from meterlake.quality.reconciliation import run_repairs
 from meterlake.schema import ENTITIES, RUN_DATE, TRANSACTIONS, Entity
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize, workspace
+from meterlake.sources.scratch import Store, materialize, workspace
 from meterlake.sources.snapshots import read_registered
 from meterlake.sources.warehouse import Warehouse, require_settings
 
@@ -65,17 +65,33 @@ def catch_up(curated: DataFrame, warehouse: Warehouse, entity: Entity, since: da
     )
 
 
+def _release_keys(warehouse: Warehouse, dimensions: dict[star.Dimension, DataFrame], store: Store) -> None:
+    """Take the stored facts off the keys that the new ``dimensions`` drop or give to other versions."""
+    stored = facts = warehouse.read_table(star.FACTS, TRANSACTIONS.key)
+    for dimension, rows in dimensions.items():
+        published = warehouse.read_table(dimension.table, dimension.key)
+        keys = store(star.displaced_keys(dimension, published, rows))
+        if not keys.isEmpty():
+            log.warning("Some keys of %s are being renumbered", dimension.table)
+            facts = star.with_unknown_member(facts, dimension, keys)
+    if facts is not stored:
+        warehouse.replace_table(star.FACTS, facts)
+
+
 def publish_star(spark: SparkSession, database: str, warehouse: Warehouse) -> None:
     """Replace the warehouse's two dimensions and its fact table by the present state of a lake.
 
     Transactions without an id go to a table of their own. Each table is replaced in one step, the
     dimensions first. Later runs leave their keys as they were, so after a stop the old facts still
-    find their versions.
+    find their versions. Erasing, archiving or backfilling runs does renumber keys. The old facts
+    with such a key take the unknown member first, so that none is lost or shown under another name.
     """
     require_settings(database=database, warehouse=warehouse)
     runs = {e: read_registered(spark, database, e.table).select(*e.curated_types) for e in ENTITIES}
     with workspace(spark) as store:
         dimensions = {own: star.dimension_rows(own, runs[own.entity], store) for own in star.DIMENSIONS}
+        if warehouse.has_table(star.FACTS):
+            _release_keys(warehouse, dimensions, store)
         for dimension, rows in dimensions.items():
             warehouse.replace_table(dimension.table, rows)
         warehouse.replace_table(star.FACTS, star.fact_rows(runs[TRANSACTIONS], dimensions))

@@ -62,6 +62,19 @@ def fact_rows(transactions: DataFrame, dimensions: dict[Dimension, DataFrame]) -
     return facts.select(TRANSACTIONS.key, *keys, "fecha", *MEASURES)
 
 
+def displaced_keys(dimension: Dimension, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys of an ``old`` dimension that mean another version in the ``new`` one, or none."""
+    identity = [dimension.key, dimension.entity.key, "valid_from"]
+    versions = old.where(F.col(dimension.key) != UNKNOWN_MEMBER)
+    return versions.join(new, identity, "left_anti").select(dimension.key)
+
+
+def with_unknown_member(facts: DataFrame, dimension: Dimension, keys: DataFrame) -> DataFrame:
+    """The facts with the unknown member in place of some ``keys`` of a dimension."""
+    marked = look_up(facts, keys.withColumn("_new", F.lit(UNKNOWN_MEMBER)), dimension.key)
+    return marked.withColumn(dimension.key, F.coalesce("_new", dimension.key)).drop("_new")
+
+
 def described_facts(facts: DataFrame, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The facts with the name and type of their customer, and the name and region of their supplier."""
     keys = [dimension.key for dimension in DIMENSIONS]

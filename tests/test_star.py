@@ -2,13 +2,15 @@
 
 from datetime import date
 
+import pytest
+
 from meterlake.jobs.warehousing import publish_star, read_star
 from meterlake.operators.ranking import numbered
 from meterlake.plans import star
 from meterlake.schema import CUSTOMERS, SUPPLIERS, TRANSACTIONS
 from meterlake.session import session_settings
 from meterlake.sources.warehouse import CatalogWarehouse
-from tests.support import AS_IF_LARGE, assert_rows, curated
+from tests.support import AS_IF_LARGE, Stop, assert_rows, curated, stop_at
 
 MARCH, JUNE, JULY = (date(2024, month, 1) for month in (3, 6, 7))
 
@@ -50,3 +52,23 @@ def test_keys_are_counted_without_gaps_across_many_tasks(spark):
         keyed = numbered(rows, ["early", "value"], "key")
     assert len(keyed.inputFiles()) > 4
     assert_rows(keyed, [(*row, key) for key, row in enumerate(sorted(rows.collect()), start=1)])
+
+
+def test_no_fact_shows_another_customer_while_keys_are_renumbered(spark, lake):
+    people = [customer(1, "Ana", MARCH), customer(2, "Bea", MARCH), customer(3, "Eva", MARCH)]
+    lake.import_runs(CUSTOMERS, curated(spark, CUSTOMERS, people))
+    lake.import_runs(SUPPLIERS, curated(spark, SUPPLIERS, [(7, "Sol", "R", JUNE)]))
+    lake.import_runs(TRANSACTIONS, curated(spark, TRANSACTIONS, [sale(n, n, JUNE) for n in (1, 2, 3)]))
+    warehouse = CatalogWarehouse.scratch(spark)
+    publish_star(spark, lake.database, warehouse)
+
+    def facts():
+        return read_star(warehouse).select("transaccion_id", "customer_key", "nombre_cliente", "supplier_key")
+
+    # Without the second customer, the third takes over that key.
+    lake.import_runs(CUSTOMERS, curated(spark, CUSTOMERS, people[::2]), "overwrite")
+    with pytest.raises(Stop), stop_at(CatalogWarehouse, "replace_table", call=3):
+        publish_star(spark, lake.database, warehouse)
+    assert_rows(facts(), [(1, 1, "Ana", 1), (2, 0, None, 1), (3, 0, None, 1)])
+    publish_star(spark, lake.database, warehouse)
+    assert_rows(facts(), [(1, 1, "Ana", 1), (2, 0, None, 1), (3, 2, "Eva", 1)])
