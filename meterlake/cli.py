@@ -2,7 +2,7 @@
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -107,7 +107,8 @@ def history(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the transaction report as CSV, show its first rows and print its execution id."""
-    print(reporting.run_report(spark, _database(spark, args), args.output, run_date=args.run_date))
+    database = _database(spark, args)
+    print(reporting.run_report(spark, database, args.output, run_date=args.run_date, gzip=args.gzip))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +157,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Run one date from the extracts to report and warehouse; after a stop, run it again."""
     extracts = {entity: getattr(args, name) for name, entity in ENTITY_NAMES.items()}
     lake, warehouse = _lake(spark, args), _warehouse(spark, args)
-    summary = daily_run.run_day(lake, extracts, args.output, warehouse, args.run_date, _dialect(args))
+    summary = daily_run.run_day(
+        lake, extracts, args.output, warehouse, args.run_date, _dialect(args), args.gzip
+    )
     print(summary.execution_id)
 
 
@@ -279,6 +282,10 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the results")
 
 
+def _gzip_option(parser: ArgumentParser, default: bool = False) -> None:
+    parser.add_argument("--gzip", action=BooleanOptionalAction, default=default, help="compress the report")
+
+
 def _entity_argument(parser: ArgumentParser) -> None:
     parser.add_argument("entity", choices=ENTITY_NAMES)
 
@@ -315,12 +322,13 @@ def build_parser() -> ArgumentParser:
     options = command(
         run, _lake_options, _csv_options, _warehouse_options, _output_option, _run_date_option
     )
+    _gzip_option(options, default=True)
     for name in ENTITY_NAMES:
         options.add_argument(f"--{name}", required=True, help="CSV file or folder")
 
     command(history, _entity_argument, _lake_options, _output_option)
 
-    _lake_options(command(report, _output_option, _run_date_option), required=False)
+    _lake_options(command(report, _output_option, _run_date_option, _gzip_option), required=False)
 
     options = command(sql, _output_option)
     _lake_options(options, required=False)

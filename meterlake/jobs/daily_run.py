@@ -29,11 +29,15 @@ def run_day(
     warehouse: Warehouse,
     run_date: date | None = None,
     dialect: CsvDialect = DEFAULT_DIALECT,
+    gzip: bool = True,
 ) -> RunSummary:
     """Load the three extracts, store the report and copy the run to the warehouse.
 
     A failure stops all later stages. Every stage records its completion together with its
     output, not in a log of its own, so a restart repeats nothing wherever the run stopped.
+
+    Each day's report covers the whole lake and, as plain text, is several times its size. So its
+    CSV parts are compressed, unless ``gzip`` is off.
     """
     run_date = run_date or date.today()
     stages = []
@@ -42,7 +46,7 @@ def run_day(
             stages.append(f"load {entity.table}")
     execution_id = f"report-{run_date}"
     if not ResultStore(lake.spark, output).has(execution_id):
-        run_report(lake.spark, lake.database, output, execution_id)
+        run_report(lake.spark, lake.database, output, execution_id, gzip=gzip)
         stages.append("report")
     stages += [f"copy {table}" for table in load_day(lake, warehouse, run_date, once=True)]
     return RunSummary(execution_id, stages)

@@ -38,9 +38,11 @@ class QueryFailed(RuntimeError):
     """A query was invalid or failed while running. No result is stored for it."""
 
 
-def _store(store: ResultStore, query: Callable[[], DataFrame], execution_id: str | None) -> str:
+def _store(
+    store: ResultStore, query: Callable[[], DataFrame], execution_id: str | None, gzip: bool = False
+) -> str:
     try:
-        execution_id = store.save(query(), execution_id)
+        execution_id = store.save(query(), execution_id, gzip)
     except (PySparkException, Py4JJavaError) as error:
         log.error("The query failed: %s", error)
         raise QueryFailed(str(error)) from error
@@ -75,22 +77,26 @@ def run_report(
     output: str,
     execution_id: str | None = None,
     run_date: date | None = None,
+    gzip: bool = False,
 ) -> str:
     """Store the transaction report, newest first, show its first rows and return its id.
 
-    With a ``run_date``, only the transactions of that run are reported.
+    With a ``run_date``, only the transactions of that run are reported. With ``gzip``, the CSV parts
+    are compressed.
     """
 
     def report() -> DataFrame:
-        entities = (TRANSACTIONS, CUSTOMERS, SUPPLIERS)
-        transactions, *masters = (read_registered(spark, database, e.table) for e in entities)
+        transactions = read_registered(spark, database, TRANSACTIONS.table)
+        customers = read_registered(spark, database, CUSTOMERS.table)
+        suppliers = read_registered(spark, database, SUPPLIERS.table, sized=True)
         if run_date:
             for name, value in zip(DAY_PARTITIONS, day_partition(run_date)):
                 transactions = transactions.where(F.col(name) == value)
-        return transaction_report(transactions, *masters, read_hot_keys(spark, in_catalog(database)))
+        hot_keys = read_hot_keys(spark, in_catalog(database))
+        return transaction_report(transactions, customers, suppliers, hot_keys)
 
     store = ResultStore(spark, output)
-    execution_id = _store(store, report, execution_id)
+    execution_id = _store(store, report, execution_id, gzip)
     store.head(execution_id).show()
     return execution_id
 

@@ -1,5 +1,6 @@
 """The load jobs, the backfill and the whole daily run, from CSV files to tables."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -182,6 +183,12 @@ def start_run(spark, lake, tmp_path):
         assert_rows(warehouse.read(entity), [(*row, RUN) for row in CLEANED[entity]])
 
 
+def test_a_run_stores_its_report_as_gzipped_csv(start_run, tmp_path):
+    folder = tmp_path / "results" / start_run().execution_id
+    parts = [gzip.decompress((folder / name).read_bytes()) for name in data_files(folder)]
+    assert parts and all(part.startswith(b"transaccion_id,nombre_cliente,") for part in parts)
+
+
 def test_a_run_resumes_after_the_supplier_load(start_run, tmp_path):
     with pytest.raises(AnalysisException):
         start_run({TRANSACTIONS: str(tmp_path / "late.csv")})

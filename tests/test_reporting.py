@@ -81,6 +81,28 @@ def test_the_report_salts_the_ids_that_the_loads_counted_without_a_scan(spark, d
     assert reporting.read_report(spark, str(tmp_path), execution_id).count() == 10
 
 
+def test_the_report_of_a_lake_shuffles_no_supplier_name(spark, database, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with patch.object(ResultStore, "save", autospec=True, side_effect=ResultStore.save) as save:
+            execution_id = reporting.run_report(spark, database, str(tmp_path))
+    after_ranges, _, before_ranges = plan_of(save.call_args.args[1]).partition("rangepartitioning")
+    assert "BroadcastHashJoin [proveedor_id" in after_ranges
+    assert "hashpartitioning(proveedor_id" not in before_ranges
+    stored = reporting.read_report(spark, str(tmp_path), execution_id)
+    expected = [(12, None)] * 2 + [(10, "Sol")] * 6 + [(11, None)] * 2
+    assert rows_of(stored.select("transaccion_id", "nombre_proveedor")) == expected
+
+
+def test_suppliers_joined_after_the_sorts_shuffle_give_the_same_report(spark, odd_dir):
+    tables = read_star(spark, odd_dir)
+    expected = rows_of(report.transaction_report(*tables))
+    with patch.object(report, "is_broadcast_size", side_effect=lambda rows: SUPPLIERS.key in rows.columns):
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            found = rows_of(report.transaction_report(*tables))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert [row[3] for row in found] == [row[3] for row in expected]
+
+
 def test_sql_names_tables_of_its_database_and_leaves_the_session_alone(spark, database, tmp_path):
     spark.range(1).createTempView("co_proveedores")
     try:
