@@ -2,7 +2,8 @@
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The block size of SHA-256, and the inner and outer padding bytes of RFC 2104.
@@ -13,6 +14,11 @@ _PADDINGS = (0x36, 0x5C)
 KEY_IN_PLANS = f"[0-9A-F]{{{2 * _BLOCK_BYTES}}}"
 
 
+def _unprinted(value: bytes) -> Column:
+    """A constant that, unlike a literal, the text of a query plan does not show."""
+    return SparkSession.active().createDataFrame(pa.table({"value": [value]})).scalar()
+
+
 def hmac_sha256(secret: str, message: Column) -> Column:
     """A text's HMAC as 64 lower-case hex digits, or null for null. Both are taken as UTF-8.
 
@@ -20,5 +26,5 @@ def hmac_sha256(secret: str, message: Column) -> Column:
     """
     key = secret.encode()
     block = (hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ padding for byte in block)) for padding in _PADDINGS)
+    inner, outer = (_unprinted(bytes(byte ^ padding for byte in block)) for padding in _PADDINGS)
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
